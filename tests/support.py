@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -10,11 +11,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from treelab.definitions import sql_definition
+from treelab.spec import FeatureSpec
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def records_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB with every table of the data folder as a view."""
     connection = duckdb.connect()
@@ -24,6 +32,39 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return connection.sql(sql).to_arrow_table()
 
 
+def cleaned_census(data_dir: str, origin: str, complete: FeatureSpec | None = None) -> list[dict]:
+    """The 'train', 'test' or 'line' records as the SQL definition cleans them."""
+    sql = f"SELECT * FROM ({sql_definition('cleaned_records')}) WHERE origin = '{origin}'"
+    required = complete.columns if complete else ()
+    records = run_sql(data_dir, sql).to_pylist()
+    return [record for record in records if all(record[name] is not None for name in required)]
+
+
+def by_falling_count(values: Iterable[str]) -> list[str]:
+    counts = Counter(values)
+    return sorted(counts, key=lambda value: (-counts[value], value))
+
+
+def gini(labels: Sequence) -> float:
+    return 1 - sum((n / len(labels)) ** 2 for n in Counter(labels).values())
+
+
+def accuracy_of(records: Sequence[dict], truth="label", answer="predicted_label") -> float:
+    return sum(record[truth] == record[answer] for record in records) / len(records)
+
+
+def lead_over_guessing(records: Sequence[dict], truth="label", answer="predicted_label") -> float:
+    """Accuracy less that of always answering with the commonest label."""
+    commonest = max(Counter(record[truth] for record in records).values())
+    return accuracy_of(records, truth, answer) - commonest / len(records)
+
+
+def assert_four_fifths_train(records: Sequence[dict]) -> None:
+    """The training side is within five standard deviations of its expected size."""
+    n_train = sum(record["side"] == "train" for record in records)
+    assert abs(n_train - 0.8 * len(records)) <= 2 * math.sqrt(len(records)) + 1
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, as often, in any order. Doubles may differ by the order of adding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

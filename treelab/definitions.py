@@ -15,7 +15,7 @@ from pathlib import Path
 
 
 def sql_definition(name: str) -> str:
-    """The statement in `<name>.sql`, with everything it uses in front as common table expressions."""
+    """The statement in `<name>.sql`, preceded by all it uses as common table expressions."""
     statements: dict[str, str] = {}
     _gather(name, statements)
     named = ",\n".join(f"{part} AS (\n{text})" for part, text in statements.items())

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-# Plain counts, which skip the slower floating-point parser, and all decimal notations.
-WHOLE_NUMBER = r"^ *[0-9]{1,15}\z"
-DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# Text with a digit and only the characters of a decimal number. The cast decides the rest.
+NUMBER_CHARACTERS = r"^[ +.-]*[0-9][ 0-9.eE+-]*\z"
 
 
 def clean_text(raw: str) -> str:
@@ -22,12 +21,12 @@ def clean_number(raw: str) -> str:
 
     A plain cast would also accept `NaN`, `Infinity`, `1f`, hexadecimal and surrounding tabs.
     """
-    parsed = f"try_cast({raw} AS double)"
-    return (
-        f"CASE WHEN {raw} RLIKE r'{WHOLE_NUMBER}' THEN double(bigint({raw})) "
-        f"WHEN {raw} RLIKE r'{DECIMAL_NUMBER}' AND abs({parsed}) < double('inf') "
-        f"THEN {parsed} + 0D END"
-    )
+    return f"if({raw} RLIKE r'{NUMBER_CHARACTERS}', {finite(f'try_cast({raw} AS double)')}, NULL)"
+
+
+def finite(number: str) -> str:
+    """A double unchanged, or null if it is NaN or infinite; `number` is evaluated only once."""
+    return f"nanvl({number} % double('inf'), NULL)"
 
 
 def holds_text(raw: str) -> str:

@@ -18,7 +18,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def constant_array(values: Iterable, element_type: str) -> str:
+def column_list(names: Iterable[str]) -> str:
+    """Quoted column names, separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
+def constant_array(values: Iterable, element_type: str = "string") -> str:
     """An array of arbitrary values, which the optimizer folds into one literal."""
     document = json.dumps(list(values)).replace("'", "\\u0027").replace("$", "\\u0024")
     return f"from_json(r'{document}', 'array<{element_type}>')"
@@ -26,7 +31,18 @@ def constant_array(values: Iterable, element_type: str) -> str:
 
 def constant_text(value: str) -> str:
     """A text literal that is safe whatever it holds."""
-    return f"'{value}'" if value.isidentifier() else f"{constant_array([value], 'string')}[0]"
+    return f"'{value}'" if value.isidentifier() else f"{constant_array([value])}[0]"
+
+
+def index_of(column: str, values: Iterable[str]) -> str:
+    """The position, from 0, of a column's value among `values`; null if it isn't among them."""
+    position = f"array_position({constant_array(values)}, string({quoted(column)}))"
+    return f"(int(nullif({position}, 0)) - 1)"
+
+
+def value_at(index: str, values: Iterable, element_type: str = "string") -> str:
+    """The reverse of `index_of`; null for a position that `values` doesn't have."""
+    return f"get({constant_array(values, element_type)}, {index})"
 
 
 def any_null(names: Iterable[str]) -> str:
@@ -34,8 +50,8 @@ def any_null(names: Iterable[str]) -> str:
     return "(" + (" OR ".join(f"{quoted(name)} IS NULL" for name in names) or "false") + ")"
 
 
-def aggregates(**expressions: str) -> list[Column]:
-    """Named SQL expressions as columns, for `agg`."""
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names, for `groupBy` and `agg`."""
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
 

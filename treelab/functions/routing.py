@@ -1,151 +1,160 @@
-"""Vectorised routing of a batch of rows through the trees of one model.
+"""Sending an Arrow batch of rows down the trees of one model.
 
 Small trees are scored as SQL expressions. A forest or a deep tree would outgrow the method size
-that the JVM compiles, so its batches are routed here instead, inside Arrow tasks. Each node holds
-one bit per row, which lets a single machine word move 64 rows down a branch.
+that the JVM compiles, so tasks route its rows here instead, all trees one level at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-BITS_PER_CHUNK = 2**23
+# Rows times trees that are routed together; about what stays in the processor's cache.
+STEPS_PER_CHUNK = 2**16
 
 # Raw scores this close count as equal, so that the order of adding up trees decides nothing.
 TIE_TOLERANCE = 1e-9
 
+MISSING = -1
 
-def pack(flags: np.ndarray) -> np.ndarray:
-    """Pack the last axis of a boolean array into 64-bit words."""
-    octets = np.packbits(flags, axis=-1)
-    words = np.zeros((*octets.shape[:-1], -(-octets.shape[-1] // 8) * 8), np.uint8)
-    words[..., : octets.shape[-1]] = octets
-    return words.view(np.uint64)
-
-
-def unpack(words: np.ndarray, n_rows: int) -> np.ndarray:
-    """Undo `pack`, giving zeros and ones."""
-    return np.unpackbits(words.view(np.uint8), axis=-1, count=n_rows)
 
+def winning_class(raw_scores: np.ndarray) -> np.ndarray:
+    """The class with the largest raw score along the first axis, the lowest of tied ones."""
+    return (raw_scores >= raw_scores.max(axis=0) - TIE_TOLERANCE).argmax(axis=0).astype(np.int32)
 
-def count(words: np.ndarray) -> np.ndarray:
-    """Number of rows flagged along the last axis."""
-    return np.bitwise_count(words).sum(axis=-1, dtype=np.int64)
 
+def lookup(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Elements of the flattened `table`, at twice the speed of checked indexing."""
+    return table.take(positions, mode="clip")
 
-def winning_class(raw_scores: np.ndarray) -> np.ndarray:
-    """The class with the largest raw score along the last axis, the lowest of tied ones."""
-    by_class = np.ascontiguousarray(np.moveaxis(raw_scores, -1, 0))
-    return (by_class >= by_class.max(axis=0) - TIE_TOLERANCE).argmax(axis=0).astype(np.int32)
 
+class Descent(NamedTuple):
+    """The `codes` of some rows and, per tree and row, its leaf and the branch at each depth."""
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """One Arrow list per line of `matrix`."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    codes: np.ndarray
+    rows: np.ndarray
+    leaves: np.ndarray
+    branches: list[np.ndarray]
 
 
 class Router:
     """A model's nodes as flat arrays, in order of tree and node number.
 
-    Rows come as a `values` matrix with one line per feature and one column per row; categorical
-    features hold their category index.
+    `n_categories` has each feature's number of categories, 0 for a continuous one.
+
+    Rows are routed as `codes`, with one line per feature and one column per row. A code stands for
+    values that the model cannot tell apart: it is the index of a category, or the number of the
+    feature's thresholds that lie below a continuous value.
     """
 
-    def __init__(self, nodes: pa.Table):
-        self.tree_no, self.node_no, self.feature_no, self.prediction, left_no, right_no = (
+    def __init__(self, nodes: pa.Table, n_categories: Sequence[int]):
+        self.tree_no, self.node_no, self.prediction, left_no, right_no = (
             nodes[name].to_numpy()
-            for name in ("tree_no", "node_no", "feature_no", "prediction", "left_no", "right_no")
+            for name in ("tree_no", "node_no", "prediction", "left_no", "right_no")
         )
+        self._feature_no = nodes["feature_no"].to_numpy().astype(np.intp)
         weights = nodes["class_counts"].combine_chunks().flatten().to_numpy()
-        self.class_counts = weights.reshape(len(nodes), -1)
-        self.class_shares = self.class_counts / self.class_counts.sum(axis=1, keepdims=True)
-        self.is_leaf = left_no < 0
-        self.roots = np.flatnonzero(self.node_no == 0)
-
-        itself, root = np.arange(len(nodes)), self.roots[self.tree_no]
-        self._left = np.where(self.is_leaf, itself, root + left_no)
-        self._right = np.where(self.is_leaf, itself, root + right_no)
-        self._children = np.column_stack([self._right, self._left])
-        self._levels = []
-        level = self.roots
-        while len(level := level[~self.is_leaf[level]]):
-            self._levels.append(level)
+        self.class_counts = weights.reshape(len(nodes), -1).T.copy()
+        self.class_shares = self.class_counts / self.class_counts.sum(axis=0)
+        self.n_nodes = len(nodes)
+        self._roots = np.flatnonzero(self.node_no == 0)
+        self.n_trees = len(self._roots)
+
+        # A leaf is its own child, so rows that arrive early wait there.
+        is_leaf = left_no < 0
+        self._children = np.column_stack([left_no, right_no]) + self._roots[self.tree_no, None]
+        self._children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+        self._splits_by_depth = []
+        level = self._roots
+        while len(level := level[~is_leaf[level]]):
+            self._splits_by_depth.append(level)
             level = self._children[level].ravel()
-        self._index_comparisons(nodes)
+        self._tabulate_splits(nodes, n_categories)
+
+    def _tabulate_splits(self, nodes: pa.Table, n_categories: Sequence[int]) -> None:
+        """Fill in `_turns`, whose element `_start[node] + code` is 0 for left and 1 for right.
 
-    def _index_comparisons(self, nodes: pa.Table) -> None:
-        """Express each split as an OR of comparisons (`= index`, `<= threshold`) shared by all."""
+        A categorical split has a stretch of its own. All continuous splits share one run of zeros
+        followed by ones, and start just far enough before the first one.
+        """
         lists = nodes["split_values"].combine_chunks()
         owner, operand = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        is_categorical = nodes["n_categories"].to_numpy()[owner] >= 0
-        comparison_no = np.zeros(len(owner), np.intp)
-        self._comparisons, n_known = [], 0
-        for feature in np.unique(self.feature_no[owner]):
-            own = self.feature_no[owner] == feature
-            operands, position = np.unique(operand[own], return_inverse=True)
-            compare = np.equal if is_categorical[own][0] else np.less_equal
-            self._comparisons.append((feature, compare, operands[:, None]))
-            comparison_no[own] = n_known + position
-            n_known += len(operands)
-        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        self._terms = [(owner[place == p], comparison_no[place == p]) for p in np.unique(place)]
-
-    def chunks(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-        """Cut Arrow columns into `values` matrices whose per-node bits stay in the CPU cache."""
-        values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
-        size = max(BITS_PER_CHUNK // len(self.node_no), 1024)
-        for start in range(0, max(values.shape[1], 1), size):
-            yield values[:, start : start + size]
-
-    def goes_left(self, values: np.ndarray) -> np.ndarray:
-        """For every node, the rows that pass its test, whether or not they get there."""
-        passed = np.zeros((len(self.node_no), -(-values.shape[1] // 64)), np.uint64)
-        if self._comparisons:
-            holds = np.concatenate(
-                [pack(test(values[no], operands)) for no, test, operands in self._comparisons]
-            )
-            for owners, comparisons in self._terms:
-                passed[owners] |= holds[comparisons]
-        return passed
-
-    def reach(self, goes_left: np.ndarray, rows: np.ndarray, free: Sequence[int] = ()) -> np.ndarray:
-        """For every node, which of the flagged `rows` get there.
-
-        At splits on a `free` feature rows take both branches, which finds every node that some
-        value of that feature would send them to.
+        feature_no = self._feature_no[owner]
+        self.thresholds = {
+            no: np.unique(operand[feature_no == no]) for no, n in enumerate(n_categories) if not n
+        }
+        self.n_codes = [n or len(self.thresholds[no]) + 1 for no, n in enumerate(n_categories)]
+
+        run, widths = max(self.n_codes), nodes["n_categories"].to_numpy().clip(0).astype(np.intp)
+        self._start = np.where(widths > 0, 2 * run + widths.cumsum() - widths, 0)
+        self._turns = np.ones(2 * run + widths.sum(), np.uint8)
+        self._turns[:run] = 0
+        listed = widths[owner] > 0
+        self._turns[self._start[owner[listed]] + operand[listed].astype(np.intp)] = 0
+        for no, thresholds in self.thresholds.items():
+            own = feature_no == no
+            self._start[owner[own]] = run - 1 - thresholds.searchsorted(operand[own])
+
+    def chunks(self, batches: Iterable[Sequence[pa.Array]]) -> Iterator[np.ndarray]:
+        """Turn batches of feature columns into `codes`. Further index columns come along."""
+        size = max(STEPS_PER_CHUNK // self.n_trees, 1)
+        for columns in batches:
+            codes = np.array([self._encoded(no, column) for no, column in enumerate(columns)])
+            for start in range(0, max(codes.shape[1], 1), size):
+                yield codes[:, start : start + size]
+
+    def _encoded(self, feature_no: int, column: pa.Array) -> np.ndarray:
+        values = column.fill_null(0).to_numpy()
+        if feature_no in self.thresholds:
+            values = self.thresholds[feature_no].searchsorted(values)
+        return np.where(column.is_valid(), values, MISSING).astype(np.intp)
+
+    def descend(self, codes: np.ndarray) -> Descent:
+        """Follow every row from the root to its leaf in every tree."""
+        rows = np.tile(np.arange(codes.shape[1]), self.n_trees)
+        flat = codes.T.ravel()
+        node, branches = self._roots.repeat(codes.shape[1]), []
+        for _ in self._splits_by_depth:
+            branches.append(self._branch(flat, rows * len(codes), node))
+            node = lookup(self._children, branches[-1])
+        return Descent(codes, rows, node, branches)
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """The position of each row's leaf, with one line per tree."""
+        return self.descend(codes).leaves.reshape(self.n_trees, codes.shape[1])
+
+    def reachable(self, own: Descent, free: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Every row and every leaf that some values of the `free` features would send it to.
+
+        A detour sets out wherever a row's own path, or another detour, tests such a feature.
         """
-        reached = np.empty_like(goes_left)
-        reached[self.roots] = pack(rows)
-        for level in self._levels:
-            arrived = reached[level]
-            left = arrived & goes_left[level]
-            reached[self._left[level]] = left
-            reached[self._right[level]] = arrived ^ left
-            forks = level[np.isin(self.feature_no[level], free)]
-            reached[self._left[forks]] = reached[self._right[forks]] = reached[forks]
-        return reached
-
-    def leaves(self, goes_left: np.ndarray, n_rows: int) -> np.ndarray:
-        """Position of the leaf that each row ends in, with one line per tree."""
-        octets = goes_left.view(np.uint8)
-        octet, bit = np.divmod(np.arange(n_rows), 8)
-        shift = (7 - bit).astype(np.uint8)
-        at = np.repeat(self.roots[:, None], n_rows, axis=1)
-        for _ in self._levels:
-            turns_left = octets.take(at * octets.shape[1] + octet) >> shift & 1
-            at = self._children.take(2 * at + turns_left)
-        return at
-
-    def route(self, columns: Sequence[pa.Array]) -> np.ndarray:
-        """The `leaves` of a whole Arrow batch."""
-        parts = [self.leaves(self.goes_left(chunk), chunk.shape[1]) for chunk in self.chunks(columns)]
-        return np.concatenate(parts, axis=1)
+        forks_at = np.isin(self._feature_no, free).repeat(2)
+        flat, rows, node = own.codes.T.ravel(), own.rows[:0], own.leaves[:0]
+        for own_branch in own.branches:
+            branch = self._branch(flat, rows * len(own.codes), node)
+            again = np.flatnonzero(lookup(forks_at, branch))
+            first = np.flatnonzero(lookup(forks_at, own_branch))
+            rows = np.concatenate([rows, rows[again], own.rows[first]])
+            branch = np.concatenate([branch, branch[again] ^ 1, own_branch[first] ^ 1])
+            node = lookup(self._children, branch)
+        return np.append(own.rows, rows), np.append(own.leaves, node)
+
+    def _branch(self, flat: np.ndarray, row_start: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Where each row goes from its node: branch 2 * node to the left, one more to the right."""
+        code = lookup(flat, row_start + lookup(self._feature_no, node))
+        return 2 * node + lookup(self._turns, lookup(self._start, node) + code)
 
     def raw_scores(self, leaves: np.ndarray) -> np.ndarray:
-        """Per row and class: a lone tree's leaf counts, or the sum of a forest's leaf shares."""
-        per_node = self.class_counts if len(self.roots) == 1 else self.class_shares
-        return per_node.take(leaves, axis=0).sum(axis=0)
+        """Per class and row: a lone tree's leaf counts, or the sum of a forest's leaf shares."""
+        per_node = self.class_counts if self.n_trees == 1 else self.class_shares
+        return per_node.take(leaves, axis=1).sum(axis=1)
+
+    def subtree_sums(self, per_leaf: np.ndarray) -> np.ndarray:
+        """Extend a number per leaf to the splits, which get the sum of the leaves below them."""
+        sums = per_leaf.copy()
+        for splits in reversed(self._splits_by_depth):
+            sums[splits] = sums[self._children[splits]].sum(axis=1)
+        return sums

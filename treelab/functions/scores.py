@@ -23,6 +23,18 @@ def valid_probability(class_index: int | str) -> str:
     return f"if({element} >= 0 AND {element} <= 1, {element}, NULL)"
 
 
+def array_sum(numbers: str) -> str:
+    """The sum of an array's elements, as a double."""
+    return f"aggregate({numbers}, 0D, (total, element) -> total + element)"
+
+
+def impurity_of(class_counts: str, measure: str) -> str:
+    """The 'gini' impurity or the 'entropy' of an array of class counts."""
+    term = {"gini": "share * (1 - share)", "entropy": "if(share > 0, -share * log2(share), 0)"}
+    shares = f"transform({class_counts}, n -> n / {array_sum(class_counts)})"
+    return array_sum(f"transform({shares}, share -> {term[measure]})")
+
+
 def gini_gain(left: Sequence[str], total: Sequence[str]) -> str:
     """Fall in Gini impurity when a node is split; null if one side is empty.
 

@@ -1,97 +1,112 @@
 """Per-task totals of what a model would say if some features were set to other values.
 
-A model can tell only finitely many values of a feature apart: its categories, or the intervals
-between its thresholds. One such value for each changed feature makes a cell.
+One code for each changed feature makes a cell; cells are numbered with the last feature running
+fastest. A model has only so many codes, so there are few cells however many values the data has.
 """
 
 from __future__ import annotations
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 import numpy as np
 
-from treelab.functions.routing import Router, count, pack, unpack, winning_class
+from treelab.functions.routing import MISSING, Descent, Router, lookup, winning_class
 
-TOTALS = ("score_sum", "n_predicted1", "n_correct", "score_sum_correct")
+OUTCOMES = ("score_sum", "n_predicted1", "n_correct", "score_sum_correct")
 
 
-class Tally:
-    """Running totals per cell. `cell_values` lists, for each changed feature, its ascending values."""
+class Tally(ABC):
+    """Running totals per cell, over the rows whose unchanged features are all there."""
 
-    def __init__(self, router: Router, n_features: int, cell_values: dict[int, Sequence[float]]):
-        self.router, self.cell_values = router, cell_values
-        self.changed = list(cell_values)
-        self.fixed = [no for no in range(n_features) if no not in cell_values]
-        self.n_cells = int(np.prod([len(values) for values in cell_values.values()]))
+    def __init__(self, router: Router, changed: Sequence[int]):
+        self.router, self.changed = router, list(changed)
+        self.fixed = [no for no in range(len(router.n_codes)) if no not in changed]
+        shape = [router.n_codes[no] for no in changed]
+        self.n_cells = math.prod(shape)
         self.n_records, self.n_actual = 0, np.zeros(self.n_cells, np.int64)
-        grid = np.zeros((n_features, self.n_cells))
-        for no, values in zip(cell_values, np.meshgrid(*cell_values.values(), indexing="ij")):
-            grid[no] = values.ravel()
-        self.cell_goes_left = router.goes_left(grid)
-
-    def add(self, values: np.ndarray, labels: np.ndarray, goes_left: np.ndarray) -> None:
-        """Take in the rows whose unchanged features are all there."""
-        usable = ~np.isnan(values[self.fixed]).any(axis=0)
-        whole = usable & ~np.isnan(values[self.changed]).any(axis=0)
-        own_cell = np.zeros(whole.sum(), np.intp)
-        for no, cells in self.cell_values.items():
-            own_cell = own_cell * len(cells) + np.searchsorted(cells, values[no][whole])
+
+        cells = np.zeros((len(router.n_codes), self.n_cells), np.intp)
+        cells[self.changed] = np.indices(shape).reshape(len(shape), self.n_cells)
+        self.admits = np.zeros((self.n_cells, router.n_nodes), bool)
+        self.admits[router.reachable(router.descend(cells), self.fixed)] = True
+
+    def add(self, descent: Descent, labels: np.ndarray) -> None:
+        """Take in some routed rows. None is routed again, however many cells there are."""
+        is_there = descent.codes != MISSING
+        usable = is_there[self.fixed].all(axis=0)
+        own_cell = np.zeros(len(labels), np.intp)
+        for no in self.changed:
+            own_cell = own_cell * self.router.n_codes[no] + descent.codes[no]
+        own_cell = own_cell[usable & is_there[self.changed].all(axis=0)]
         self.n_records += int(usable.sum())
         self.n_actual += np.bincount(own_cell, minlength=self.n_cells)
-        self._add_outcomes(usable, labels, goes_left)
+        self._add_arrivals(*self.router.reachable(descent, self.changed), usable, labels)
+
+    def columns(self) -> dict[str, np.ndarray]:
+        """Per cell: `n_records` in all, `n_actual` whose own values lie in it, and `OUTCOMES`."""
+        return {
+            "cell_no": np.arange(self.n_cells, dtype=np.int32),
+            "n_records": np.full(self.n_cells, self.n_records, np.int64),
+            "n_actual": self.n_actual,
+            **dict(zip(OUTCOMES, self._outcomes())),
+        }
 
-    def _add_outcomes(self, usable: np.ndarray, labels: np.ndarray, goes_left: np.ndarray) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def _add_arrivals(
+        self, row: np.ndarray, leaf: np.ndarray, usable: np.ndarray, labels: np.ndarray
+    ) -> None:
+        """Take in the leaves that the rows reach under any value of the changed features."""
 
-    def totals(self) -> np.ndarray:
-        """One line per name in `TOTALS`, one column per cell."""
-        raise NotImplementedError
+    @abstractmethod
+    def _outcomes(self) -> np.ndarray:
+        """One line per name in `OUTCOMES`, one column per cell."""
 
 
 class LeafTally(Tally):
-    """Routes each row once, however many cells there are.
+    """Counts rows per leaf; a cell's total is the sum over the leaves that admit the cell.
 
-    Rows take both branches at splits on a changed feature and are counted per leaf. A cell's total
-    is then the sum over the leaves that admit it. That is exact for scores, which add up over
-    trees, and for a lone tree's predictions; a forest's predictions need a `RowTally`.
+    That is exact for scores, which add up over trees, and for a lone tree's predictions.
     """
 
-    def __init__(self, router: Router, n_features: int, cell_values: dict[int, Sequence[float]]):
-        super().__init__(router, n_features, cell_values)
-        self.leaf_class = winning_class(router.class_counts[router.is_leaf])
-        self.arrived, self.right = np.zeros((2, len(self.leaf_class)), np.int64)
+    def __init__(self, router: Router, changed: Sequence[int]):
+        super().__init__(router, changed)
+        self.leaf_class = winning_class(router.class_counts)
+        self.n_arrived, self.n_right = np.zeros((2, router.n_nodes))
 
-    def _add_outcomes(self, usable: np.ndarray, labels: np.ndarray, goes_left: np.ndarray) -> None:
-        reached = self.router.reach(goes_left, usable, self.changed)[self.router.is_leaf]
-        self.arrived += count(reached)
-        if not np.isnan(labels).all():
-            classes = np.arange(self.router.class_counts.shape[1])[:, None]
-            self.right += count(reached & pack(labels == classes)[self.leaf_class])
+    def _add_arrivals(
+        self, row: np.ndarray, leaf: np.ndarray, usable: np.ndarray, labels: np.ndarray
+    ) -> None:
+        counts = lookup(usable, row)
+        is_right = lookup(self.leaf_class, leaf) == lookup(labels, row)
+        self.n_arrived += np.bincount(leaf, counts, self.router.n_nodes)
+        self.n_right += np.bincount(leaf, counts & is_right, self.router.n_nodes)
 
-    def totals(self) -> np.ndarray:
-        router = self.router
-        admits = router.reach(self.cell_goes_left, np.ones(self.n_cells, bool), self.fixed)
-        score = router.class_shares[router.is_leaf, 1] / len(router.roots)
-        per_leaf = [self.arrived * score, self.arrived * (self.leaf_class == 1), self.right, self.right * score]
-        return np.einsum("tl,lc->tc", per_leaf, unpack(admits[router.is_leaf], self.n_cells))
+    def _outcomes(self) -> np.ndarray:
+        score = self.router.class_shares[1] / self.router.n_trees
+        arrived, right = self.n_arrived, self.n_right
+        per_leaf = [arrived * score, arrived * (self.leaf_class == 1), right, right * score]
+        return np.einsum("ol,cl->oc", per_leaf, self.admits)
 
 
 class RowTally(Tally):
-    """Scores each row in each cell, testing its unchanged features only once."""
-
-    def __init__(self, router: Router, n_features: int, cell_values: dict[int, Sequence[float]]):
-        super().__init__(router, n_features, cell_values)
-        self.forks = np.flatnonzero(np.isin(router.feature_no, self.changed))
-        self.sums = np.zeros((len(TOTALS), self.n_cells))
-
-    def _add_outcomes(self, usable: np.ndarray, labels: np.ndarray, goes_left: np.ndarray) -> None:
-        goes_left, all_rows = goes_left.copy(), ~np.uint64(0)
-        for cell, turns in enumerate(unpack(self.cell_goes_left[self.forks], self.n_cells).T):
-            goes_left[self.forks] = turns[:, None] * all_rows
-            raw = self.router.raw_scores(self.router.leaves(goes_left, len(usable)))[usable]
-            score, prediction = raw[:, 1] / raw.sum(axis=1), winning_class(raw)
-            right = prediction == labels[usable]
-            self.sums[:, cell] += score.sum(), (prediction == 1).sum(), right.sum(), score[right].sum()
-
-    def totals(self) -> np.ndarray:
-        return self.sums
+    """Adds up each row's trees cell by cell, which a forest's predictions need."""
+
+    def __init__(self, router: Router, changed: Sequence[int]):
+        super().__init__(router, changed)
+        self.sums = np.zeros((self.n_cells, len(OUTCOMES)))
+
+    def _add_arrivals(
+        self, row: np.ndarray, leaf: np.ndarray, usable: np.ndarray, labels: np.ndarray
+    ) -> None:
+        shares = self.router.class_shares.take(leaf, axis=1)
+        for sums, admits in zip(self.sums, self.admits):
+            admitted = shares * lookup(admits, leaf)
+            raw = np.array([np.bincount(row, of_class)[usable] for of_class in admitted])
+            score, prediction = raw[1] / raw.sum(axis=0), winning_class(raw)
+            is_right = prediction == labels[usable]
+            sums += score.sum(), (prediction == 1).sum(), is_right.sum(), score[is_right].sum()
+
+    def _outcomes(self) -> np.ndarray:
+        return self.sums.T

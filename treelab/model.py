@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treelab.functions.expressions import constant_text
 from treelab.functions.routing import Router
 from treelab.session import concurrently
+from treelab.sources.folders import is_finished, marking_writer
 from treelab.sources.inputs import read_input
 from treelab.sources.literal_rows import fetch_bounded
 
@@ -35,14 +36,19 @@ class ModelTables:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> ModelTables:
+        """The models saved in `folder`."""
         return cls(*(read_input(spark, folder, name) for name in TABLE_NAMES))
 
+    @staticmethod
+    def is_saved_in(spark: SparkSession, folder: str) -> bool:
+        """Whether a `save` to `folder` has run to its end."""
+        return all(is_finished(spark, f"{folder}/{name}.parquet") for name in TABLE_NAMES)
+
     def save(self, folder: str) -> None:
         """Write the tables. Saved models never change, so a folder that has some is refused."""
-        tables = (self.catalog.coalesce(1), self.features.coalesce(1), self.nodes)
         writes = [
-            partial(table.write.parquet, f"{folder}/{name}.parquet")
-            for name, table in zip(TABLE_NAMES, tables)
+            partial(marking_writer(table).parquet, f"{folder}/{name}.parquet")
+            for name, table in zip(TABLE_NAMES, (self.catalog, self.features, self.nodes))
         ]
         concurrently(self.nodes.sparkSession, writes)
 
@@ -54,19 +60,22 @@ class ModelTables:
     def load(self, name: str) -> TreeModel:
         """Fetch one model for scoring, in a single size-checked job."""
         tables = self.only(name)
-        stacked = tables.nodes.unionByName(tables.features, True).unionByName(tables.catalog, True)
-        rows = fetch_bounded(stacked, MAX_MODEL_ROWS, f"rows in model {name!r}")
+        stacked = tables.nodes
+        for table in (tables.features, tables.catalog):
+            stacked = stacked.unionByName(table, allowMissingColumns=True)
+        rows = fetch_bounded(stacked.coalesce(1), MAX_MODEL_ROWS, f"rows in model {name!r}")
         catalog, features, nodes = (
             rows.filter(pc.is_valid(rows[key])) for key in ("class_names", "field_name", "node_no")
         )
         if not (len(catalog) and len(nodes)):
             raise LookupError(f"there is no saved model {name!r} with classes and trees")
-        features = features.sort_by("feature_no").select(["field_name", "categories"]).to_pylist()
+        features = features.sort_by("feature_no")
+        listed = dict(zip(features["field_name"].to_pylist(), features["categories"].to_pylist()))
         return TreeModel(
             name=name,
             class_names=tuple(catalog["class_names"][0].as_py()),
-            fields=tuple(feature["field_name"] for feature in features),
-            categories={f["field_name"]: tuple(f["categories"]) for f in features if f["categories"]},
+            fields=tuple(listed),
+            categories={field: tuple(values) for field, values in listed.items() if values},
             nodes=nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")]),
             tables=tables,
         )
@@ -88,16 +97,19 @@ class TreeModel:
 
     @cached_property
     def router(self) -> Router:
-        return Router(self.nodes)
+        return Router(self.nodes, [len(self.categories.get(field, ())) for field in self.fields])
 
     @property
     def n_trees(self) -> int:
-        return len(self.router.roots)
+        return self.router.n_trees
+
+    @property
+    def continuous(self) -> tuple[str, ...]:
+        return tuple(field for field in self.fields if field not in self.categories)
 
     def thresholds(self, field: str) -> list[float]:
         """The distinct values at which the model splits a continuous field, ascending."""
-        splits = self.nodes.filter(pc.equal(self.nodes["feature_no"], self.fields.index(field)))
-        return sorted(set(pc.list_flatten(splits["split_values"]).to_pylist()))
+        return self.router.thresholds[self.fields.index(field)].tolist()
 
 
 def load_model(spark: SparkSession, folder: str, name: str) -> TreeModel:

@@ -1 +1 @@
-"""Operators from DataFrames and models to DataFrames and models. They know no particular dataset."""
+"""Operators that take and give DataFrames and models. They know no particular dataset."""

@@ -7,38 +7,44 @@ records too, yet read them once and shuffle only per-task totals.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.functions.expressions import aggregates, constant_array, quoted
-from treelab.functions.what_if import TOTALS, LeafTally, RowTally
+from treelab.functions.expressions import constant_array, index_of, named, quoted, value_at
+from treelab.functions.what_if import LeafTally, RowTally
 from treelab.model import TreeModel
-from treelab.operators.encoding import index_of
-from treelab.operators.scoring import encode, feature_columns, score
+from treelab.operators.counting import sum_of_tallies
+from treelab.operators.scoring import encode_judgeable, encode_labelled, score
 from treelab.operators.structure import leaf_contributions
 
 
 def listed_values(rows: DataFrame, listed: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
     """For each field, those of its `listed` categories that occur in `rows`."""
-    found = rows.selectExpr(*(f"collect_set({index_of(name, known)})" for name, known in listed.items()))
+    seen = [f"collect_set({index_of(name, known)})" for name, known in listed.items()]
     return {
         name: [known[index] for index in sorted(indexes)]
-        for (name, known), indexes in zip(listed.items(), found.first())
+        for (name, known), indexes in zip(listed.items(), rows.selectExpr(*seen).first())
     }
 
 
 def what_if_rows(
-    rows: DataFrame, model: TreeModel, field: str, values: Sequence[str | float], keep: Sequence[str]
+    rows: DataFrame,
+    model: TreeModel,
+    field: str,
+    values: Sequence[str | float],
+    keep: Sequence[str],
 ) -> DataFrame:
     """Score every row under each of `values`; `is_actual` marks the row's own value."""
     grid = constant_array(values, "string" if field in model.categories else "double")
-    varied = rows.withColumnRenamed(field, "_actual").selectExpr("*", f"explode({grid}) AS {quoted(field)}")
-    varied = varied.selectExpr("*", f"{quoted(field)} <=> _actual AS is_actual")
+    varied = (
+        rows.withColumnRenamed(field, "_actual")
+        .selectExpr("*", f"explode({grid}) AS {quoted(field)}")
+        .selectExpr("*", f"{quoted(field)} <=> _actual AS is_actual")
+    )
     scored = score(varied, model, [*keep, field, "is_actual"], ["probability"])
     return scored.where("status = 'scored'").drop("status")
 
@@ -51,11 +57,12 @@ def category_dependence(
     With a `label`, also `n_correct`, the records predicted rightly after the change, and
     `mean_score1_correct`, the mean over just those.
     """
-    cells = _cell_totals(rows, model, [(name,) for name in fields], label, predictions=bool(label))
-    categories = constant_array((model.categories[name] for name in fields), "array<string>")
+    encoded = encode_labelled(rows, model, label)
+    cells = _cell_totals(encoded, model, [[name] for name in fields], predictions=bool(label))
+    listed = value_at("scenario_no", (model.categories[name] for name in fields), "array<string>")
     return cells.selectExpr(
-        f"{constant_array(fields, 'string')}[scenario_no] AS field_name",
-        f"{categories}[scenario_no][cell_no] AS category",
+        f"{value_at('scenario_no', fields)} AS field_name",
+        f"{listed}[cell_no] AS category",
         "n_records",
         "mean_score1",
         *(["n_correct", "mean_score1_correct"] if label else []),
@@ -67,25 +74,23 @@ def numeric_dependence(rows: DataFrame, model: TreeModel, grid: DataFrame) -> Da
 
     The grid's fields must be continuous features of the model.
     """
-    fields = [name for name in model.fields if name not in model.categories]
-    # One row per interval between the thresholds of a model whose size was checked on loading.
-    cells = F.broadcast(_cell_totals(rows, model, [(name,) for name in fields]))
-    thresholds = constant_array(map(model.thresholds, fields), "array<double>")
+    fields = model.continuous
+    cells = _cell_totals(encode_labelled(rows, model, None), model, [[name] for name in fields])
+    thresholds = value_at("scenario_no", map(model.thresholds, fields), "array<double>")
     placed = grid.selectExpr("*", f"{index_of('field_name', fields)} AS scenario_no").selectExpr(
-        "*", f"size(filter({thresholds}[scenario_no], threshold -> threshold < grid_value)) AS cell_no"
-    )
-    return placed.join(cells, ["scenario_no", "cell_no"], "left").select(
-        *grid.columns, "n_records", "mean_score1"
+        "*", f"size(filter({thresholds}, threshold -> threshold < grid_value)) AS cell_no"
     )
+    # One cell per interval between the thresholds of a model whose size was checked on loading.
+    joined = placed.join(F.broadcast(cells), ["scenario_no", "cell_no"], "left")
+    return joined.select(*grid.columns, "n_records", "mean_score1")
 
 
 def joint_dependence(rows: DataFrame, model: TreeModel, first: str, second: str) -> DataFrame:
     """`n_records`, `mean_score1` and `n_predicted1` for every two categories of two fields."""
-    width = len(model.categories[second])
-    cells = _cell_totals(rows, model, [(first, second)], predictions=True)
-    return cells.selectExpr(
-        f"{constant_array(model.categories[first], 'string')}[int(cell_no DIV {width})] AS {quoted(first)}",
-        f"{constant_array(model.categories[second], 'string')}[cell_no % {width}] AS {quoted(second)}",
+    encoded, width = encode_labelled(rows, model, None), len(model.categories[second])
+    return _cell_totals(encoded, model, [[first, second]], predictions=True).selectExpr(
+        f"{value_at(f'int(cell_no DIV {width})', model.categories[first])} AS {quoted(first)}",
+        f"{value_at(f'cell_no % {width}', model.categories[second])} AS {quoted(second)}",
         "n_records",
         "mean_score1",
         "n_predicted1",
@@ -96,29 +101,26 @@ def shuffled_accuracy(records: DataFrame, model: TreeModel, label: str = "label"
     """Permutation importance: the accuracy lost when one feature is shuffled among the records.
 
     Nothing is actually shuffled. The loss is its exact expectation: the accuracy with the feature
-    set to each value, weighted by how many records have that value.
+    set to each value, weighted by how many records have that value. The weighted sums are whole
+    numbers, so a feature that the model never tests loses exactly nothing.
     """
-    usable = encode(records, model, [*model.fields, label]).where(
-        f"status = 'scored' AND {quoted(label)} IS NOT NULL"
-    )
-    unchanged = len(model.fields)
-    cells = _cell_totals(usable, model, [*((name,) for name in model.fields), ()], label, predictions=True)
-    fields = constant_array(model.fields, "string")
-    named = cells.selectExpr(
-        "*", f"explode(if(scenario_no = {unchanged}, {fields}, slice({fields}, scenario_no + 1, 1))) AS field_name"
+    scenarios = [[], *([name] for name in model.fields)]
+    encoded = encode_judgeable(records, model, label)
+    cells = _cell_totals(encoded, model, scenarios, predictions=True)
+    sums = cells.groupBy("scenario_no", "n_records").agg(
+        *named(hits="sum(cast(n_actual AS decimal(18)) * n_correct)")
     )
-    sums = named.groupBy("field_name", "n_records").agg(
-        *aggregates(
-            n_right=f"sum(n_correct) FILTER (WHERE scenario_no = {unchanged})",
-            shuffled=f"sum(cast(n_actual AS decimal(18)) * n_correct) FILTER (WHERE scenario_no < {unchanged})",
+    side_by_side = sums.groupBy("n_records").agg(
+        *named(
+            hits_unchanged="max(hits) FILTER (WHERE scenario_no = 0)",
+            shuffles="collect_list(struct(scenario_no, hits)) FILTER (WHERE scenario_no > 0)",
         )
     )
-    return sums.selectExpr(
-        "field_name",
+    return side_by_side.selectExpr("*", "inline(shuffles)").selectExpr(
+        f"{value_at('scenario_no - 1', model.fields)} AS field_name",
         "n_records",
-        "try_divide(n_right, n_records) AS accuracy",
-        """try_divide(double(cast(n_records AS decimal(18)) * n_right - shuffled), pow(n_records, 2))
-           AS accuracy_drop""",
+        "try_divide(hits_unchanged DIV nullif(n_records, 0), n_records) AS accuracy",
+        "try_divide(double(hits_unchanged - hits), pow(n_records, 2)) AS accuracy_drop",
     )
 
 
@@ -128,69 +130,48 @@ def contributions(rows: DataFrame, model: TreeModel, key: str) -> DataFrame:
     Contributions are worked out once per leaf. Rows that repeat a key count once.
     """
     if model.n_trees > 1:
-        raise ValueError(f"{model.name!r} is a forest; contributions follow the path through one tree")
-    leaves = score(rows, model, [key], ["leaf_no"]).where("status = 'scored'").select(quoted(key), "leaf_no")
+        raise ValueError(f"{model.name!r} is a forest; contributions follow one path of one tree")
+    scored = score(rows, model, [key], ["leaf_no"]).where("status = 'scored'")
+    leaves = scored.select(quoted(key), "leaf_no").distinct()
     # At most one row per leaf and field of a model whose size was checked on loading.
     per_leaf = F.broadcast(leaf_contributions(model.tables))
-    return leaves.distinct().join(per_leaf, "leaf_no").selectExpr(
+    return leaves.join(per_leaf, "leaf_no").selectExpr(
         quoted(key), "field_name", "n_tests", "contribution", "base_rate", "rate AS score1"
     )
 
 
-def _cell_values(model: TreeModel, field: str) -> list[float]:
-    """One encoded value for each class of values that the model tells apart."""
-    if field in model.categories:
-        return list(range(len(model.categories[field])))
-    return [*model.thresholds(field), math.inf]
-
-
 def _cell_totals(
-    rows: DataFrame,
+    encoded: DataFrame,
     model: TreeModel,
     scenarios: Sequence[Sequence[str]],
-    label: str | None = None,
     predictions: bool = False,
 ) -> DataFrame:
     """One row per scenario, a set of fields changed together, and per cell of their values.
 
     The columns that count predictions may be used only if `predictions` is set.
     """
-    router, n_features = model.router, len(model.fields)
-    grids = [{model.fields.index(name): _cell_values(model, name) for name in names} for names in scenarios]
+    router = model.router
+    changes = [[model.fields.index(name) for name in names] for names in scenarios]
     tally_type = RowTally if predictions and model.n_trees > 1 else LeafTally
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [tally_type(router, n_features, grid) for grid in grids]
-        for batch in batches:
-            for values in router.chunks(batch.columns):
-                goes_left = router.goes_left(values)
-                for tally in tallies:
-                    tally.add(values, values[-1], goes_left)
-        for scenario_no, tally in enumerate(tallies):
-            yield pa.record_batch(
-                {
-                    "scenario_no": np.full(tally.n_cells, scenario_no, np.int32),
-                    "cell_no": np.arange(tally.n_cells, dtype=np.int32),
-                    "n_records": np.full(tally.n_cells, tally.n_records, np.int64),
-                    "n_actual": tally.n_actual,
-                    **dict(zip(TOTALS, tally.totals())),
-                }
-            )
-
-    encoded = encode(rows, model, [label] if label else []).selectExpr(
-        *feature_columns(model), f"{index_of(label, model.class_names) if label else 'int(NULL)'} AS _label"
-    )
-    schema = "scenario_no int, cell_no int, n_records bigint, n_actual bigint, "
-    parts = encoded.mapInArrow(add_up, schema + ", ".join(f"{name} double" for name in TOTALS))
-    # The totals of no rows at all, so that every cell is there even if the input is empty.
-    zeros = rows.sparkSession.createDataFrame(pa.Table.from_batches(list(add_up(iter(())))))
-    return parts.union(zeros.coalesce(1)).groupBy("scenario_no", "cell_no").agg(
-        *aggregates(
-            n_records="sum(n_records)",
-            n_actual="sum(n_actual)",
-            n_predicted1="bigint(sum(n_predicted1))",
-            n_correct="bigint(sum(n_correct))",
-            mean_score1="try_divide(least(sum(score_sum), sum(n_records)), sum(n_records))",
-            mean_score1_correct="try_divide(sum(score_sum_correct), sum(n_correct))",
+    def tally_cells(batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        tallies = [tally_type(router, changed) for changed in changes]
+        for codes in router.chunks(batch.columns for batch in batches):
+            descent = router.descend(codes)
+            for tally in tallies:
+                tally.add(descent, labels=codes[-1])
+        return pa.concat_tables(
+            pa.table({"scenario_no": np.full(tally.n_cells, no, np.int32), **tally.columns()})
+            for no, tally in enumerate(tallies)
         )
+
+    return sum_of_tallies(encoded, tally_cells, ["scenario_no", "cell_no"]).selectExpr(
+        "scenario_no",
+        "cell_no",
+        "n_records",
+        "n_actual",
+        "bigint(n_predicted1) AS n_predicted1",
+        "bigint(n_correct) AS n_correct",
+        "try_divide(least(score_sum, n_records), n_records) AS mean_score1",
+        "try_divide(score_sum_correct, n_correct) AS mean_score1_correct",
     )

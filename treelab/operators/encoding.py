@@ -5,19 +5,14 @@ Categories are numbered from 0 by falling count, ties by code point.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treelab.functions.expressions import (
-    aggregates,
-    constant_array,
-    constant_text,
-    quoted,
-    select_once,
-)
+from treelab.functions.expressions import constant_text, index_of, quoted, select_once
+from treelab.operators.counting import category_counts
 from treelab.operators.joins import attach
 from treelab.operators.running import number_rows
 from treelab.sources.literal_rows import TooManyRows, fetch_bounded, literal_frame
@@ -29,24 +24,8 @@ MAX_INLINE_CATEGORIES = 2_000
 
 INDEX_SCHEMA = "field_name string, category string, category_index int, n_records bigint"
 
+# For each field, its categories in index order with their record counts.
 Vocabulary = dict[str, dict[str, int]]
-"""For each field, its categories in index order with their record counts."""
-
-
-def by_field(rows: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and field, with `field_name` and the value, as text, in `category`."""
-    as_text = [f"string({quoted(name)}) AS {quoted(name)}" for name in fields]
-    ids = list(map(quoted, keep))
-    return rows.selectExpr(*ids, *as_text).unpivot(ids, None, "field_name", "category")
-
-
-def category_counts(
-    rows: DataFrame, fields: Sequence[str], by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """`n_records` for every value of every field, null included, in one pass over `rows`."""
-    values = by_field(rows, fields, [*by, weight] if weight else by)
-    total = f"sum({quoted(weight)})" if weight else "count(*)"
-    return values.groupBy(*map(quoted, by), "field_name", "category").agg(*aggregates(n_records=total))
 
 
 def fetch_vocabulary(counts: DataFrame, fields: Sequence[str], max_categories: int) -> Vocabulary:
@@ -69,10 +48,9 @@ def vocabulary_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
     return literal_frame(spark, rows, INDEX_SCHEMA)
 
 
-def index_of(field: str, categories: Iterable[str]) -> str:
-    """SQL for a value's position among `categories`; null if it is null or not among them."""
-    position = f"array_position({constant_array(categories, 'string')}, string({quoted(field)}))"
-    return f"int(nullif({position}, 0)) - 1"
+def index_column(field: str) -> str:
+    """The name of the column that holds a field's category index."""
+    return f"{field}_index"
 
 
 @dataclass(frozen=True)
@@ -88,6 +66,7 @@ class CategoryIndex:
 
     @classmethod
     def fit(cls, rows: DataFrame, fields: Sequence[str]) -> CategoryIndex:
+        """Index the non-null values that `rows` has in each of the fields."""
         counts = category_counts(rows, fields)
         try:
             vocabulary = fetch_vocabulary(counts, fields, MAX_INLINE_CATEGORIES)
@@ -101,11 +80,13 @@ class CategoryIndex:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `<field>_index` for every field; null where the value is null or unseen."""
         if self.vocabulary is not None:
-            indexes = {f"{name}_index": index_of(name, known) for name, known in self.vocabulary.items()}
+            indexes = {
+                index_column(name): index_of(name, known) for name, known in self.vocabulary.items()
+            }
             return select_once(rows, rows.columns, indexes)
         for name in self.sizes:
             entries = self.table.where(f"field_name = {constant_text(name)}").selectExpr(
-                "category AS _category", f"category_index AS {_index_column(name)}"
+                "category AS _category", f"category_index AS {quoted(index_column(name))}"
             )
             keyed = rows.selectExpr("*", f"string({quoted(name)}) AS _category")
             rows = attach(keyed, entries, ["_category"]).drop("_category")
@@ -113,7 +94,7 @@ class CategoryIndex:
 
     def one_hot(self, field: str) -> str:
         """SQL over encoded rows for a dense one-hot array without the last category."""
-        index, width = _index_column(field), max(self.sizes[field] - 1, 0)
+        index, width = quoted(index_column(field)), max(self.sizes[field] - 1, 0)
         padded = f"concat(array_repeat(0D, {index}), array(1D), array_repeat(0D, {width}))"
         return f"slice({padded}, 1, {width})"
 
@@ -124,23 +105,23 @@ class CategoryIndex:
         number of null or unseen values, which set no slot.
         """
         widths = [max(size - 1, 0) for size in self.sizes.values()]
-        indexes = [_index_column(name) for name in self.sizes]
+        indexes = [quoted(index_column(name)) for name in self.sizes]
         slots = [
-            f"if({index} < {width}, {start} + {index}, NULL)"
+            f"if({index} < {width}, {start} + {index}, -1)"
             for index, width, start in zip(indexes, widths, accumulate(widths, initial=0))
         ]
         return self.encode(rows).selectExpr(
             *map(quoted, keep),
             f"{sum(widths)} AS n_slots",
-            f"array_except(array({', '.join(slots)}), array(int(NULL))) AS hot_slots",
+            f"array_remove(array({', '.join(slots)}), -1) AS hot_slots",
             " + ".join(f"int({index} IS NULL)" for index in indexes) + " AS n_unknown",
         )
 
 
 def feature_vector(spec: FeatureSpec) -> str:
     """SQL over encoded rows for the feature array: category indexes, then continuous values."""
-    parts = [*map(_index_column, spec.categorical), *map(quoted, spec.continuous)]
-    return f"array({', '.join(f'double({part})' for part in parts)})"
+    columns = [*map(index_column, spec.categorical), *spec.continuous]
+    return f"array({', '.join(f'double({quoted(column)})' for column in columns)})"
 
 
 def feature_positions(spark: SparkSession, spec: FeatureSpec) -> DataFrame:
@@ -171,8 +152,6 @@ def merge_index(stored: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _ranked(counts: DataFrame) -> DataFrame:
     numbered = number_rows(counts, ["field_name"], ["-n_records", "category"], "position")
-    return numbered.selectExpr("field_name", "category", "int(position) AS category_index", "n_records")
-
-
-def _index_column(field: str) -> str:
-    return quoted(f"{field}_index")
+    return numbered.selectExpr(
+        "field_name", "category", "int(position) AS category_index", "n_records"
+    )

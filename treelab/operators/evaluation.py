@@ -10,8 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from treelab.functions.expressions import aggregates, constant_text
-from treelab.operators.encoding import by_field
+from treelab.functions.expressions import column_list, constant_text, named, quoted
+from treelab.operators.counting import per_category
 from treelab.operators.joins import attach
 
 JUDGED = "indexed_label IS NOT NULL AND prediction IS NOT NULL"
@@ -26,25 +26,26 @@ ACCURACY_COUNTS = {
 
 def accuracy(predictions: DataFrame) -> DataFrame:
     """Each model's counts, `accuracy` and `test_error`; the rates are null if nothing is judged."""
-    counts = predictions.groupBy("model_name").agg(*aggregates(**ACCURACY_COUNTS))
+    counts = predictions.groupBy("model_name").agg(*named(**ACCURACY_COUNTS))
     share = "try_divide(n_correct, n_judged)"
     return counts.selectExpr("*", f"{share} AS accuracy", f"1 - {share} AS test_error")
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """`n_entries` for every true and predicted class of each model, empty cells included."""
-    models = _confusion_cells(predictions).groupBy("model_name").agg(
-        *aggregates(
-            filled="collect_list(struct(indexed_label, prediction, n_entries))",
+    filled = _confusion_cells(predictions)
+    models = filled.groupBy("model_name").agg(
+        *named(
             classes="array_union(collect_set(indexed_label), collect_set(prediction))",
+            # Using the counts here too lets both branches share one pass over the predictions.
+            zero="0 * max(n_entries)",
         )
     )
-    empty = """flatten(transform(classes, actual -> transform(classes, predicted ->
-        struct(actual AS indexed_label, predicted AS prediction, 0L AS n_entries))))"""
-    cells = models.selectExpr("model_name", f"inline(concat(filled, {empty}))")
-    return cells.groupBy("model_name", "indexed_label", "prediction").agg(
-        *aggregates(n_entries="sum(n_entries)")
+    empty = models.selectExpr("*", "explode(classes) AS indexed_label").selectExpr(
+        "model_name", "indexed_label", "explode(classes) AS prediction", "zero"
     )
+    cells = filled.union(empty).groupBy("model_name", "indexed_label", "prediction")
+    return cells.agg(*named(n_entries="sum(n_entries)"))
 
 
 def class_metrics(predictions: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def class_metrics(predictions: DataFrame) -> DataFrame:
         "*", "explode(array_distinct(array(indexed_label, prediction))) AS class_index"
     )
     counts = involved.groupBy("model_name", "class_index").agg(
-        *aggregates(
+        *named(
             n_actual="sum(if(indexed_label = class_index, n_entries, 0))",
             n_predicted="sum(if(prediction = class_index, n_entries, 0))",
             n_correct="sum(if(indexed_label = prediction, n_entries, 0))",
@@ -80,7 +81,7 @@ def correct_predictions(predictions: DataFrame) -> DataFrame:
 def with_class_names(predictions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `label` and `predicted_label`; null for a model or class that `catalog` lacks."""
     return attach(predictions, catalog, ["model_name"]).selectExpr(
-        *predictions.columns,
+        *map(quoted, predictions.columns),
         "get(class_names, indexed_label) AS label",
         "get(class_names, prediction) AS predicted_label",
     )
@@ -88,15 +89,15 @@ def with_class_names(predictions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def errors_by_category(predictions: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Mean `score1` and error rates per model and category, with class 1 as the positive one."""
-    values = by_field(predictions, fields, ["model_name", "indexed_label", "prediction", "score1"])
-    return values.groupBy("model_name", "field_name", "category").agg(
-        *aggregates(
-            n_entries="count(*)",
-            mean_score1="avg(score1)",
-            error_rate="avg(int(indexed_label != prediction))",
-            false_positive_rate="avg(int(prediction = 1)) FILTER (WHERE indexed_label != 1)",
-            false_negative_rate="avg(int(prediction != 1)) FILTER (WHERE indexed_label = 1)",
-        )
+    return per_category(
+        predictions,
+        fields,
+        by=["model_name"],
+        n_entries="count(*)",
+        mean_score1="avg(score1)",
+        error_rate="avg(int(indexed_label != prediction))",
+        false_positive_rate="avg(int(prediction = 1)) FILTER (WHERE indexed_label != 1)",
+        false_negative_rate="avg(int(prediction != 1)) FILTER (WHERE indexed_label = 1)",
     )
 
 
@@ -105,7 +106,7 @@ def most_confident(errors: DataFrame, group: Sequence[str], key: str, top: int)
 
     Spark applies the rank limit in every task before the shuffle, so a huge group costs no more.
     """
-    ranking = f"PARTITION BY {', '.join(group)} ORDER BY confidence DESC, {key}"
+    ranking = f"PARTITION BY {column_list(group)} ORDER BY confidence DESC, {quoted(key)}"
     ranked = errors.selectExpr("*", f"row_number() OVER ({ranking}) AS error_rank")
     return ranked.where(f"error_rank <= {int(top)}")
 
@@ -116,19 +117,16 @@ def compare_models(predictions: DataFrame, key: str) -> DataFrame:
     Records are first counted by their pattern of answers, so models are paired per pattern and
     never per record. Repeated rows count once.
     """
-    answers = predictions.where(JUDGED).groupBy(key).agg(
-        *aggregates(
-            answers="""sort_array(collect_set(
-                struct(model_name, prediction, indexed_label = prediction AS is_right)))"""
-        )
-    )
-    patterns = answers.groupBy("answers").agg(*aggregates(n="count(*)"))
+    answer = "struct(model_name, prediction, indexed_label = prediction AS is_right)"
+    records = predictions.where(JUDGED).groupBy(quoted(key))
+    answers = records.agg(*named(answers=f"sort_array(collect_set({answer}))"))
+    patterns = answers.groupBy("answers").agg(*named(n="count(*)"))
     pairs = patterns.selectExpr("*", "posexplode(answers) AS (place, a)").selectExpr(
         "n", "a", "explode(slice(answers, place + 2, size(answers))) AS b"
     )
-    names = aggregates(model_a="a.model_name", model_b="b.model_name")
+    names = named(model_a="a.model_name", model_b="b.model_name")
     counts = pairs.groupBy(*names).agg(
-        *aggregates(
+        *named(
             n_shared="sum(n)",
             n_agree="sum(if(a.prediction = b.prediction, n, 0))",
             n_both_right="sum(if(a.is_right AND b.is_right, n, 0))",
@@ -136,7 +134,8 @@ def compare_models(predictions: DataFrame, key: str) -> DataFrame:
             n_only_b="sum(if(b.is_right AND NOT a.is_right, n, 0))",
         )
     )
-    return counts.selectExpr("*", "try_divide(pow(n_only_a - n_only_b, 2), n_only_a + n_only_b) AS mcnemar")
+    mcnemar = "try_divide(pow(n_only_a - n_only_b, 2), n_only_a + n_only_b)"
+    return counts.selectExpr("*", f"{mcnemar} AS mcnemar")
 
 
 def pair_predictions(predictions: DataFrame, key: str, surrogate: str, forest: str) -> DataFrame:
@@ -144,10 +143,15 @@ def pair_predictions(predictions: DataFrame, key: str, surrogate: str, forest: s
 
     One aggregation does the work of removing repeated rows and of a left join.
     """
-    names = {"surrogate_prediction": constant_text(surrogate), "forest_prediction": constant_text(forest)}
-    picks = {column: f"max(if(model_name = {name}, prediction, NULL))" for column, name in names.items()}
-    both = predictions.where(f"model_name IN ({', '.join(names.values())}) AND prediction IS NOT NULL")
-    return both.groupBy(key).agg(*aggregates(**picks)).where("surrogate_prediction IS NOT NULL")
+    by_surrogate, by_forest = (f"model_name = {constant_text(n)}" for n in (surrogate, forest))
+    both = predictions.where(f"({by_surrogate} OR {by_forest}) AND prediction IS NOT NULL")
+    pairs = both.groupBy(quoted(key)).agg(
+        *named(
+            surrogate_prediction=f"max(prediction) FILTER (WHERE {by_surrogate})",
+            forest_prediction=f"max(prediction) FILTER (WHERE {by_forest})",
+        )
+    )
+    return pairs.where("surrogate_prediction IS NOT NULL")
 
 
 def fidelity(pairs: DataFrame) -> DataFrame:
@@ -157,8 +161,8 @@ def fidelity(pairs: DataFrame) -> DataFrame:
     `r_squared` is the textbook form, which divides by the forest's own spread.
     """
     cells = pairs.groupBy(
-        *aggregates(s="decimal(surrogate_prediction)", f="decimal(forest_prediction)")
-    ).agg(*aggregates(n="count(*)"))
+        *named(s="decimal(surrogate_prediction)", f="decimal(forest_prediction)")
+    ).agg(*named(n="count(*)"))
     # Sums of whole numbers stay exact, so a spread of zero is exactly zero and gives a null.
     sums = cells.selectExpr(
         "coalesce(sum(n), 0) AS n_rows",
@@ -189,4 +193,4 @@ def fidelity(pairs: DataFrame) -> DataFrame:
 
 def _confusion_cells(predictions: DataFrame) -> DataFrame:
     cells = predictions.where(JUDGED).groupBy("model_name", "indexed_label", "prediction")
-    return cells.agg(*aggregates(n_entries="count(*)"))
+    return cells.agg(*named(n_entries="count(*)"))

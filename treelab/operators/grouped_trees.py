@@ -1,10 +1,12 @@
 """One small Gini tree per group, for any number of groups of any size.
 
 Fitting group by group would start a job per group, and `applyInPandas` would put the largest
-group into one task. Instead all trees grow together, one level per pass: records are counted by
-group, node, feature and value, and only these histograms are shuffled and searched for splits.
+group into one task. Instead all trees grow together, one level per pass. The records are shuffled
+once, by group and with large groups split. Each pass counts them by group, node, feature and value,
+and only these histograms move on to be searched for splits.
 
-Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1.
+Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1. A node
+that no split improves hands all its records to the left, so every leaf lies on the last level.
 """
 
 from __future__ import annotations
@@ -13,12 +15,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from treelab.functions.expressions import aggregates, constant_array, quoted, select_once
+from treelab.functions.expressions import index_of, named, quoted, select_once, value_at
 from treelab.functions.scores import gini_gain
-from treelab.operators.encoding import Vocabulary, index_of
-from treelab.operators.joins import attach
-from treelab.operators.training import complete_records, fit_vocabulary
+from treelab.operators.encoding import Vocabulary
+from treelab.operators.joins import Salting, attach
+from treelab.operators.parsing import complete_records
+from treelab.operators.training import fit_vocabulary
+from treelab.session import cached
 from treelab.sources.shared_folder import checkpointed
 from treelab.spec import FeatureSpec
 
@@ -26,17 +31,23 @@ from treelab.spec import FeatureSpec
 # apart and bounds every histogram without looking at the data.
 BINS_PER_LOG_UNIT = 100
 
+# A whole tree is kept in one row.
+MAX_DEPTH = 8
+
 MIN_GAIN = 1e-12
 
+_UNSEEN = -1
+_BEYOND_ALL_CODES = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class GroupedTrees:
-    """`trees` has one row per group, whose `tree` maps node numbers to class counts and splits."""
+    """`trees` has one row per group: `n_train`, and by node number its `splits` and `leaves`."""
 
     group: str
     spec: FeatureSpec
     vocabulary: Vocabulary
-    max_depth: int
+    depth: int
     trees: DataFrame
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -45,21 +56,17 @@ class GroupedTrees:
         Gives the `keep` columns, the group, `n_train`, `leaf_no`, `n_leaf` and `predicted_label`.
         A category that a split never saw goes right.
         """
+        keep, labels = [*keep, self.group], self.vocabulary[self.spec.label]
         usable = rows.dropna(subset=list(map(quoted, [self.group, *self.spec.fields])))
-        coded = select_once(usable, [*keep, self.group], {"codes": _codes(self.spec, self.vocabulary)})
-        placed = _placed(coded, self.trees, self.group, self.max_depth)
-        labels = list(self.vocabulary[self.spec.label])
-
-        def size_of(node: str) -> str:
-            return " + ".join(f"tree[{node}].counts[{no}]" for no in range(len(labels)))
-
-        commonest = "int(array_position(tree[node_no].counts, array_max(tree[node_no].counts))) - 1"
-        return placed.selectExpr(
-            *map(quoted, [*keep, self.group]),
-            f"{size_of('1')} AS n_train",
+        coded = select_once(usable, keep, {"codes": _codes(self.spec, self.vocabulary)})
+        placed = _descended(attach(coded, self.trees, [self.group], "inner"), self.depth)
+        commonest = "int(array_position(counts, array_max(counts))) - 1"
+        return placed.selectExpr("*", "leaves[node_no] AS counts").selectExpr(
+            *map(quoted, keep),
+            "n_train",
             "node_no AS leaf_no",
-            f"{size_of('node_no')} AS n_leaf",
-            f"{constant_array(labels, 'string')}[{commonest}] AS predicted_label",
+            " + ".join(f"counts[{no}]" for no in range(len(labels))) + " AS n_leaf",
+            f"{value_at(commonest, labels)} AS predicted_label",
         )
 
 
@@ -67,106 +74,115 @@ def train_per_group(
     records: DataFrame, group: str, spec: FeatureSpec, max_depth: int, min_records: int = 1
 ) -> GroupedTrees:
     """Learn a tree for every non-null group that has at least `min_records` complete records."""
-    if not 1 <= max_depth <= 16:
-        raise ValueError("a tree is kept in one row, so its depth must lie within 1 and 16")
-    records = complete_records(records, spec).where(f"{quoted(group)} IS NOT NULL")
-    vocabulary = fit_vocabulary(records, spec)
-    n_classes = len(vocabulary[spec.label])
-    points = records.selectExpr(
-        quoted(group),
-        f"{index_of(spec.label, vocabulary[spec.label])} AS class_no",
-        f"{_codes(spec, vocabulary)} AS codes",
-    ).persist()
-    try:
-        trees = None
-        for depth in range(max_depth):
-            if trees is None:
-                arrived = points.selectExpr("*", "1 AS node_no")
-            else:
-                arrived = _placed(points, trees, group, depth).where(f"node_no >= {2**depth}")
-            nodes = _best_splits(arrived, group, len(spec.categorical), n_classes)
-            if trees is None:
-                nodes = nodes.where(f"aggregate(counts, 0L, (total, n) -> total + n) >= {min_records}")
-            trees = checkpointed(_grown(trees, nodes, group, is_last=depth == max_depth - 1))
-    finally:
-        points.unpersist()
+    if not 1 <= max_depth <= MAX_DEPTH:
+        raise ValueError(f"the depth of a group's tree must lie within 1 and {MAX_DEPTH}")
+    records = complete_records(records, spec).select(*map(quoted, [group, *spec.columns]))
+    records = records.where(f"{quoted(group)} IS NOT NULL")
+    with cached(records):
+        vocabulary, salting = fit_vocabulary(records, spec), Salting.measure(records, [group])
+        coded = records.selectExpr(
+            quoted(group),
+            f"{index_of(spec.label, vocabulary[spec.label])} AS class_no",
+            f"{_codes(spec, vocabulary)} AS codes",
+        )
+        points = salting.deal(coded).repartition(quoted(group), "_salt")
+
+        def split_level(arrived: DataFrame, depth: int) -> DataFrame:
+            n_classes = len(vocabulary[spec.label])
+            return _best_splits(_descended(arrived, depth), group, len(spec.categorical), n_classes)
+
+        with cached(points):
+            roots = split_level(points, 0).where(f"n_records >= {int(min_records)}")
+            trees = checkpointed(_as_trees(roots, group))
+            for depth in range(1, max_depth):
+                upper = trees.select(quoted(group), "splits")
+                # The points stay where they are; each task gets the trees of its own groups.
+                arrived = points.join(salting.repeat(upper).hint("shuffle_hash"), [group, "_salt"])
+                level = _as_trees(split_level(arrived, depth), group)
+                trees = checkpointed(_stacked(upper, level, group))
     return GroupedTrees(group, spec, vocabulary, max_depth, trees)
 
 
 def _codes(spec: FeatureSpec, vocabulary: Vocabulary) -> str:
     """SQL for a record's features as integers: category indexes, then bin numbers."""
-    categories = [f"coalesce({index_of(name, vocabulary[name])}, -1)" for name in spec.categorical]
-    bins = [f"int(floor(asinh({quoted(name)}) * {BINS_PER_LOG_UNIT}))" for name in spec.continuous]
-    return f"array({', '.join([*categories, *bins])})"
+    codes = [f"nvl({index_of(name, vocabulary[name])}, {_UNSEEN})" for name in spec.categorical]
+    for name in map(quoted, spec.continuous):
+        codes.append(f"int(floor(sign({name}) * log1p(abs({name})) * {BINS_PER_LOG_UNIT}))")
+    return f"array({', '.join(codes)})"
 
 
-def _placed(points: DataFrame, trees: DataFrame, group: str, depth: int) -> DataFrame:
-    """Give each point its group's `tree` and the `node_no` it reaches within `depth` steps."""
-    placed = attach(points, trees, [group], "inner")
-    columns = list(map(quoted, placed.columns))
-    placed = placed.selectExpr(*columns, "1 AS node_no")
+def _descended(points: DataFrame, depth: int) -> DataFrame:
+    """Add the `node_no` that each point's `codes` reach in `depth` steps through its `splits`."""
+    code = "codes[_split.feature_no]"
+    goes_left = f"{code} <= _split.last_code OR array_contains(_split.left_codes, {code})"
+    placed = points.withColumn("node_no", F.lit(1))
     for _ in range(depth):
-        placed = placed.selectExpr("*", "tree[node_no].split AS split").selectExpr(
-            *columns,
-            """CASE WHEN split IS NULL THEN node_no
-                    WHEN coalesce(array_contains(split.left_codes, codes[split.feature_no]),
-                                  codes[split.feature_no] <= split.last_code) THEN 2 * node_no
-                    ELSE 2 * node_no + 1 END AS node_no""",
-        )
+        placed = placed.withColumn("_split", F.expr("splits[node_no]"))
+        placed = placed.withColumn("node_no", F.expr(f"2 * node_no + if({goes_left}, 0, 1)"))
     return placed
 
 
 def _best_splits(points: DataFrame, group: str, n_categorical: int, n_classes: int) -> DataFrame:
-    """For each node that points have reached: its class `counts`, best `split` and `left_counts`.
+    """For each node that points have reached: `n_records`, its `split` and both sides' counts.
 
     Categories are lined up by their share of class 0 and cut like numbers. For two classes that
     finds the best of all subsets (Breiman et al., 1984).
     """
-    node, classes = [quoted(group), "node_no"], range(n_classes)
+    node, is_categorical = [quoted(group), "node_no"], f"feature_no < {n_categorical}"
+    own, left, total = ([f"{part}{no}" for no in range(n_classes)] for part in ("n", "left", "all"))
+
     values = points.selectExpr(*node, "class_no", "posexplode(codes) AS (feature_no, code)")
     histograms = values.groupBy(*node, "feature_no", "code").agg(
-        *aggregates(**{f"n{no}": f"count_if(class_no = {no})" for no in classes})
+        *named(**{name: f"count_if(class_no = {no})" for no, name in enumerate(own)})
     )
-    is_categorical = f"feature_no < {n_categorical}"
-    lined_up = f"""PARTITION BY {", ".join(node)}, feature_no
-        ORDER BY if({is_categorical}, n0 / ({" + ".join(f"n{no}" for no in classes)}), 0), code"""
-    left, total = [f"left{no}" for no in classes], [f"total{no}" for no in classes]
-    cuts = histograms.repartition(*node).selectExpr(
+
+    so_far = f"""PARTITION BY {", ".join(node)}, feature_no
+        ORDER BY if({is_categorical}, n0 / ({" + ".join(own)}), 0), code
+        ROWS BETWEEN UNBOUNDED PRECEDING AND"""
+    cuts = histograms.repartition(quoted(group)).selectExpr(
         "*",
-        f"row_number() OVER ({lined_up}) AS place",
-        *(f"sum(n{no}) OVER ({lined_up} ROWS UNBOUNDED PRECEDING) AS left{no}" for no in classes),
-        *(
-            f"sum(n{no}) OVER ({lined_up} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total{no}"
-            for no in classes
-        ),
+        f"row_number() OVER ({so_far} CURRENT ROW) AS place",
+        *(f"sum({n}) OVER ({so_far} CURRENT ROW) AS {name}" for n, name in zip(own, left)),
+        *(f"sum({n}) OVER ({so_far} UNBOUNDED FOLLOWING) AS {name}" for n, name in zip(own, total)),
     )
+
+    # The last cut of a feature sends everything left. It wins unless another has a real gain.
+    loss = f"-coalesce({gini_gain(left, total)}, {MIN_GAIN})"
     nodes = cuts.groupBy(*node, *total).agg(
-        *aggregates(
-            best=f"""min(struct(-coalesce({gini_gain(left, total)}, 0) AS loss,
-                feature_no, place, code, {", ".join(left)}))""",
-            categories=f"collect_list(if({is_categorical}, struct(feature_no, place, code), NULL))",
+        *named(
+            best=f"min(struct({loss}, feature_no, place, code, {', '.join(left)}))",
+            lined_up=f"collect_list(if({is_categorical}, struct(feature_no, place, code), NULL))",
         )
     )
-    left_codes = "filter(categories, c -> c.feature_no = best.feature_no AND c.place <= best.place).code"
-    return nodes.selectExpr(
+    sends_all_left = f"{' + '.join(left)} = {' + '.join(total)}"
+    return nodes.select("*", "best.*").selectExpr(
         *node,
-        f"array({', '.join(total)}) AS counts",
-        f"array({', '.join(f'best.{name}' for name in left)}) AS left_counts",
-        f"""if(best.loss > -{MIN_GAIN}, NULL, struct(best.feature_no, best.code AS last_code,
-            if(best.{is_categorical}, {left_codes}, NULL) AS left_codes)) AS split""",
+        f"{' + '.join(total)} AS n_records",
+        f"array({', '.join(left)}) AS left_counts",
+        f"array({', '.join(f'{n} - {n_left}' for n, n_left in zip(total, left))}) AS right_counts",
+        f"""struct(
+            feature_no,
+            CASE WHEN {sends_all_left} THEN {_BEYOND_ALL_CODES}
+                 WHEN {is_categorical} THEN -{_BEYOND_ALL_CODES} ELSE code END AS last_code,
+            filter(lined_up, c -> c.feature_no = feature_no AND c.place <= place).code AS left_codes
+        ) AS split""",
+    )
+
+
+def _as_trees(nodes: DataFrame, group: str) -> DataFrame:
+    """Gather one level of each group: its `splits`, and the class counts of their `leaves`."""
+    children = """array(struct(2 * node_no AS key, left_counts AS value),
+                        struct(2 * node_no + 1 AS key, right_counts AS value))"""
+    return nodes.groupBy(quoted(group)).agg(
+        *named(
+            n_train="sum(n_records)",
+            splits="map_from_entries(collect_list(struct(node_no, split)))",
+            leaves=f"map_from_entries(flatten(collect_list({children})))",
+        )
     )
 
 
-def _grown(trees: DataFrame | None, nodes: DataFrame, group: str, is_last: bool) -> DataFrame:
-    """Add one level of nodes. The last level also adds the leaves, whose counts its splits know."""
-    entries = ["struct(node_no AS key, struct(counts, split) AS value)"]
-    if is_last:
-        right_counts = "zip_with(counts, left_counts, (n, n_left) -> n - n_left)"
-        entries += [
-            f"if(split IS NULL, NULL, struct({number} AS key, struct({counts} AS counts, NULL AS split) AS value))"
-            for number, counts in (("2 * node_no", "left_counts"), ("2 * node_no + 1", right_counts))
-        ]
-    parts = nodes.selectExpr(quoted(group), f"array_compact(array({', '.join(entries)})) AS entries")
-    if trees is not None:
-        parts = parts.union(trees.selectExpr(quoted(group), "map_entries(tree)"))
-    return parts.groupBy(quoted(group)).agg(*aggregates(tree="map_from_entries(flatten(collect_list(entries)))"))
+def _stacked(upper: DataFrame, level: DataFrame, group: str) -> DataFrame:
+    """Put the `upper` splits of each tree on top of its newest level."""
+    both = level.join(upper.withColumnRenamed("splits", "_upper").hint("shuffle_hash"), group)
+    return both.withColumn("splits", F.map_concat("_upper", "splits")).drop("_upper")

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelab.functions.expressions import quoted
 from treelab.sources.shared_folder import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SALT = 1_000_000
-MAX_SALTED_KEYS = 10_000
+
+# A key is split until its parts hold at most this fraction of an average partition each.
+SALTED_SHARE_OF_PARTITION = 0.25
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,20 +40,37 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     n_bytes = facts.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if n_bytes <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(facts), on, how)
-    return _join_salted(rows, facts, on, how)
+    salting = Salting.measure(rows, on)
+    return join_on(salting.deal(rows), salting.repeat(facts), [*on, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Splits the frequent keys of a table by an extra key column, `_salt`.
+
+    `frequent` has the number of parts of every key that needs more than one. Each such key holds a
+    fixed share of a partition, so there are only a few per partition however large the table.
+    """
+
+    on: Sequence[str]
+    frequent: DataFrame
 
+    @classmethod
+    def measure(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+        sizes = rows.groupBy(*map(quoted, on)).agg(F.count("*").alias("_size"))
+        n_parts = shuffle_partitions(rows.sparkSession) / SALTED_SHARE_OF_PARTITION
+        share = F.col("_size") / sizes.select(F.sum("_size")).scalar()
+        salts = sizes.withColumn("_n_salts", F.ceil(share * n_parts).cast("int")).drop("_size")
+        return cls(on, checkpointed(salts.where("_n_salts > 1")))
 
-def _join_salted(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Keys beyond the `MAX_SALTED_KEYS` most frequent ones are rare enough to join unsalted."""
-    sizes = rows.groupBy(*map(quoted, on)).agg(
-        F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _n_salts")
-    )
-    frequent = sizes.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(MAX_SALTED_KEYS)
-    frequent = F.broadcast(checkpointed(frequent))
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts, the same one when its task is retried."""
+        return self._salted(rows, "spark_partition_id() % coalesce(_n_salts, 1)")
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return join_on(side, frequent, on).withColumn("_salt", F.expr(salt)).drop("_n_salts")
+    def repeat(self, facts: DataFrame) -> DataFrame:
+        """Repeat each row under all of its key's salts."""
+        return self._salted(facts, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
 
-    dealt = salted(rows, "spark_partition_id() % coalesce(_n_salts, 1)")
-    repeated = salted(facts, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
-    return join_on(dealt, repeated, [*on, "_salt"], how).drop("_salt")
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        counted = join_on(rows, F.broadcast(self.frequent), self.on)
+        return counted.withColumn("_salt", F.expr(salt)).drop("_n_salts")

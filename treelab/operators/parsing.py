@@ -1,4 +1,9 @@
-"""From raw text to named, typed records."""
+"""From raw text to named, typed records.
+
+A headerless CSV file is read as one text column per value, `c0`, `c1`, ..., in the column order
+of its `layout`. Every comma separates two values; there is no quoting. A line is valid if it has a
+value for every column and none of them is null when cleaned.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from treelab.functions.cleaning import clean_label, clean_number, clean_text, holds_text
-from treelab.functions.expressions import constant_array, quoted, select_once
+from treelab.functions.expressions import quoted, select_once, value_at
 from treelab.spec import FeatureSpec
 
+_N_VALUES = "octet_length(line_text) - octet_length(replace(line_text, ',', '')) + 1"
+
+# Spellings that are never null when cleaned. Others may be fine too, and get a closer look.
+_PLAIN_NUMBER = r" *-?[0-9]{1,18}(?:\.[0-9]*)?"
+_PLAIN_TEXT = r" *[^ ,.][^,]*"
+
 
 def raw_columns(layout: FeatureSpec, prefix: str = "c") -> dict[str, str]:
     """The positional column that holds each field, and the label, before cleaning."""
     return {name: f"{prefix}{position}" for position, name in enumerate(layout.columns)}
 
 
+def clean_field(layout: FeatureSpec, name: str, raw: str) -> str:
+    """SQL that cleans the text `raw` as the named field or label."""
+    if name == layout.label:
+        return clean_label(raw)
+    return clean_text(raw) if name in layout.categorical else clean_number(raw)
+
+
 def clean_records(
     raw: DataFrame,
     layout: FeatureSpec,
@@ -28,38 +46,54 @@ def clean_records(
     Only the `keep` columns and the named `fields` are read; by default all fields and the label.
     """
     source = raw_columns(layout, prefix)
-    cleaned = {name: _cleaned(layout, name, source[name]) for name in fields or layout.columns}
+    cleaned = {name: clean_field(layout, name, source[name]) for name in fields or layout.columns}
     return select_once(raw, keep, cleaned)
 
 
-def parse_lines(lines: DataFrame, layout: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Split each non-empty `line_text` at every comma, clean its values and judge them.
+def complete_records(records: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The records that have a label and all features."""
+    return records.dropna(subset=list(map(quoted, spec.columns)))
+
 
-    Gives the `keep` columns, `n_values`, the typed fields and label, and for a line that isn't
-    valid its `reason` and, if one value is to blame, that value's `field_name`.
+def split_lines(lines: DataFrame, layout: FeatureSpec) -> DataFrame:
+    """The lines whose `line_text` has one value per column, with those values as text columns."""
+    fitting = lines.where(f"{_N_VALUES} = {len(layout.columns)}")
+    values = (f"get(_values, {no}) AS {raw}" for no, raw in enumerate(raw_columns(layout).values()))
+    return _with_values(fitting).selectExpr(*map(quoted, lines.columns), *values)
+
+
+def valid_lines(lines: DataFrame, layout: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns and the cleaned values of the valid lines."""
+    return complete_records(clean_records(split_lines(lines, layout), layout, keep=keep), layout)
+
+
+def rejected_lines(lines: DataFrame, layout: FeatureSpec) -> DataFrame:
+    """The lines that are neither empty nor valid, unchanged, with `n_values` and a `reason`.
+
+    If the number of values is right, `field_name` names the first one that is to blame.
     """
-    split = lines.where("line_text != ''").selectExpr(*keep, "split(line_text, ',') AS _values")
-    cleaned = {
-        name: _cleaned(layout, name, f"get(_values, {position})")
-        for position, name in enumerate(layout.columns)
-    }
+    width = len(layout.columns)
+    is_numeric = [name in layout.continuous for name in layout.columns]
+    plain = ",".join(_PLAIN_NUMBER if numeric else _PLAIN_TEXT for numeric in is_numeric)
+    suspects = _with_values(lines.where(rf"line_text != '' AND line_text NOT RLIKE r'^{plain}\z'"))
+
     first_null = " ".join(
-        f"WHEN {quoted(name)} IS NULL THEN {position}" for position, name in enumerate(cleaned)
+        f"WHEN {clean_field(layout, name, f'get(_values, {no})')} IS NULL THEN {no}"
+        for no, name in enumerate(layout.columns)
     )
-    checked = select_once(split, [*keep, "_values"], cleaned).selectExpr(
-        "*", f"CASE WHEN size(_values) != {len(cleaned)} THEN NULL {first_null} END AS _blamed"
+    blamed = f"CASE WHEN size(_values) != {width} THEN NULL {first_null} END"
+    checked = select_once(suspects, suspects.columns, {"_blamed": blamed})
+    is_bad_number = (
+        f"{value_at('_blamed', is_numeric, 'boolean')} AND {holds_text('get(_values, _blamed)')}"
     )
-    is_numeric = constant_array((name in layout.continuous for name in cleaned), "boolean")
-    return checked.selectExpr(
-        *keep,
+    return checked.where(f"size(_values) != {width} OR _blamed IS NOT NULL").selectExpr(
+        *map(quoted, lines.columns),
         "size(_values) AS n_values",
-        *map(quoted, cleaned),
-        f"""CASE WHEN size(_values) < {len(cleaned)} THEN 'too_few_values'
-                 WHEN size(_values) > {len(cleaned)} THEN 'too_many_values'
-                 WHEN _blamed IS NULL THEN NULL
-                 WHEN {is_numeric}[_blamed] AND {holds_text("_values[_blamed]")} THEN 'bad_number'
+        f"""CASE WHEN size(_values) < {width} THEN 'too_few_values'
+                 WHEN size(_values) > {width} THEN 'too_many_values'
+                 WHEN {is_bad_number} THEN 'bad_number'
                  ELSE 'missing_value' END AS reason""",
-        f"{constant_array(cleaned, 'string')}[_blamed] AS field_name",
+        f"{value_at('_blamed', layout.columns)} AS field_name",
     )
 
 
@@ -71,7 +105,5 @@ def with_row_ids(rows: DataFrame, name: str = "row_id") -> DataFrame:
     return rows.selectExpr(f"monotonically_increasing_id() AS {quoted(name)}", "*")
 
 
-def _cleaned(layout: FeatureSpec, name: str, raw: str) -> str:
-    if name == layout.label:
-        return clean_label(raw)
-    return clean_text(raw) if name in layout.categorical else clean_number(raw)
+def _with_values(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "split(line_text, ',') AS _values")

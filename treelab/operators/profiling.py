@@ -1,19 +1,22 @@
-"""Describing data before a model learns from it or scores it. Each input is read once."""
+"""Describing data before a model learns from it or scores it. Each column is read once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
-from treelab.functions.cleaning import clean_label, clean_number, clean_text, holds_text
-from treelab.functions.expressions import aggregates, constant_array, constant_text, quoted, select_once
+from treelab.functions.cleaning import clean_number, holds_text
+from treelab.functions.expressions import constant_array, constant_text, named, quoted
 from treelab.model import TreeModel
-from treelab.operators.encoding import category_counts
+from treelab.operators.counting import category_counts, per_value
 from treelab.operators.joins import join_on
-from treelab.operators.parsing import raw_columns
+from treelab.operators.parsing import clean_field, raw_columns
 from treelab.operators.scoring import encode, feature_columns
+from treelab.session import concurrently
+from treelab.sources.literal_rows import literal_frame
 from treelab.sources.shared_folder import checkpointed
 from treelab.spec import FeatureSpec
 
@@ -26,38 +29,33 @@ SKETCH_GROUPS = 256
 
 
 def profile_fields(raw: DataFrame, layout: FeatureSpec) -> DataFrame:
-    """Gaps, unreadable numbers, distinct values, range and mean of every field of raw records.
-
-    Raw values are counted first, so each distinct spelling is cleaned only once.
-    """
-    named = raw.selectExpr(*(f"{column} AS {quoted(name)}" for name, column in raw_columns(layout).items()))
-    spellings = category_counts(named, layout.columns)
-    every_field = raw.sparkSession.sql(
-        f"SELECT explode({constant_array(layout.columns, 'string')}), NULL, 0L"
+    """Gaps, unreadable numbers, distinct values, range and mean of every field of raw records."""
+    texts, numbers = {}, {}
+    for name, column in raw_columns(layout).items():
+        if name in layout.continuous:
+            unreadable = f"if({holds_text(column)}, double('nan'), NULL)"
+            numbers[name] = f"coalesce({clean_number(column)}, {unreadable})"
+        else:
+            texts[name] = clean_field(layout, name, column)
+
+    text_counts = per_value(raw, texts, n="count(*)").selectExpr(
+        "field_name", "n", "value IS NOT NULL AS is_value", "false AS is_bad", "NULL AS number"
     )
-    is_numeric = f"array_contains({constant_array(layout.continuous, 'string')}, field_name)"
-    cleaned = select_once(
-        spellings.union(every_field),
-        ["field_name", "n_records"],
-        {
-            "number": f"if({is_numeric}, {clean_number('category')}, NULL)",
-            "text": f"""CASE WHEN field_name = {constant_text(layout.label)} THEN {clean_label("category")}
-                             WHEN NOT {is_numeric} THEN {clean_text("category")} END""",
-            "offers_number": f"{is_numeric} AND {holds_text('category')}",
-        },
+    number_counts = per_value(raw, numbers, n="count(*)").selectExpr(
+        "field_name", "n", "nanvl(value, NULL) IS NOT NULL", "isnan(value)", "nanvl(value, NULL)"
     )
-    values = cleaned.groupBy("field_name", "number", "text", "offers_number").agg(
-        *aggregates(n="sum(n_records)")
-    )
-    return values.groupBy("field_name").agg(
-        *aggregates(
+    counts = text_counts.union(number_counts)
+    no_records = [(name, 0, False, False, None) for name in layout.columns]
+    every_field = counts.union(literal_frame(raw.sparkSession, no_records, counts.schema))
+    return every_field.groupBy("field_name").agg(
+        *named(
             n_rows="sum(n)",
-            n_null="sum(if(number IS NULL AND text IS NULL, n, 0))",
-            n_bad_number="sum(if(number IS NULL AND offers_number, n, 0))",
-            n_distinct="count_if(number IS NOT NULL OR text IS NOT NULL)",
+            n_null="sum(if(is_value, 0, n))",
+            n_bad_number="sum(if(is_bad, n, 0))",
+            n_distinct="count_if(is_value)",
             min_value="min(number)",
             max_value="max(number)",
-            mean_value="sum(number * n) / sum(n) FILTER (WHERE number IS NOT NULL)",
+            mean_value="sum(number * n) / sum(n) FILTER (WHERE is_value)",
         )
     )
 
@@ -100,7 +98,7 @@ def estimate_cardinality(records: DataFrame, spec: FeatureSpec) -> DataFrame:
         build=f"hll_sketch_agg({{}}, {DISTINCT_SKETCH_BITS})",
         merge="hll_union_agg({})",
     )
-    is_numeric = f"array_contains({constant_array(spec.continuous, 'string')}, field_name)"
+    is_numeric = f"array_contains({constant_array(spec.continuous)}, field_name)"
     return sketches.selectExpr(
         "field_name",
         f"if({is_numeric}, 'continuous', 'categorical') AS field_kind",
@@ -112,42 +110,54 @@ def estimate_cardinality(records: DataFrame, spec: FeatureSpec) -> DataFrame:
 def label_shares(records: DataFrame, fields: Sequence[str], label: str = "label") -> DataFrame:
     """Each label's share within every category, and its `lift` over the share among all records."""
     labelled = records.selectExpr(*map(quoted, fields), f"{quoted(label)} AS label")
-    counts = checkpointed(category_counts(labelled.where("label IS NOT NULL"), fields, by=["label"]))
-    overall = (
-        counts.groupBy("field_name", "label")
-        .agg(*aggregates(n="sum(n_records)"))
-        .selectExpr("field_name", "label", "n / sum(n) OVER (PARTITION BY field_name) AS base_share")
+    counts = checkpointed(category_counts(labelled.where("label IS NOT NULL"), fields, ["label"]))
+    label_sizes = counts.groupBy("field_name", "label").agg(*named(n="sum(n_records)"))
+    overall = label_sizes.selectExpr(
+        "field_name", "label", "n / sum(n) OVER (PARTITION BY field_name) AS overall_share"
     )
-    share = "n_records / sum(n_records) OVER (PARTITION BY field_name, category)"
-    return counts.join(overall, ["field_name", "label"]).selectExpr(
-        "field_name", "category", "label", "n_records", f"{share} AS label_share", f"{share} / base_share AS lift"
+    shares = counts.selectExpr(
+        "*", "n_records / sum(n_records) OVER (PARTITION BY field_name, category) AS label_share"
+    )
+    return shares.join(overall, ["field_name", "label"]).selectExpr(
+        "field_name",
+        "category",
+        "label",
+        "n_records",
+        "label_share",
+        "label_share / overall_share AS lift",
     )
 
 
-def category_drift(baseline: DataFrame, recent: DataFrame, fields: Sequence[str], period: str) -> DataFrame:
+def category_drift(
+    baseline: DataFrame, recent: DataFrame, fields: Sequence[str], period: str
+) -> DataFrame:
     """How far each `period` of `recent` has moved from `baseline`, field by field.
 
     `distance` is the total variation distance, `n_rows` the period's size and `n_unseen` its rows
     with a value that the baseline lacks. Null is a value. Baseline values that a period lacks
     enter as one remainder, so the baseline is not repeated for every period.
     """
-    before = checkpointed(category_counts(baseline, fields)).withColumnRenamed("n_records", "n_before")
-    now = checkpointed(category_counts(recent, fields, by=[period]))
-    baseline_size = before.groupBy("field_name").agg(*aggregates(n_baseline="sum(n_before)"))
-    period_size = now.groupBy(period, "field_name").agg(*aggregates(n_rows="sum(n_records)"))
+    counts = category_counts(baseline, fields), category_counts(recent, fields, [period])
+    before, now = concurrently(recent.sparkSession, [partial(checkpointed, c) for c in counts])
+    before = before.withColumnRenamed("n_records", "n_before")
+
+    baseline_size = before.groupBy("field_name").agg(*named(n_baseline="sum(n_before)"))
+    period_size = now.groupBy(period, "field_name").agg(*named(n_rows="sum(n_records)"))
     sizes = period_size.join(baseline_size, "field_name", "left")
     compared = join_on(now, before, ["field_name", "category"]).join(sizes, [period, "field_name"])
+
+    gaps = "sum(abs(n_records / n_rows - coalesce(n_before / n_baseline, 0)))"
+    remainder = "coalesce(1 - coalesce(sum(n_before), 0) / max(n_baseline), 0)"
     return compared.groupBy(period, "field_name", "n_rows").agg(
-        *aggregates(
+        *named(
             n_unseen="sum(if(n_before IS NULL, n_records, 0))",
-            distance="""least(1, (sum(abs(n_records / n_rows - coalesce(n_before / n_baseline, 0)))
-                + coalesce(1 - coalesce(sum(n_before), 0) / max(n_baseline), 0)) / 2)""",
+            distance=f"least(1, ({gaps} + {remainder}) / 2)",
         )
     )
 
 
 def offending_values(rows: DataFrame, model: TreeModel, keep: Sequence[str]) -> DataFrame:
-    """One row per value that keeps `model` from scoring a row; `category` is null if it is missing."""
+    """One row per value that keeps `model` from scoring a row; a missing one has no `category`."""
     rejected = encode(rows, model, [*keep, *model.categories]).where("status != 'scored'")
     checks = [
         f"""struct({column} IS NULL AS offends, {constant_text(name)} AS field_name,
@@ -158,20 +168,21 @@ def offending_values(rows: DataFrame, model: TreeModel, keep: Sequence[str]) ->
     return values.where("offends").drop("offends")
 
 
-def _merged_sketches(records: DataFrame, values: dict[str, str], build: str, merge: str) -> DataFrame:
+def _merged_sketches(
+    records: DataFrame, values: Mapping[str, str], build: str, merge: str
+) -> DataFrame:
     """One row per field with `n_values` and a `sketch`, merged in two levels."""
-    numbers = range(len(values))
     prepared = records.selectExpr(
         f"spark_partition_id() % {SKETCH_GROUPS} AS sketch_group",
-        *(f"{value} AS value{no}" for no, value in zip(numbers, values.values())),
+        *(f"{value} AS value{no}" for no, value in enumerate(values.values())),
     )
     groups = prepared.groupBy("sketch_group").agg(
-        *aggregates(**{f"n{no}": f"count(value{no})" for no in numbers}),
-        *aggregates(**{f"sketch{no}": build.format(f"value{no}") for no in numbers}),
+        *named(**{f"n{no}": f"count(value{no})" for no in range(len(values))}),
+        *named(**{f"sketch{no}": build.format(f"value{no}") for no in range(len(values))}),
     )
     fields = [
         f"""struct({constant_text(name)} AS field_name, coalesce(sum(n{no}), 0) AS n_values,
             {merge.format(f"sketch{no}")} AS sketch)"""
-        for no, name in zip(numbers, values)
+        for no, name in enumerate(values)
     ]
     return groups.selectExpr(f"inline(array({', '.join(fields)}))")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from treelab.functions.expressions import aggregates
+from treelab.functions.expressions import named
 from treelab.operators.running import running_totals
 
 
@@ -32,8 +32,9 @@ def threshold_curve(scores: DataFrame) -> DataFrame:
 
 def roc_auc(scores: DataFrame) -> DataFrame:
     """Each model's exact area under the ROC curve, ties counting half, and its Brier score."""
-    return _ranked_scores(scores).groupBy("model_name").agg(
-        *aggregates(
+    models = _ranked_scores(scores).groupBy("model_name")
+    return models.agg(
+        *named(
             n_positive="sum(positives)",
             n_negative="sum(negatives)",
             auc="""try_divide(sum(negatives * (positives_before + positives / 2)),
@@ -46,15 +47,15 @@ def roc_auc(scores: DataFrame) -> DataFrame:
 
 def calibration(scores: DataFrame, n_bands: int = 10) -> DataFrame:
     """Mean score beside the observed rate of class 1, in score bands of equal width."""
-    band = aggregates(band=f"int(least(floor(score1 * {n_bands}), {n_bands - 1}))")
+    band = named(band=f"int(least(floor(score1 * {n_bands}), {n_bands - 1}))")
     return scores.groupBy("model_name", *band).agg(
-        *aggregates(n_entries="count(*)", mean_score1="avg(score1)", observed_rate="avg(indexed_label)")
+        *named(n_entries="count(*)", mean_score1="avg(score1)", observed_rate="avg(indexed_label)")
     )
 
 
 def _ranked_scores(scores: DataFrame) -> DataFrame:
     """One row per distinct score, with the counts at it, above it and in all."""
     counts = scores.groupBy("model_name", "score1").agg(
-        *aggregates(positives="count_if(indexed_label = 1)", negatives="count_if(indexed_label = 0)")
+        *named(positives="count_if(indexed_label = 1)", negatives="count_if(indexed_label = 0)")
     )
     return running_totals(counts, ["model_name"], ["-score1"], ["positives", "negatives"])

@@ -1,4 +1,4 @@
-"""Running totals over groups that are too large for one task."""
+"""Running totals and row numbers over groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.functions.expressions import aggregates
-from treelab.operators.joins import join_on
+from treelab.functions.expressions import column_list, named, quoted
+from treelab.operators.joins import join_on, shuffle_partitions
 from treelab.sources.shared_folder import checkpointed
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -28,49 +28,68 @@ def running_totals(
     sum over the group. Each one in `maxima` gives `c_before`, its largest earlier value.
 
     A window would sort a whole group in one task. Here the sorted rows are cut into even slices,
-    windows run within slices, and only per-slice subtotals cross between them.
+    windows run within slices, and only per-slice subtotals cross between them. The cuts come from
+    a sample, so the slices are checkpointed to keep them fixed.
     """
-    ranged = frame.repartitionByRange(*group, *map(F.expr, order))
-    sliced = checkpointed(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+    ranged = frame.repartitionByRange(*map(quoted, group), *map(F.expr, order))
+    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
     # Only the first and the last group of a slice continue elsewhere: two rows per slice at most.
     carried = F.broadcast(_from_other_slices(sliced, group, sums, maxima))
-    within = f"PARTITION BY {', '.join(group)}, _slice ORDER BY {', '.join(order)}"
-    return join_on(sliced, carried, [*group, "_slice"]).selectExpr(
-        *frame.columns,
-        *(
-            f"coalesce(sum({c}) OVER ({within} {rows}), 0) + coalesce(_{c}_{part}, 0) AS {c}_{part}"
-            for c in sums
-            for part, rows in (("before", _EARLIER), ("total", _ALL))
-        ),
-        *(
-            f"greatest(max({c}) OVER ({within} {_EARLIER}), _{c}_before) AS {c}_before"
-            for c in maxima
-        ),
-    )
+    one_per_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), "_slice")
+
+    within = f"PARTITION BY {column_list(group)}, _slice ORDER BY {', '.join(order)}"
+    totals = [
+        f"coalesce(sum({c}) OVER ({within} {rows}), 0) + coalesce(_{c}_{part}, 0) AS {c}_{part}"
+        for c in sums
+        for part, rows in (("before", _EARLIER), ("total", _ALL))
+    ]
+    largest = [
+        f"greatest(max({c}) OVER ({within} {_EARLIER}), _{c}_before) AS {c}_before" for c in maxima
+    ]
+    joined = join_on(one_per_task, carried, [*group, "_slice"])
+    return joined.selectExpr(*map(quoted, frame.columns), *totals, *largest)
 
 
-def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add each row's position in its sorted group, counted from 0, as column `name`."""
     counted = running_totals(frame.selectExpr("*", "1 AS _row"), group, order, ["_row"])
-    return counted.selectExpr(*frame.columns, f"_row_before AS {name}")
+    return counted.selectExpr(*map(quoted, frame.columns), f"_row_before AS {name}")
+
+
+def number_among(
+    chosen: DataFrame, rows: DataFrame, group: Sequence[str], key: str, name: str
+) -> DataFrame:
+    """Add to a few `chosen` rows their place, from 1, among all `rows` of their group.
+
+    Rows are ordered by their unique integer `key`. Each run of 64 keys is first reduced to one word
+    with a bit per key that is there, so the rows themselves are never shuffled or sorted.
+    """
+    word, bit = f"shiftright(bigint({quoted(key)}), 6)", f"int({quoted(key)} & 63)"
+    words = rows.groupBy(*map(quoted, group), *named(_word=word)).agg(
+        *named(_present=f"bit_or(shiftleft(1L, {bit}))", _size="count(*)")
+    )
+    counted = running_totals(words, group, ["_word"], ["_size"])
+    placed = join_on(chosen.select("*", *named(_word=word)), counted, [*group, "_word"], "inner")
+    place = f"_size_before + bit_count(shiftleft(_present, 63 - {bit}))"
+    return placed.selectExpr(*map(quoted, chosen.columns), f"{place} AS {name}")
 
 
 def _from_other_slices(
     sliced: DataFrame, group: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
-    subtotals = sliced.groupBy(*group, "_slice").agg(
-        *aggregates(**{c: f"sum({c})" for c in sums}, **{c: f"max({c})" for c in maxima})
+    """For each slice of a group that has several: what the group's other slices contribute."""
+    subtotals = sliced.groupBy(*map(quoted, group), "_slice").agg(
+        *named(**{c: f"sum({c})" for c in sums}, **{c: f"max({c})" for c in maxima})
     )
-    across = f"PARTITION BY {', '.join(group)} ORDER BY _slice"
-    return (
-        subtotals.selectExpr(
-            *group,
-            "_slice",
-            f"count(*) OVER ({across} {_ALL}) AS _n_slices",
-            *(f"sum({c}) OVER ({across} {_EARLIER}) AS _{c}_before" for c in sums),
-            *(f"sum({c}) OVER ({across} {_ALL}) - {c} AS _{c}_total" for c in sums),
-            *(f"max({c}) OVER ({across} {_EARLIER}) AS _{c}_before" for c in maxima),
-        )
-        .where("_n_slices > 1")
-        .drop("_n_slices")
+    across = f"PARTITION BY {column_list(group)} ORDER BY _slice"
+    carried = subtotals.selectExpr(
+        *map(quoted, group),
+        "_slice",
+        f"count(*) OVER ({across} {_ALL}) AS _n_slices",
+        *(f"sum({c}) OVER ({across} {_EARLIER}) AS _{c}_before" for c in sums),
+        *(f"sum({c}) OVER ({across} {_ALL}) - {c} AS _{c}_total" for c in sums),
+        *(f"max({c}) OVER ({across} {_EARLIER}) AS _{c}_before" for c in maxima),
     )
+    return carried.where("_n_slices > 1").drop("_n_slices")

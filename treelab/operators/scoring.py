@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.functions.expressions import any_null, constant_array, quoted, select_once
-from treelab.functions.routing import Router, as_lists, winning_class
+from treelab.functions.expressions import any_null, index_of, quoted, select_once, value_at
+from treelab.functions.routing import Router, winning_class
 from treelab.model import TreeModel
-from treelab.operators.encoding import index_of
 from treelab.sources.literal_rows import literal_frame
 
 # The largest tree whose nested conditions still fit a method that the JVM compiles.
@@ -39,8 +38,9 @@ def encode(rows: DataFrame, model: TreeModel, keep: Sequence[str] = ()) -> DataF
     The status is 'missing_value' if a feature is null, else 'unseen_category' if the model doesn't
     list a value, else 'scored'. A missing or unlisted value is encoded as null.
     """
+    indexes = {name: index_of(name, listed) for name, listed in model.categories.items()}
     features = {
-        column: index_of(name, model.categories[name]) if name in model.categories else quoted(name)
+        column: indexes.get(name, f"double({quoted(name)})")
         for column, name in zip(feature_columns(model), model.fields)
     }
     encoded = select_once(rows, keep, {**features, "_missing": any_null(model.fields)})
@@ -52,12 +52,17 @@ def encode(rows: DataFrame, model: TreeModel, keep: Sequence[str] = ()) -> DataF
     )
 
 
-def encode_labelled(rows: DataFrame, model: TreeModel, label: str) -> DataFrame:
-    """The features of the scorable rows that have a label, then `_label`, its class or -1."""
-    encoded = encode(rows.where(f"{quoted(label)} IS NOT NULL"), model, [label])
-    return encoded.where("status = 'scored'").selectExpr(
-        *feature_columns(model), f"coalesce({index_of(label, model.class_names)}, -1) AS _label"
-    )
+def encode_labelled(rows: DataFrame, model: TreeModel, label: str | None) -> DataFrame:
+    """Just the encoded features and then `_label`, the class; null if the model has no such one."""
+    class_index = index_of(label, model.class_names) if label else "int(NULL)"
+    encoded = encode(rows, model, [label] if label else [])
+    return encoded.selectExpr(*feature_columns(model), f"{class_index} AS _label")
+
+
+def encode_judgeable(rows: DataFrame, model: TreeModel, label: str) -> DataFrame:
+    """`encode_labelled` of the rows that have a label and can be scored."""
+    encoded = encode_labelled(rows.where(f"{quoted(label)} IS NOT NULL"), model, label)
+    return encoded.dropna(subset=feature_columns(model))
 
 
 def unscorable(rows: DataFrame, model: TreeModel) -> DataFrame:
@@ -79,10 +84,13 @@ def score(
     """
     keep = rows.columns if keep is None else keep
     outputs = list(dict.fromkeys(["prediction", *outputs]))
+    taken = sorted({"status", "predicted_label", *outputs}.intersection(keep))
+    if taken:
+        raise ValueError(f"scoring adds the columns {taken}; rename them or leave them out")
     fits_expression = model.n_trees == 1 and len(model.nodes) <= MAX_EXPRESSION_NODES
     apply = _apply_as_expression if fits_expression else _apply_in_batches
     scored = apply(encode(rows, model, keep), model, [*keep, "status"], outputs)
-    return scored.selectExpr("*", f"{class_name(model, 'prediction')} AS predicted_label")
+    return scored.selectExpr("*", f"{value_at('prediction', model.class_names)} AS predicted_label")
 
 
 def score_record(model: TreeModel, record: Mapping[str, str | float | None]) -> DataFrame:
@@ -91,32 +99,33 @@ def score_record(model: TreeModel, record: Mapping[str, str | float | None]) ->
     if absent:
         raise ValueError(f"the record lacks the fields {absent}")
     schema = ", ".join(
-        f"{quoted(name)} {'string' if name in model.categories else 'double'}" for name in model.fields
+        f"{quoted(name)} {'string' if name in model.categories else 'double'}"
+        for name in model.fields
     )
     row = [record[name] for name in model.fields]
     return score(literal_frame(model.tables.nodes.sparkSession, [row], schema), model)
 
 
-def class_name(model: TreeModel, index: str) -> str:
-    """SQL that turns a class index back into its label."""
-    return f"get({constant_array(model.class_names, 'string')}, {index})"
-
-
-def _results(router: Router, leaves: np.ndarray, outputs: Sequence[str]) -> list[pa.Array]:
+def _results(router: Router, leaves: np.ndarray, outputs: Sequence[str]) -> pa.StructArray:
+    """The chosen outputs for rows that reached the given leaves."""
     raw = router.raw_scores(leaves)
 
+    def per_row(by_class: np.ndarray) -> pa.ListArray:
+        offsets = np.arange(0, by_class.size + 1, len(by_class), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, by_class.T.ravel())
+
     def votes() -> np.ndarray:
-        voted = router.prediction.take(leaves)
-        return np.column_stack([(voted == no).sum(axis=0, dtype=np.int32) for no in range(raw.shape[1])])
+        classes = np.arange(len(raw))[:, None, None]
+        return (router.prediction.take(leaves) == classes).sum(axis=1, dtype=np.int32)
 
     makers = {
         "leaf_no": lambda: pa.array(router.node_no[leaves[0]]),
         "prediction": lambda: pa.array(winning_class(raw)),
-        "raw_prediction": lambda: as_lists(raw),
-        "probability": lambda: as_lists(raw / raw.sum(axis=1, keepdims=True)),
-        "votes": lambda: as_lists(votes()),
+        "raw_prediction": lambda: per_row(raw),
+        "probability": lambda: per_row(raw / raw.sum(axis=0)),
+        "votes": lambda: per_row(votes()),
     }
-    return [makers[name]() for name in outputs]
+    return pa.StructArray.from_arrays([makers[name]() for name in outputs], outputs)
 
 
 def _apply_as_expression(
@@ -128,22 +137,26 @@ def _apply_as_expression(
     def leaf_below(node: dict) -> str:
         if node["left_no"] < 0:
             return str(node["node_no"])
-        if node["n_categories"] < 0:
-            test = f"<= {node['split_values'][0]!r}D"
-        else:
-            test = f"IN ({', '.join(str(int(index)) for index in node['split_values']) or -1})"
         left, right = leaf_below(nodes[node["left_no"]]), leaf_below(nodes[node["right_no"]])
-        return f"if({features[node['feature_no']]} {test}, {left}, {right})"
+        return f"if({_goes_left(node, features[node['feature_no']])}, {left}, {right})"
 
     leaf = f"if({any_null(features)}, NULL, {leaf_below(nodes[0])})"
     per_node = _results(model.router, np.arange(len(nodes))[None, :], outputs)
-    return select_once(encoded, keep, {"_leaf": leaf}).selectExpr(
-        *map(quoted, keep),
-        *(
-            f"get({constant_array(values.to_pylist(), OUTPUT_TYPES[name])}, _leaf) AS {name}"
-            for name, values in zip(outputs, per_node)
-        ),
-    )
+    looked_up = [
+        f"{value_at('_leaf', per_node.field(name).to_pylist(), OUTPUT_TYPES[name])} AS {name}"
+        for name in outputs
+    ]
+    return select_once(encoded, keep, {"_leaf": leaf}).selectExpr(*map(quoted, keep), *looked_up)
+
+
+def _goes_left(split: dict, feature: str) -> str:
+    """SQL for a split's test. A bit mask takes far less generated code than a list."""
+    if split["n_categories"] < 0:
+        return f"{feature} <= double('{split['split_values'][0]!r}')"
+    indexes = [int(index) for index in split["split_values"]]
+    if split["n_categories"] < 64:
+        return f"(shiftright({sum(1 << index for index in indexes)}L, {feature}) & 1) = 1"
+    return f"{feature} IN ({', '.join(map(str, [-1, *indexes]))})"
 
 
 def _apply_in_batches(
@@ -154,7 +167,9 @@ def _apply_in_batches(
 
     @F.arrow_udf(", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs))
     def route(*features: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(_results(router, router.route(features), outputs), outputs)
+        leaves = map(router.leaves, router.chunks([features]))
+        return pa.concat_arrays([_results(router, chunk, outputs) for chunk in leaves])
 
     routed = encoded.withColumn("_results", route(*feature_columns(model)))
-    return routed.selectExpr(*map(quoted, keep), "inline(array(if(status = 'scored', _results, NULL)))")
+    results = "inline(array(if(status = 'scored', _results, NULL)))"
+    return routed.selectExpr(*map(quoted, keep), results)

@@ -6,18 +6,21 @@ from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import partial
+from statistics import mean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.functions.expressions import aggregates, quoted
+from treelab.functions.expressions import index_of, named, quoted
 from treelab.functions.scores import gini_gain
-from treelab.operators.encoding import index_of
+from treelab.operators.classifier import FittedClassifier
+from treelab.operators.counting import per_number
+from treelab.operators.parsing import complete_records
 from treelab.operators.running import running_totals
 from treelab.operators.scoring import score
 from treelab.operators.traffic import error_by_depth, node_traffic
-from treelab.operators.training import complete_records, fit, fit_vocabulary, train
-from treelab.session import concurrently
+from treelab.operators.training import train, training_set
+from treelab.session import cached, concurrently
 from treelab.sources.literal_rows import literal_frame
 from treelab.sources.shared_folder import checkpointed
 from treelab.spec import FeatureSpec, TreeSettings
@@ -25,6 +28,15 @@ from treelab.spec import FeatureSpec, TreeSettings
 # Gains this close count as equal, and the smaller threshold wins.
 GAIN_TOLERANCE = 1e-12
 
+_FOLD_SCHEMA = (
+    "max_depth int, fold int, n_train bigint, n_test bigint, n_correct bigint, "
+    "mean_accuracy double, is_best boolean"
+)
+_STEP_SCHEMA = (
+    "step_no int, field_name string, importance double, is_dropped boolean, "
+    "n_test bigint, accuracy double"
+)
+
 
 def cross_validate_depths(
     records: DataFrame,
@@ -42,38 +54,35 @@ def cross_validate_depths(
     """
     if settings.n_trees > 1:
         raise ValueError("depths are compared by cutting off a single tree, not a forest")
-    spark = records.sparkSession
-    folded = checkpointed(
-        complete_records(records, spec).selectExpr(
-            *map(quoted, spec.columns), f"int(pmod({quoted(key)}, {n_folds})) AS _fold"
-        )
+    spark, deepest = records.sparkSession, replace(settings, max_depth=max(depths))
+    folded = complete_records(records, spec).selectExpr(
+        *map(quoted, spec.columns), f"int(pmod({quoted(key)}, {int(n_folds)})) AS _fold"
     )
-    sizes = dict(folded.groupBy("_fold").count().collect())
 
     def correct_by_depth(fold: int) -> dict[int, int]:
         if len(sizes) == 1:
             return dict.fromkeys(depths, 0)
-        model = train(folded.where(f"_fold != {fold}"), spec, replace(settings, max_depth=max(depths)))
+        model = train(folded.where(f"_fold != {fold}"), spec, deepest)
         curve = error_by_depth(node_traffic(folded.where(f"_fold = {fold}"), model, spec.label))
-        correct = dict(curve.selectExpr("max_depth", "n_records - n_wrong").collect())
-        return {depth: correct[min(depth, max(correct))] for depth in depths}
-
-    correct = dict(zip(sizes, concurrently(spark, [partial(correct_by_depth, fold) for fold in sizes])))
-    mean_accuracy = {
-        depth: sum(Fraction(correct[fold][depth], size * len(sizes)) for fold, size in sizes.items())
-        for depth in sorted(depths)
-    }
-    best = max(mean_accuracy, key=mean_accuracy.get)
-    return literal_frame(
-        spark,
-        [
-            (depth, fold, sum(sizes.values()) - size, size, correct[fold][depth], float(mean), depth == best)
-            for depth, mean in mean_accuracy.items()
-            for fold, size in sorted(sizes.items())
-        ],
-        "max_depth int, fold int, n_train bigint, n_test bigint, n_correct bigint, "
-        "mean_accuracy double, is_best boolean",
-    )
+        by_cut = dict(curve.selectExpr("max_depth", "n_records - n_wrong").collect())
+        return {depth: by_cut[min(depth, max(by_cut))] for depth in depths}
+
+    with cached(folded):
+        sizes = dict(sorted(folded.groupBy("_fold").count().collect()))
+        if not sizes:
+            return literal_frame(spark, [], _FOLD_SCHEMA)
+        correct = concurrently(spark, [partial(correct_by_depth, fold) for fold in sizes])
+
+    def mean_accuracy(depth: int) -> Fraction:
+        return mean(Fraction(n[depth], size) for n, size in zip(correct, sizes.values()))
+
+    best, n_all = max(sorted(depths), key=mean_accuracy), sum(sizes.values())
+    rows = [
+        (depth, fold, n_all - size, size, n[depth], float(mean_accuracy(depth)), depth == best)
+        for depth in depths
+        for n, (fold, size) in zip(correct, sizes.items())
+    ]
+    return literal_frame(spark, rows, _FOLD_SCHEMA)
 
 
 def eliminate_fields(
@@ -86,23 +95,32 @@ def eliminate_fields(
     """
     if n_dropped >= len(spec.fields):
         raise ValueError(f"cannot drop {n_dropped} of {len(spec.fields)} fields")
-    training = checkpointed(complete_records(training, spec).select(*map(quoted, spec.columns)))
-    vocabulary = fit_vocabulary(training, spec)
-    test = complete_records(test, spec)
+    spark, dropped = training.sparkSession, {}
+    with cached(training), training_set(training, spec, settings) as data:
+        steps = [data.fit()]
+        for step_no in range(n_dropped):
+            importances = steps[step_no].importances()
+            dropped[step_no] = min(sorted(importances), key=importances.get)
+            data = data.without(dropped[step_no])
+            steps.append(data.fit())
+
+    test = complete_records(test, spec).select(*map(quoted, spec.columns))
     for name in spec.categorical:
-        test = test.where(f"{index_of(name, vocabulary[name])} IS NOT NULL")
+        test = test.where(f"{index_of(name, steps[0].vocabulary[name])} IS NOT NULL")
+
+    def judge(fitted: FittedClassifier) -> tuple[int, float | None]:
+        scored = score(test, fitted.model("candidate"), [spec.label], [])
+        is_right = f"predicted_label = string({quoted(spec.label)})"
+        return scored.selectExpr("count(*)", f"avg(int({is_right}))").first()
 
-    rows = []
-    for step_no in range(n_dropped + 1):
-        fitted = fit(training, spec, settings, vocabulary=vocabulary)
-        importance = fitted.importances()
-        scored = score(test, fitted.model(f"step{step_no}"), [spec.label], [])
-        judgement = scored.selectExpr("count(*)", f"avg(int(predicted_label = {quoted(spec.label)}))").first()
-        weakest = min(spec.fields, key=lambda name: (importance[name], name)) if step_no < n_dropped else None
-        rows += [(step_no, name, importance[name], name == weakest, *judgement) for name in spec.fields]
-        spec = spec.without(weakest) if weakest else spec
-    schema = "step_no int, field_name string, importance double, is_dropped boolean, n_test bigint, accuracy double"
-    return literal_frame(training.sparkSession, rows, schema)
+    with cached(test):
+        judgements = concurrently(spark, [partial(judge, fitted) for fitted in steps])
+    rows = [
+        (step_no, name, importance, name == dropped.get(step_no), *judgements[step_no])
+        for step_no, fitted in enumerate(steps)
+        for name, importance in fitted.importances().items()
+    ]
+    return literal_frame(spark, rows, _STEP_SCHEMA)
 
 
 def best_thresholds(records: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
@@ -111,24 +129,26 @@ def best_thresholds(records: DataFrame, fields: Sequence[str], label: str) -> Da
     Every midpoint between neighbouring values is tried, with no binning. A field's nulls are left
     out, and a field with fewer than two values has no row.
     """
-    labelled = records.where(f"{quoted(label)} IN (0, 1)").selectExpr(
-        f"{quoted(label)} AS _label", *(f"double({quoted(name)}) AS {quoted(name)}" for name in fields)
-    )
-    values = labelled.unpivot("_label", None, "field_name", "value").where("value IS NOT NULL")
-    counts = values.groupBy("field_name", "value").agg(
-        *aggregates(n0="count_if(_label = 0)", n1="count_if(_label = 1)")
+    label = quoted(label)
+    counts = per_number(
+        records.where(f"{label} IN (0, 1)"),
+        fields,
+        n0=f"count_if({label} = 0)",
+        n1=f"count_if({label} = 1)",
     )
     running = running_totals(counts, ["field_name"], ["value"], sums=["n0", "n1"], maxima=["value"])
-    candidates = running.where("value_before IS NOT NULL").selectExpr(
-        "field_name",
-        "n0_total + n1_total AS n_records",
-        "(value_before + value) / 2 AS threshold",
-        "n0_before + n1_before AS n_left",
-        f"{gini_gain(['n0_before', 'n1_before'], ['n0_total', 'n1_total'])} AS gain",
+    candidates = checkpointed(
+        running.where("value_before IS NOT NULL").selectExpr(
+            "field_name",
+            "n0_total + n1_total AS n_records",
+            "(value_before + value) / 2 AS threshold",
+            "n0_before + n1_before AS n_left",
+            f"{gini_gain(['n0_before', 'n1_before'], ['n0_total', 'n1_total'])} AS gain",
+        )
     )
     # One row per field.
-    largest = F.broadcast(candidates.groupBy("field_name").agg(*aggregates(largest_gain="max(gain)")))
+    largest = F.broadcast(candidates.groupBy("field_name").agg(*named(largest_gain="max(gain)")))
     best = candidates.join(largest, "field_name").where(f"gain >= largest_gain - {GAIN_TOLERANCE}")
     return best.groupBy("field_name", "n_records").agg(
-        *aggregates(threshold="min(threshold)", n_left="min(n_left)", gain="min_by(gain, threshold)")
+        *named(threshold="min(threshold)", n_left="min(n_left)", gain="min_by(gain, threshold)")
     )

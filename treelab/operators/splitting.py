@@ -11,8 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from treelab.functions.draws import key_bucket, random_bits, random_fraction
-from treelab.functions.expressions import aggregates, constant_array, quoted
-from treelab.operators.encoding import index_of
+from treelab.functions.expressions import index_of, named, quoted, value_at
 from treelab.operators.joins import attach
 from treelab.sources.shared_folder import checkpointed
 
@@ -31,7 +30,7 @@ def stratified_split(
 ) -> DataFrame:
     """Send each record to training with its label's chance. Labels without one go to test."""
     _require_shares(*fractions.values())
-    chance = f"{constant_array(fractions.values(), 'double')}[{index_of(label, map(str, fractions))}]"
+    chance = value_at(index_of(label, map(str, fractions)), fractions.values(), "double")
     return rows.selectExpr("*", _side(f"{random_fraction(key, seed)} < {chance}"))
 
 
@@ -49,37 +48,27 @@ def quota_split(rows: DataFrame, key: str, label: str, train_percent: int, seed:
     out, so only that one lot is sorted, however large the label.
     """
     _require_shares(train_percent / 100)
-    draw, stratum, columns = random_bits(key, seed), quoted(label), list(map(quoted, rows.columns))
+    draw, stratum = random_bits(key, seed), f"PARTITION BY {quoted(label)}"
     drawn = rows.selectExpr("*", f"shiftright({draw}, {64 - LOT_BITS}) AS _lot")
-    lots = drawn.groupBy(stratum, "_lot").agg(*aggregates(_size="count(*)"))
+    lots = drawn.groupBy(quoted(label), "_lot").agg(*named(_size="count(*)"))
     last_lots = (
         lots.selectExpr(
             "*",
-            f"sum(_size) OVER (PARTITION BY {stratum} ORDER BY _lot) - _size AS _earlier",
-            f"greatest(1, sum(_size) OVER (PARTITION BY {stratum}) * {train_percent} DIV 100) AS _quota",
+            f"sum(_size) OVER ({stratum} ORDER BY _lot) - _size AS _earlier",
+            f"greatest(1, sum(_size) OVER ({stratum}) * {int(train_percent)} DIV 100) AS _quota",
         )
         .where("_earlier < _quota AND _quota <= _earlier + _size")
-        .selectExpr(stratum, "_lot AS _last_lot", "_quota - _earlier AS _places")
+        .selectExpr(quoted(label), "_lot AS _last_lot", "_quota - _earlier AS _places")
     )
     placed = attach(drawn, checkpointed(last_lots), [label])
-    place = f"row_number() OVER (PARTITION BY {stratum} ORDER BY {draw}, {quoted(key)})"
+
+    columns = list(map(quoted, rows.columns))
+    place = f"row_number() OVER ({stratum} ORDER BY {draw}, {quoted(key)})"
     clear = placed.where("_lot != _last_lot").selectExpr(*columns, _side("_lot < _last_lot"))
     close = placed.where("_lot = _last_lot").selectExpr(*columns, _side(f"{place} <= _places"))
     return clear.unionByName(close)
 
 
-def sample_and_subtract(
-    rows: DataFrame, label: str, fractions: Mapping[str | int, float], seed: int, distinct: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows that have no key: a stratified sample, and what is left without it.
-
-    With `distinct`, the rest holds only rows that equal no sampled row, once each. That keeps
-    repeats of training rows out of the test data, and so loses rows.
-    """
-    sample = checkpointed(rows.sampleBy(quoted(label), dict(fractions), seed))
-    return sample, rows.subtract(sample) if distinct else rows.exceptAll(sample)
-
-
 def row_difference(rows: DataFrame, others: DataFrame, absent: str) -> DataFrame:
     """Both kinds of set difference from one aggregation; two nulls are equal.
 
@@ -87,7 +76,7 @@ def row_difference(rows: DataFrame, others: DataFrame, absent: str) -> DataFrame
     The column named by `absent` is true if `others` doesn't hold the row at all.
     """
     tagged = rows.selectExpr("*", "1 AS _sign").unionByName(others.selectExpr("*", "-1 AS _sign"))
-    balance = aggregates(n_remaining="sum(_sign)", **{absent: "min(_sign) = 1"})
+    balance = named(n_remaining="sum(_sign)", **{absent: "min(_sign) = 1"})
     return tagged.groupBy(*map(quoted, rows.columns)).agg(*balance).where("n_remaining > 0")
 
 

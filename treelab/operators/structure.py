@@ -2,44 +2,51 @@
 
 Everything rests on each node's `path`, the branches taken from the root to it. Branch 2n is the
 left one out of node n and 2n + 1 the right one, so sorting by path walks a tree depth first.
+The unit of work is one tree, whose size follows from its depth and not from the training data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from treelab.functions.expressions import aggregates
+from treelab.functions.expressions import named
+from treelab.functions.scores import array_sum
 from treelab.model import ModelTables
 
 TREE = ["model_name", "tree_no"]
 FEATURE = ["model_name", "feature_no"]
+PER_TREE = "PARTITION BY model_name, tree_no"
 
-NODE_WEIGHT = "aggregate(class_counts, 0D, (total, weight) -> total + weight)"
+NODE_WEIGHT = array_sum("class_counts")
 _LEFT_INDEXES = "cast(split_values AS array<int>)"
 _RIGHT_INDEXES = f"array_except(sequence(0, n_categories - 1), {_LEFT_INDEXES})"
-_SPLIT_TYPE = "CASE WHEN n_categories >= 0 THEN 'categorical' WHEN left_no >= 0 THEN 'continuous' END"
+_SPLIT_TYPE = "if(left_no < 0, NULL, if(n_categories < 0, 'continuous', 'categorical'))"
 _THRESHOLD = "if(n_categories < 0, get(split_values, 0), NULL)"
 
+# Sorts a split's text of `place` 0 before its left subtree, 1 before its right one and 2 after.
+_READING_ORDER = "array_append(path, 2 * node_no + place)"
+
 
 def whole_trees(nodes: DataFrame) -> DataFrame:
     """One row per tree, with arrays `nodes` and `paths` indexed by node number.
 
     Each pass doubles the known part of every path, so any depth takes one shuffle and no joins.
     """
-    trees = nodes.selectExpr(*TREE, "node_no", "struct(*) AS node").groupBy(*TREE).agg(
-        *aggregates(
+    children = """array(struct(node.left_no AS child, array(2 * node_no) AS path),
+                        struct(node.right_no AS child, array(2 * node_no + 1) AS path))"""
+    packed = nodes.selectExpr(*TREE, "node_no", "struct(*) AS node")
+    trees = packed.groupBy(*TREE).agg(
+        *named(
             nodes="sort_array(collect_list(struct(node_no, node))).node",
-            entries="""sort_array(flatten(collect_list(array(
-                    struct(node.left_no AS child, array(2 * node_no) AS path),
-                    struct(node.right_no AS child, array(2 * node_no + 1) AS path)))
-                FILTER (WHERE node.left_no >= 0))).path""",
+            last_steps=f"""sort_array(flatten(
+                collect_list({children}) FILTER (WHERE node.left_no >= 0))).path""",
         )
     )
     paths = """aggregate(
         sequence(1, greatest(ceil(log2(size(nodes) / 2)), 1)),
-        concat(array(cast(array() AS array<int>)), entries),
+        concat(array(cast(array() AS array<int>)), last_steps),
         (known, pass) -> transform(known, path ->
-            if(size(path) = 0 OR path[0] < 2, path, concat(known[shiftright(path[0], 1)], path))))"""
+            if(size(path) = 0, path, concat(known[shiftright(path[0], 1)], path))))"""
     return trees.selectExpr(*TREE, "nodes", f"{paths} AS paths")
 
 
@@ -54,12 +61,7 @@ def readable_nodes(tables: ModelTables) -> DataFrame:
 
     What doesn't apply to a node is null.
     """
-    nodes = with_paths(tables.nodes).join(tables.features, FEATURE, "left")
-
-    def names(indexes: str) -> str:
-        return f"if(n_categories < 0, NULL, transform({indexes}, index -> categories[index]))"
-
-    return nodes.join(tables.catalog, "model_name", "left").selectExpr(
+    return _described_nodes(tables).selectExpr(
         *TREE,
         "node_no",
         "shiftright(try_element_at(path, -1), 1) AS parent_no",
@@ -71,8 +73,8 @@ def readable_nodes(tables: ModelTables) -> DataFrame:
         "field_name",
         f"{_SPLIT_TYPE} AS split_type",
         f"{_THRESHOLD} AS threshold",
-        f"{names(_LEFT_INDEXES)} AS left_categories",
-        f"{names(_RIGHT_INDEXES)} AS right_categories",
+        f"{_category_names(_LEFT_INDEXES)} AS left_categories",
+        f"{_category_names(_RIGHT_INDEXES)} AS right_categories",
         "nullif(left_no, -1) AS left_no",
         "nullif(right_no, -1) AS right_no",
         f"{NODE_WEIGHT} AS training_weight",
@@ -92,66 +94,74 @@ def tree_documents(nodes: DataFrame) -> DataFrame:
         if(n_categories < 0, NULL, split_values) AS leftCategories,
         if(n_categories < 0, NULL, cast({_RIGHT_INDEXES} AS array<double>)) AS rightCategories
     ), map('ignoreNullFields', 'true'))"""
-    pieces = with_paths(nodes).selectExpr("*", f"{members} AS members").selectExpr(
+    described = with_paths(nodes).selectExpr("*", f"{members} AS members")
+    pieces = described.selectExpr(
         "*",
         """posexplode(if(left_no < 0, array(members), array(
             left(members, length(members) - 1) || ',"leftChild":', ',"rightChild":', '}'
         ))) AS (place, piece)""",
     )
+    in_order = f"sort_array(collect_list(struct({_READING_ORDER}, piece))).piece"
     return pieces.groupBy(*TREE).agg(
-        *aggregates(
+        *named(
             n_nodes="int(count_if(place = 0))",
             tree_depth="max(size(path))",
-            tree_json="""array_join(sort_array(collect_list(
-                struct(array_append(path, 2 * node_no + place), piece))).piece, '')""",
+            tree_json=f"array_join({in_order}, '')",
         )
     )
 
 
 def rule_lines(tables: ModelTables) -> DataFrame:
-    """Every tree as indented If, Else and Predict lines, with field names."""
-    nodes = with_paths(tables.nodes).join(tables.features, FEATURE, "left")
-    lines = nodes.selectExpr(
-        "*", "posexplode(if(left_no < 0, array('Predict'), array('If', 'Else'))) AS (place, keyword)"
-    ).selectExpr(
+    """Every tree as indented If, Else and Predict lines, with field names.
+
+    `line_text` gives categories and classes by index, like `operands`, and `named_text` by name.
+    """
+    keywords = "if(left_no < 0, array('Predict'), array('If', 'Else'))"
+    lines = _described_nodes(tables).selectExpr("*", f"posexplode({keywords}) AS (place, keyword)")
+    parts = lines.selectExpr(
         *TREE,
-        f"""row_number() OVER (PARTITION BY {", ".join(TREE)}
-            ORDER BY array_append(path, 2 * node_no + place)) AS line_no""",
+        f"row_number() OVER ({PER_TREE} ORDER BY {_READING_ORDER}) AS line_no",
         "size(path) AS node_depth",
         "keyword",
         "field_name",
         """CASE WHEN n_categories >= 0 THEN array('in', 'not in')[place]
                 WHEN left_no >= 0 THEN array('<=', '>')[place] END AS comparison""",
         "if(left_no < 0, array(double(prediction)), split_values) AS operands",
-    )
-    listed = "array_join(cast(operands AS array<string>), ',')"
-    return lines.selectExpr(
-        "*",
-        f"""repeat(' ', node_depth) || if(keyword = 'Predict', 'Predict: ' || {listed},
-            keyword || ' (' || field_name || ' ' || comparison || ' '
-            || if(endswith(comparison, 'in'), '{{' || {listed} || '}}', {listed}) || ')') AS line_text""",
+        f"""if(left_no < 0, array(get(class_names, prediction)), {_category_names(_LEFT_INDEXES)})
+            AS names""",
     )
 
+    def spelt(operands: str) -> str:
+        listed = f"array_join({operands}, ',')"
+        operand = f"if(endswith(comparison, 'in'), '{{' || {listed} || '}}', {listed})"
+        test = f"keyword || ' (' || concat_ws(' ', field_name, comparison, {operand}) || ')'"
+        return f"space(node_depth) || if(keyword = 'Predict', 'Predict: ' || {listed}, {test})"
+
+    numbers = "cast(operands AS array<string>)"
+    texts = named(line_text=spelt(numbers), named_text=spelt(f"coalesce(names, {numbers})"))
+    return parts.select("*", *texts).drop("names")
+
 
 def leaf_conditions(tables: ModelTables) -> DataFrame:
     """Each leaf as a short rule: the tests on its path, merged into one condition per field."""
-    merged = _steps_to_leaves(tables.nodes).groupBy(*TREE, "leaf_no", "leaf_class", "feature_no").agg(
-        *aggregates(
+    steps = _steps_to_leaves(tables.nodes)
+    merged = steps.groupBy(*TREE, "leaf_no", "leaf_class", "feature_no").agg(
+        *named(
             greater_than=f"max({_THRESHOLD}) FILTER (WHERE NOT goes_left)",
             at_most=f"min({_THRESHOLD}) FILTER (WHERE goes_left)",
             turned_away=f"""flatten(collect_list(CASE WHEN n_categories < 0 THEN NULL
                 WHEN goes_left THEN {_RIGHT_INDEXES} ELSE {_LEFT_INDEXES} END))""",
         )
     )
-    named = merged.join(tables.features, FEATURE).join(tables.catalog, "model_name", "left")
-    return named.selectExpr(
+    admitted = "filter(categories, (name, index) -> NOT array_contains(turned_away, index))"
+    described = merged.join(tables.features, FEATURE).join(tables.catalog, "model_name", "left")
+    return described.selectExpr(
         *TREE,
         "leaf_no",
         "field_name",
         "greater_than",
         "at_most",
-        """if(size(categories) = 0, NULL,
-            filter(categories, (name, index) -> NOT array_contains(turned_away, index))) AS categories""",
+        f"if(size(categories) = 0, NULL, {admitted}) AS categories",
         "get(class_names, leaf_class) AS predicted_label",
     )
 
@@ -162,54 +172,67 @@ def leaf_contributions(tables: ModelTables, class_index: int = 1) -> DataFrame:
     Every step credits the child's rate minus the parent's to the parent's field, so a leaf's
     `contribution`s add up to its `rate` minus `base_rate`.
     """
-    rated = tables.nodes.selectExpr("*", f"get(class_counts, {class_index}) / {NODE_WEIGHT} AS rate")
+    rate = f"get(class_counts, {class_index}) / {NODE_WEIGHT}"
+    rated = tables.nodes.selectExpr("*", f"{rate} AS rate")
     leaves = whole_trees(rated).selectExpr(
         *TREE,
         "nodes[0].rate AS base_rate",
         """inline(transform(filter(nodes, node -> node.left_no < 0), leaf -> struct(
             leaf.node_no AS leaf_no,
             leaf.rate,
-            transform(paths[leaf.node_no], branch -> nodes[shiftright(branch, 1)]) AS ancestors)))""",
+            transform(paths[leaf.node_no], branch -> nodes[shiftright(branch, 1)]) AS ancestors
+        )))""",
     )
     steps = leaves.selectExpr("*", "posexplode(ancestors.feature_no) AS (depth, feature_no)")
-    credits = steps.groupBy(*TREE, "leaf_no", "base_rate", "rate", "feature_no").agg(
-        *aggregates(
-            n_tests="int(count(*))",
-            contribution="sum(coalesce(get(ancestors, depth + 1).rate, rate) - ancestors[depth].rate)",
-        )
+    credit = "coalesce(get(ancestors, depth + 1).rate, rate) - ancestors[depth].rate"
+    credited = steps.groupBy(*TREE, "leaf_no", "base_rate", "rate", "feature_no").agg(
+        *named(n_tests="int(count(*))", contribution=f"sum({credit})")
     )
-    return credits.join(tables.features, FEATURE).select(
+    return credited.join(tables.features, FEATURE).select(
         *TREE, "leaf_no", "field_name", "n_tests", "contribution", "base_rate", "rate"
     )
 
 
 def feature_importances(tables: ModelTables) -> DataFrame:
     """Each feature's share of a tree's record-weighted impurity gain, averaged over the trees."""
-    gains = tables.nodes.where("left_no >= 0").groupBy(*TREE, "feature_no").agg(
-        *aggregates(n_splits="count(*)", gain=f"sum(gain * {NODE_WEIGHT})")
+    splits = tables.nodes.where("left_no >= 0")
+    gains = splits.groupBy(*TREE, "feature_no").agg(
+        *named(n_splits="count(*)", gain=f"sum(gain * {NODE_WEIGHT})")
     )
     shares = gains.selectExpr(
-        *FEATURE, "n_splits", f"try_divide(gain, sum(gain) OVER (PARTITION BY {', '.join(TREE)})) AS share"
+        *FEATURE, "n_splits", f"try_divide(gain, sum(gain) OVER ({PER_TREE})) AS share"
     )
-    features = tables.features.select(*FEATURE, "field_name").unionByName(shares, True)
+    every_feature = tables.features.select(*FEATURE, "field_name")
+    features = every_feature.unionByName(shares, allowMissingColumns=True)
     totals = features.groupBy(*FEATURE).agg(
-        *aggregates(
+        *named(
             field_name="max(field_name)",
             n_splits="coalesce(sum(n_splits), 0)",
             share="coalesce(sum(share), 0)",
         )
     )
+    per_model = "PARTITION BY model_name"
     return totals.selectExpr(
         *FEATURE,
         "field_name",
         "n_splits",
-        "coalesce(try_divide(share, sum(share) OVER (PARTITION BY model_name)), 0) AS importance",
-        "row_number() OVER (PARTITION BY model_name ORDER BY share DESC, feature_no) AS importance_rank",
+        f"coalesce(try_divide(share, sum(share) OVER ({per_model})), 0) AS importance",
+        f"row_number() OVER ({per_model} ORDER BY share DESC, feature_no) AS importance_rank",
     )
 
 
+def _described_nodes(tables: ModelTables) -> DataFrame:
+    """Every node with its path, its feature's row and its model's class names."""
+    nodes = with_paths(tables.nodes).join(tables.features, FEATURE, "left")
+    return nodes.join(tables.catalog, "model_name", "left")
+
+
+def _category_names(indexes: str) -> str:
+    return f"if(n_categories < 0, NULL, transform({indexes}, index -> categories[index]))"
+
+
 def _steps_to_leaves(nodes: DataFrame) -> DataFrame:
-    """One row per leaf and split above it: the split's columns and whether the path `goes_left`."""
+    """One row per leaf and split above it, with the split and whether the path `goes_left`."""
     steps = with_paths(nodes.select(*TREE, "node_no", "left_no", "right_no", "prediction"))
     steps = steps.where("left_no < 0").selectExpr(
         *TREE, "node_no AS leaf_no", "prediction AS leaf_class", "explode(path) AS branch"

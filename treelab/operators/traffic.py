@@ -1,60 +1,65 @@
 """Sending labelled records through a model to see which parts of it earn their keep.
 
-Every operator reads the records once and uses those that have a label and can be scored.
+Every operator reads the records once and uses those that have a label and can be scored. Each task
+counts for itself, so what is shuffled depends on the size of the model and not on the records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from treelab.functions.expressions import aggregates
-from treelab.functions.routing import as_lists, count, pack, winning_class
+from treelab.functions.expressions import named
+from treelab.functions.routing import winning_class
 from treelab.model import TreeModel
-from treelab.operators.scoring import encode_labelled, feature_columns
-from treelab.operators.structure import TREE, whole_trees, with_paths
+from treelab.operators.counting import sum_of_tallies
+from treelab.operators.scoring import encode_judgeable
+from treelab.operators.structure import PER_TREE, TREE, whole_trees, with_paths
 
 
 def node_traffic(records: DataFrame, model: TreeModel, label: str = "label") -> DataFrame:
-    """The node table with `n_records` passing each node and `n_wrong` by the node's own class.
-
-    Each task counts for itself and hands on one row per node, whatever the number of records.
-    """
+    """The node table with `n_records` passing each node and `n_wrong` by the node's own class."""
     router = model.router
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = np.arange(router.class_counts.shape[1])[:, None]
-        passing, right = np.zeros((2, len(router.node_no)), np.int64)
-        for batch in batches:
-            for values in router.chunks(batch.columns):
-                labels = values[-1]
-                reached = router.reach(router.goes_left(values), np.ones(len(labels), bool))
-                passing += count(reached)
-                right += count(reached & pack(labels == classes)[router.prediction])
-        counts = {"tree_no": router.tree_no, "node_no": router.node_no, "n": passing, "n_right": right}
-        yield pa.record_batch(counts).filter(passing > 0)
-
-    tallies = encode_labelled(records, model, label).mapInArrow(
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The extra last column takes the labels that the model doesn't know.
+        arrived = np.zeros((router.n_nodes, len(router.class_counts) + 1), np.int64)
+        for codes in router.chunks(batch.columns for batch in batches):
+            places = router.leaves(codes) * arrived.shape[1] + codes[-1] % arrived.shape[1]
+            arrived += np.bincount(places.ravel(), minlength=arrived.size).reshape(arrived.shape)
+        passing = router.subtree_sums(arrived)
+        counts = {
+            "tree_no": router.tree_no,
+            "node_no": router.node_no,
+            "n": passing.sum(axis=1),
+            "n_right": passing[np.arange(router.n_nodes), router.prediction],
+        }
+        yield pa.record_batch(counts).filter(counts["n"] > 0)
+
+    tallies = encode_judgeable(records, model, label).mapInArrow(
         tally, "tree_no int, node_no int, n bigint, n_right bigint"
     )
     totals = tallies.groupBy("tree_no", "node_no").agg(
-        *aggregates(n_records="sum(n)", n_wrong="sum(n - n_right)")
+        *named(n_records="sum(n)", n_wrong="sum(n - n_right)")
     )
     nodes = model.tables.nodes.join(totals, ["tree_no", "node_no"], "left")
     return nodes.fillna(0, ["n_records", "n_wrong"])
 
 
 def error_by_depth(traffic: DataFrame) -> DataFrame:
-    """From `node_traffic`: each tree's size and error when it is cut off at every `max_depth`."""
-    deepest = f"max(size(path)) OVER (PARTITION BY {', '.join(TREE)})"
-    spans = with_paths(traffic).selectExpr("*", f"if(left_no < 0, {deepest}, size(path)) AS last_cut")
-    cut_leaves = spans.selectExpr("*", "explode(sequence(size(path), last_cut)) AS max_depth")
+    """From `node_traffic`: each tree's size and error when it is cut off at every `max_depth`.
+
+    A split is a leaf of the cut at its own depth only, and a leaf of every cut from its depth on.
+    """
+    nodes = with_paths(traffic).selectExpr("*", "size(path) AS depth")
+    cut_leaves = nodes.selectExpr(
+        "*", f"if(left_no < 0, max(depth) OVER ({PER_TREE}), depth) AS last_cut"
+    ).selectExpr("*", "explode(sequence(depth, last_cut)) AS max_depth")
     return cut_leaves.groupBy(*TREE, "max_depth").agg(
-        *aggregates(
+        *named(
             n_leaves="int(count(*))",
             n_records="sum(n_records)",
             n_wrong="sum(n_wrong)",
@@ -69,12 +74,13 @@ def prune(traffic: DataFrame) -> DataFrame:
     Nodes are numbered afresh, so the table can be saved and scored like any other. It also has
     `old_node_no`, `n_records`, and in `n_wrong` the errors left at or below the node.
     """
-    trees = whole_trees(traffic).selectExpr(
-        "*",
-        """aggregate(sequence(0, array_max(transform(paths, path -> size(path)))), nodes.n_wrong,
-            (fewest, pass) -> transform(nodes, node -> if(node.left_no < 0, node.n_wrong,
-                least(node.n_wrong, fewest[node.left_no] + fewest[node.right_no])))) AS fewest""",
-    )
+    # Each pass carries the fewest possible errors one level further up.
+    fewest_errors = """aggregate(
+        sequence(0, array_max(transform(paths, path -> size(path)))),
+        nodes.n_wrong,
+        (fewest, pass) -> transform(nodes, node -> if(node.left_no < 0, node.n_wrong,
+            least(node.n_wrong, fewest[node.left_no] + fewest[node.right_no]))))"""
+    trees = whole_trees(traffic).selectExpr("*", f"{fewest_errors} AS fewest")
     judged = trees.selectExpr(
         *TREE,
         """inline(transform(nodes, (node, no) -> struct(
@@ -86,7 +92,7 @@ def prune(traffic: DataFrame) -> DataFrame:
                    above -> fewest[above] < nodes[above].n_wrong) AS remains)))""",
     )
     # Numbered level by level, the children of the k-th split are nodes 2k - 1 and 2k.
-    by_level = f"OVER (PARTITION BY {', '.join(TREE)} ORDER BY size(path), path)"
+    by_level = f"OVER ({PER_TREE} ORDER BY size(path), path)"
     return judged.where("remains").selectExpr(
         *TREE,
         f"row_number() {by_level} - 1 AS node_no",
@@ -106,25 +112,21 @@ def prune(traffic: DataFrame) -> DataFrame:
 
 
 def error_by_forest_size(records: DataFrame, model: TreeModel, label: str = "label") -> DataFrame:
-    """The error of the first `n_trees` trees, and how many answers differ from the whole forest's."""
+    """The error of the first `n_trees` trees, and how many answers differ from the whole forest."""
     router = model.router
 
-    @F.arrow_udf("array<int>")
-    def predictions_by_size(*features: pa.Array) -> pa.Array:
-        shares = router.class_shares.take(router.route(features), axis=0)
-        return as_lists(winning_class(shares.cumsum(axis=0)).T)
-
-    answers = encode_labelled(records, model, label).select(
-        "_label", predictions_by_size(*feature_columns(model)).alias("predictions")
-    )
-    answers = answers.selectExpr("_label", "element_at(predictions, -1) AS final", "predictions")
-    answers = answers.selectExpr("_label", "final", "posexplode(predictions) AS (tree_no, prediction)")
-    every_size = records.sparkSession.range(0, model.n_trees, 1, 1).selectExpr("int(id) AS tree_no")
-    return answers.unionByName(every_size, True).groupBy(*aggregates(n_trees="tree_no + 1")).agg(
-        *aggregates(
-            n_records="count(prediction)",
-            n_wrong="count_if(prediction != _label)",
-            n_changed="count_if(prediction != final)",
-            test_error="avg(int(prediction != _label))",
+    def tally(batches: Iterable[pa.RecordBatch]) -> pa.Table:
+        n_records, n_wrong, n_changed = np.zeros((3, router.n_trees), np.int64)
+        for codes in router.chunks(batch.columns for batch in batches):
+            shares = router.class_shares.take(router.leaves(codes), axis=1)
+            predictions = winning_class(shares.cumsum(axis=1))
+            n_records += codes.shape[1]
+            n_wrong += (predictions != codes[-1]).sum(axis=1)
+            n_changed += (predictions != predictions[-1]).sum(axis=1)
+        n_trees = np.arange(1, router.n_trees + 1, dtype=np.int32)
+        return pa.table(
+            {"n_trees": n_trees, "n_records": n_records, "n_wrong": n_wrong, "n_changed": n_changed}
         )
-    )
+
+    totals = sum_of_tallies(encode_judgeable(records, model, label), tally, ["n_trees"])
+    return totals.selectExpr("*", "try_divide(n_wrong, n_records) AS test_error")

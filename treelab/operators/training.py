@@ -1,31 +1,26 @@
-"""Growing trees and forests with Spark ML, and turning them into model tables."""
+"""Growing trees and forests with Spark ML."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    DecisionTreeClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexerModel, VectorAssembler
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.functions.expressions import aggregates, constant_array, constant_text, quoted
-from treelab.model import ModelTables, TreeModel
-from treelab.operators.encoding import Vocabulary, category_counts, fetch_vocabulary, index_of
+from treelab.functions.expressions import index_of, named, quoted, value_at
+from treelab.model import TreeModel
+from treelab.operators.classifier import FittedClassifier, Slot, vector_slots
+from treelab.operators.counting import per_category
+from treelab.operators.encoding import Vocabulary, fetch_vocabulary
+from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
-from treelab.sources.inputs import SCHEMAS
-from treelab.sources.literal_rows import literal_frame
-from treelab.sources.shared_folder import checkpointed, fresh_folder, shared_folder
+from treelab.session import cached
+from treelab.sources.shared_folder import checkpointed, shared_folder
 from treelab.spec import FeatureSpec, TreeSettings
 
 # Every category is a histogram bin at every node, which is what limits their number.
@@ -33,191 +28,127 @@ MAX_CATEGORIES = 50_000
 
 # Inputs below the first size per core are dealt out evenly, at the second size per task and tree.
 SMALL_INPUT_ROWS_PER_CORE = 250_000
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 20_000
 
 # Passes over the records between two checkpoints of which node each record has reached.
 CHECKPOINT_INTERVAL = 25
 
-# A node in the Parquet files of a saved Spark ML tree.
-_SAVED_NODE = (
-    "id int, prediction double, impurity double, impurityStats array<double>, gain double, "
-    "leftChild int, rightChild int, "
-    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"
-)
-
-
-class _Slot(NamedTuple):
-    """One element of the feature vector: a whole field, or one category of a one-hot field."""
+# The values, in index order, of the label or of categorical fields.
+FixedIndex = Mapping[str, Sequence[str]]
 
-    field: str
-    n_categories: int
-    hot_index: int | None = None
-
-    @property
-    def n_values(self) -> int:
-        """How many values the element takes; 0 if it is continuous."""
-        return self.n_categories if self.hot_index is None else 2
 
+def train(
+    records: DataFrame,
+    spec: FeatureSpec,
+    settings: TreeSettings = TreeSettings(),
+    name: str = "model",
+) -> TreeModel:
+    """`fit`, and return the result ready to score, explain or save."""
+    return fit(records, spec, settings).model(name)
 
-@dataclass(frozen=True)
-class FittedClassifier:
-    """A trained Spark ML tree or forest, with the category and label index it was trained on."""
 
-    spark: SparkSession
-    spec: FeatureSpec
-    settings: TreeSettings
-    vocabulary: Vocabulary
-    classifier: DecisionTreeClassificationModel | RandomForestClassificationModel
+def fit(
+    records: DataFrame,
+    spec: FeatureSpec,
+    settings: TreeSettings = TreeSettings(),
+    fixed_index: FixedIndex | None = None,
+) -> FittedClassifier:
+    """Learn from the complete records. They are read twice, so cache them if they are costly.
 
-    def tables(self, name: str) -> ModelTables:
-        """The model as tables. Splits on one-hot elements become splits on their field."""
-        features = [
-            (name, feature_no, field, list(self.vocabulary.get(field, ())))
-            for feature_no, field in enumerate(self.spec.features)
-        ]
-        catalog = [(name, list(self.vocabulary[self.spec.label]))]
-        return ModelTables(
-            catalog=literal_frame(self.spark, catalog, SCHEMAS["model_catalog"]),
-            features=literal_frame(self.spark, features, SCHEMAS["model_features"]),
-            nodes=self._node_table(name),
-        )
+    Categories and classes are indexed by falling count, unless `fixed_index` lists them.
+    """
+    with training_set(records, spec, settings, fixed_index) as data:
+        return data.fit()
 
-    def model(self, name: str) -> TreeModel:
-        """The model, ready to score, explain or save."""
-        return self.tables(name).load(name)
-
-    def importances(self) -> dict[str, float]:
-        """Each field's share of the impurity gain, in feature order."""
-        shares = dict.fromkeys(self.spec.features, 0.0)
-        for slot, share in zip(self._slots(), self.classifier.featureImportances.toArray()):
-            shares[slot.field] += float(share)
-        return shares
-
-    def pipeline(self) -> PipelineModel:
-        """The same model as a standard Spark ML pipeline, for use without this library."""
-        indexed = {field: f"{field}_index" for field in self.spec.categorical}
-        one_hot = {slot.field: f"{slot.field}_one_hot" for slot in self._slots() if slot.hot_index == 0}
-        stages = [
-            StringIndexerModel.from_labels(list(self.vocabulary[field]), field, column)
-            for field, column in indexed.items()
-        ]
-        stages += [OneHotEncoder(inputCol=indexed[f], outputCol=column) for f, column in one_hot.items()]
-        inputs = [(indexed | one_hot).get(field, field) for field in self.spec.features]
-        labels = list(self.vocabulary[self.spec.label])
-        stages += [
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            self.classifier,
-            IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels),
-        ]
-        schema = ", ".join(
-            f"{quoted(field)} {'string' if field in indexed else 'double'}" for field in self.spec.fields
-        )
-        return Pipeline(stages=stages).fit(literal_frame(self.spark, [], schema))
-
-    def _slots(self) -> list[_Slot]:
-        return _slots(self.spec, self.settings, self.vocabulary)
-
-    def _node_table(self, name: str) -> DataFrame:
-        """PySpark shows nodes only in a saved model, so the table is read from one."""
-        folder = fresh_folder(self.spark, "model")
-        self.classifier.save(folder)
-        if self.settings.n_trees > 1:
-            reader = self.spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>")
-            saved = reader.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        else:
-            reader = self.spark.read.schema(_SAVED_NODE)
-            saved = reader.parquet(f"{folder}/data").selectExpr("0 AS treeID", "*")
-        slots = constant_array(
-            ({**s._asdict(), "feature_no": self.spec.features.index(s.field)} for s in self._slots()),
-            "struct<feature_no int, n_categories int, hot_index int>",
-        )
-        return saved.selectExpr(
-            "*", f"get({slots}, split.featureIndex) AS slot", "split.leftCategoriesOrThreshold AS operands"
-        ).selectExpr(
-            f"{constant_text(name)} AS model_name",
-            "treeID AS tree_no",
-            "id AS node_no",
-            "int(prediction) AS prediction",
-            "impurity",
-            "impurityStats AS class_counts",
-            "gain",
-            "leftChild AS left_no",
-            "rightChild AS right_no",
-            "coalesce(slot.feature_no, -1) AS feature_no",
-            """CASE WHEN slot.hot_index IS NULL THEN operands
-                    WHEN operands[0] = 1 THEN array(slot.hot_index)
-                    ELSE array_remove(sequence(0, slot.n_categories - 1), slot.hot_index)
-               END AS split_values""",
-            "coalesce(nullif(slot.n_categories, 0), -1) AS n_categories",
-        )
 
+def fit_surrogate(rows: DataFrame, teacher: TreeModel, settings: TreeSettings) -> FittedClassifier:
+    """Learn to imitate `teacher` from its predictions on the rows it can score.
 
-def complete_records(records: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The records that have a label and all features."""
-    return records.dropna(subset=list(map(quoted, spec.columns)))
+    The surrogate takes over the teacher's indexes, so their classes compare by number and both
+    can score the same rows.
+    """
+    spec = FeatureSpec(teacher.fields, tuple(teacher.categories), label="predicted_label")
+    indexes = {spec.label: teacher.class_names, **teacher.categories}
+    labelled = score(rows, teacher, teacher.fields, []).select(*map(quoted, spec.columns))
+    with cached(labelled):
+        return fit(labelled, spec, settings, indexes)
 
 
-def fit_vocabulary(records: DataFrame, spec: FeatureSpec, weight: str | None = None) -> Vocabulary:
+def fit_vocabulary(records: DataFrame, spec: FeatureSpec, weight: str = "1") -> Vocabulary:
     """Index the label and the categorical features of complete records."""
     fields = [spec.label, *spec.categorical]
-    vocabulary = fetch_vocabulary(category_counts(records, fields, weight=weight), fields, MAX_CATEGORIES)
+    counts = per_category(records, fields, n_records=f"sum({weight})")
+    vocabulary = fetch_vocabulary(counts, fields, MAX_CATEGORIES)
     if not vocabulary[spec.label]:
-        raise ValueError("no record has a label and all features, so there is nothing to learn from")
+        raise ValueError("no record has a label and all features, so there is nothing to learn")
     return vocabulary
 
 
-def fit(
+@dataclass(frozen=True)
+class TrainingSet:
+    """Complete records as numbers: `rows` has the columns of `spec` and a `_weight`."""
+
+    spec: FeatureSpec
+    settings: TreeSettings
+    vocabulary: Vocabulary
+    rows: DataFrame
+
+    def without(self, field: str) -> TrainingSet:
+        """The same records less one field, at no further cost."""
+        vocabulary = {name: counts for name, counts in self.vocabulary.items() if name != field}
+        return replace(self, spec=self.spec.without(field), vocabulary=vocabulary)
+
+    def fit(self) -> FittedClassifier:
+        """Grow the tree or forest."""
+        spark = self.rows.sparkSession
+        shared_folder(spark)
+        slots = vector_slots(self.spec, self.vocabulary, self.settings.one_hot)
+        classifier = _estimator(self.settings, slots).fit(self._points(slots))
+        return FittedClassifier(spark, self.spec, self.settings, self.vocabulary, classifier)
+
+    def _points(self, slots: Sequence[Slot]) -> DataFrame:
+        """The columns that Spark ML reads, with the metadata that marks categories as unordered."""
+        elements = [
+            quoted(slot.field) + ("" if slot.hot_index is None else f" = {slot.hot_index}")
+            for slot in slots
+        ]
+        features = array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in elements)})"))
+        nominal = [{"idx": no, "num_vals": s.n_values} for no, s in enumerate(slots) if s.n_values]
+        about_features = {"num_attrs": len(slots)}
+        if nominal:
+            about_features["attrs"] = {"nominal": nominal}
+        about_label = {"type": "nominal", "num_vals": max(len(self.vocabulary[self.spec.label]), 2)}
+        label = F.col(quoted(self.spec.label)).cast("double")
+        return self.rows.select(
+            features.alias("features", metadata={"ml_attr": about_features}),
+            label.alias("label", metadata={"ml_attr": about_label}),
+            "_weight",
+        )
+
+
+@contextmanager
+def training_set(
     records: DataFrame,
     spec: FeatureSpec,
-    settings: TreeSettings = TreeSettings(),
-    fixed_index: Mapping[str, Sequence[str]] | None = None,
-    vocabulary: Vocabulary | None = None,
-) -> FittedClassifier:
-    """Learn from the complete records.
-
-    Categories and classes are indexed by falling count, except that `fixed_index` may list the
-    values of the label or of any field. Passing the `vocabulary` of an earlier fit on the same
-    records saves a pass over them.
-    """
-    spark = records.sparkSession
-    shared_folder(spark)
+    settings: TreeSettings,
+    fixed_index: FixedIndex | None = None,
+) -> Iterator[TrainingSet]:
+    """Index the complete records and keep them cached, for as many fits as the block makes."""
     records = complete_records(records, spec).select(*map(quoted, spec.columns))
-    repeats = "_repeats" if settings.merge_repeats else None
-    if repeats:
-        counted = records.groupBy(*map(quoted, spec.columns)).agg(*aggregates(_repeats="count(*)"))
-        records = checkpointed(counted)
-    vocabulary = vocabulary or fit_vocabulary(records, spec, repeats)
-    vocabulary = {name: vocabulary[name] for name in (spec.label, *spec.categorical)}
+    if settings.merge_repeats:
+        distinct = records.groupBy(*map(quoted, spec.columns))
+        records = checkpointed(distinct.agg(*named(_repeats="count(*)")))
+    else:
+        records = records.withColumn("_repeats", F.lit(1))
+    vocabulary = fit_vocabulary(records, spec, "_repeats")
     for name, values in (fixed_index or {}).items():
         vocabulary[name] = _in_order(vocabulary[name], values)
 
-    estimator = _estimator(settings, _slots(spec, settings, vocabulary))
-    points = _training_points(records, spec, settings, vocabulary).persist()
-    try:
-        return FittedClassifier(spark, spec, settings, vocabulary, estimator.fit(points))
-    finally:
-        points.unpersist()
-
-
-def train(
-    records: DataFrame, spec: FeatureSpec, settings: TreeSettings = TreeSettings(), name: str = "model"
-) -> TreeModel:
-    """`fit`, and return the result ready to score, explain or save."""
-    return fit(records, spec, settings).model(name)
-
-
-def fit_surrogate(rows: DataFrame, teacher: TreeModel, settings: TreeSettings) -> FittedClassifier:
-    """Learn to imitate `teacher` from its predictions on the rows it can score.
-
-    The surrogate takes over the teacher's indexes, so their classes compare by number and both
-    can score the same rows.
-    """
-    spec = FeatureSpec(teacher.fields, tuple(teacher.categories), label="predicted_label")
-    labelled = score(rows, teacher, teacher.fields, []).select(*map(quoted, spec.columns)).persist()
-    try:
-        return fit(labelled, spec, settings, {spec.label: teacher.class_names, **teacher.categories})
-    finally:
-        labelled.unpersist()
+    rows = _as_numbers(records, spec, vocabulary, settings.balance_classes)
+    if not settings.merge_repeats:
+        rows = _laid_out(rows, sum(vocabulary[spec.label].values()), settings.n_trees)
+    with cached(rows):
+        yield TrainingSet(spec, settings, vocabulary, rows)
 
 
 def _in_order(counts: dict[str, int], values: Sequence[str]) -> dict[str, int]:
@@ -227,67 +158,42 @@ def _in_order(counts: dict[str, int], values: Sequence[str]) -> dict[str, int]:
     return {value: counts.get(value, 0) for value in values}
 
 
-def _slots(spec: FeatureSpec, settings: TreeSettings, vocabulary: Vocabulary) -> list[_Slot]:
-    slots = []
-    for field in spec.features:
-        size = len(vocabulary.get(field, ()))
-        hot_indexes = range(size - 1) if settings.one_hot and size > 1 else [None]
-        slots += [_Slot(field, size, index) for index in hot_indexes]
-    return slots
-
-
-def _training_points(
-    records: DataFrame, spec: FeatureSpec, settings: TreeSettings, vocabulary: Vocabulary
+def _as_numbers(
+    records: DataFrame, spec: FeatureSpec, vocabulary: Vocabulary, balance_classes: bool
 ) -> DataFrame:
-    """The `features`, `label` and `weight` columns, with the metadata that marks categories."""
-    class_sizes = vocabulary[spec.label].values()
-    column = {field: f"_feature{feature_no}" for feature_no, field in enumerate(spec.features)}
-    indexed = records.selectExpr(
-        *(f"{index_of(field, vocabulary[field])} AS {column[field]}" for field in spec.categorical),
-        *(f"double({quoted(field)}) AS {column[field]}" for field in spec.continuous),
-        f"{index_of(spec.label, vocabulary[spec.label])} AS _label",
-        "_repeats" if settings.merge_repeats else "1 AS _repeats",
-    )
-    if not settings.merge_repeats:
-        indexed = _dealt_out(indexed, sum(class_sizes), settings.n_trees)
-    # Sorted rows make the seeded draws repeatable when a task is retried. Neighbours also take the
-    # same branches, which speeds a forest up by a third.
-    indexed = indexed.sortWithinPartitions(*indexed.columns)
-
-    slots = _slots(spec, settings, vocabulary)
-    elements = [column[s.field] + ("" if s.hot_index is None else f" = {s.hot_index}") for s in slots]
-    nominal = [
-        {"idx": position, "num_vals": slot.n_values}
-        for position, slot in enumerate(slots)
-        if slot.n_values
-    ]
-    features = array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in elements)})"))
-    feature_facts = {"num_attrs": len(slots), **({"attrs": {"nominal": nominal}} if nominal else {})}
-    label_facts = {"type": "nominal", "num_vals": max(len(class_sizes), 2)}
-    class_weights = [
-        sum(class_sizes) / (len(class_sizes) * size) if settings.balance_classes and size else 1.0
-        for size in class_sizes
-    ]
-    return indexed.select(
-        features.alias("features", metadata={"ml_attr": feature_facts}),
-        F.expr("double(_label)").alias("label", metadata={"ml_attr": label_facts}),
-        F.expr(f"_repeats * {constant_array(class_weights, 'double')}[_label] AS weight"),
-    )
+    weight = "double(_repeats)"
+    if balance_classes:
+        sizes = vocabulary[spec.label]
+        equal_share = sum(sizes.values()) / len(sizes)
+        factors = [equal_share / max(size, 1) for size in sizes.values()]
+        weight += f" * {value_at(index_of(spec.label, sizes), factors, 'double')}"
+    numbers = {
+        name: index_of(name, vocabulary[name]) if name in vocabulary else f"double({quoted(name)})"
+        for name in (*spec.features, spec.label)
+    }
+    return records.select(*named(**numbers, _weight=weight))
 
 
-def _dealt_out(rows: DataFrame, n_rows: int, n_trees: int) -> DataFrame:
-    """Spread a small input over the cores. A large one has enough partitions and isn't shuffled."""
+def _laid_out(rows: DataFrame, n_rows: int, n_trees: int) -> DataFrame:
+    """Spread a small input over the cores. A large one has enough partitions and isn't shuffled.
+
+    Sorted rows make the seeded draws repeatable when a task is retried. Neighbours also take the
+    same branches, which speeds a forest up by a third.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * SMALL_INPUT_ROWS_PER_CORE:
-        return rows
-    return rows.repartition(min(cores, math.ceil(n_rows * n_trees / MIN_ROWS_PER_TASK)))
+    is_small = n_rows <= cores * SMALL_INPUT_ROWS_PER_CORE
+    if is_small:
+        rows = rows.repartition(min(cores, math.ceil(n_rows * n_trees / MIN_ROWS_PER_TASK)))
+    if is_small or n_trees > 1:
+        rows = rows.sortWithinPartitions(*map(quoted, rows.columns))
+    return rows
 
 
 def _estimator(
-    settings: TreeSettings, slots: Sequence[_Slot]
+    settings: TreeSettings, slots: Sequence[Slot]
 ) -> DecisionTreeClassifier | RandomForestClassifier:
     common = {
-        "weightCol": "weight",
+        "weightCol": "_weight",
         "maxDepth": settings.max_depth,
         "maxBins": max(settings.max_bins, *(slot.n_values for slot in slots)),
         "impurity": settings.impurity,
@@ -296,5 +202,8 @@ def _estimator(
     if settings.n_trees == 1:
         return DecisionTreeClassifier(**common)
     return RandomForestClassifier(
-        numTrees=settings.n_trees, cacheNodeIds=True, checkpointInterval=CHECKPOINT_INTERVAL, **common
+        numTrees=settings.n_trees,
+        cacheNodeIds=True,
+        checkpointInterval=CHECKPOINT_INTERVAL,
+        **common,
     )

@@ -2,5 +2,7 @@
 
 A job takes a session and the data folder and returns its result as a DataFrame. A job with an
 `out_dir` also stores its result and its reports there; without one it uses a new folder below
-`spark.checkpoint.dir`. Where plain SQL can state a job's result, that SQL lies beside the job.
+`spark.checkpoint.dir`. A job with a `model_dir` saves the model that it trains there, or else finds
+its saved model there instead of in the data folder. Where plain SQL can state a job's result, that
+SQL lies beside the job.
 """

@@ -23,8 +23,8 @@ def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's full confusion matrix, with class indexes turned back into labels."""
     cells = evaluation.confusion_matrix(log_entries(spark, data_dir, *CLASSES))
-    named = evaluation.with_class_names(cells, read_input(spark, data_dir, "model_catalog"))
-    return named.select("model_name", *CLASSES, "label", "predicted_label", "n_entries")
+    labelled = evaluation.with_class_names(cells, read_input(spark, data_dir, "model_catalog"))
+    return labelled.select("model_name", *CLASSES, "label", "predicted_label", "n_entries")
 
 
 def score_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,12 @@ def score_wrong_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Writes `wrong_predictions`, divided by model.
     """
-    wrong = evaluation.wrong_predictions(log_entries(spark, data_dir, *CLASSES, *CENSUS_CORE.features))
-    named = evaluation.with_class_names(wrong, read_input(spark, data_dir, "model_catalog")).select(
+    entries = log_entries(spark, data_dir, *CLASSES, *CENSUS_CORE.features)
+    catalog = read_input(spark, data_dir, "model_catalog")
+    wrong = evaluation.with_class_names(evaluation.wrong_predictions(entries), catalog).select(
         "model_name", "record_id", "label", "predicted_label", *CLASSES, *CENSUS_CORE.features
     )
-    return OutputFolder(spark, out_dir).write("wrong_predictions", named, partition_by=["model_name"])
+    return OutputFolder(spark, out_dir).write("wrong_predictions", wrong, ["model_name"])
 
 
 def score_correct_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +88,9 @@ def score_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_worst_errors(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Pick each model's most confident mistakes in every area, to be looked at by hand."""
     confidence = f"{valid_probability('prediction')} AS confidence"
-    wrong = evaluation.wrong_predictions(log_entries(spark, data_dir, "area_id", *CLASSES, confidence))
-    worst = evaluation.most_confident(
-        wrong.where("confidence IS NOT NULL"), ["model_name", "area_id"], "record_id", top
-    )
+    entries = log_entries(spark, data_dir, "area_id", *CLASSES, confidence)
+    wrong = evaluation.wrong_predictions(entries).where("confidence IS NOT NULL")
+    worst = evaluation.most_confident(wrong, ["model_name", "area_id"], "record_id", top)
     return worst.select("model_name", "record_id", "area_id", "error_rank", *CLASSES, "confidence")
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treelab.functions.expressions import aggregates
-from treelab.model import ModelTables, load_model
+from treelab.functions.expressions import named
+from treelab.model import ModelTables, TreeModel, load_model
 from treelab.operators import traffic
 from treelab.operators.scoring import score
 from treelab.operators.structure import NODE_WEIGHT
@@ -13,66 +13,89 @@ from treelab.plans.records import census_records
 from treelab.sources.outputs import OutputFolder
 
 
-def tree_node_traffic(spark: SparkSession, data_dir: str, model_name: str = "income_forest") -> DataFrame:
+def tree_node_traffic(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_forest",
+) -> DataFrame:
     """Count the test records and errors at every node, to find unused and badly predicting ones."""
-    root_weight = f"first({NODE_WEIGHT}) OVER (PARTITION BY tree_no ORDER BY node_no)"
-    return _test_traffic(spark, data_dir, model_name).selectExpr(
-        "tree_no", "node_no", "n_records", "n_wrong", f"{NODE_WEIGHT} / {root_weight} AS training_share"
-    )
+    model = load_model(spark, model_dir or data_dir, model_name)
+    nodes = traffic.node_traffic(_test_records(spark, data_dir, model), model)
+    share = f"{NODE_WEIGHT} / first({NODE_WEIGHT}) OVER (PARTITION BY tree_no ORDER BY node_no)"
+    return nodes.select("tree_no", "node_no", "n_records", "n_wrong", *named(training_share=share))
 
 
 def tree_depth_error_curve(
-    spark: SparkSession, data_dir: str, model_name: str = "income_deep_tree"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_deep_tree",
 ) -> DataFrame:
     """Show where a saved tree starts to overfit, by its test error when cut off at each depth."""
-    return traffic.error_by_depth(_test_traffic(spark, data_dir, model_name)).drop("model_name", "tree_no")
+    model = load_model(spark, model_dir or data_dir, model_name)
+    nodes = traffic.node_traffic(_test_records(spark, data_dir, model), model)
+    return traffic.error_by_depth(nodes).drop("model_name", "tree_no")
 
 
 def tree_pruning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = "income_deep_tree"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = "income_deep_tree",
 ) -> DataFrame:
     """Prune a saved tree to the smallest subtree with the fewest errors on the test records.
 
     Writes it as the node table `pruned_nodes`, and returns its nodes under their old numbers.
     """
-    pruned = traffic.prune(_test_traffic(spark, data_dir, model_name))
-    return OutputFolder(spark, out_dir).write("pruned_nodes", pruned).selectExpr(
+    model = load_model(spark, model_dir or data_dir, model_name)
+    nodes = traffic.node_traffic(_test_records(spark, data_dir, model), model)
+    pruned = OutputFolder(spark, out_dir).write("pruned_nodes", traffic.prune(nodes))
+    return pruned.selectExpr(
         "old_node_no AS node_no", "left_no < 0 AS is_leaf", "prediction", "n_records", "n_wrong"
     )
 
 
 def forest_size_error_curve(
-    spark: SparkSession, data_dir: str, model_name: str = "income_forest"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_forest",
 ) -> DataFrame:
     """Show how many trees a saved forest needs, by its test error as they are added one by one."""
-    model = load_model(spark, data_dir, model_name)
-    records = census_records(spark, data_dir, "test", [*model.fields, "label"])
-    return traffic.error_by_forest_size(records, model)
+    model = load_model(spark, model_dir or data_dir, model_name)
+    return traffic.error_by_forest_size(_test_records(spark, data_dir, model), model)
 
 
 def surrogate_leaf_agreement(
-    spark: SparkSession, data_dir: str, surrogate: str = "income_surrogate", forest: str = "income_forest"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    surrogate_name: str = "income_surrogate",
+    forest_name: str = "income_forest",
 ) -> DataFrame:
-    """Show for each leaf of a saved surrogate tree how far it can be trusted to explain the forest."""
-    tables = ModelTables.read(spark, data_dir)
-    tree, ensemble = tables.load(surrogate), tables.load(forest)
-    records = census_records(spark, data_dir, "test", list(dict.fromkeys(tree.fields + ensemble.fields)))
-    placed = score(records, tree, ensemble.fields, ["leaf_no"]).where("status = 'scored'")
-    scored = score(placed.withColumnRenamed("prediction", "leaf_class"), ensemble, ["leaf_no", "leaf_class"], ["probability"])
-    reached = scored.where("status = 'scored'").groupBy("leaf_no").agg(
-        *aggregates(
+    """Show for each leaf of a saved surrogate how far it can be trusted to explain the forest."""
+    tables = ModelTables.read(spark, model_dir or data_dir)
+    surrogate, forest = tables.load(surrogate_name), tables.load(forest_name)
+    fields = list(dict.fromkeys(surrogate.fields + forest.fields))
+    placed = score(census_records(spark, data_dir, "test", fields), surrogate, outputs=["leaf_no"])
+    placed = placed.where("status = 'scored'").withColumnRenamed("prediction", "leaf_class")
+    by_forest = score(placed, forest, ["leaf_no", "leaf_class"], ["probability"])
+    by_both = by_forest.where("status = 'scored'")
+    reached = by_both.groupBy("leaf_no").agg(
+        *named(
             n_records="count(*)",
             n_agree="count_if(prediction = leaf_class)",
             agreement="avg(int(prediction = leaf_class))",
             mean_forest_score1="avg(probability[1])",
         )
     )
-    leaves = tree.tables.nodes.where("left_no < 0").selectExpr(
+    leaves = surrogate.tables.nodes.where("left_no < 0").selectExpr(
         "node_no AS leaf_no", "prediction AS surrogate_prediction"
     )
     return leaves.join(reached, "leaf_no", "left").fillna(0, ["n_records", "n_agree"])
 
 
-def _test_traffic(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    model = load_model(spark, data_dir, model_name)
-    return traffic.node_traffic(census_records(spark, data_dir, "test", [*model.fields, "label"]), model)
+def _test_records(spark: SparkSession, data_dir: str, model: TreeModel) -> DataFrame:
+    return census_records(spark, data_dir, "test", [*model.fields, "label"])

@@ -8,19 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treelab.model import ModelTables, TreeModel, load_model
+from treelab.model import TreeModel, load_model
 from treelab.operators import dependence
-from treelab.operators.encoding import by_field
+from treelab.operators.counting import category_counts, per_number
 from treelab.plans.records import census_records
 from treelab.sources.inputs import read_input
 
 
 def partial_dependence_rows(
-    spark: SparkSession, data_dir: str, model_name: str = "income_tree", field: str = "education"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_tree",
+    field: str = "education",
 ) -> DataFrame:
     """Score every test record under every training value of a field: the rows behind a curve."""
-    model = load_model(spark, data_dir, model_name)
-    grid = _training_values(spark, data_dir, model, [field])[field]
+    model = load_model(spark, model_dir or data_dir, model_name)
+    grid = _training_categories(spark, data_dir, model, [field])[field]
     records = census_records(spark, data_dir, "test", model.fields, keep=["record_id"])
     return dependence.what_if_rows(records, model, field, grid, ["record_id"]).selectExpr(
         "record_id", field, "is_actual", "predicted_label", "probability[1] AS score1"
@@ -30,6 +34,7 @@ def partial_dependence_rows(
 def partial_dependence_curves(
     spark: SparkSession,
     data_dir: str,
+    model_dir: str | None = None,
     model_names: Sequence[str] = ("income_tree", "income_forest"),
     fields: Sequence[str] = ("education", "marital_status"),
 ) -> DataFrame:
@@ -37,74 +42,90 @@ def partial_dependence_curves(
 
     `mean_score1_correct` is the same mean over just the records that are then predicted rightly.
     """
-    tables = ModelTables.read(spark, data_dir)
 
-    def curves_of(model: TreeModel) -> DataFrame:
+    def curves_of(model_name: str) -> DataFrame:
+        model = load_model(spark, model_dir or data_dir, model_name)
         records = census_records(spark, data_dir, "test", [*model.fields, "label"])
         curves = dependence.category_dependence(records, model, fields, "label")
-        return curves.select(F.lit(model.name).alias("model_name"), "*")
+        return curves.select(F.lit(model_name).alias("model_name"), "*")
 
-    curves = reduce(DataFrame.union, (curves_of(tables.load(name)) for name in model_names))
-    seen = by_field(census_records(spark, data_dir, "train", fields), fields).distinct()
-    return curves.join(seen, ["field_name", "category"]).select(*curves.columns)
+    curves = reduce(DataFrame.union, map(curves_of, model_names))
+    seen = category_counts(census_records(spark, data_dir, "train", fields), fields)
+    return curves.join(seen, ["field_name", "category"], "semi").select(*curves.columns)
 
 
 def partial_dependence_numeric(
-    spark: SparkSession, data_dir: str, model_name: str = "income_deep_tree"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_deep_tree",
 ) -> DataFrame:
     """Give a saved model's mean score at every training value of each numeric feature."""
-    model = load_model(spark, data_dir, model_name)
-    fields = [name for name in model.fields if name not in model.categories]
-    values = census_records(spark, data_dir, "train", fields).unpivot([], None, "field_name", "grid_value")
+    model = load_model(spark, model_dir or data_dir, model_name)
+    training = census_records(spark, data_dir, "train", model.continuous)
+    values = per_number(training, model.continuous, n_train="count(*)")
+    grid = values.selectExpr("field_name", "value AS grid_value")
     records = census_records(spark, data_dir, "test", model.fields)
-    return dependence.numeric_dependence(records, model, values.dropna().distinct())
+    return dependence.numeric_dependence(records, model, grid)
 
 
 def partial_dependence_pair(
     spark: SparkSession,
     data_dir: str,
+    model_dir: str | None = None,
     model_name: str = "income_tree",
     first: str = "education",
     second: str = "marital_status",
 ) -> DataFrame:
     """Show how two categorical fields act together, for every two of their training values."""
-    model = load_model(spark, data_dir, model_name)
-    seen = _training_values(spark, data_dir, model, [first, second])
+    model = load_model(spark, model_dir or data_dir, model_name)
+    seen = _training_categories(spark, data_dir, model, [first, second])
     records = census_records(spark, data_dir, "test", model.fields)
     cells = dependence.joint_dependence(records, model, first, second)
     return cells.where(F.col(first).isin(seen[first]) & F.col(second).isin(seen[second]))
 
 
 def partial_dependence_approx(
-    spark: SparkSession, data_dir: str, model_name: str = "income_forest"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_forest",
 ) -> DataFrame:
     """Give a saved forest's mean score for every category of every categorical feature.
 
     Scoring each record under each category would cost too much. Counting records per leaf costs
-    about as much as scoring them once, so no sample is needed and the result has no error.
+    about as much as scoring them once per feature, so no sample is needed and there is no error.
     """
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     records = census_records(spark, data_dir, "test", model.fields)
     return dependence.category_dependence(records, model, list(model.categories))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, model_name: str = "income_tree") -> DataFrame:
+def permutation_importance(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_tree",
+) -> DataFrame:
     """Rank features by the test accuracy that a saved model loses when each one is shuffled."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     records = census_records(spark, data_dir, "test", [*model.fields, "label"])
     return dependence.shuffled_accuracy(records, model)
 
 
 def prediction_contributions(
-    spark: SparkSession, data_dir: str, model_name: str = "income_tree"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_tree",
 ) -> DataFrame:
     """Explain each request's score by how far every field on its path through a tree moved it."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     return dependence.contributions(requests, model, "request_id")
 
 
-def _training_values(
+def _training_categories(
     spark: SparkSession, data_dir: str, model: TreeModel, fields: Sequence[str]
 ) -> dict[str, list[str]]:
     training = census_records(spark, data_dir, "train", fields)

@@ -1,36 +1,46 @@
-"""Making the saved trees readable."""
+"""Making all the trees that are saved in a folder readable."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treelab.model import ModelTables
 from treelab.operators import structure
 from treelab.sources.outputs import OutputFolder
 
+_DOCUMENT_SCHEMA = "model_name string, tree_no int, n_nodes int, tree_depth int, tree_json string"
 
-def tree_node_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def tree_node_export(spark: SparkSession, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all saved trees as `nodes`, with parents, depths, field names and category names."""
-    nodes = structure.readable_nodes(ModelTables.read(spark, data_dir))
-    return OutputFolder(spark, out_dir).write("nodes", nodes.drop("left_no", "right_no", "training_weight"))
+    nodes = structure.readable_nodes(ModelTables.read(spark, model_dir))
+    exported = nodes.drop("left_no", "right_no", "training_weight")
+    return OutputFolder(spark, out_dir).write("nodes", exported)
+
 
+def tree_json_export(spark: SparkSession, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export each saved tree as one nested JSON document, for plotting tools.
 
-def tree_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each saved tree as one nested JSON document, for plotting tools, to `documents`."""
-    documents = structure.tree_documents(ModelTables.read(spark, data_dir).nodes)
-    return OutputFolder(spark, out_dir).write("documents", documents)
+    Writes `documents` as JSON Lines: one line per tree, with the nested root under `tree_json`.
+    """
+    documents = structure.tree_documents(ModelTables.read(spark, model_dir).nodes)
+    heading = "trim(TRAILING '}' FROM to_json(struct(model_name, tree_no, n_nodes, tree_depth)))"
+    lines = documents.selectExpr(f"""{heading} || ',"tree_json":' || tree_json || '}}' AS value""")
+    stored = OutputFolder(spark, out_dir).table("documents", file_format="text").replace(lines)
+    return stored.select(F.inline(F.array(F.from_json("value", _DOCUMENT_SCHEMA))))
 
 
-def tree_rule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_rule_lines(spark: SparkSession, model_dir: str) -> DataFrame:
     """Print every saved tree as nested If, Else and Predict lines with field names."""
-    return structure.rule_lines(ModelTables.read(spark, data_dir))
+    return structure.rule_lines(ModelTables.read(spark, model_dir)).drop("named_text")
 
 
-def tree_leaf_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_leaf_conditions(spark: SparkSession, model_dir: str) -> DataFrame:
     """Turn each leaf of the saved trees into a short rule, with one merged condition per field."""
-    return structure.leaf_conditions(ModelTables.read(spark, data_dir))
+    return structure.leaf_conditions(ModelTables.read(spark, model_dir))
 
 
-def saved_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_feature_importances(spark: SparkSession, model_dir: str) -> DataFrame:
     """Rank the features of every saved tree and forest by impurity gain."""
-    return structure.feature_importances(ModelTables.read(spark, data_dir))
+    return structure.feature_importances(ModelTables.read(spark, model_dir))

@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS, CENSUS_REDUNDANT
-from treelab.functions.expressions import any_null, constant_text
+from treelab.functions.expressions import any_null
+from treelab.model import ModelTables
+from treelab.operators.counting import category_counts
 from treelab.operators.encoding import (
     CategoryIndex,
-    category_counts,
     feature_positions,
     feature_vector,
+    index_column,
     merge_index,
 )
-from treelab.operators.training import complete_records
+from treelab.operators.parsing import complete_records
 from treelab.plans.records import all_census_records, census_records
+from treelab.session import cached
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
 
@@ -28,7 +31,10 @@ def census_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_feature_vectors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, drop: Sequence[str] = CENSUS_REDUNDANT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    drop: Sequence[str] = CENSUS_REDUNDANT,
 ) -> DataFrame:
     """Turn training and test records into numeric vectors, indexed on the training data alone.
 
@@ -36,22 +42,23 @@ def census_feature_vectors(
     with the incomplete records and those with a category unseen in training.
     """
     spec = CENSUS.without(*drop)
-    training = complete_records(census_records(spark, data_dir, "train", spec.columns), spec)
-    index = CategoryIndex.fit(training, [*spec.categorical, spec.label])
     records = all_census_records(spark, data_dir, spec.columns)
-    encoded = index.encode(records).selectExpr(
-        "*",
-        f"""CASE WHEN {any_null(spec.columns)} THEN 'missing_value'
-                 WHEN {any_null(f"{name}_index" for name in spec.categorical)} THEN 'unseen_category'
-            END AS reason""",
-    )
-    return OutputFolder(spark, out_dir).write_all(
-        vectors=encoded.where("reason IS NULL").selectExpr(
-            "origin", "record_id", "label_index AS indexed_label", f"{feature_vector(spec)} AS features"
-        ),
-        quarantine=encoded.where("reason IS NOT NULL").select(*records.columns, "reason"),
-        feature_positions=feature_positions(spark, spec).coalesce(1),
-    )["vectors"]
+    with cached(records):
+        training = complete_records(records.where("origin = 'train'"), spec)
+        encoded = CategoryIndex.fit(training, [*spec.categorical, spec.label]).encode(records)
+        missing, unseen = any_null(spec.columns), any_null(map(index_column, spec.categorical))
+        vectors = encoded.where(f"NOT ({missing} OR {unseen})").selectExpr(
+            "origin",
+            "record_id",
+            f"{index_column(spec.label)} AS indexed_label",
+            f"{feature_vector(spec)} AS features",
+        )
+        quarantine = encoded.where(f"{missing} OR {unseen}").selectExpr(
+            *records.columns, f"if({missing}, 'missing_value', 'unseen_category') AS reason"
+        )
+        positions = feature_positions(spark, spec)
+        tables = {"vectors": vectors, "quarantine": quarantine, "feature_positions": positions}
+        return OutputFolder(spark, out_dir).write_all(tables)["vectors"]
 
 
 def furniture_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,22 +77,29 @@ def census_sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = "income_tree"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = "income_tree",
 ) -> DataFrame:
     """Merge newly seen categories into the stored `category_index`, renumbering none.
 
     The table starts as the categories of a saved model, which therefore keeps working with it.
+    Merging the same records again changes nothing, and a failed merge leaves the table as it was.
     """
     table = OutputFolder(spark, out_dir).table("category_index")
-    if not table.folders():
-        features = read_input(spark, data_dir, "model_features")
-        listed = features.where(f"model_name = {constant_text(model_name)}").selectExpr(
-            "field_name", "posexplode(categories) AS (category_index, category)"
-        )
-        table.replace(
-            listed.selectExpr("field_name", "category", "category_index", "0L AS n_records", "false AS is_new")
+    if table.folders():
+        stored = table.read()
+    else:
+        features = ModelTables.read(spark, model_dir or data_dir).only(model_name).features
+        listed = features.selectExpr("*", "posexplode(categories) AS (category_index, category)")
+        stored = table.replace(
+            listed.selectExpr(
+                "field_name", "category", "category_index", "0L AS n_records", "false AS is_new"
+            )
         )
-    stored = table.read()
     records = census_records(spark, data_dir, "train", CENSUS.categorical)
-    counts = category_counts(records, CENSUS.categorical).join(stored, "field_name", "semi")
-    return table.replace(merge_index(stored, counts))
+    counts = category_counts(records, CENSUS.categorical)
+    indexed_fields = stored.select("field_name").distinct()
+    return table.replace(merge_index(stored, counts.join(indexed_fields, "field_name")))

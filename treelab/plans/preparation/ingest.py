@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS
 from treelab.functions.cleaning import clean_number
-from treelab.operators.parsing import clean_records, parse_lines, raw_columns, with_row_ids
+from treelab.operators import parsing
 from treelab.operators.profiling import schema_report
-from treelab.operators.running import number_rows
+from treelab.operators.running import number_among
 from treelab.plans.records import all_census_records
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
@@ -23,8 +23,8 @@ def census_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_age_slice(spark: SparkSession, data_dir: str, age: float = 25) -> DataFrame:
     """Pull out the cleaned test records of one age, however that age is spelt."""
     raw = read_input(spark, data_dir, "census_test")
-    chosen = raw.where(f"{clean_number(raw_columns(CENSUS)['age'])} = {float(age)}D")
-    return clean_records(chosen, CENSUS, keep=["record_id"])
+    chosen = raw.where(f"{clean_number(parsing.raw_columns(CENSUS)['age'])} = {float(age)}D")
+    return parsing.clean_records(chosen, CENSUS, keep=["record_id"])
 
 
 def census_csv_ingest(
@@ -33,24 +33,22 @@ def census_csv_ingest(
     """Load headerless census CSV files into a typed table and set bad lines aside.
 
     Writes `records`, divided by `file_role`, and `quarantine`, which keeps each bad line unchanged
-    with its file and the reason. Empty lines are dropped.
+    with its file and the reason. Empty lines are dropped. A rerun replaces both tables.
     """
-    out = OutputFolder(spark, out_dir)
     lines = read_lines_by_role(spark, train_csv, test_csv)
-    parsed = parse_lines(lines, CENSUS, keep=lines.columns)
-    valid = parsed.where("reason IS NULL").select("file_role", *CENSUS.columns)
-    bad = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason", "field_name")
-    return out.write_all({"records": ["file_role"]}, records=valid, quarantine=bad)["records"]
+    tables = {
+        "records": parsing.valid_lines(lines, CENSUS, keep=["file_role"]),
+        "quarantine": parsing.rejected_lines(lines, CENSUS),
+    }
+    return OutputFolder(spark, out_dir).write_all(tables, {"records": ["file_role"]})["records"]
 
 
 def census_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the owner of each census file which lines cannot be loaded, where they stand and why."""
     lines = read_input(spark, data_dir, "census_lines")
-    places = number_rows(lines.select("line_id", "file_name"), ["file_name"], ["line_id"], "place")
-    rejected = parse_lines(lines, CENSUS, keep=["line_id"]).where("reason IS NOT NULL")
-    return rejected.join(places, "line_id").selectExpr(
-        "line_id", "file_name", "place + 1 AS line_no", "n_values", "reason", "field_name"
-    )
+    rejected = parsing.rejected_lines(lines, CENSUS)
+    placed = number_among(rejected, lines, ["file_name"], "line_id", "line_no")
+    return placed.select("line_id", "file_name", "line_no", "n_values", "reason", "field_name")
 
 
 def census_row_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,12 +56,15 @@ def census_row_ids(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The ids are read back from the written `rows`, so every later read sees the same ones.
     """
-    lines = read_input(spark, data_dir, "census_lines").where("line_text != ''")
-    return OutputFolder(spark, out_dir).write("rows", with_row_ids(lines.select("file_role", "line_text")))
+    lines = read_input(spark, data_dir, "census_lines").select("file_role", "line_text")
+    identified = parsing.with_row_ids(lines.where("line_text != ''"))
+    return OutputFolder(spark, out_dir).write("rows", identified)
 
 
-def credit_csv_schema_report(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Read credit CSV files by their header, store them as `accounts` and report the schema found."""
+def credit_csv_schema_report(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None
+) -> DataFrame:
+    """Read credit CSV files by their header, store them as `accounts` and report their schema."""
     out = OutputFolder(spark, out_dir)
     stored = out.write("accounts", read_csv_with_header(spark, csv_path))
     return out.write("schema_report", schema_report(stored))

@@ -5,76 +5,81 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treelab.datasets import CENSUS, CREDIT
-from treelab.functions.expressions import aggregates
-from treelab.operators.profiling import bin_edges, estimate_cardinality, label_shares, profile_fields
+from treelab.functions.expressions import named
+from treelab.operators import profiling
 from treelab.operators.selection import best_thresholds
 from treelab.plans.records import accounts, census_records
 from treelab.sources.inputs import read_input
 from treelab.sources.literal_rows import literal_frame
+from treelab.sources.shared_folder import checkpointed
 
 log = logging.getLogger(__name__)
 
 
 def census_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every census field in training and test data: gaps, bad numbers, values and range."""
-    train, test = (
-        profile_fields(read_input(spark, data_dir, f"census_{origin}"), CENSUS).selectExpr(
-            f"'{origin}' AS origin", "*"
-        )
-        for origin in ("train", "test")
-    )
-    return train.union(test)
+    """Profile every field in training and test data: gaps, bad numbers, values and range."""
+
+    def profile_of(origin: str) -> DataFrame:
+        raw = read_input(spark, data_dir, f"census_{origin}")
+        return profiling.profile_fields(raw, CENSUS).select(F.lit(origin).alias("origin"), "*")
+
+    return profile_of("train").union(profile_of("test"))
 
 
 def census_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the training records of each age, in ascending order with unknown ages first."""
     ages = census_records(spark, data_dir, "train", ["age"])
-    return ages.groupBy("age").agg(*aggregates(n_records="count(*)")).orderBy("age")
+    return ages.groupBy("age").agg(*named(n_records="count(*)")).orderBy("age")
 
 
 def census_label_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the income label varies over each category: the baseline for dependence curves."""
     records = census_records(spark, data_dir, "train", [*CENSUS.categorical, CENSUS.label])
-    return label_shares(records, CENSUS.categorical)
+    return profiling.label_shares(records, CENSUS.categorical)
 
 
 def census_bin_edges_approx(spark: SparkSession, data_dir: str, n_bins: int = 42) -> DataFrame:
     """Find approximate equal-count bin edges of the numeric fields, as thresholds and grids."""
     records = census_records(spark, data_dir, "train", CENSUS.continuous)
-    return bin_edges(records, CENSUS.continuous, n_bins)
+    return profiling.bin_edges(records, CENSUS.continuous, n_bins)
 
 
 def census_cardinality_approx(spark: SparkSession, data_dir: str, max_bins: int = 42) -> DataFrame:
-    """Estimate each field's distinct values, and warn of categorical ones that exceed `max_bins`."""
-    estimates = estimate_cardinality(census_records(spark, data_dir, "train", CENSUS.fields), CENSUS)
+    """Estimate each field's distinct values, and warn of categorical ones beyond `max_bins`."""
+    records = census_records(spark, data_dir, "train", CENSUS.fields)
+    estimates = profiling.estimate_cardinality(records, CENSUS)
     fields = estimates.collect()
-    for field in fields:
-        if field.field_kind == "categorical" and field.approx_distinct > max_bins:
-            log.warning(
-                "%s has about %d categories, more than %d bins", field.field_name, field.approx_distinct, max_bins
-            )
+    for name, kind, _, n_distinct in fields:
+        if kind == "categorical" and n_distinct > max_bins:
+            log.warning("%s has about %d categories, more than %d bins", name, n_distinct, max_bins)
     return literal_frame(spark, fields, estimates.schema)
 
 
 def credit_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unbalanced the default label is, with the credit and bills that each class holds."""
     rows = read_input(spark, data_dir, "credit_accounts").withColumnRenamed(CREDIT.label, "label")
-    once = rows.groupBy("account_id", "label", "limit_bal", "bill_amt1").agg(*aggregates(n_copies="count(*)"))
-    classes = once.groupBy("label").agg(
-        *aggregates(
-            n_rows="sum(n_copies)",
-            n_accounts="count(*)",
-            mean_limit="avg(limit_bal)",
-            total_bill="sum(bill_amt1)",
+    copies = rows.groupBy("account_id", "label", "limit_bal", "bill_amt1")
+    once = copies.agg(*named(n_copies="count(*)"))
+    classes = checkpointed(
+        once.groupBy("label").agg(
+            *named(
+                n_rows="sum(n_copies)",
+                n_accounts="count(*)",
+                mean_limit="avg(limit_bal)",
+                total_bill="sum(bill_amt1)",
+            )
         )
     )
-    share = "n_accounts / sum(n_accounts) OVER () AS account_share"
-    return classes.selectExpr("label", "n_rows", "n_accounts", share, "mean_limit", "total_bill")
+    share = classes.n_accounts / classes.select(F.sum("n_accounts")).scalar()
+    return classes.select(
+        "label", "n_rows", "n_accounts", share.alias("account_share"), "mean_limit", "total_bill"
+    )
 
 
 def credit_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the credit features by the best single threshold each offers for finding defaulters."""
+    """Screen the credit features by the best single threshold each has for finding defaulters."""
     best = best_thresholds(accounts(spark, data_dir, *CREDIT.columns), CREDIT.fields, CREDIT.label)
     return best.withColumnRenamed("n_records", "n_accounts")

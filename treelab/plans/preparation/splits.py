@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS_CORE, CREDIT
+from treelab.functions.expressions import named
 from treelab.operators.splitting import (
     keyed_split,
     quota_split,
@@ -18,7 +19,11 @@ from treelab.sources.outputs import OutputFolder
 
 
 def furniture_random_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fraction: float = 0.8, seed: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fraction: float = 0.8,
+    seed: int = 100,
 ) -> DataFrame:
     """Split furniture at random and store both sets, as the two sides of the table `split`."""
     furniture = read_input(spark, data_dir, "furniture").select("rec_number", "height", "shape")
@@ -51,8 +56,31 @@ def furniture_quota_split(
     return quota_split(furniture, "rec_number", "shape", train_percent, seed)
 
 
+def furniture_distinct_holdout(
+    spark: SparkSession, data_dir: str, train_percent: int = 80
+) -> DataFrame:
+    """Show per shape how little test data is left if it may repeat no training measurement.
+
+    `n_test` counts the records that a keyed split holds out. `n_unseen` counts those whose
+    measurements no training record has, and `n_distinct_unseen` their distinct measurements, which
+    is all that subtracting the training set from the table as a set would leave.
+    """
+    split = keyed_split(read_input(spark, data_dir, "furniture"), "rec_number", train_percent)
+    measurements = split.groupBy("shape", "height", "hand_rest").agg(
+        *named(in_train="count_if(side = 'train')", in_test="count_if(side = 'test')")
+    )
+    return measurements.groupBy("shape").agg(
+        *named(
+            n_train="sum(in_train)",
+            n_test="sum(in_test)",
+            n_unseen="sum(if(in_train = 0, in_test, 0))",
+            n_distinct_unseen="count_if(in_train = 0)",
+        )
+    )
+
+
 def census_keyed_split(spark: SparkSession, data_dir: str, train_percent: int = 80) -> DataFrame:
-    """Split records by their id, so that each keeps its side across reruns and as the table grows."""
+    """Split records by id, so that each keeps its side across reruns and as the table grows."""
     records = census_records(spark, data_dir, "train", ["label"], keep=["record_id"])
     return keyed_split(records, "record_id", train_percent)
 

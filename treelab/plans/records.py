@@ -43,4 +43,5 @@ def log_entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def accounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per credit account, with the given columns or expressions."""
-    return read_input(spark, data_dir, "credit_accounts").selectExpr("account_id", *columns).distinct()
+    rows = read_input(spark, data_dir, "credit_accounts")
+    return rows.selectExpr("account_id", *columns).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS
-from treelab.functions.expressions import aggregates
+from treelab.functions.expressions import named
 from treelab.model import load_model
 from treelab.operators.profiling import category_drift, offending_values
 from treelab.plans.records import census_records
@@ -13,14 +13,18 @@ from treelab.sources.inputs import read_input
 
 
 def request_unseen_categories(
-    spark: SparkSession, data_dir: str, model_name: str = "income_tree"
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_tree",
 ) -> DataFrame:
     """Find the missing values and unknown categories that make a saved model reject requests."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     offences = offending_values(requests, model, ["request_id", "person_id", "received_at"])
-    return offences.distinct().groupBy("field_name", "category").agg(
-        *aggregates(
+    by_value = offences.distinct().groupBy("field_name", "category")
+    return by_value.agg(
+        *named(
             n_requests="count(*)",
             n_persons="count(DISTINCT person_id)",
             first_received_at="min(received_at)",
@@ -32,7 +36,8 @@ def request_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure month by month how far the requests' categories have moved from the training data."""
     fields = CENSUS.categorical
     dated = read_input(spark, data_dir, "census_requests").where("requested_at IS NOT NULL")
-    requests = dated.selectExpr("request_id", "trunc(date(requested_at), 'month') AS month_start", *fields)
+    month = "trunc(date(requested_at), 'month') AS month_start"
+    requests = dated.selectExpr("request_id", month, *fields).distinct()
     training = census_records(spark, data_dir, "train", fields)
-    drift = category_drift(training, requests.distinct(), fields, "month_start")
+    drift = category_drift(training, requests, fields, "month_start")
     return drift.withColumnRenamed("n_rows", "n_requests")

@@ -1,11 +1,14 @@
-"""Scoring in bulk with the models saved in the data folder."""
+"""Scoring in bulk with saved models.
+
+A row that was delivered twice counts once. Copies are removed after scoring, when rows are narrow.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CREDIT
-from treelab.functions.expressions import aggregates
+from treelab.functions.expressions import named
 from treelab.functions.scores import expanded_scores
 from treelab.model import load_model
 from treelab.operators.scoring import score, unscorable
@@ -15,10 +18,14 @@ from treelab.sources.outputs import OutputFolder
 
 
 def saved_tree_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = "income_tree"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = "income_tree",
 ) -> DataFrame:
     """Score every request with a saved tree and write `scores`; unscorable requests get nulls."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     scored = score(requests, model, ["request_id"], ["leaf_no", "raw_prediction", "probability"])
     answers = scored.selectExpr("request_id", "leaf_no", "predicted_label", *expanded_scores())
@@ -34,50 +41,71 @@ def score_requests(
 ) -> DataFrame:
     """Score every request with a model saved in `model_dir`, and write `scores` with a status."""
     model = load_model(spark, model_dir, model_name)
-    scored = score(read_input(spark, data_dir, "census_requests"), model, ["request_id"], ["probability"])
-    answers = scored.selectExpr("request_id", "status", "predicted_label", "probability[1] AS score1")
+    requests = read_input(spark, data_dir, "census_requests")
+    answers = score(requests, model, ["request_id"], ["probability"]).selectExpr(
+        "request_id", "status", "predicted_label", "probability[1] AS score1"
+    )
     return OutputFolder(spark, out_dir).write("scores", answers.distinct())
 
 
 def saved_forest_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = "income_forest"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = "income_forest",
 ) -> DataFrame:
     """Clean the test records and score them with a saved forest.
 
     Writes `scores`, and `quarantine` with the records that the forest cannot score.
     """
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     records = census_records(spark, data_dir, "test", [*model.fields, "label"], keep=["record_id"])
-    scored = score(records, model, ["record_id", "label"], ["raw_prediction", "probability", "votes"])
+    outputs = ["raw_prediction", "probability", "votes"]
+    scored = score(records, model, ["record_id", "label"], outputs)
     scores = scored.where("status = 'scored'").selectExpr(
         "record_id", "label", "predicted_label", *expanded_scores(), "votes[1] AS n_votes1"
     )
-    out = OutputFolder(spark, out_dir)
-    return out.write_all(scores=scores, quarantine=unscorable(records, model))["scores"]
+    tables = {"scores": scores, "quarantine": unscorable(records, model)}
+    return OutputFolder(spark, out_dir).write_all(tables)["scores"]
 
 
-def saved_shape_confusion(spark: SparkSession, data_dir: str, model_name: str = "shape_tree") -> DataFrame:
+def saved_shape_confusion(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "shape_tree",
+) -> DataFrame:
     """Score all furniture with a saved tree and tabulate true against predicted shapes."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     scored = score(read_input(spark, data_dir, "furniture"), model, ["shape"], ["probability"])
-    return scored.groupBy("shape", *aggregates(predicted_shape="predicted_label")).agg(
-        *aggregates(n_records="count(*)", mean_confidence="avg(probability[prediction])")
+    return scored.groupBy("shape", *named(predicted_shape="predicted_label")).agg(
+        *named(n_records="count(*)", mean_confidence="avg(probability[prediction])")
     )
 
 
-def credit_risk_by_leaf(spark: SparkSession, data_dir: str, model_name: str = "default_tree") -> DataFrame:
+def credit_risk_by_leaf(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "default_tree",
+) -> DataFrame:
     """Segment the credit book by a saved tree's leaves, with the defaults that each one catches.
 
     `captured_share` is the share of all defaults in leaves at least as risky as this one.
     """
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     facts = ["account_id", "limit_bal", CREDIT.label]
-    scored = score(read_input(spark, data_dir, "credit_accounts"), model, facts, ["leaf_no", "probability"])
-    placed = scored.where("status = 'scored'").selectExpr(*facts, "leaf_no", "probability[1] AS score1")
-    leaves = placed.distinct().groupBy("leaf_no", "score1").agg(
-        *aggregates(
-            n_accounts="count(*)", total_limit="sum(limit_bal)", n_defaults=f"count_if({CREDIT.label} = 1)"
+    accounts = read_input(spark, data_dir, "credit_accounts")
+    scored = score(accounts, model, facts, ["leaf_no", "probability"]).where("status = 'scored'")
+    placed = scored.selectExpr(*facts, "leaf_no", "probability[1] AS score1").distinct()
+    leaves = placed.groupBy("leaf_no", "score1").agg(
+        *named(
+            n_accounts="count(*)",
+            total_limit="sum(limit_bal)",
+            n_defaults=f"count_if({CREDIT.label} = 1)",
         )
     )
-    caught = "sum(n_defaults) OVER (ORDER BY score1 DESC)"
-    return leaves.selectExpr("*", f"try_divide({caught}, sum(n_defaults) OVER ()) AS captured_share")
+    # The windows see one row per leaf of a model whose size was checked on loading.
+    caught = "try_divide(sum(n_defaults) OVER (ORDER BY score1 DESC), sum(n_defaults) OVER ())"
+    return leaves.selectExpr("*", f"{caught} AS captured_share")

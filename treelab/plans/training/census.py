@@ -11,21 +11,26 @@ occur among those. Besides `predictions` they write:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS, CENSUS_CORE
 from treelab.functions.scores import expanded_scores
 from treelab.model import ModelTables, TreeModel
+from treelab.operators.classifier import FittedClassifier
 from treelab.operators.dependence import category_dependence
-from treelab.operators.encoding import index_of
-from treelab.operators.evaluation import wrong_predictions
-from treelab.operators.scoring import score, score_record
+from treelab.operators.encoding import feature_positions, vocabulary_table
+from treelab.operators.scoring import score_record
 from treelab.operators.structure import readable_nodes, rule_lines
-from treelab.operators.training import complete_records, fit
+from treelab.operators.training import fit
 from treelab.plans.records import census_records
 from treelab.plans.scoring.saved_models import score_requests
 from treelab.plans.training import reports
 from treelab.plans.training.census_data import CensusData
+from treelab.session import cached
 from treelab.sources.outputs import OutputFolder
 from treelab.sources.shared_folder import fresh_folder
 from treelab.spec import TreeSettings
@@ -44,6 +49,7 @@ def census_income_tree(
     out_dir: str | None = None,
     train_csv: str | None = None,
     test_csv: str | None = None,
+    model_dir: str | None = None,
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
     """Train the income tree on the core features, then score, evaluate and explain it.
@@ -52,7 +58,11 @@ def census_income_tree(
     """
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)
-    predictions = _classify(data, settings, out, explained=EXPLAINED_FIELDS)
+
+    def dependence(model: TreeModel) -> reports.Reports:
+        return {"partial_dependence": category_dependence(data.test, model, EXPLAINED_FIELDS)}
+
+    predictions = _classify(data, settings, out, model_dir, dependence)
     return predictions.select("record_id", "label", "indexed_label", "predicted_label", "score1")
 
 
@@ -62,10 +72,11 @@ def census_income_forest(
     out_dir: str | None = None,
     train_csv: str | None = None,
     test_csv: str | None = None,
+    model_dir: str | None = None,
     settings: TreeSettings = INCOME_FOREST,
 ) -> DataFrame:
     """Train the 50-tree income forest on the core features, then score, evaluate and explain it."""
-    return census_income_tree(spark, data_dir, out_dir, train_csv, test_csv, settings)
+    return census_income_tree(spark, data_dir, out_dir, train_csv, test_csv, model_dir, settings)
 
 
 def census_lines_tree(
@@ -74,17 +85,28 @@ def census_lines_tree(
     out_dir: str | None = None,
     train_csv: str | None = None,
     test_csv: str | None = None,
+    model_dir: str | None = None,
     settings: TreeSettings = ALL_FIELDS_TREE,
     record: dict | None = None,
 ) -> DataFrame:
     """Parse census lines, train a tree on all 14 fields and give the test lines' expanded scores.
 
-    The predictions are written in ascending order of age. An unlabelled `record`, given by field
-    name, is scored into `record_prediction`.
+    The predictions are written in ascending order of age, and `feature_positions` lists the field
+    behind each feature number. An unlabelled `record`, given by field name, is scored into
+    `record_prediction`.
     """
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS, data_dir, train_csv, test_csv, as_lines=True)
-    predictions = _classify(data, settings, out, order_by=("age", data.key), record=record)
+
+    def positions_and_record(model: TreeModel) -> reports.Reports:
+        tables = {"feature_positions": feature_positions(spark, CENSUS)}
+        if record is not None:
+            scored = score_record(model, record)
+            tables["record_prediction"] = scored.selectExpr("*", *expanded_scores())
+        return tables
+
+    order = ("age", "line_id")
+    predictions = _classify(data, settings, out, model_dir, positions_and_record, order)
     scores = ["raw_prediction0", "raw_prediction1", "score0", "score1"]
     return predictions.select("line_id", "age", "label", "predicted_label", *scores)
 
@@ -95,33 +117,54 @@ def census_lines_forest(
     out_dir: str | None = None,
     train_csv: str | None = None,
     test_csv: str | None = None,
+    model_dir: str | None = None,
     settings: TreeSettings = ALL_FIELDS_FOREST,
 ) -> DataFrame:
     """Parse census lines, train a 20-tree forest on all 14 fields, then score and evaluate it."""
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS, data_dir, train_csv, test_csv, as_lines=True)
-    predictions = _classify(data, settings, out)
+    predictions = _classify(data, settings, out, model_dir)
     return predictions.select("line_id", "label", "indexed_label", "prediction", "predicted_label")
 
 
-def census_tree_structure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def census_tree_structure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Train the income tree and write it as `nodes`, to be audited against the training data."""
-    nodes = readable_nodes(_trained(spark, data_dir, INCOME_TREE)).selectExpr(
-        *("node_no", "left_no", "right_no", "field_name", "threshold", "left_categories"),
-        *("bigint(training_weight) AS n_records", "impurity", "gain", "predicted_label"),
+    tables = _fitted(spark, data_dir, INCOME_TREE).tables("income_tree")
+    nodes = readable_nodes(tables).selectExpr(
+        "node_no",
+        "left_no",
+        "right_no",
+        "field_name",
+        "threshold",
+        "left_categories",
+        "bigint(training_weight) AS n_records",
+        "impurity",
+        "gain",
+        "predicted_label",
     )
     return OutputFolder(spark, out_dir).write("nodes", nodes)
 
 
-def census_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_forest_importances(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = INCOME_FOREST
+) -> DataFrame:
     """Train the income forest and rank the census fields by their importance in it."""
-    importances = reports.importance_report(_trained(spark, data_dir, INCOME_FOREST))
+    tables = _fitted(spark, data_dir, settings).tables("income_forest")
+    importances = reports.importance_report(tables)
     return importances.select("field_name", "feature_no", "importance", "importance_rank")
 
 
-def census_forest_rule_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the income forest and print all of its rules with field names, one row per line."""
-    return rule_lines(_trained(spark, data_dir, INCOME_FOREST)).select("tree_no", "line_no", "line_text")
+def census_forest_rule_text(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = INCOME_FOREST
+) -> DataFrame:
+    """Train the income forest and print all of its rules with field names, one row per line.
+
+    `line_text` gives categories and classes by index, and `named_text` by name.
+    """
+    tables = _fitted(spark, data_dir, settings).tables("income_forest")
+    return rule_lines(tables).select("tree_no", "line_no", "line_text", "named_text")
 
 
 def save_income_model(
@@ -131,7 +174,7 @@ def save_income_model(
 
     Returns its catalog row. `score_requests` scores from that folder without training again.
     """
-    tables = _trained(spark, data_dir, settings)
+    tables = _fitted(spark, data_dir, settings).tables(_model_name(settings))
     tables.save(model_dir)
     return tables.catalog
 
@@ -139,65 +182,79 @@ def save_income_model(
 def census_model_reload_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the income tree, then score the requests from the reloaded model."""
-    model_dir = model_dir or fresh_folder(spark, "model")
-    save_income_model(spark, data_dir, model_dir)
-    return score_requests(spark, data_dir, model_dir, out_dir, model_name(INCOME_TREE))
+    """Train and save the income tree, then score the requests from the reloaded model.
 
+    If `model_dir` already holds a model, as after a restart, nothing is trained.
+    """
+    model_dir = model_dir or fresh_folder(spark, "model")
+    if not ModelTables.is_saved_in(spark, model_dir):
+        save_income_model(spark, data_dir, model_dir)
+    return score_requests(spark, data_dir, model_dir, out_dir, "income_tree")
 
-def model_name(settings: TreeSettings) -> str:
-    """The name under which an income model is reported and saved."""
-    return "income_tree" if settings.n_trees == 1 else "income_forest"
 
+def census_spark_ml_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    settings: TreeSettings = INCOME_TREE,
+) -> DataFrame:
+    """Export the income tree as a plain Spark ML model and score the test records with that copy.
 
-def scored_test_records(data: CensusData, model: TreeModel) -> DataFrame:
-    """The test records that count, with their fields, true and predicted class, and scores."""
-    scored = score(complete_records(data.test, data.spec), model).where("status = 'scored'")
-    return scored.selectExpr(
-        data.key,
-        "label",
-        "predicted_label",
-        f"{index_of('label', model.class_names)} AS indexed_label",
-        "prediction",
-        *expanded_scores(),
-        *data.spec.fields,
+    The copy in `model_dir` indexes, assembles, classifies and labels by itself, so any Spark
+    program can load it without this library. It skips the records that it cannot score.
+    """
+    model_dir = model_dir or fresh_folder(spark, "model")
+    _fitted(spark, data_dir, settings).as_spark_ml(handle_invalid="skip").save(model_dir)
+    test = census_records(spark, data_dir, "test", keep=["record_id"])
+    scored = PipelineModel.load(model_dir).transform(test)
+    arrays = scored.withColumns(
+        {
+            "raw_prediction": vector_to_array(scored.rawPrediction),
+            "probability": vector_to_array(scored.probability),
+        }
     )
+    return arrays.selectExpr("record_id", "label", "predicted_label", *expanded_scores())
 
 
-def _trained(spark: SparkSession, data_dir: str, settings: TreeSettings) -> ModelTables:
-    fitted = fit(census_records(spark, data_dir, "train"), CENSUS_CORE, settings)
-    return fitted.tables(model_name(settings))
+def _model_name(settings: TreeSettings) -> str:
+    return "income_tree" if settings.n_trees == 1 else "income_forest"
+
+
+def _fitted(spark: SparkSession, data_dir: str, settings: TreeSettings) -> FittedClassifier:
+    training = census_records(spark, data_dir, "train")
+    with cached(training):
+        return fit(training, CENSUS_CORE, settings)
 
 
 def _classify(
     data: CensusData,
     settings: TreeSettings,
     out: OutputFolder,
-    explained: tuple[str, ...] = (),
-    order_by: tuple[str, ...] = (),
-    record: dict | None = None,
+    model_dir: str | None,
+    further_reports: Callable[[TreeModel], reports.Reports] | None = None,
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    fitted = fit(data.training, data.spec, settings)
-    model = fitted.model(model_name(settings))
-    about_model = {
-        "rules": rule_lines(model.tables),
-        "feature_importances": reports.importance_report(model.tables),
-        "category_index": reports.index_report(fitted),
-    }
-    if explained:
-        about_model["partial_dependence"] = category_dependence(data.test, model, explained)
-    if record is not None:
-        about_model["record_prediction"] = score_record(model, record).selectExpr("*", *expanded_scores())
-
-    def about_predictions(stored: DataFrame) -> dict[str, DataFrame]:
+    """Train, score the test records, write all reports and return the stored predictions."""
+
+    def judge(stored: DataFrame) -> reports.Reports:
         return {
             "accuracy": reports.accuracy_report(stored, model),
             "confusion_matrix": reports.confusion_report(stored, model),
-            "wrong_predictions": wrong_predictions(stored),
+            "wrong_predictions": stored.where("label != predicted_label"),
         }
 
-    predictions = scored_test_records(data, model)
-    predictions = predictions.orderBy(*order_by) if order_by else predictions
-    return reports.write_with_reports(
-        out, predictions, about_predictions, **about_model, **data.quarantine(model)
-    )
+    with cached(data.training, data.test):
+        fitted = fit(data.training, data.spec, settings)
+        model = fitted.model(_model_name(settings))
+        if model_dir:
+            model.tables.save(model_dir)
+        about_model = {
+            "rules": rule_lines(model.tables),
+            "feature_importances": reports.importance_report(model.tables),
+            "category_index": vocabulary_table(out.spark, fitted.vocabulary),
+            **data.left_out(model),
+            **(further_reports(model) if further_reports else {}),
+        }
+        predictions = data.predictions(model)
+        predictions = predictions.orderBy(*order_by) if order_by else predictions
+        return reports.write_with_reports(out, predictions, judge, about_model)

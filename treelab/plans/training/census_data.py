@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from treelab.datasets import CENSUS
-from treelab.functions.expressions import any_null
+from treelab.functions.expressions import any_null, index_of
+from treelab.functions.scores import expanded_scores
 from treelab.model import TreeModel
-from treelab.operators.parsing import parse_lines, with_row_ids
-from treelab.operators.scoring import encode
+from treelab.operators import parsing
+from treelab.operators.scoring import encode, score
 from treelab.plans.records import census_records
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
 from treelab.sources.text_files import read_lines_by_role
 from treelab.spec import FeatureSpec
 
+ROLES = ("train", "test")
+
 
 @dataclass(frozen=True)
 class CensusData:
@@ -44,18 +47,34 @@ class CensusData:
         """
         spark, key = out.spark, "line_id" if as_lines else "record_id"
         if train_csv and test_csv and not data_dir:
-            lines = with_row_ids(read_lines_by_role(spark, train_csv, test_csv), key)
+            lines = parsing.with_row_ids(read_lines_by_role(spark, train_csv, test_csv), key)
             return cls._from_lines(out.write("input_lines", lines, ["file_role"]), spec, key)
         if not data_dir or train_csv or test_csv:
             raise ValueError("give either a data folder or both the training and the test CSV")
         if as_lines:
             return cls._from_lines(read_input(spark, data_dir, "census_lines"), spec, key)
-        return cls._from_tables(spark, data_dir, spec, key)
+        sides = (census_records(spark, data_dir, role, spec.columns, [key]) for role in ROLES)
+        return cls(spec, key, *sides)
+
+    def predictions(self, model: TreeModel) -> DataFrame:
+        """The test records that count, with their true and predicted class, scores and fields."""
+        scored = score(parsing.complete_records(self.test, self.spec), model)
+        return scored.where("status = 'scored'").selectExpr(
+            self.key,
+            "label",
+            "predicted_label",
+            f"{index_of('label', model.class_names)} AS indexed_label",
+            "prediction",
+            *expanded_scores(),
+            *self.spec.fields,
+        )
 
-    def quarantine(self, model: TreeModel) -> dict[str, DataFrame]:
-        """What a job leaves out: records with a gap or an unseen category, and malformed lines."""
+    def left_out(self, model: TreeModel) -> dict[str, DataFrame]:
+        """The `quarantine` of records with a gap or an unseen category, and `malformed_lines`."""
         columns, incomplete = self.test.columns, any_null(self.spec.columns)
-        training = self.training.where(incomplete).selectExpr("'train' AS origin", "*", "'missing_value' AS reason")
+        training = self.training.where(incomplete).selectExpr(
+            "'train' AS origin", *columns, "'missing_value' AS reason"
+        )
         test = encode(self.test, model, columns).selectExpr(
             "'test' AS origin", *columns, f"if({incomplete}, 'missing_value', status) AS reason"
         )
@@ -64,17 +83,12 @@ class CensusData:
             tables["malformed_lines"] = self.malformed_lines
         return tables
 
-    @classmethod
-    def _from_tables(cls, spark: SparkSession, data_dir: str, spec: FeatureSpec, key: str) -> CensusData:
-        sides = (census_records(spark, data_dir, origin, spec.columns, [key]) for origin in ("train", "test"))
-        return cls(spec, key, *sides)
-
     @classmethod
     def _from_lines(cls, lines: DataFrame, spec: FeatureSpec, key: str) -> CensusData:
-        parsed = parse_lines(lines, CENSUS, keep=lines.columns)
-        fits = f"n_values = {len(CENSUS.columns)}"
+        raw = parsing.split_lines(lines, CENSUS)
         sides = (
-            parsed.where(f"{fits} AND file_role = '{role}'").select(key, *spec.columns)
-            for role in ("train", "test")
+            parsing.clean_records(raw.where(f"file_role = '{role}'"), CENSUS, spec.columns, [key])
+            for role in ROLES
         )
-        return cls(spec, key, *sides, parsed.where(f"NOT {fits}").select(*lines.columns, "reason"))
+        malformed = parsing.rejected_lines(lines, CENSUS).where("field_name IS NULL")
+        return cls(spec, key, *sides, malformed.drop("field_name"))

@@ -11,24 +11,26 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CREDIT
-from treelab.functions.expressions import aggregates, any_null
+from treelab.functions.cleaning import finite
+from treelab.functions.expressions import any_null, named
+from treelab.model import TreeModel
 from treelab.operators.parsing import with_row_ids
 from treelab.operators.scoring import score
 from treelab.operators.splitting import stratified_split
 from treelab.operators.structure import rule_lines
 from treelab.operators.training import fit
 from treelab.plans.training import reports
+from treelab.session import cached
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
-from treelab.sources.shared_folder import checkpointed
 from treelab.sources.text_files import read_csv_with_header
 from treelab.spec import TreeSettings
 
 DEFAULT_TREE = TreeSettings(max_depth=5, max_bins=32)
 BALANCED_FOREST = TreeSettings(max_depth=5, max_bins=32, n_trees=20, balance_classes=True)
 
-_SPEC = replace(CREDIT, label="label")
-_CLASSES = {"label": ("0", "1")}
+_PROBLEM = f"""CASE WHEN {any_null(CREDIT.fields)} THEN 'missing_value'
+                    WHEN {CREDIT.label} IN (0, 1) THEN NULL ELSE 'unusable_label' END"""
 
 
 def credit_default_tree(
@@ -36,6 +38,7 @@ def credit_default_tree(
     data_dir: str | None = None,
     out_dir: str | None = None,
     csv_path: str | None = None,
+    model_dir: str | None = None,
     settings: TreeSettings = DEFAULT_TREE,
     fraction: float = 0.8,
     seed: int = 100,
@@ -49,32 +52,34 @@ def credit_default_tree(
         raise ValueError("give either a data folder or a CSV path")
     out = OutputFolder(spark, out_dir)
     rows = _read_csv(out, csv_path) if csv_path else read_input(spark, data_dir, "credit_accounts")
-    usable, quarantine = _screen(rows)
-    split = stratified_split(usable, "account_id", "label", {0: fraction, 1: fraction}, seed)
-    model = fit(split.where("side = 'train'"), _SPEC, settings, _CLASSES).model("default_tree")
+    accounts, fractions = rows.distinct(), {0: fraction, 1: fraction}
 
-    facts, score1 = ["account_id", "label", "side"], "if(side = 'test', probability[1], NULL)"
-    predictions = score(split, model, facts, ["probability"]).selectExpr(
-        *facts, f"int({score1} > 0.5) AS prediction", f"{score1} AS score1"
-    )
-
-    def about_predictions(stored: DataFrame) -> dict[str, DataFrame]:
-        sizes = aggregates(n_all="count(*)", n_train="count_if(side = 'train')", n_test="count_if(side = 'test')")
+    def judge(stored: DataFrame) -> reports.Reports:
+        sizes = named(
+            n_all="count(*)", n_train="count_if(side = 'train')", n_test="count_if(side = 'test')"
+        )
         held_out = stored.where("side = 'test'").withColumnRenamed("label", "indexed_label")
         return {
             "label_counts": stored.rollup("label").agg(*sizes),
             "accuracy": reports.accuracy_report(held_out, model),
         }
 
-    return reports.write_with_reports(
-        out, predictions, about_predictions, rules=rule_lines(model.tables), quarantine=quarantine
-    )
+    with cached(accounts):
+        split = stratified_split(_usable(accounts), "account_id", "label", fractions, seed)
+        model = _learn(split.where("side = 'train'"), settings, "default_tree", model_dir)
+        facts, score1 = ["account_id", "label", "side"], "if(side = 'test', probability[1], NULL)"
+        predictions = score(split, model, facts, ["probability"]).selectExpr(
+            *facts, f"int({score1} > 0.5) AS prediction", f"{score1} AS score1"
+        )
+        others = {"rules": rule_lines(model.tables), "quarantine": _unusable(accounts)}
+        return reports.write_with_reports(out, predictions, judge, others)
 
 
 def credit_balanced_forest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     settings: TreeSettings = BALANCED_FOREST,
 ) -> DataFrame:
     """Train a forest in which both classes weigh the same, so that the rare defaulters are caught.
@@ -82,20 +87,22 @@ def credit_balanced_forest(
     Accounts whose id is divisible by 5 are held out and scored; all others train the forest.
     Writes `predictions` and their `confusion_matrix`.
     """
-    usable, quarantine = _screen(read_input(spark, data_dir, "credit_accounts"))
-    is_held_out = "account_id % 5 = 0"
-    model = fit(usable.where(f"NOT {is_held_out}"), _SPEC, settings, _CLASSES).model("default_forest")
-    scored = score(usable.where(is_held_out), model, ["account_id", "label"], ["probability"])
-    predictions = scored.selectExpr(
-        "account_id", "label", "int(probability[1] > 0.5) AS prediction", "probability[1] AS score1"
-    )
-
-    def about_predictions(stored: DataFrame) -> dict[str, DataFrame]:
+    out = OutputFolder(spark, out_dir)
+    accounts = read_input(spark, data_dir, "credit_accounts").distinct()
+
+    def judge(stored: DataFrame) -> reports.Reports:
         judged = stored.withColumnRenamed("label", "indexed_label")
         return {"confusion_matrix": reports.confusion_report(judged, model)}
 
-    out = OutputFolder(spark, out_dir)
-    return reports.write_with_reports(out, predictions, about_predictions, quarantine=quarantine)
+    with cached(accounts):
+        usable, is_held_out = _usable(accounts), "account_id % 5 = 0"
+        model = _learn(usable.where(f"NOT {is_held_out}"), settings, "default_forest", model_dir)
+        facts = ["account_id", "label"]
+        predictions = score(usable.where(is_held_out), model, facts, ["probability"]).selectExpr(
+            *facts, "int(probability[1] > 0.5) AS prediction", "probability[1] AS score1"
+        )
+        others = {"quarantine": _unusable(accounts)}
+        return reports.write_with_reports(out, predictions, judge, others)
 
 
 def _read_csv(out: OutputFolder, path: str) -> DataFrame:
@@ -104,16 +111,25 @@ def _read_csv(out: OutputFolder, path: str) -> DataFrame:
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     if "account_id" not in rows.columns:
         rows = out.write("input_accounts", with_row_ids(rows, "account_id"))
-    numbers = (f"nanvl(try_cast({name} AS double), NULL) AS {name}" for name in CREDIT.columns)
-    return rows.selectExpr("account_id", *numbers)
-
-
-def _screen(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable accounts with their `label`, and the others with a `reason`."""
-    accounts = checkpointed(rows.distinct()).selectExpr(
-        "*",
-        f"""CASE WHEN {any_null(CREDIT.fields)} THEN 'missing_value'
-                 WHEN {CREDIT.label} IN (0, 1) THEN NULL ELSE 'unusable_label' END AS reason""",
-    )
-    usable = accounts.where("reason IS NULL").selectExpr("account_id", *CREDIT.fields, f"int({CREDIT.label}) AS label")
-    return usable, accounts.where("reason IS NOT NULL")
+    numbers = {name: finite(f"try_cast({name} AS double)") for name in CREDIT.columns}
+    return rows.select("account_id", *named(**numbers))
+
+
+def _usable(accounts: DataFrame) -> DataFrame:
+    usable = accounts.where(f"{_PROBLEM} IS NULL")
+    return usable.selectExpr("account_id", *CREDIT.fields, f"int({CREDIT.label}) AS label")
+
+
+def _unusable(accounts: DataFrame) -> DataFrame:
+    return accounts.selectExpr("*", f"{_PROBLEM} AS reason").where("reason IS NOT NULL")
+
+
+def _learn(
+    training: DataFrame, settings: TreeSettings, name: str, model_dir: str | None
+) -> TreeModel:
+    """Train a model whose class index is the label, whichever label is commoner."""
+    fitted = fit(training, replace(CREDIT, label="label"), settings, {"label": ("0", "1")})
+    model = fitted.model(name)
+    if model_dir:
+        model.tables.save(model_dir)
+    return model

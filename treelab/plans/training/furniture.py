@@ -12,12 +12,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import SHAPE_BY_HAND_REST, SHAPE_BY_HEIGHT
+from treelab.functions.expressions import index_of
 from treelab.model import TreeModel
-from treelab.operators.encoding import index_of
+from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
 from treelab.operators.splitting import random_split, stratified_split
 from treelab.operators.structure import rule_lines
-from treelab.operators.training import complete_records, fit, fit_vocabulary
+from treelab.operators.training import fit, fit_vocabulary
 from treelab.plans.training.reports import accuracy_report
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
@@ -25,23 +26,24 @@ from treelab.spec import FeatureSpec, TreeSettings
 
 # Nearly every measurement recurs, so the tree learns from a few hundred weighted rows at any scale.
 SHAPE_TREE = TreeSettings(max_depth=5, max_bins=32, merge_repeats=True)
+ONE_HOT_SHAPE_TREE = replace(SHAPE_TREE, one_hot=True)
 TRAIN_FRACTION = 0.8
 
 
 def shape_tree_random_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
 ) -> DataFrame:
-    """Split furniture at random, learn its shape from its height and predict the held-out records."""
-    tables, _ = _learn_shapes(spark, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed, stratify=False)
-    return _write(spark, out_dir, tables)["predictions"]
+    """Split furniture at random, learn shape from height and predict the held-out records."""
+    out = OutputFolder(spark, out_dir)
+    return _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed)[0]
 
 
 def shape_tree_stratified(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 100
 ) -> DataFrame:
     """Sample each shape for training, learn shape from height and predict all remaining records."""
-    tables, _ = _learn_shapes(spark, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed, stratify=True)
-    return _write(spark, out_dir, tables)["predictions"]
+    out = OutputFolder(spark, out_dir)
+    return _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed, stratify=True)[0]
 
 
 def shape_tree_one_hot(
@@ -51,43 +53,53 @@ def shape_tree_one_hot(
 
     A hand rest that training never saw gets no prediction.
     """
-    settings = replace(SHAPE_TREE, one_hot=True)
-    tables, _ = _learn_shapes(spark, data_dir, SHAPE_BY_HAND_REST, settings, seed, stratify=True)
-    return _write(spark, out_dir, tables)["predictions"]
+    out, spec = OutputFolder(spark, out_dir), SHAPE_BY_HAND_REST
+    return _learn_shapes(out, data_dir, spec, ONE_HOT_SHAPE_TREE, seed, stratify=True)[0]
 
 
 def shape_tree_height_grid(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1, n_heights: int = 40
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = 1,
+    n_heights: int = 40,
 ) -> DataFrame:
     """Train the height tree and score a `grid` of heights, to show where one shape gives way."""
-    tables, model = _learn_shapes(spark, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed, stratify=False)
+    out = OutputFolder(spark, out_dir)
+    _, model = _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed)
     heights = spark.range(0, n_heights, numPartitions=1).selectExpr("double(id) AS height")
-    grid = score(heights, model).selectExpr(
+    grid = score(heights, model, outputs=["probability"]).selectExpr(
         "height", "predicted_label AS predicted_shape", "probability[prediction] AS probability"
     )
-    return _write(spark, out_dir, {**tables, "grid": grid})["grid"]
+    return out.write("grid", grid)
 
 
 def _learn_shapes(
-    spark: SparkSession, data_dir: str, spec: FeatureSpec, settings: TreeSettings, seed: int, stratify: bool
-) -> tuple[dict[str, DataFrame], TreeModel]:
-    records = complete_records(read_input(spark, data_dir, "furniture"), spec).select("rec_number", *spec.columns)
+    out: OutputFolder,
+    data_dir: str,
+    spec: FeatureSpec,
+    settings: TreeSettings,
+    seed: int,
+    stratify: bool = False,
+) -> tuple[DataFrame, TreeModel]:
+    """Split, train and write the tables. Returns the stored predictions and the model."""
+    furniture = read_input(out.spark, data_dir, "furniture").select("rec_number", *spec.columns)
+    records = complete_records(furniture, spec)
     shapes = list(fit_vocabulary(records, spec)["shape"])
     indexed = records.selectExpr("*", f"{index_of('shape', shapes)} AS indexed_label")
     if stratify:
-        split = stratified_split(indexed, "rec_number", "shape", dict.fromkeys(shapes, TRAIN_FRACTION), seed)
+        fractions = dict.fromkeys(shapes, TRAIN_FRACTION)
+        split = stratified_split(indexed, "rec_number", "shape", fractions, seed)
     else:
         split = random_split(indexed, "rec_number", TRAIN_FRACTION, seed)
 
-    model = fit(split.where("side = 'train'"), spec, settings, {"shape": shapes}).model("shape_tree")
+    fitted = fit(split.where("side = 'train'"), spec, settings, {"shape": shapes})
+    model = fitted.model("shape_tree")
     scored = score(split, model, outputs=[])
+    answer = "if(side = 'test', predicted_label, NULL) AS predicted_shape"
     tables = {
-        "predictions": scored.selectExpr(*split.columns, "if(side = 'test', predicted_label, NULL) AS predicted_shape"),
+        "predictions": scored.selectExpr(*split.columns, answer),
         "accuracy": accuracy_report(scored.where("side = 'test'"), model),
         "rules": rule_lines(model.tables),
     }
-    return tables, model
-
-
-def _write(spark: SparkSession, out_dir: str | None, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return OutputFolder(spark, out_dir).write_all({"predictions": ["side"]}, **tables)
+    return out.write_all(tables, {"predictions": ["side"]})["predictions"], model

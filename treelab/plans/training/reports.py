@@ -7,45 +7,43 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from treelab.functions.expressions import constant_text
+from treelab.functions.expressions import constant_text, value_at
 from treelab.model import ModelTables, TreeModel
 from treelab.operators import evaluation, structure
-from treelab.operators.encoding import vocabulary_table
-from treelab.operators.scoring import class_name
-from treelab.operators.training import FittedClassifier
 from treelab.session import concurrently
 from treelab.sources.outputs import OutputFolder
 
+Reports = dict[str, DataFrame]
+
+# The class of a label that training never saw. No prediction of such a record is right.
+UNSEEN_CLASS = -1
+
 
 def accuracy_report(predictions: DataFrame, model: TreeModel) -> DataFrame:
-    """Accuracy and test error of one model's predictions."""
-    return evaluation.accuracy(_named(predictions, model))
+    """Accuracy and test error of one model's predictions of labelled records."""
+    return evaluation.accuracy(_as_log(predictions, model))
 
 
 def confusion_report(predictions: DataFrame, model: TreeModel) -> DataFrame:
-    """The confusion matrix of one model's predictions, with labels."""
-    return evaluation.confusion_matrix(_named(predictions, model)).selectExpr(
+    """The confusion matrix of one model's predictions of labelled records."""
+    return evaluation.confusion_matrix(_as_log(predictions, model)).selectExpr(
         "*",
-        f"{class_name(model, 'indexed_label')} AS label",
-        f"{class_name(model, 'prediction')} AS predicted_label",
+        f"{value_at('indexed_label', model.class_names)} AS label",
+        f"{value_at('prediction', model.class_names)} AS predicted_label",
     )
 
 
 def importance_report(tables: ModelTables) -> DataFrame:
     """One row per feature with its number and field name, the most important first."""
-    return structure.feature_importances(tables).sortWithinPartitions("model_name", "importance_rank")
-
-
-def index_report(fitted: FittedClassifier) -> DataFrame:
-    """The index of the label and of every categorical feature, as one file."""
-    return vocabulary_table(fitted.spark, fitted.vocabulary).coalesce(1)
+    importances = structure.feature_importances(tables)
+    return importances.sortWithinPartitions("model_name", "importance_rank")
 
 
 def write_with_reports(
     out: OutputFolder,
     predictions: DataFrame,
-    reports_on: Callable[[DataFrame], dict[str, DataFrame]],
-    **other_reports: DataFrame,
+    reports_on: Callable[[DataFrame], Reports],
+    other_reports: Reports,
 ) -> DataFrame:
     """Write `predictions` and all reports, and return the predictions as stored.
 
@@ -54,11 +52,15 @@ def write_with_reports(
 
     def write_predictions() -> DataFrame:
         stored = out.write("predictions", predictions)
-        out.write_all(**reports_on(stored))
+        out.write_all(reports_on(stored))
         return stored
 
-    return concurrently(out.spark, [write_predictions, partial(out.write_all, **other_reports)])[0]
+    return concurrently(out.spark, [write_predictions, partial(out.write_all, other_reports)])[0]
 
 
-def _named(predictions: DataFrame, model: TreeModel) -> DataFrame:
-    return predictions.selectExpr(f"{constant_text(model.name)} AS model_name", "indexed_label", "prediction")
+def _as_log(predictions: DataFrame, model: TreeModel) -> DataFrame:
+    return predictions.selectExpr(
+        f"{constant_text(model.name)} AS model_name",
+        f"coalesce(indexed_label, {UNSEEN_CLASS}) AS indexed_label",
+        "prediction",
+    )

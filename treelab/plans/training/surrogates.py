@@ -8,18 +8,20 @@ Both jobs write `predictions` and these reports, in which the forest's answer co
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treelab.datasets import CENSUS_CORE
 from treelab.model import TreeModel, load_model
+from treelab.operators.encoding import vocabulary_table
 from treelab.operators.evaluation import fidelity
+from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
 from treelab.operators.structure import rule_lines
-from treelab.operators.training import complete_records, fit, fit_surrogate
+from treelab.operators.training import fit, fit_surrogate
 from treelab.plans.records import census_records
 from treelab.plans.training import reports
-from treelab.plans.training.census import INCOME_FOREST, INCOME_TREE, scored_test_records
+from treelab.plans.training.census import INCOME_FOREST, INCOME_TREE
 from treelab.plans.training.census_data import CensusData
+from treelab.session import cached
 from treelab.sources.outputs import OutputFolder
 from treelab.spec import TreeSettings
 
@@ -40,41 +42,43 @@ def census_forest_surrogate(
     """
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)
-    fitted = fit(data.training, data.spec, forest_settings)
-    forest = fitted.model("income_forest")
-    training = complete_records(data.training, data.spec)
-    surrogate = fit_surrogate(training, forest, settings).model("income_surrogate")
+    keep = ["record_id", "indexed_label"]
 
-    def about_predictions(stored: DataFrame) -> dict[str, DataFrame]:
-        by_forest = stored.selectExpr("indexed_label", "forest_prediction AS prediction")
+    def judge(stored: DataFrame) -> reports.Reports:
+        by_forest = stored.withColumnRenamed("forest_prediction", "prediction")
         return {
             "accuracy": reports.accuracy_report(by_forest, forest),
             "confusion_matrix": reports.confusion_report(by_forest, forest),
             **_agreement_reports(stored, surrogate),
         }
 
-    stored = reports.write_with_reports(
-        out,
-        _with_surrogate(scored_test_records(data, forest), surrogate, ["record_id", "indexed_label"]),
-        about_predictions,
-        feature_importances=reports.importance_report(forest.tables),
-        category_index=reports.index_report(fitted),
-        **_model_reports(surrogate),
-        **data.quarantine(forest),
-    )
-    measured = F.lit(out.read("fidelity").first().fidelity).cast("double").alias("fidelity")
-    return stored.select("record_id", "indexed_label", "forest_prediction", "surrogate_prediction", measured)
+    with cached(data.training, data.test):
+        training = complete_records(data.training, data.spec)
+        fitted = fit(training, data.spec, forest_settings)
+        forest = fitted.model("income_forest")
+        surrogate = fit_surrogate(training, forest, settings).model("income_surrogate")
+        about_models = {
+            "feature_importances": reports.importance_report(forest.tables),
+            "category_index": vocabulary_table(spark, fitted.vocabulary),
+            **_surrogate_reports(surrogate),
+            **data.left_out(forest),
+        }
+        predictions = _with_surrogate(data.predictions(forest), surrogate, keep)
+        stored = reports.write_with_reports(out, predictions, judge, about_models)
+    measured = out.read("fidelity").select("fidelity").scalar().alias("fidelity")
+    return stored.select(*keep, "forest_prediction", "surrogate_prediction", measured)
 
 
 def saved_forest_surrogate_fit(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     model_name: str = "income_forest",
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
-    """Explain a saved forest by fitting a new tree to its predictions on today's training records."""
-    forest = load_model(spark, data_dir, model_name)
+    """Explain a saved forest by fitting a new tree to its predictions on today's training data."""
+    forest = load_model(spark, model_dir or data_dir, model_name)
     training = census_records(spark, data_dir, "train", forest.fields)
     surrogate = fit_surrogate(training, forest, settings).model("income_surrogate")
     test = census_records(spark, data_dir, "test", forest.fields, keep=["record_id"])
@@ -83,16 +87,16 @@ def saved_forest_surrogate_fit(
         OutputFolder(spark, out_dir),
         _with_surrogate(by_forest, surrogate, ["record_id"]),
         lambda predictions: _agreement_reports(predictions, surrogate),
-        **_model_reports(surrogate),
+        _surrogate_reports(surrogate),
     )
     return stored.select("record_id", "forest_label", "surrogate_leaf", "surrogate_label")
 
 
 def _with_surrogate(by_forest: DataFrame, surrogate: TreeModel, keep: list[str]) -> DataFrame:
-    """Put the surrogate's answer beside the forest's. Both score the same row, so nothing is joined."""
-    renamed = by_forest.withColumnsRenamed({"prediction": "forest_prediction", "predicted_label": "forest_label"})
-    keep = [*keep, "forest_prediction", "forest_label"]
-    return score(renamed, surrogate, keep, ["leaf_no"]).selectExpr(
+    """Put the surrogate's answer beside the forest's. Both score one row, so nothing is joined."""
+    renames = {"prediction": "forest_prediction", "predicted_label": "forest_label"}
+    keep = [*keep, *renames.values()]
+    return score(by_forest.withColumnsRenamed(renames), surrogate, keep, ["leaf_no"]).selectExpr(
         *keep,
         "leaf_no AS surrogate_leaf",
         "prediction AS surrogate_prediction",
@@ -100,7 +104,7 @@ def _with_surrogate(by_forest: DataFrame, surrogate: TreeModel, keep: list[str])
     )
 
 
-def _agreement_reports(predictions: DataFrame, surrogate: TreeModel) -> dict[str, DataFrame]:
+def _agreement_reports(predictions: DataFrame, surrogate: TreeModel) -> reports.Reports:
     against_forest = predictions.selectExpr(
         "forest_prediction AS indexed_label", "surrogate_prediction AS prediction"
     )
@@ -111,7 +115,7 @@ def _agreement_reports(predictions: DataFrame, surrogate: TreeModel) -> dict[str
     }
 
 
-def _model_reports(surrogate: TreeModel) -> dict[str, DataFrame]:
+def _surrogate_reports(surrogate: TreeModel) -> reports.Reports:
     return {
         "surrogate_rules": rule_lines(surrogate.tables),
         "surrogate_importances": reports.importance_report(surrogate.tables),

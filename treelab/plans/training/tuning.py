@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS, CENSUS_CORE
 from treelab.operators.grouped_trees import train_per_group
+from treelab.operators.parsing import complete_records
 from treelab.operators.selection import cross_validate_depths, eliminate_fields
-from treelab.operators.training import complete_records
 from treelab.plans.records import census_records
 from treelab.plans.training.census import INCOME_TREE
 
@@ -23,8 +23,9 @@ def census_tree_cross_validation(
 
 
 def census_field_elimination(spark: SparkSession, data_dir: str, n_dropped: int = 3) -> DataFrame:
-    """Find census fields to drop, by repeatedly training the tree and removing its weakest field."""
-    training, test = (census_records(spark, data_dir, origin, CENSUS.columns) for origin in ("train", "test"))
+    """Find fields to drop, by repeatedly training the tree and removing its weakest field."""
+    training = census_records(spark, data_dir, "train", CENSUS.columns)
+    test = census_records(spark, data_dir, "test", CENSUS.columns)
     steps = eliminate_fields(training, test, CENSUS, INCOME_TREE, n_dropped)
     return steps.withColumnRenamed("step_no", "round_no")
 

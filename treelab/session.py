@@ -1,13 +1,14 @@
-"""Starting a Spark session and sharing it between threads."""
+"""Starting a Spark session, and sharing its cores and memory between the steps of a job."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -25,4 +26,20 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in actions]]
+        futures = [pool.submit(action) for action in actions]
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Compute the frames once and keep them on the executors until the block ends.
+
+    What a lost executor held is computed again. A frame that is cached already stays so.
+    """
+    fresh = [frame.persist() for frame in frames if frame.storageLevel == StorageLevel.NONE]
+    try:
+        concurrently(frames[0].sparkSession, [frame.count for frame in fresh])
+        yield
+    finally:
+        for frame in fresh:
+            frame.unpersist()

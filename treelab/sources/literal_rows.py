@@ -14,14 +14,17 @@ class TooManyRows(ValueError):
     """A table that has to fit in one process doesn't."""
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A table of the given rows, which may be none.
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """A table of the given rows, which may be none, in one partition.
 
     It travels as Arrow and becomes part of the plan, so reading it starts no Python worker.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def fetch_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:

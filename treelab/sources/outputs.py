@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from treelab.functions.expressions import quoted
 from treelab.session import concurrently
+from treelab.sources.folders import entry_names, is_finished, marking_writer
 from treelab.sources.literal_rows import literal_frame
 from treelab.sources.shared_folder import fresh_folder
 
@@ -37,8 +38,15 @@ class StoredTable:
     batch was replayed, is read once. A table with a declared `schema` is empty until written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self.spark, self.path, self._schema = spark, path, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        file_format: str = "parquet",
+    ):
+        self.spark, self.path = spark, path
+        self._schema, self._format = schema, file_format
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
@@ -59,47 +67,39 @@ class StoredTable:
         return self._load(folders) if folders else literal_frame(self.spark, [], self._schema)
 
     def folders(self, before: int | None = None) -> list[str]:
-        """The Parquet folders that hold the content; none if the table doesn't exist yet."""
-        by_version = {write.version: write for write in self._finished_writes()}
-        folders = []
-        for write in by_version.values():
+        """The folders that hold the content; none if the table doesn't exist yet."""
+        by_version = {}
+        for write in self._finished_writes():
             if before is None or write.version < before:
+                by_version.setdefault(write.version, write.path)
                 if write.is_whole:
-                    folders.clear()
-                folders.append(write.path)
-        return folders
+                    break
+        return sorted(by_version.values())
 
     def superseded(self) -> list[str]:
         """Finished writes that neither a reader nor a replay of the last batch needs."""
-        writes = self._finished_writes()
-        needed = {*self.folders(), *self.folders(writes[-1].version)} if writes else set()
-        return [write.path for write in writes if write.path not in needed]
+        writes = list(self._finished_writes())
+        needed = {*self.folders(), *self.folders(writes[0].version)} if writes else set()
+        return sorted(write.path for write in writes if write.path not in needed)
 
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
     ) -> str:
         if version is None:
-            version = max((write.version + 1 for write in self._finished_writes()), default=0)
+            version = next((write.version + 1 for write in self._finished_writes()), 0)
         folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
+        marking_writer(rows).save(folder, self._format, partitionBy=list(partition_by) or None)
         self._schema = rows.schema
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
+        return self.spark.read.load(folders, self._format, self._schema)
 
-    def _finished_writes(self) -> list[_Write]:
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        file_system = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        writes = []
-        for entry in file_system.listStatus(root) if file_system.exists(root) else ():
-            folder = entry.getPath()
-            name = _WRITE_NAME.fullmatch(folder.getName())
-            if name and file_system.exists(folder.suffix("/_SUCCESS")):
-                writes.append(_Write(int(name[1]), name[2] == "whole", folder.toString()))
-        return sorted(writes)
+    def _finished_writes(self) -> Iterator[_Write]:
+        """Newest first, so that a reader can stop at the last whole one."""
+        names = filter(None, map(_WRITE_NAME.fullmatch, entry_names(self.spark, self.path)))
+        writes = [_Write(int(n[1]), n[2] == "whole", f"{self.path}/{n[0]}") for n in names]
+        return (w for w in sorted(writes, reverse=True) if is_finished(self.spark, w.path))
 
 
 class OutputFolder:
@@ -109,10 +109,14 @@ class OutputFolder:
         self.spark = spark
         self.path = path or fresh_folder(spark, "output")
 
-    def table(self, name: str, schema: StructType | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", schema)
+    def table(
+        self, name: str, schema: StructType | None = None, file_format: str = "parquet"
+    ) -> StoredTable:
+        """One table, whether or not it has been written yet."""
+        return StoredTable(self.spark, f"{self.path}/{name}", schema, file_format)
 
     def read(self, name: str) -> DataFrame:
+        """The current content of one table."""
         return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -120,12 +124,16 @@ class OutputFolder:
         return self.table(name).replace(rows, partition_by)
 
     def write_all(
-        self, partition_by: Mapping[str, Sequence[str]] | None = None, /, **tables: DataFrame
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored.
 
         `partition_by` names the columns that divide any of them.
         """
         columns = partition_by or {}
-        writes = [partial(self.write, name, rows, columns.get(name, ())) for name, rows in tables.items()]
+        writes = [
+            partial(self.write, name, rows, columns.get(name, ())) for name, rows in tables.items()
+        ]
         return dict(zip(tables, concurrently(self.spark, writes)))

@@ -8,43 +8,49 @@ row never lands on one task. Run these streams in update mode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from treelab.functions.expressions import aggregates, constant_text, quoted
+from treelab.functions.expressions import constant_text, named, quoted
 
 # In a stream this is the time of the micro-batch, which a replay of that batch sees unchanged.
 BATCH_TIME = "current_timestamp()"
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row exactly once, in the batch that first brings it."""
-    stamped = stream.selectExpr("*", f"{BATCH_TIME} AS _batch")
-    seen = stamped.groupBy(*map(quoted, stream.columns)).agg(*aggregates(_is_new="min(_batch) = max(_batch)"))
-    return seen.where("_is_new").drop("_is_new")
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per `key`, in the batch that first brings it."""
+    others = {name: f"first({quoted(name)})" for name in stream.columns if name not in key}
+    deliveries = stream.selectExpr("*", f"{BATCH_TIME} AS _batch").groupBy(*map(quoted, key))
+    seen = deliveries.agg(*named(**others, _is_new="min(_batch) = max(_batch)"))
+    return seen.where("_is_new").select(*map(quoted, stream.columns))
 
 
 def pairing_changes(log: DataFrame, surrogate: str, forest: str) -> DataFrame:
-    """Changes to the number of records by `scored_on`, `surrogate_prediction` and `forest_prediction`.
+    """Changes to the count of records by `scored_on` and the two models' predictions.
 
-    A surrogate entry counts at once, with a null forest prediction if its partner is still out.
+    A surrogate entry counts at once, with a null `forest_prediction` if its partner is still out.
     When the partner comes, a `change` of -1 takes that back and one of +1 counts the pair.
     """
-    sides = {"surrogate": f"model_name = {constant_text(surrogate)}", "forest": f"model_name = {constant_text(forest)}"}
-    entries = log.where(f"({' OR '.join(sides.values())}) AND prediction IS NOT NULL")
-    facts = {"scored_on": f"max(if({sides['surrogate']}, date(scored_at), NULL))"}
-    for side, belongs in sides.items():
-        facts[f"{side}_prediction"] = f"max(if({belongs}, prediction, NULL))"
-        facts[f"{side}_first"] = f"min(if({belongs}, _batch, NULL))"
-        facts[f"{side}_last"] = f"max(if({belongs}, _batch, NULL))"
-    records = entries.selectExpr("*", f"{BATCH_TIME} AS _batch").groupBy("record_id").agg(*aggregates(**facts))
-    news = records.where("surrogate_prediction IS NOT NULL").selectExpr(
-        "*", *(f"{side}_first <=> {BATCH_TIME} AND {side}_last <=> {BATCH_TIME} AS {side}_is_new" for side in sides)
-    )
-    changes = news.selectExpr(
+    by_surrogate, by_forest = (f"model_name = {constant_text(n)}" for n in (surrogate, forest))
+    entries = log.where(f"({by_surrogate} OR {by_forest}) AND prediction IS NOT NULL")
+
+    state = {"scored_on": f"max(if({by_surrogate}, date(scored_at), NULL))"}
+    is_new = {}
+    for side, belongs in (("surrogate", by_surrogate), ("forest", by_forest)):
+        state[f"{side}_prediction"] = f"max(if({belongs}, prediction, NULL))"
+        state[f"{side}_first"] = f"min(if({belongs}, _batch, NULL))"
+        state[f"{side}_last"] = f"max(if({belongs}, _batch, NULL))"
+        is_new[f"{side}_is_new"] = f"{side}_first <=> {BATCH_TIME} AND {side}_last <=> {BATCH_TIME}"
+    records = entries.selectExpr("*", f"{BATCH_TIME} AS _batch").groupBy("record_id")
+    touched = records.agg(*named(**state)).where("surrogate_prediction IS NOT NULL")
+
+    changes = touched.select("*", *named(**is_new)).selectExpr(
         "scored_on",
         "surrogate_prediction",
-        """inline(array(
-            struct(forest_prediction, int(surrogate_is_new OR forest_is_new) AS change),
-            struct(NULL AS forest_prediction, -int(forest_is_new AND NOT surrogate_is_new) AS change)))""",
+        """stack(2,
+            forest_prediction, int(surrogate_is_new OR forest_is_new),
+            NULL, -int(forest_is_new AND NOT surrogate_is_new)
+        ) AS (forest_prediction, change)""",
     )
     return changes.where("change != 0")

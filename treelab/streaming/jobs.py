@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS
-from treelab.functions.expressions import aggregates
+from treelab.functions.expressions import named
 from treelab.functions.scores import valid_probability
 from treelab.model import load_model
 from treelab.operators.evaluation import ACCURACY_COUNTS
-from treelab.operators.parsing import parse_lines
+from treelab.operators.parsing import rejected_lines, valid_lines
 from treelab.operators.scoring import score
 from treelab.sources.inputs import stream_input
 from treelab.sources.outputs import OutputFolder
@@ -30,21 +30,18 @@ def stream_census_ingest(
     Returns what the two tables hold of each file.
     """
     lines = stream_input(spark, data_dir, "census_lines")
-    origin = ["line_id", "file_name", "file_role"]
-
-    def accepted(batch: DataFrame) -> DataFrame:
-        parsed = parse_lines(batch, CENSUS, keep=origin)
-        return parsed.where("reason IS NULL").select(*origin, *CENSUS.columns)
-
-    def quarantine(batch: DataFrame) -> DataFrame:
-        parsed = parse_lines(batch, CENSUS, keep=batch.columns)
-        return parsed.where("reason IS NOT NULL").select(*batch.columns, "reason", "field_name")
-
-    routes = {"accepted": accepted, "quarantine": quarantine}
+    routes = {
+        "accepted": lambda batch: valid_lines(batch, CENSUS, ["line_id", "file_name", "file_role"]),
+        "quarantine": lambda batch: rejected_lines(batch, CENSUS),
+    }
     stored = append_to(OutputFolder(spark, out_dir), lines, routes, every)
     both = stored["accepted"].unionByName(stored["quarantine"], allowMissingColumns=True)
     return both.groupBy("file_name", "file_role").agg(
-        *aggregates(n_accepted="count_if(reason IS NULL)", n_quarantined="count(reason)", mean_age="avg(age)")
+        *named(
+            n_accepted="count_if(reason IS NULL)",
+            n_quarantined="count(reason)",
+            mean_age="avg(age)",
+        )
     )
 
 
@@ -53,18 +50,19 @@ def stream_request_scoring(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
+    model_dir: str | None = None,
     model_name: str = "income_forest",
 ) -> DataFrame:
     """Score requests as they arrive and append exactly one row for each to `answers`.
 
     A request that cannot be scored is answered with the reason in its `status`.
     """
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, model_dir or data_dir, model_name)
     facts = ["request_id", "requested_at"]
     scored = score(stream_input(spark, data_dir, "census_requests"), model, facts, ["probability"])
-    answers = scored.selectExpr(*facts, "status", "predicted_label", "probability[1] AS score1")
-    out = OutputFolder(spark, out_dir)
-    return append_to(out, first_deliveries(answers), {"answers": lambda batch: batch}, every)["answers"]
+    deliveries = scored.selectExpr(*facts, "status", "predicted_label", "probability[1] AS score1")
+    answers, routes = first_deliveries(deliveries, ["request_id"]), {"answers": lambda batch: batch}
+    return append_to(OutputFolder(spark, out_dir), answers, routes, every)["answers"]
 
 
 def stream_latest_score_upsert(
@@ -72,16 +70,17 @@ def stream_latest_score_upsert(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
+    model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Keep each person's prediction for their latest scorable request current in `latest_scores`."""
-    model = load_model(spark, data_dir, model_name)
+    """Keep the prediction for each person's latest scorable request in `latest_scores`."""
+    model = load_model(spark, model_dir or data_dir, model_name)
     facts = ["person_id", "request_id", "requested_at"]
     requests = stream_input(spark, data_dir, "census_requests").dropna(subset=facts)
     scored = score(requests, model, facts, ["probability"]).where("status = 'scored'")
     answers = scored.selectExpr(*facts, "predicted_label", "probability[1] AS score1")
-    out = OutputFolder(spark, out_dir)
-    return upsert_into(out, "latest_scores", answers, "person_id", ["requested_at", "request_id"], every)
+    out, order = OutputFolder(spark, out_dir), ["requested_at", "request_id"]
+    return upsert_into(out, "latest_scores", answers, "person_id", order, every)
 
 
 def stream_daily_accuracy(
@@ -92,7 +91,7 @@ def stream_daily_accuracy(
     An entry counts once, under its own day, however late or often it arrives.
     """
     keys = ["model_name", "scored_on"]
-    entries = stream_input(spark, data_dir, "score_log").selectExpr(
+    deliveries = stream_input(spark, data_dir, "score_log").selectExpr(
         "model_name",
         "record_id",
         "date(scored_at) AS scored_on",
@@ -100,10 +99,14 @@ def stream_daily_accuracy(
         "prediction",
         f"{valid_probability(1)} AS score1",
     )
+    entries = first_deliveries(deliveries, ["model_name", "record_id"])
     sums = {**ACCURACY_COUNTS, "n_scores": "count(score1)", "score_sum": "sum(score1)"}
-    rates = {"accuracy": "try_divide(n_correct, n_judged)", "mean_score1": "try_divide(score_sum, n_scores)"}
+    rates = {
+        "accuracy": "try_divide(n_correct, n_judged)",
+        "mean_score1": "try_divide(score_sum, n_scores)",
+    }
     out = OutputFolder(spark, out_dir)
-    days = sum_into(out, "daily_accuracy", first_deliveries(entries), keys, sums, rates, every)
+    days = sum_into(out, "daily_accuracy", entries, keys, sums, rates, every)
     return days.drop("n_scores", "score_sum")
 
 
@@ -115,9 +118,9 @@ def stream_surrogate_agreement(
     surrogate: str = "old_surrogate",
     forest: str = "old_forest",
 ) -> DataFrame:
-    """Pair surrogate and forest predictions as they arrive and keep their `daily_agreement` table."""
+    """Pair surrogate and forest predictions as they arrive, and count them in `daily_agreement`."""
     changes = pairing_changes(stream_input(spark, data_dir, "score_log"), surrogate, forest)
     keys = ["scored_on", "surrogate_prediction", "forest_prediction"]
-    out = OutputFolder(spark, out_dir)
-    cells = sum_into(out, "daily_agreement", changes, keys, {"n_records": "sum(change)"}, every=every)
+    out, sums = OutputFolder(spark, out_dir), {"n_records": "sum(change)"}
+    cells = sum_into(out, "daily_agreement", changes, keys, sums, every=every)
     return cells.where("n_records > 0")

@@ -15,7 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treelab.functions.expressions import aggregates
+from treelab.functions.expressions import column_list, named
 from treelab.session import concurrently
 from treelab.sources.outputs import OutputFolder
 
@@ -25,6 +25,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # An upserted table is rewritten in one piece after this many batches.
@@ -41,7 +42,7 @@ def append_to(
     tables = {name: out.table(name, route(stream).schema) for name, route in routes.items()}
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        appends = [partial(tables[name].append, route(batch), batch_no) for name, route in routes.items()]
+        appends = [partial(tables[name].append, routes[name](batch), batch_no) for name in routes]
         concurrently(batch.sparkSession, appends)
 
     _run(out, "-".join(routes), stream, write, every)
@@ -60,7 +61,7 @@ def sum_into(
     """Keep running totals by `keys`. `sums` are additive aggregates; `derived` builds on them."""
 
     def totals(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(*aggregates(**expressions)).select("*", *aggregates(**derived or {}))
+        return rows.groupBy(*keys).agg(*named(**expressions)).select("*", *named(**(derived or {})))
 
     table = out.table(name, totals(stream, sums).schema)
 
@@ -99,14 +100,18 @@ def upsert_into(
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The greatest row of each key. Every task reduces its own rows first, so hot keys are cheap."""
+    """The greatest row of each key. Tasks reduce their own rows first, so hot keys are cheap."""
     rest = [column for column in rows.columns if column != key and column not in order]
-    latest = rows.groupBy(key).agg(*aggregates(latest=f"max(struct({', '.join([*order, *rest])}))"))
+    latest = rows.groupBy(key).agg(*named(latest=f"max(struct({column_list([*order, *rest])}))"))
     return latest.select(key, "latest.*").select(*rows.columns)
 
 
 def _run(
-    out: OutputFolder, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None], every: str | None
+    out: OutputFolder,
+    name: str,
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    every: str | None,
 ) -> None:
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
