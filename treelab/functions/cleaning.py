@@ -8,7 +8,7 @@ NUMBER_CHARACTERS = r"^[ +.-]*[0-9][ 0-9.eE+-]*\z"
 
 def clean_text(raw: str) -> str:
     """Drop leading spaces; null if nothing is left. Case and trailing spaces stay."""
-    return f"if(ltrim({raw}) = '', NULL, ltrim({raw}))"
+    return f"nullif(ltrim({raw}), '')"
 
 
 def clean_label(raw: str) -> str:
@@ -25,8 +25,8 @@ def clean_number(raw: str) -> str:
 
 
 def finite(number: str) -> str:
-    """A double unchanged, or null if it is NaN or infinite; `number` is evaluated only once."""
-    return f"nanvl({number} % double('inf'), NULL)"
+    """A double unchanged, or null if it is NaN or infinite."""
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
 def holds_text(raw: str) -> str:

@@ -122,6 +122,18 @@ def _descended(points: DataFrame, depth: int) -> DataFrame:
     return placed
 
 
+def _histograms(points: DataFrame, group: str, n_classes: int) -> DataFrame:
+    """Class counts `n0`, `n1`, ... per node, feature and code, partitioned by group.
+
+    Counting within each salt needs no shuffle, so one shuffle serves to merge and to search them.
+    """
+    cell = [quoted(group), "node_no", "feature_no", "code"]
+    values = points.selectExpr("*", "posexplode(codes) AS (feature_no, code)")
+    counts = {f"n{no}": f"count_if(class_no = {no})" for no in range(n_classes)}
+    parts = values.groupBy(*cell, "_salt").agg(*named(**counts)).repartition(quoted(group))
+    return parts.groupBy(*cell).agg(*named(**{name: f"sum({name})" for name in counts}))
+
+
 def _best_splits(points: DataFrame, group: str, n_categorical: int, n_classes: int) -> DataFrame:
     """For each node that points have reached: `n_records`, its `split` and both sides' counts.
 
@@ -131,15 +143,10 @@ def _best_splits(points: DataFrame, group: str, n_categorical: int, n_classes: i
     node, is_categorical = [quoted(group), "node_no"], f"feature_no < {n_categorical}"
     own, left, total = ([f"{part}{no}" for no in range(n_classes)] for part in ("n", "left", "all"))
 
-    values = points.selectExpr(*node, "class_no", "posexplode(codes) AS (feature_no, code)")
-    histograms = values.groupBy(*node, "feature_no", "code").agg(
-        *named(**{name: f"count_if(class_no = {no})" for no, name in enumerate(own)})
-    )
-
     so_far = f"""PARTITION BY {", ".join(node)}, feature_no
         ORDER BY if({is_categorical}, n0 / ({" + ".join(own)}), 0), code
         ROWS BETWEEN UNBOUNDED PRECEDING AND"""
-    cuts = histograms.repartition(quoted(group)).selectExpr(
+    cuts = _histograms(points, group, n_classes).selectExpr(
         "*",
         f"row_number() OVER ({so_far} CURRENT ROW) AS place",
         *(f"sum({n}) OVER ({so_far} CURRENT ROW) AS {name}" for n, name in zip(own, left)),

@@ -19,7 +19,7 @@ from treelab.operators.parsing import complete_records
 from treelab.operators.running import running_totals
 from treelab.operators.scoring import score
 from treelab.operators.traffic import error_by_depth, node_traffic
-from treelab.operators.training import train, training_set
+from treelab.operators.training import fit, train
 from treelab.session import cached, concurrently
 from treelab.sources.literal_rows import literal_frame
 from treelab.sources.shared_folder import checkpointed
@@ -96,13 +96,13 @@ def eliminate_fields(
     if n_dropped >= len(spec.fields):
         raise ValueError(f"cannot drop {n_dropped} of {len(spec.fields)} fields")
     spark, dropped = training.sparkSession, {}
-    with cached(training), training_set(training, spec, settings) as data:
-        steps = [data.fit()]
+    with cached(training):
+        steps = [fit(training, spec, settings)]
         for step_no in range(n_dropped):
-            importances = steps[step_no].importances()
+            last, importances = steps[-1], steps[-1].importances()
             dropped[step_no] = min(sorted(importances), key=importances.get)
-            data = data.without(dropped[step_no])
-            steps.append(data.fit())
+            remaining = last.spec.without(dropped[step_no])
+            steps.append(fit(training, remaining, settings, vocabulary=last.vocabulary))
 
     test = complete_records(test, spec).select(*map(quoted, spec.columns))
     for name in spec.categorical:

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -33,9 +31,6 @@ MIN_ROWS_PER_TASK = 20_000
 # Passes over the records between two checkpoints of which node each record has reached.
 CHECKPOINT_INTERVAL = 25
 
-# The values, in index order, of the label or of categorical fields.
-FixedIndex = Mapping[str, Sequence[str]]
-
 
 def train(
     records: DataFrame,
@@ -51,14 +46,31 @@ def fit(
     records: DataFrame,
     spec: FeatureSpec,
     settings: TreeSettings = TreeSettings(),
-    fixed_index: FixedIndex | None = None,
+    fixed_index: Mapping[str, Sequence[str]] | None = None,
+    vocabulary: Vocabulary | None = None,
 ) -> FittedClassifier:
-    """Learn from the complete records. They are read twice, so cache them if they are costly.
+    """Learn from the complete records, which are read twice: to index them and to encode them.
 
-    Categories and classes are indexed by falling count, unless `fixed_index` lists them.
+    Categories and classes are indexed by falling count, except that `fixed_index` may list the
+    values of the label or of any field. Passing the `vocabulary` of an earlier fit on the same
+    records saves the first pass.
     """
-    with training_set(records, spec, settings, fixed_index) as data:
-        return data.fit()
+    spark = records.sparkSession
+    shared_folder(spark)
+    records = _with_repeats(complete_records(records, spec), spec, settings.merge_repeats)
+    counted = vocabulary or fit_vocabulary(records, spec, weight="_repeats")
+    vocabulary = {name: counted[name] for name in (spec.label, *spec.categorical)}
+    for name, values in (fixed_index or {}).items():
+        vocabulary[name] = _in_order(vocabulary[name], values)
+
+    rows = _as_numbers(records, spec, vocabulary, settings.balance_classes)
+    if not settings.merge_repeats:
+        rows = _laid_out(rows, sum(vocabulary[spec.label].values()), settings.n_trees)
+    slots = vector_slots(spec, vocabulary, settings.one_hot)
+    points = _as_vectors(rows, slots, spec.label, len(vocabulary[spec.label]))
+    with cached(points):
+        classifier = _estimator(settings, slots).fit(points)
+    return FittedClassifier(spark, spec, settings, vocabulary, classifier)
 
 
 def fit_surrogate(rows: DataFrame, teacher: TreeModel, settings: TreeSettings) -> FittedClassifier:
@@ -84,71 +96,12 @@ def fit_vocabulary(records: DataFrame, spec: FeatureSpec, weight: str = "1") ->
     return vocabulary
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Complete records as numbers: `rows` has the columns of `spec` and a `_weight`."""
-
-    spec: FeatureSpec
-    settings: TreeSettings
-    vocabulary: Vocabulary
-    rows: DataFrame
-
-    def without(self, field: str) -> TrainingSet:
-        """The same records less one field, at no further cost."""
-        vocabulary = {name: counts for name, counts in self.vocabulary.items() if name != field}
-        return replace(self, spec=self.spec.without(field), vocabulary=vocabulary)
-
-    def fit(self) -> FittedClassifier:
-        """Grow the tree or forest."""
-        spark = self.rows.sparkSession
-        shared_folder(spark)
-        slots = vector_slots(self.spec, self.vocabulary, self.settings.one_hot)
-        classifier = _estimator(self.settings, slots).fit(self._points(slots))
-        return FittedClassifier(spark, self.spec, self.settings, self.vocabulary, classifier)
-
-    def _points(self, slots: Sequence[Slot]) -> DataFrame:
-        """The columns that Spark ML reads, with the metadata that marks categories as unordered."""
-        elements = [
-            quoted(slot.field) + ("" if slot.hot_index is None else f" = {slot.hot_index}")
-            for slot in slots
-        ]
-        features = array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in elements)})"))
-        nominal = [{"idx": no, "num_vals": s.n_values} for no, s in enumerate(slots) if s.n_values]
-        about_features = {"num_attrs": len(slots)}
-        if nominal:
-            about_features["attrs"] = {"nominal": nominal}
-        about_label = {"type": "nominal", "num_vals": max(len(self.vocabulary[self.spec.label]), 2)}
-        label = F.col(quoted(self.spec.label)).cast("double")
-        return self.rows.select(
-            features.alias("features", metadata={"ml_attr": about_features}),
-            label.alias("label", metadata={"ml_attr": about_label}),
-            "_weight",
-        )
-
-
-@contextmanager
-def training_set(
-    records: DataFrame,
-    spec: FeatureSpec,
-    settings: TreeSettings,
-    fixed_index: FixedIndex | None = None,
-) -> Iterator[TrainingSet]:
-    """Index the complete records and keep them cached, for as many fits as the block makes."""
-    records = complete_records(records, spec).select(*map(quoted, spec.columns))
-    if settings.merge_repeats:
-        distinct = records.groupBy(*map(quoted, spec.columns))
-        records = checkpointed(distinct.agg(*named(_repeats="count(*)")))
-    else:
-        records = records.withColumn("_repeats", F.lit(1))
-    vocabulary = fit_vocabulary(records, spec, "_repeats")
-    for name, values in (fixed_index or {}).items():
-        vocabulary[name] = _in_order(vocabulary[name], values)
-
-    rows = _as_numbers(records, spec, vocabulary, settings.balance_classes)
-    if not settings.merge_repeats:
-        rows = _laid_out(rows, sum(vocabulary[spec.label].values()), settings.n_trees)
-    with cached(rows):
-        yield TrainingSet(spec, settings, vocabulary, rows)
+def _with_repeats(records: DataFrame, spec: FeatureSpec, merge: bool) -> DataFrame:
+    """The columns of `spec` and `_repeats`, the number of records that a row stands for."""
+    columns = list(map(quoted, spec.columns))
+    if merge:
+        return checkpointed(records.groupBy(*columns).agg(*named(_repeats="count(*)")))
+    return records.selectExpr(*columns, "1 AS _repeats")
 
 
 def _in_order(counts: dict[str, int], values: Sequence[str]) -> dict[str, int]:
@@ -189,6 +142,25 @@ def _laid_out(rows: DataFrame, n_rows: int, n_trees: int) -> DataFrame:
     return rows
 
 
+def _as_vectors(rows: DataFrame, slots: Sequence[Slot], label: str, n_classes: int) -> DataFrame:
+    """The columns that Spark ML reads, with the metadata that marks categories as unordered."""
+    elements = [
+        quoted(slot.field) + ("" if slot.hot_index is None else f" = {slot.hot_index}")
+        for slot in slots
+    ]
+    features = array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in elements)})"))
+    nominal = [{"idx": no, "num_vals": s.n_values} for no, s in enumerate(slots) if s.n_values]
+    about_features = {"num_attrs": len(slots)}
+    if nominal:
+        about_features["attrs"] = {"nominal": nominal}
+    about_label = {"type": "nominal", "num_vals": max(n_classes, 2)}
+    return rows.select(
+        features.alias("features", metadata={"ml_attr": about_features}),
+        F.col(quoted(label)).cast("double").alias("label", metadata={"ml_attr": about_label}),
+        "_weight",
+    )
+
+
 def _estimator(
     settings: TreeSettings, slots: Sequence[Slot]
 ) -> DecisionTreeClassifier | RandomForestClassifier:

@@ -16,26 +16,32 @@ SCORE1 = f"{valid_probability(1)} AS score1"
 
 
 def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each model's accuracy and test error."""
+    """Count how often each model was right, out of the entries that have both classes."""
     return evaluation.accuracy(log_entries(spark, data_dir, *CLASSES))
 
 
 def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's full confusion matrix, with class indexes turned back into labels."""
+    """Count each model's entries by true and predicted class, to see what it mistakes for what.
+
+    Empty cells are there with a count of 0. Classes come by index and, from the catalog, by name.
+    """
     cells = evaluation.confusion_matrix(log_entries(spark, data_dir, *CLASSES))
     labelled = evaluation.with_class_names(cells, read_input(spark, data_dir, "model_catalog"))
     return labelled.select("model_name", *CLASSES, "label", "predicted_label", "n_entries")
 
 
 def score_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall and F1 per model and class, which accuracy hides for rare classes."""
+    """Work out precision, recall and F1 for each model and class.
+
+    A model can be accurate overall and still miss most of a rare class; that shows here.
+    """
     return evaluation.class_metrics(log_entries(spark, data_dir, *CLASSES))
 
 
 def score_wrong_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List every wrong prediction with both labels and the record's fields, for error analysis.
+    """Collect the entries that a model got wrong, with both labels and the record's fields.
 
-    Writes `wrong_predictions`, divided by model.
+    Writes `wrong_predictions`, divided by model, as the starting point for studying errors.
     """
     entries = log_entries(spark, data_dir, *CLASSES, *CENSUS_CORE.features)
     catalog = read_input(spark, data_dir, "model_catalog")
@@ -46,7 +52,10 @@ def score_wrong_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def score_correct_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the correct predictions and spread their score vectors into plain columns."""
+    """List the entries that a model got right, with one plain column per class score.
+
+    Charts and spreadsheets cannot use the logged arrays. The values pass unchanged.
+    """
     entries = log_entries(spark, data_dir, *CLASSES, *expanded_scores())
     return evaluation.correct_predictions(entries).drop("indexed_label")
 
@@ -54,39 +63,63 @@ def score_correct_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_fidelity(
     spark: SparkSession, data_dir: str, surrogate: str = "old_surrogate", forest: str = "old_forest"
 ) -> DataFrame:
-    """Measure how closely a surrogate's logged predictions follow the forest's."""
+    """Sum up in one row how well a surrogate's logged predictions stand in for a forest's.
+
+    A `fidelity` or `r_squared` of 1 means that they agree on every record that both scored.
+    """
     log = read_input(spark, data_dir, "score_log")
     return evaluation.fidelity(evaluation.pair_predictions(log, "record_id", surrogate, forest))
 
 
 def score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each model's mean score and error rates per category, to find groups it serves worse."""
+    """Break each model's mean score and error rates down by category.
+
+    A category with many more false positives or negatives is a group that the model serves badly.
+    """
     entries = log_entries(spark, data_dir, *CLASSES, SCORE1, *CENSUS_CORE.categorical)
     return evaluation.errors_by_category(entries, CENSUS_CORE.categorical)
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each model's scores rank and fit the labels: ROC area and Brier score."""
+    """Grade each model's scores without fixing a cut-off.
+
+    `auc` is the chance that a record of class 1 outscores one of class 0, computed exactly. `brier`
+    is the mean squared distance between score and label.
+    """
     return ranking.roc_auc(_labelled_scores(spark, data_dir))
 
 
 def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the confusion counts at every score threshold, for ROC curves and choosing a cut-off."""
+    """Show what each model would catch and falsely flag at every cut-off.
+
+    One row per distinct score, counting the entries at or above it: the points of the ROC and the
+    precision-recall curve.
+    """
     return ranking.threshold_curve(_labelled_scores(spark, data_dir))
 
 
 def score_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) -> DataFrame:
-    """Check each model's probabilities against the observed rates, band by band."""
+    """Set each model's mean score against the real share of class 1, in bands of scores.
+
+    The closer the two, the better a score can be read as a probability.
+    """
     return ranking.calibration(_labelled_scores(spark, data_dir), n_bands)
 
 
 def score_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two models on the records both scored, to see whether one is really better."""
+    """Tell for every two models which is right more often on the records they share.
+
+    Only records where just one of them is right count as evidence. A `mcnemar` above 3.84 makes the
+    difference significant at the 5% level.
+    """
     return evaluation.compare_models(read_input(spark, data_dir, "score_log"), "record_id")
 
 
 def area_worst_errors(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Pick each model's most confident mistakes in every area, to be looked at by hand."""
+    """List the `top` mistakes that each model was surest of, area by area.
+
+    Confident mistakes often point to wrong labels or to local conditions that the model misses.
+    """
     confidence = f"{valid_probability('prediction')} AS confidence"
     entries = log_entries(spark, data_dir, "area_id", *CLASSES, confidence)
     wrong = evaluation.wrong_predictions(entries).where("confidence IS NOT NULL")

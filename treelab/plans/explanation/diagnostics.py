@@ -19,7 +19,10 @@ def tree_node_traffic(
     model_dir: str | None = None,
     model_name: str = "income_forest",
 ) -> DataFrame:
-    """Count the test records and errors at every node, to find unused and badly predicting ones."""
+    """Count the test records that pass each node of a saved model, and those it gets wrong.
+
+    Beside `training_share`, the counts reveal branches that are no longer used or no longer right.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     nodes = traffic.node_traffic(_test_records(spark, data_dir, model), model)
     share = f"{NODE_WEIGHT} / first({NODE_WEIGHT}) OVER (PARTITION BY tree_no ORDER BY node_no)"
@@ -32,7 +35,10 @@ def tree_depth_error_curve(
     model_dir: str | None = None,
     model_name: str = "income_deep_tree",
 ) -> DataFrame:
-    """Show where a saved tree starts to overfit, by its test error when cut off at each depth."""
+    """Give the test error that a saved tree would have if it ended at each depth.
+
+    Levels beyond the lowest error only fit noise in the training data.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     nodes = traffic.node_traffic(_test_records(spark, data_dir, model), model)
     return traffic.error_by_depth(nodes).drop("model_name", "tree_no")
@@ -45,9 +51,9 @@ def tree_pruning(
     model_dir: str | None = None,
     model_name: str = "income_deep_tree",
 ) -> DataFrame:
-    """Prune a saved tree to the smallest subtree with the fewest errors on the test records.
+    """Remove every split of a saved tree that prevents no errors on the test records.
 
-    Writes it as the node table `pruned_nodes`, and returns its nodes under their old numbers.
+    Writes the rest as the node table `pruned_nodes`, and returns it under the old node numbers.
     """
     model = load_model(spark, model_dir or data_dir, model_name)
     nodes = traffic.node_traffic(_test_records(spark, data_dir, model), model)
@@ -63,7 +69,10 @@ def forest_size_error_curve(
     model_dir: str | None = None,
     model_name: str = "income_forest",
 ) -> DataFrame:
-    """Show how many trees a saved forest needs, by its test error as they are added one by one."""
+    """Give the test error of the first tree of a saved forest, of the first two, and so on.
+
+    Where the error levels off and `n_changed` nears 0, further trees only cost scoring time.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     return traffic.error_by_forest_size(_test_records(spark, data_dir, model), model)
 
@@ -75,7 +84,10 @@ def surrogate_leaf_agreement(
     surrogate_name: str = "income_surrogate",
     forest_name: str = "income_forest",
 ) -> DataFrame:
-    """Show for each leaf of a saved surrogate how far it can be trusted to explain the forest."""
+    """Check a saved surrogate against its forest leaf by leaf, on the test records.
+
+    A leaf with low `agreement` is a rule that should not be quoted as the forest's reasoning.
+    """
     tables = ModelTables.read(spark, model_dir or data_dir)
     surrogate, forest = tables.load(surrogate_name), tables.load(forest_name)
     fields = list(dict.fromkeys(surrogate.fields + forest.fields))

@@ -22,7 +22,11 @@ def partial_dependence_rows(
     model_name: str = "income_tree",
     field: str = "education",
 ) -> DataFrame:
-    """Score every test record under every training value of a field: the rows behind a curve."""
+    """Score each test record once for every training value of one categorical field.
+
+    These are the individual curves that partial dependence averages. `is_actual` marks the row with
+    the record's own value.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     grid = _training_categories(spark, data_dir, model, [field])[field]
     records = census_records(spark, data_dir, "test", model.fields, keep=["record_id"])
@@ -38,9 +42,10 @@ def partial_dependence_curves(
     model_names: Sequence[str] = ("income_tree", "income_forest"),
     fields: Sequence[str] = ("education", "marital_status"),
 ) -> DataFrame:
-    """Give each model's mean score per training value of the fields, over all test records.
+    """Give each model's mean score if all test records had the same value in a field.
 
-    `mean_score1_correct` is the same mean over just the records that are then predicted rightly.
+    One row per model, field and training value. `mean_score1_correct` is the same mean over just
+    the records that are then predicted rightly.
     """
 
     def curves_of(model_name: str) -> DataFrame:
@@ -60,7 +65,11 @@ def partial_dependence_numeric(
     model_dir: str | None = None,
     model_name: str = "income_deep_tree",
 ) -> DataFrame:
-    """Give a saved model's mean score at every training value of each numeric feature."""
+    """Give a model's mean score if all test records had the same value of a numeric feature.
+
+    Every training value is a grid point. Values between the same two thresholds share one result,
+    so their number hardly affects the cost.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     training = census_records(spark, data_dir, "train", model.continuous)
     values = per_number(training, model.continuous, n_train="count(*)")
@@ -77,7 +86,10 @@ def partial_dependence_pair(
     first: str = "education",
     second: str = "marital_status",
 ) -> DataFrame:
-    """Show how two categorical fields act together, for every two of their training values."""
+    """Give a model's mean score with two categorical fields set at once, to reveal interplay.
+
+    One row for every two training values, whether or not they occur together.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     seen = _training_categories(spark, data_dir, model, [first, second])
     records = census_records(spark, data_dir, "test", model.fields)
@@ -107,7 +119,11 @@ def permutation_importance(
     model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Rank features by the test accuracy that a saved model loses when each one is shuffled."""
+    """Measure how much of a saved model's test accuracy rests on each feature.
+
+    `accuracy_drop` is the loss to be expected if that feature were shuffled among the records.
+    Unlike impurity gain, it gives no credit for splits that only fitted the training data.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     records = census_records(spark, data_dir, "test", [*model.fields, "label"])
     return dependence.shuffled_accuracy(records, model)
@@ -119,7 +135,11 @@ def prediction_contributions(
     model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Explain each request's score by how far every field on its path through a tree moved it."""
+    """Split each request's score into the parts that the fields on its path account for.
+
+    One row per request and tested field. A request's `contribution`s lead from `base_rate`, the
+    share of class 1 in training, to its `score1`.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     return dependence.contributions(requests, model, "request_id")

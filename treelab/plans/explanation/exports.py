@@ -13,14 +13,17 @@ _DOCUMENT_SCHEMA = "model_name string, tree_no int, n_nodes int, tree_depth int,
 
 
 def tree_node_export(spark: SparkSession, model_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all saved trees as `nodes`, with parents, depths, field names and category names."""
+    """Write the nodes of all saved trees in a form that needs no lookups, as `nodes`.
+
+    Each has its parent and depth, and names for its class, field and categories on either side.
+    """
     nodes = structure.readable_nodes(ModelTables.read(spark, model_dir))
     exported = nodes.drop("left_no", "right_no", "training_weight")
     return OutputFolder(spark, out_dir).write("nodes", exported)
 
 
 def tree_json_export(spark: SparkSession, model_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each saved tree as one nested JSON document, for plotting tools.
+    """Turn each saved tree into a nested JSON document that a drawing tool can take.
 
     Writes `documents` as JSON Lines: one line per tree, with the nested root under `tree_json`.
     """
@@ -32,15 +35,24 @@ def tree_json_export(spark: SparkSession, model_dir: str, out_dir: str | None =
 
 
 def tree_rule_lines(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Print every saved tree as nested If, Else and Predict lines with field names."""
+    """Spell out all saved trees as indented rules, one row per line of text.
+
+    Read a tree's `line_text` in order of `line_no`; the other columns hold the parts of the line.
+    """
     return structure.rule_lines(ModelTables.read(spark, model_dir)).drop("named_text")
 
 
 def tree_leaf_conditions(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Turn each leaf of the saved trees into a short rule, with one merged condition per field."""
+    """Describe every leaf of the saved trees by what a record needs to get there.
+
+    One row per leaf and field on its path: the bounds of a number, or the admitted `categories`.
+    """
     return structure.leaf_conditions(ModelTables.read(spark, model_dir))
 
 
 def saved_feature_importances(spark: SparkSession, model_dir: str) -> DataFrame:
-    """Rank the features of every saved tree and forest by impurity gain."""
+    """Rank each saved model's features by how much its splits on them reduce impurity.
+
+    A model's importances add up to 1, unless it has no split at all.
+    """
     return structure.feature_importances(ModelTables.read(spark, model_dir))

@@ -19,13 +19,15 @@ from treelab.operators.encoding import (
 )
 from treelab.operators.parsing import complete_records
 from treelab.plans.records import all_census_records, census_records
-from treelab.session import cached
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
 
 
 def census_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the value-to-index map of every categorical field and of the label."""
+    """Number the training values of each categorical field and of the label.
+
+    The commonest value gets index 0. All values are listed, each with its `n_records`.
+    """
     fields = [*CENSUS.categorical, CENSUS.label]
     return CategoryIndex.fit(census_records(spark, data_dir, "train", fields), fields).table
 
@@ -42,34 +44,42 @@ def census_feature_vectors(
     with the incomplete records and those with a category unseen in training.
     """
     spec = CENSUS.without(*drop)
+    training = complete_records(census_records(spark, data_dir, "train", spec.columns), spec)
+    index = CategoryIndex.fit(training, [*spec.categorical, spec.label])
     records = all_census_records(spark, data_dir, spec.columns)
-    with cached(records):
-        training = complete_records(records.where("origin = 'train'"), spec)
-        encoded = CategoryIndex.fit(training, [*spec.categorical, spec.label]).encode(records)
-        missing, unseen = any_null(spec.columns), any_null(map(index_column, spec.categorical))
-        vectors = encoded.where(f"NOT ({missing} OR {unseen})").selectExpr(
-            "origin",
-            "record_id",
-            f"{index_column(spec.label)} AS indexed_label",
-            f"{feature_vector(spec)} AS features",
-        )
-        quarantine = encoded.where(f"{missing} OR {unseen}").selectExpr(
-            *records.columns, f"if({missing}, 'missing_value', 'unseen_category') AS reason"
-        )
-        positions = feature_positions(spark, spec)
-        tables = {"vectors": vectors, "quarantine": quarantine, "feature_positions": positions}
-        return OutputFolder(spark, out_dir).write_all(tables)["vectors"]
+    encoded = index.encode(records)
+
+    missing, unseen = any_null(spec.columns), any_null(map(index_column, spec.categorical))
+    vectors = encoded.where(f"NOT ({missing} OR {unseen})").selectExpr(
+        "origin",
+        "record_id",
+        f"{index_column(spec.label)} AS indexed_label",
+        f"{feature_vector(spec)} AS features",
+    )
+    quarantine = encoded.where(f"{missing} OR {unseen}").selectExpr(
+        *records.columns, f"if({missing}, 'missing_value', 'unseen_category') AS reason"
+    )
+    positions = feature_positions(spark, spec)
+    tables = {"vectors": vectors, "quarantine": quarantine, "feature_positions": positions}
+    return OutputFolder(spark, out_dir).write_all(tables)["vectors"]
 
 
 def furniture_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the hand rest and encode it as a one-hot vector without the last category."""
+    """Give each piece of furniture its hand rest as an index and as a one-hot array.
+
+    The rarest hand rest has no element of its own and is all zeros. A null one gives nulls.
+    """
     furniture = read_input(spark, data_dir, "furniture").select("rec_number", "hand_rest")
     index = CategoryIndex.fit(furniture, ["hand_rest"])
     return index.encode(furniture).selectExpr("*", f"{index.one_hot('hand_rest')} AS one_hot")
 
 
 def census_sparse_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-hot encode the test records' categorical fields into one wide sparse vector."""
+    """Encode all categorical fields of each test record as one sparse one-hot vector.
+
+    The layout comes from the training data. `hot_slots` lists the positions that are 1, and
+    `n_unknown` counts the fields that set none because their value is null or new.
+    """
     fields = CENSUS.categorical
     index = CategoryIndex.fit(census_records(spark, data_dir, "train", fields), fields)
     test = census_records(spark, data_dir, "test", fields, keep=["record_id"])
@@ -83,10 +93,11 @@ def category_index_merge(
     model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Merge newly seen categories into the stored `category_index`, renumbering none.
+    """Extend the stored `category_index` by the categories that are new in the training data.
 
-    The table starts as the categories of a saved model, which therefore keeps working with it.
-    Merging the same records again changes nothing, and a failed merge leaves the table as it was.
+    The table starts as the categories of a saved model. No index ever changes, so that model keeps
+    working. Merging the same records again changes nothing, and a failed merge leaves the table as
+    it was.
     """
     table = OutputFolder(spark, out_dir).table("category_index")
     if table.folders():

@@ -16,12 +16,18 @@ from treelab.sources.text_files import read_csv_with_header, read_lines_by_role
 
 
 def census_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name, trim and type the raw training and test records and stack them, losing no row."""
+    """Stack the raw training and test records into one cleaned table.
+
+    Every record stays, keyed by `origin` and `record_id`; a value that cannot be read becomes null.
+    """
     return all_census_records(spark, data_dir, CENSUS.columns)
 
 
 def census_age_slice(spark: SparkSession, data_dir: str, age: float = 25) -> DataFrame:
-    """Pull out the cleaned test records of one age, however that age is spelt."""
+    """List the cleaned test records of people of one age, for a look at real cases.
+
+    Ages compare as numbers, so '025' and '2.5e1' both count as 25.
+    """
     raw = read_input(spark, data_dir, "census_test")
     chosen = raw.where(f"{clean_number(parsing.raw_columns(CENSUS)['age'])} = {float(age)}D")
     return parsing.clean_records(chosen, CENSUS, keep=["record_id"])
@@ -30,7 +36,7 @@ def census_age_slice(spark: SparkSession, data_dir: str, age: float = 25) -> Dat
 def census_csv_ingest(
     spark: SparkSession, train_csv: str, test_csv: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load headerless census CSV files into a typed table and set bad lines aside.
+    """Turn headerless census CSV files, of 15 text values a line, into a typed table.
 
     Writes `records`, divided by `file_role`, and `quarantine`, which keeps each bad line unchanged
     with its file and the reason. Empty lines are dropped. A rerun replaces both tables.
@@ -44,7 +50,11 @@ def census_csv_ingest(
 
 
 def census_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the owner of each census file which lines cannot be loaded, where they stand and why."""
+    """List the census lines that cannot be loaded, so that their files can be repaired.
+
+    `line_no` counts every line of the file from 1, as an editor would. `reason` says what is wrong
+    and `field_name`, where one value is to blame, says which.
+    """
     lines = read_input(spark, data_dir, "census_lines")
     rejected = parsing.rejected_lines(lines, CENSUS)
     placed = number_among(rejected, lines, ["file_name"], "line_id", "line_no")
@@ -52,9 +62,10 @@ def census_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_row_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give keyless census lines lasting ids, so that several models' outputs can be joined back.
+    """Attach a unique id to census lines that have no key, equal lines included.
 
-    The ids are read back from the written `rows`, so every later read sees the same ones.
+    The ids are read back from the written `rows`, so every later read sees the same ones and
+    results computed at different times can be joined on them.
     """
     lines = read_input(spark, data_dir, "census_lines").select("file_role", "line_text")
     identified = parsing.with_row_ids(lines.where("line_text != ''"))
@@ -64,7 +75,11 @@ def census_row_ids(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def credit_csv_schema_report(
     spark: SparkSession, csv_path: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Read credit CSV files by their header, store them as `accounts` and report their schema."""
+    """Load credit CSV files that have a header, and describe the columns that were found.
+
+    Writes the typed table `accounts` and `schema_report`, with each column's inferred type, nulls
+    and range, in which a changed export shows at once.
+    """
     out = OutputFolder(spark, out_dir)
     stored = out.write("accounts", read_csv_with_header(spark, csv_path))
     return out.write("schema_report", schema_report(stored))

@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def census_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field in training and test data: gaps, bad numbers, values and range."""
+    """Summarise the quality of each census field, in training and in test data.
+
+    One row per `origin` and field. `n_null` counts the values that are null once cleaned, and
+    `n_bad_number` those among them that held some text. Range and mean are for numeric fields.
+    """
 
     def profile_of(origin: str) -> DataFrame:
         raw = read_input(spark, data_dir, f"census_{origin}")
@@ -30,25 +34,39 @@ def census_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def census_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the training records of each age, in ascending order with unknown ages first."""
+    """Give the age distribution of the training records, youngest first.
+
+    Records without a readable age come first, in one row with a null age.
+    """
     ages = census_records(spark, data_dir, "train", ["age"])
     return ages.groupBy("age").agg(*named(n_records="count(*)")).orderBy("age")
 
 
 def census_label_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the income label varies over each category: the baseline for dependence curves."""
+    """Give the observed mix of income labels in every category of every field.
+
+    A `lift` above 1 marks a label that is commoner in the category than among all labelled records.
+    This is what the data says, to hold against what the dependence curves say of a model.
+    """
     records = census_records(spark, data_dir, "train", [*CENSUS.categorical, CENSUS.label])
     return profiling.label_shares(records, CENSUS.categorical)
 
 
 def census_bin_edges_approx(spark: SparkSession, data_dir: str, n_bins: int = 42) -> DataFrame:
-    """Find approximate equal-count bin edges of the numeric fields, as thresholds and grids."""
+    """Cut each numeric field into `n_bins` about equally full bins.
+
+    One row per field and inner edge. Every edge is a value that occurs, within a thousandth of its
+    exact rank, and can serve as a split threshold or as a point of a dependence curve.
+    """
     records = census_records(spark, data_dir, "train", CENSUS.continuous)
     return profiling.bin_edges(records, CENSUS.continuous, n_bins)
 
 
 def census_cardinality_approx(spark: SparkSession, data_dir: str, max_bins: int = 42) -> DataFrame:
-    """Estimate each field's distinct values, and warn of categorical ones beyond `max_bins`."""
+    """Estimate the number of distinct values of each field, to choose bin counts by.
+
+    A tree needs one bin per category, so categorical fields beyond `max_bins` log a warning.
+    """
     records = census_records(spark, data_dir, "train", CENSUS.fields)
     estimates = profiling.estimate_cardinality(records, CENSUS)
     fields = estimates.collect()
@@ -59,7 +77,11 @@ def census_cardinality_approx(spark: SparkSession, data_dir: str, max_bins: int
 
 
 def credit_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how unbalanced the default label is, with the credit and bills that each class holds."""
+    """Compare the default classes by size, mean credit limit and latest bills.
+
+    One row per label, null included. `n_rows` includes repeated exports of an account; every other
+    figure counts an account once.
+    """
     rows = read_input(spark, data_dir, "credit_accounts").withColumnRenamed(CREDIT.label, "label")
     copies = rows.groupBy("account_id", "label", "limit_bal", "bill_amt1")
     once = copies.agg(*named(n_copies="count(*)"))
@@ -80,6 +102,9 @@ def credit_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the credit features by the best single threshold each has for finding defaulters."""
+    """Find the one threshold of each credit feature that best sets defaulters apart.
+
+    The Gini `gain` tells how much a feature can do alone, before any tree is trained.
+    """
     best = best_thresholds(accounts(spark, data_dir, *CREDIT.columns), CREDIT.fields, CREDIT.label)
     return best.withColumnRenamed("n_records", "n_accounts")

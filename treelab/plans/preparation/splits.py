@@ -25,7 +25,10 @@ def furniture_random_split(
     fraction: float = 0.8,
     seed: int = 100,
 ) -> DataFrame:
-    """Split furniture at random and store both sets, as the two sides of the table `split`."""
+    """Send each piece of furniture to training with the chance `fraction`, or else to test.
+
+    Both sets are stored, as the two sides of the table `split`. A seed always gives the same split.
+    """
     furniture = read_input(spark, data_dir, "furniture").select("rec_number", "height", "shape")
     split = random_split(furniture, "rec_number", fraction, seed)
     return OutputFolder(spark, out_dir).write("split", split, partition_by=["side"])
@@ -38,9 +41,10 @@ def credit_stratified_split(
     fractions: dict[int, float] | None = None,
     seed: int = 100,
 ) -> DataFrame:
-    """Sample a fraction of each default class, 0.8 unless given, for training; the rest is test.
+    """Draw a training sample from each default class; all other accounts are test data.
 
-    Both sets are stored, as the two sides of the table `split`.
+    `fractions` gives each label's chance, by default 0.8 for 0 and for 1. Both sets are stored, as
+    the two sides of the table `split`.
     """
     labelled = accounts(spark, data_dir, f"{CREDIT.label} AS label")
     fractions = {0: 0.8, 1: 0.8} if fractions is None else fractions
@@ -51,7 +55,11 @@ def credit_stratified_split(
 def furniture_quota_split(
     spark: SparkSession, data_dir: str, train_percent: int = 80, seed: int = 100
 ) -> DataFrame:
-    """Split each shape by an exact quota, so that even rare shapes reach both sides."""
+    """Draw an exact share of every shape for training.
+
+    Chance alone can leave a rare shape out of one side. Here a shape of n records trains on the
+    floor of `train_percent` of them, and on at least one.
+    """
     furniture = read_input(spark, data_dir, "furniture").select("rec_number", "shape")
     return quota_split(furniture, "rec_number", "shape", train_percent, seed)
 
@@ -80,13 +88,21 @@ def furniture_distinct_holdout(
 
 
 def census_keyed_split(spark: SparkSession, data_dir: str, train_percent: int = 80) -> DataFrame:
-    """Split records by id, so that each keeps its side across reruns and as the table grows."""
+    """Assign training and test sides by arithmetic on the record id alone.
+
+    A record never changes sides when others are added or removed, and any other system can work out
+    the same `bucket`.
+    """
     records = census_records(spark, data_dir, "train", ["label"], keep=["record_id"])
     return keyed_split(records, "record_id", train_percent)
 
 
 def census_test_minus_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtract the training answers from the test answers, with and without counting repeats."""
+    """Find the test answers that the training data does not already cover.
+
+    Compares the cleaned core features and label. `n_remaining` is how much more often the test data
+    holds an answer, and `never_in_train` marks the answers that training lacks altogether.
+    """
     answers = [*CENSUS_CORE.features, CENSUS_CORE.label]
     test, train = (census_records(spark, data_dir, origin, answers) for origin in ("test", "train"))
     return row_difference(test, train, absent="never_in_train")

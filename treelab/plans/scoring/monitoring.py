@@ -18,7 +18,11 @@ def request_unseen_categories(
     model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Find the missing values and unknown categories that make a saved model reject requests."""
+    """List the values for which a saved model has to turn requests away.
+
+    One row per field and unlisted `category`, null for a missing value, with how many requests and
+    persons it affects and when it first came.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     offences = offending_values(requests, model, ["request_id", "person_id", "received_at"])
@@ -33,7 +37,11 @@ def request_unseen_categories(
 
 
 def request_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure month by month how far the requests' categories have moved from the training data."""
+    """Track how far each month's requests differ from the training data, field by field.
+
+    A `distance` of 0 is the same mix of categories and 1 is none in common. A rising one is a sign
+    that the model is due for retraining.
+    """
     fields = CENSUS.categorical
     dated = read_input(spark, data_dir, "census_requests").where("requested_at IS NOT NULL")
     month = "trunc(date(requested_at), 'month') AS month_start"

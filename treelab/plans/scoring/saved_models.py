@@ -24,7 +24,10 @@ def saved_tree_scores(
     model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Score every request with a saved tree and write `scores`; unscorable requests get nulls."""
+    """Answer every request with a saved tree: its leaf, label, class counts and probabilities.
+
+    Writes `scores`, which a rerun replaces. A request that cannot be scored keeps a row of nulls.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     scored = score(requests, model, ["request_id"], ["leaf_no", "raw_prediction", "probability"])
@@ -39,7 +42,10 @@ def score_requests(
     out_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Score every request with a model saved in `model_dir`, and write `scores` with a status."""
+    """Answer every request with the tree or forest saved in `model_dir`.
+
+    Writes `scores`, in which `status` says why a request got no answer.
+    """
     model = load_model(spark, model_dir, model_name)
     requests = read_input(spark, data_dir, "census_requests")
     answers = score(requests, model, ["request_id"], ["probability"]).selectExpr(
@@ -55,9 +61,10 @@ def saved_forest_scores(
     model_dir: str | None = None,
     model_name: str = "income_forest",
 ) -> DataFrame:
-    """Clean the test records and score them with a saved forest.
+    """Score the cleaned test records with a saved forest.
 
-    Writes `scores`, and `quarantine` with the records that the forest cannot score.
+    Writes `scores`, where `n_votes1` counts the trees that choose class 1 by themselves, and
+    `quarantine` with the records that the forest cannot score.
     """
     model = load_model(spark, model_dir or data_dir, model_name)
     records = census_records(spark, data_dir, "test", [*model.fields, "label"], keep=["record_id"])
@@ -76,7 +83,10 @@ def saved_shape_confusion(
     model_dir: str | None = None,
     model_name: str = "shape_tree",
 ) -> DataFrame:
-    """Score all furniture with a saved tree and tabulate true against predicted shapes."""
+    """Count all furniture by its true shape and the shape that a saved tree gives it.
+
+    Records that the tree cannot score count under a null `predicted_shape`, so none is lost.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     scored = score(read_input(spark, data_dir, "furniture"), model, ["shape"], ["probability"])
     return scored.groupBy("shape", *named(predicted_shape="predicted_label")).agg(
@@ -90,9 +100,10 @@ def credit_risk_by_leaf(
     model_dir: str | None = None,
     model_name: str = "default_tree",
 ) -> DataFrame:
-    """Segment the credit book by a saved tree's leaves, with the defaults that each one catches.
+    """Group the credit accounts into risk segments, one per leaf of a saved default tree.
 
-    `captured_share` is the share of all defaults in leaves at least as risky as this one.
+    `captured_share` is the share of all defaults in leaves at least as risky as this one, which
+    tells how far down the segments a watch list has to reach.
     """
     model = load_model(spark, model_dir or data_dir, model_name)
     facts = ["account_id", "limit_bal", CREDIT.label]

@@ -35,6 +35,7 @@ from treelab.sources.outputs import OutputFolder
 from treelab.sources.shared_folder import fresh_folder
 from treelab.spec import TreeSettings
 
+# The sizes of the income models on the core features, and of those on all 14 fields.
 INCOME_TREE = TreeSettings(max_depth=5, max_bins=42)
 INCOME_FOREST = TreeSettings(max_depth=10, max_bins=100, n_trees=50)
 ALL_FIELDS_TREE = TreeSettings(max_depth=6, max_bins=50)
@@ -130,7 +131,10 @@ def census_lines_forest(
 def census_tree_structure(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train the income tree and write it as `nodes`, to be audited against the training data."""
+    """Train the income tree and write its splits and leaves as the table `nodes`.
+
+    Every count, impurity and gain can be checked by sending the training records through it.
+    """
     tables = _fitted(spark, data_dir, INCOME_TREE).tables("income_tree")
     nodes = readable_nodes(tables).selectExpr(
         "node_no",
@@ -150,7 +154,10 @@ def census_tree_structure(
 def census_forest_importances(
     spark: SparkSession, data_dir: str, settings: TreeSettings = INCOME_FOREST
 ) -> DataFrame:
-    """Train the income forest and rank the census fields by their importance in it."""
+    """Find out which census fields a freshly trained income forest relies on.
+
+    One row per core feature, with its share of the forest's impurity gain and its rank.
+    """
     tables = _fitted(spark, data_dir, settings).tables("income_forest")
     importances = reports.importance_report(tables)
     return importances.select("field_name", "feature_no", "importance", "importance_rank")
@@ -159,7 +166,7 @@ def census_forest_importances(
 def census_forest_rule_text(
     spark: SparkSession, data_dir: str, settings: TreeSettings = INCOME_FOREST
 ) -> DataFrame:
-    """Train the income forest and print all of its rules with field names, one row per line.
+    """Spell out every tree of a freshly trained income forest, one row per line of text.
 
     `line_text` gives categories and classes by index, and `named_text` by name.
     """
@@ -221,9 +228,7 @@ def _model_name(settings: TreeSettings) -> str:
 
 
 def _fitted(spark: SparkSession, data_dir: str, settings: TreeSettings) -> FittedClassifier:
-    training = census_records(spark, data_dir, "train")
-    with cached(training):
-        return fit(training, CENSUS_CORE, settings)
+    return fit(census_records(spark, data_dir, "train"), CENSUS_CORE, settings)
 
 
 def _classify(

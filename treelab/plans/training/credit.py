@@ -82,10 +82,10 @@ def credit_balanced_forest(
     model_dir: str | None = None,
     settings: TreeSettings = BALANCED_FOREST,
 ) -> DataFrame:
-    """Train a forest in which both classes weigh the same, so that the rare defaulters are caught.
+    """Train a forest that takes the few defaulters as seriously as all other accounts together.
 
-    Accounts whose id is divisible by 5 are held out and scored; all others train the forest.
-    Writes `predictions` and their `confusion_matrix`.
+    Accounts whose id is divisible by 5 are held out and scored; all others train the forest. Writes
+    `predictions` and their `confusion_matrix`.
     """
     out = OutputFolder(spark, out_dir)
     accounts = read_input(spark, data_dir, "credit_accounts").distinct()

@@ -17,13 +17,20 @@ from treelab.plans.training.census import INCOME_TREE
 def census_tree_cross_validation(
     spark: SparkSession, data_dir: str, depths: Sequence[int] = (5, 6, 10), n_folds: int = 3
 ) -> DataFrame:
-    """Choose the income tree's depth by cross-validation on the training records."""
+    """Compare depths for the income tree without touching the test records.
+
+    One row per depth and fold of the training records; `is_best` marks the most accurate depth.
+    """
     records = census_records(spark, data_dir, "train", keep=["record_id"])
     return cross_validate_depths(records, "record_id", CENSUS_CORE, INCOME_TREE, depths, n_folds)
 
 
 def census_field_elimination(spark: SparkSession, data_dir: str, n_dropped: int = 3) -> DataFrame:
-    """Find fields to drop, by repeatedly training the tree and removing its weakest field."""
+    """Look for census fields that the income tree can do without.
+
+    Trains on all 14 fields, drops the least important and trains again, `n_dropped` times. Each
+    training lists its fields' importances beside its accuracy on the test records.
+    """
     training = census_records(spark, data_dir, "train", CENSUS.columns)
     test = census_records(spark, data_dir, "test", CENSUS.columns)
     steps = eliminate_fields(training, test, CENSUS, INCOME_TREE, n_dropped)
@@ -33,7 +40,10 @@ def census_field_elimination(spark: SparkSession, data_dir: str, n_dropped: int
 def area_income_trees(
     spark: SparkSession, data_dir: str, max_depth: int = 3, min_records: int = 100
 ) -> DataFrame:
-    """Train a small income tree for every large enough area, and score its test records with it."""
+    """Predict each area's test records with a small tree learnt from that area alone.
+
+    Local trees can follow local conditions. Areas below `min_records` get no tree and no rows.
+    """
     training = census_records(spark, data_dir, "train", keep=["area_id"])
     trees = train_per_group(training, "area_id", CENSUS_CORE, max_depth, min_records)
     test = census_records(spark, data_dir, "test", keep=["record_id", "area_id"])

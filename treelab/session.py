@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -38,8 +39,13 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     """
     fresh = [frame.persist() for frame in frames if frame.storageLevel == StorageLevel.NONE]
     try:
-        concurrently(frames[0].sparkSession, [frame.count for frame in fresh])
+        concurrently(frames[0].sparkSession, [partial(_compute, frame) for frame in fresh])
         yield
     finally:
         for frame in fresh:
             frame.unpersist()
+
+
+def _compute(frame: DataFrame) -> None:
+    """Visit every row in one job; a count would take three."""
+    frame.select().write.save(format="noop", mode="append")

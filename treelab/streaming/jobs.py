@@ -73,7 +73,11 @@ def stream_latest_score_upsert(
     model_dir: str | None = None,
     model_name: str = "income_tree",
 ) -> DataFrame:
-    """Keep the prediction for each person's latest scorable request in `latest_scores`."""
+    """Keep the prediction for each person's latest scorable request in `latest_scores`.
+
+    Latest is by the sender's time and then by id, so an old request that comes late changes
+    nothing.
+    """
     model = load_model(spark, model_dir or data_dir, model_name)
     facts = ["person_id", "request_id", "requested_at"]
     requests = stream_input(spark, data_dir, "census_requests").dropna(subset=facts)
@@ -118,7 +122,11 @@ def stream_surrogate_agreement(
     surrogate: str = "old_surrogate",
     forest: str = "old_forest",
 ) -> DataFrame:
-    """Pair surrogate and forest predictions as they arrive, and count them in `daily_agreement`."""
+    """Keep a daily count of surrogate against forest predictions in `daily_agreement`.
+
+    The two entries of a record may arrive in any order and any time apart. Until the forest's has
+    come, the record counts under a null `forest_prediction`.
+    """
     changes = pairing_changes(stream_input(spark, data_dir, "score_log"), surrogate, forest)
     keys = ["scored_on", "surrogate_prediction", "forest_prediction"]
     out, sums = OutputFolder(spark, out_dir), {"n_records": "sum(change)"}
