@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
-from itertools import count, product
+from itertools import count, cycle, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -90,11 +90,12 @@ def _census_records(rows: list[dict], more_texts: tuple[str, ...] = ()) -> list[
 
 def _census_lines(rows: list[dict]) -> list[dict]:
     texts = [" ", "", "," * 14, "," * 15, PLAIN_LINE + ",", PLAIN_LINE * 2, PLAIN_LINE[:30], "|top"]
+    texts += [PLAIN_LINE + "\r"]
     texts += [",".join(value or "" for value in a.values()) for a in _odd_answers()]
     ids = [*EXTREME_IDS, *range(1000, 1000 + 7 * len(texts), 7)]
     return [
         {"line_id": line_id, "file_name": "odd.csv", "file_role": role, "line_text": text}
-        for line_id, text, role in zip(ids, texts, ["train", "test"] * len(texts))
+        for line_id, text, role in zip(ids, texts, cycle(["train", "test", "spare"]))
     ]
 
 

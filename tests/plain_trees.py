@@ -34,7 +34,9 @@ class PlainModel:
         return cls(rows("model_catalog")[0]["class_names"], categories, list(trees.values()))
 
     @classmethod
-    def random(cls, seed: int, n_trees: int, depth: int, n_classes: int = 2) -> PlainModel:
+    def random(
+        cls, seed: int, n_trees: int, depth: int, n_classes: int = 2, split_chance: float = 0.9
+    ) -> PlainModel:
         """A model on two categorical and two continuous fields, with ties and dead branches."""
         draw = random.Random(seed)
         colours, towns = ["red", "green", "blue"], [f"town{no}" for no in range(70)]
@@ -48,7 +50,7 @@ class PlainModel:
             node |= {"class_counts": counts, "gain": -1.0, "left_no": -1, "right_no": -1}
             node |= {"feature_no": -1, "split_values": [], "n_categories": -1}
             nodes.append(node)
-            if levels_left and (len(nodes) == 1 or draw.random() < 0.9):
+            if levels_left and (len(nodes) == 1 or draw.random() < split_chance):
                 no = draw.randrange(len(sizes))
                 left = draw.sample(range(sizes[no]), sizes[no] // 2) or [draw.randint(-6, 6) / 2]
                 node |= {"gain": 0.1, "feature_no": no, "n_categories": sizes[no] or -1}

@@ -74,7 +74,7 @@ def test_loading_files_again_replaces_records_and_quarantine(spark, tmp_path, ou
     train, test = tmp_path / "train.csv", tmp_path / "test.csv"
     train.write_bytes(f"{PLAIN_LINE}\r\n\r\n{PLAIN_LINE}\r\n".encode())
     test.write_text(f"  |a banner \n{PLAIN_LINE}.\n")
-    ingest.census_csv_ingest(spark, str(train), str(test), out_dir)
+    ingest.census_csv_ingest(spark, {"train": str(train), "test": str(test)}, out_dir)
     out = OutputFolder(spark, out_dir)
     roles = Counter(row.file_role for row in out.read("records").collect())
     assert roles == {"train": 2, "test": 1}
@@ -83,7 +83,7 @@ def test_loading_files_again_replaces_records_and_quarantine(spark, tmp_path, ou
     ]
 
     test.write_text(f"{PLAIN_LINE}\n" * 3)
-    ingest.census_csv_ingest(spark, str(train), str(test), out_dir)
+    ingest.census_csv_ingest(spark, {"train": str(train), "test": str(test)}, out_dir)
     assert (out.read("records").count(), out.read("quarantine").count()) == (5, 0)
 
 

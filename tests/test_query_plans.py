@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.plain_trees import PlainModel
 from treelab.cli import all_jobs
 from treelab.datasets import CENSUS
 from treelab.operators.parsing import rejected_lines, valid_lines
+from treelab.operators.scoring import MAX_EXPRESSION_NODES, score
 from treelab.sources.inputs import read_input
 
 JOBS = all_jobs()
@@ -82,3 +84,13 @@ def test_a_large_table_is_read_once_and_never_crossed(spark, data_dir, explained
     plan = explained(JOBS[name](spark, data_dir), "formatted")
     assert plan.count(f"{table}.parquet") == 1
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+
+
+def test_the_largest_tree_scored_in_sql_stays_in_compiled_code(spark, explained):
+    depth = MAX_EXPRESSION_NODES.bit_length() - 1
+    plain = PlainModel.random(1, n_trees=1, depth=depth, split_chance=1)
+    assert len(plain.trees[0]) == MAX_EXPRESSION_NODES
+    rows = plain.frame_of(spark, plain.random_records(2, 10))
+    scored = score(rows, plain.tables(spark).load("random"))
+    assert "Arrow" not in explained(scored)
+    assert largest_method(explained(scored, "codegen")) <= LARGEST_COMPILED_METHOD

@@ -1,7 +1,10 @@
 """Streams end up with the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -35,9 +38,21 @@ class Inbox:
         order = random.Random(1).sample(range(len(rows)), len(rows))
         self._waiting = [rows.take(order[no::n_files]) for no in range(n_files)]
 
-    def deliver(self) -> None:
-        rows = self._waiting.pop()
-        pq.write_table(rows, self._target / f"{len(self._waiting)}.parquet")
+    def deliver(self) -> Path:
+        """Add the next file, under a name that streams ignore until it is complete."""
+        pq.write_table(self._waiting.pop(), self._target / "_incoming")
+        return (self._target / "_incoming").rename(self._target / f"{len(self._waiting)}.parquet")
+
+
+def batches_with_rows(query) -> int:
+    return sum(progress.numInputRows > 0 for progress in query.recentProgress)
+
+
+def wait_until(condition, seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
 
 
 @pytest.fixture(autouse=True)
@@ -86,3 +101,37 @@ def test_a_request_is_not_answered_again_by_a_newer_model(spark, awkward_dir, tm
         answers = jobs.stream_request_scoring(spark, inbox.data_dir, out_dir, model_name=model_name)
     request_ids = pq.read_table(f"{awkward_dir}/census_requests.parquet")["request_id"].to_pylist()
     assert sorted(row.request_id for row in answers.collect()) == sorted(set(request_ids))
+
+
+def test_latest_scores_can_be_read_between_merges(spark, awkward_dir, tmp_path, out_dir):
+    inbox = Inbox(awkward_dir, tmp_path / "inbox", "census_requests", n_files=2)
+    for _ in range(2):
+        inbox.deliver()
+        jobs.stream_latest_score_upsert(spark, inbox.data_dir, out_dir)
+    latest = jobs.read_latest_scores(spark, out_dir)
+    assert_matches_sql(latest, awkward_dir, sql_definition("stream_latest_score_upsert"))
+
+
+def test_a_late_file_counts_however_old_it_is(spark, awkward_dir, tmp_path, out_dir):
+    inbox = Inbox(awkward_dir, tmp_path / "inbox", "census_lines", n_files=2)
+    inbox.deliver()
+    jobs.stream_census_ingest(spark, inbox.data_dir, out_dir)
+    os.utime(inbox.deliver(), (0, 0))
+    files = jobs.stream_census_ingest(spark, inbox.data_dir, out_dir)
+    assert_matches_sql(files, awkward_dir, sql_definition("stream_census_ingest"))
+
+
+def test_a_stream_can_keep_running_until_it_is_stopped(spark, awkward_dir, tmp_path, out_dir):
+    inbox = Inbox(awkward_dir, tmp_path / "inbox", "score_log", n_files=2)
+    job = jobs.stream_surrogate_agreement
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, inbox.data_dir, out_dir, every="100 milliseconds")
+        wait_until(lambda: spark.streams.active or running.done())
+        (query,) = spark.streams.active
+        try:
+            for n_files in (1, 2):
+                inbox.deliver()
+                wait_until(lambda n=n_files: batches_with_rows(query) == n)
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), awkward_dir, sql_definition(job.__name__))

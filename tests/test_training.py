@@ -17,7 +17,12 @@ from treelab.operators.training import fit_surrogate
 from treelab.plans.training.reports import accuracy_report
 from treelab.sources.literal_rows import TooManyRows, literal_frame
 
-HEIGHTS = {"stool": [9, 10, 11, 12], "chair": [16, 17, 18, 18, 19], "table": [29, 30, 31] * 2}
+# Fifteen heights of furniture, in three ranges that don't overlap.
+HEIGHTS = {
+    "BabyChair": [9, 10, 11, 12],
+    "chair": [16, 17, 18, 19, 18],
+    "table": [29, 30, 31, 29, 30, 31],
+}
 MIXED = FeatureSpec(("width", "colour", "net-weight", "town"), categorical=("colour", "town"))
 
 
@@ -46,19 +51,20 @@ def test_three_ranges_of_height_give_two_splits_midway(spark, merge_repeats):
     rows += [(None, "chair"), (20, None)]
     settings = TreeSettings(merge_repeats=merge_repeats)
     model = train(furniture(spark, rows), SHAPE_BY_HEIGHT, settings)
-    assert model.class_names == ("table", "chair", "stool")
+    assert model.class_names == ("table", "chair", "BabyChair")
     rules = structure.rule_lines(model.tables).orderBy("line_no").collect()
     assert [line.named_text for line in rules] == [
         "If (height <= 24.0)",
         " If (height <= 14.0)",
-        "  Predict: stool",
+        "  Predict: BabyChair",
         " Else (height > 14.0)",
         "  Predict: chair",
         "Else (height > 24.0)",
         " Predict: table",
     ]
     grid = score(spark.range(40).toDF("height"), model).orderBy("height").collect()
-    assert [row.predicted_label for row in grid] == ["stool"] * 15 + ["chair"] * 10 + ["table"] * 15
+    shapes = [row.predicted_label for row in grid]
+    assert shapes == ["BabyChair"] * 15 + ["chair"] * 10 + ["table"] * 15
     assert grid[-1].raw_prediction == [6, 0, 0]
 
 

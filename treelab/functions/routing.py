@@ -27,7 +27,11 @@ def winning_class(raw_scores: np.ndarray) -> np.ndarray:
 
 
 def lookup(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Elements of the flattened `table`, at twice the speed of checked indexing."""
+    """Elements of the flattened `table`, at twice the speed of checked indexing.
+
+    Only rows that wait at a leaf or have a missing code ask for a position outside it, and what
+    they get doesn't matter.
+    """
     return table.take(positions, mode="clip")
 
 
@@ -115,10 +119,10 @@ class Router:
     def descend(self, codes: np.ndarray) -> Descent:
         """Follow every row from the root to its leaf in every tree."""
         rows = np.tile(np.arange(codes.shape[1]), self.n_trees)
-        flat = codes.T.ravel()
+        flat, row_start = codes.T.ravel(), rows * len(codes)
         node, branches = self._roots.repeat(codes.shape[1]), []
         for _ in self._splits_by_depth:
-            branches.append(self._branch(flat, rows * len(codes), node))
+            branches.append(self._branch(flat, row_start, node))
             node = lookup(self._children, branches[-1])
         return Descent(codes, rows, node, branches)
 

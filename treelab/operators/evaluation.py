@@ -10,30 +10,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from treelab.functions import bitmaps
 from treelab.functions.expressions import column_list, constant_text, named, quoted
 from treelab.operators.counting import per_category
 from treelab.operators.joins import attach
 
 JUDGED = "indexed_label IS NOT NULL AND prediction IS NOT NULL"
 
-# Counts that can be added up across batches.
-ACCURACY_COUNTS = {
-    "n_entries": "count(*)",
-    "n_judged": f"count_if({JUDGED})",
-    "n_correct": "count_if(indexed_label = prediction)",
-}
+_OUTCOME = ("model_name", "indexed_label", "prediction")
 
 
-def accuracy(predictions: DataFrame) -> DataFrame:
-    """Each model's counts, `accuracy` and `test_error`; the rates are null if nothing is judged."""
-    counts = predictions.groupBy("model_name").agg(*named(**ACCURACY_COUNTS))
+def count_outcomes(predictions: DataFrame, key: str | None = None) -> DataFrame:
+    """`n_entries` for each model, true class and predicted class that occur together, nulls too.
+
+    With an integer `key`, repeated rows count once.
+    """
+    if key is None:
+        return predictions.groupBy(*_OUTCOME).agg(*named(n_entries="count(*)"))
+    words = predictions.groupBy(*_OUTCOME, *named(word_no=bitmaps.word_no(key))).agg(
+        *named(word=bitmaps.word_of_keys(key))
+    )
+    return words.groupBy(*_OUTCOME).agg(*named(n_entries="sum(bit_count(word))"))
+
+
+def accuracy(outcomes: DataFrame) -> DataFrame:
+    """From `count_outcomes`: each model's `accuracy` and `test_error`, null if none is judged."""
+    counts = outcomes.groupBy("model_name").agg(
+        *named(
+            n_entries="sum(n_entries)",
+            n_judged=f"sum(if({JUDGED}, n_entries, 0))",
+            n_correct="sum(if(indexed_label = prediction, n_entries, 0))",
+        )
+    )
     share = "try_divide(n_correct, n_judged)"
     return counts.selectExpr("*", f"{share} AS accuracy", f"1 - {share} AS test_error")
 
 
-def confusion_matrix(predictions: DataFrame) -> DataFrame:
-    """`n_entries` for every true and predicted class of each model, empty cells included."""
-    filled = _confusion_cells(predictions)
+def confusion_matrix(outcomes: DataFrame) -> DataFrame:
+    """From `count_outcomes`: every true by every predicted class of a model, empty cells too."""
+    filled = outcomes.where(JUDGED)
     models = filled.groupBy("model_name").agg(
         *named(
             classes="array_union(collect_set(indexed_label), collect_set(prediction))",
@@ -44,13 +59,12 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     empty = models.selectExpr("*", "explode(classes) AS indexed_label").selectExpr(
         "model_name", "indexed_label", "explode(classes) AS prediction", "zero"
     )
-    cells = filled.union(empty).groupBy("model_name", "indexed_label", "prediction")
-    return cells.agg(*named(n_entries="sum(n_entries)"))
+    return filled.union(empty).groupBy(*_OUTCOME).agg(*named(n_entries="sum(n_entries)"))
 
 
-def class_metrics(predictions: DataFrame) -> DataFrame:
-    """Precision, recall and F1 of every class that a model met or predicted."""
-    involved = _confusion_cells(predictions).selectExpr(
+def class_metrics(outcomes: DataFrame) -> DataFrame:
+    """From `count_outcomes`: precision, recall and F1 of every class a model met or predicted."""
+    involved = outcomes.where(JUDGED).selectExpr(
         "*", "explode(array_distinct(array(indexed_label, prediction))) AS class_index"
     )
     counts = involved.groupBy("model_name", "class_index").agg(
@@ -189,8 +203,3 @@ def fidelity(pairs: DataFrame) -> DataFrame:
         "1 - try_divide(sse, sst) AS fidelity",
         "1 - try_divide(sse, forest_spread) AS r_squared",
     )
-
-
-def _confusion_cells(predictions: DataFrame) -> DataFrame:
-    cells = predictions.where(JUDGED).groupBy("model_name", "indexed_label", "prediction")
-    return cells.agg(*named(n_entries="count(*)"))

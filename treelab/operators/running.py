@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treelab.functions import bitmaps
 from treelab.functions.expressions import column_list, named, quoted
 from treelab.operators.joins import join_on, shuffle_partitions
 from treelab.sources.shared_folder import checkpointed
@@ -63,16 +64,15 @@ def number_among(
 ) -> DataFrame:
     """Add to a few `chosen` rows their place, from 1, among all `rows` of their group.
 
-    Rows are ordered by their unique integer `key`. Each run of 64 keys is first reduced to one word
-    with a bit per key that is there, so the rows themselves are never shuffled or sorted.
+    Rows are ordered by their unique integer `key`. Only bitmaps of the keys are shuffled.
     """
-    word, bit = f"shiftright(bigint({quoted(key)}), 6)", f"int({quoted(key)} & 63)"
-    words = rows.groupBy(*map(quoted, group), *named(_word=word)).agg(
-        *named(_present=f"bit_or(shiftleft(1L, {bit}))", _size="count(*)")
+    word_no = named(_word_no=bitmaps.word_no(key))
+    words = rows.groupBy(*map(quoted, group), *word_no).agg(
+        *named(_word=bitmaps.word_of_keys(key), _size="count(*)")
     )
-    counted = running_totals(words, group, ["_word"], ["_size"])
-    placed = join_on(chosen.select("*", *named(_word=word)), counted, [*group, "_word"], "inner")
-    place = f"_size_before + bit_count(shiftleft(_present, 63 - {bit}))"
+    counted = running_totals(words, group, ["_word_no"], ["_size"])
+    placed = join_on(chosen.select("*", *word_no), counted, [*group, "_word_no"], "inner")
+    place = f"_size_before + {bitmaps.keys_up_to(key, '_word')}"
     return placed.selectExpr(*map(quoted, chosen.columns), f"{place} AS {name}")
 
 

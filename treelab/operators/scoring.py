@@ -14,8 +14,8 @@ from treelab.functions.routing import Router, winning_class
 from treelab.model import TreeModel
 from treelab.sources.literal_rows import literal_frame
 
-# The largest tree whose nested conditions still fit a method that the JVM compiles.
-MAX_EXPRESSION_NODES = 127
+# A full tree of depth 5. One level more can outgrow the method size that the JVM compiles.
+MAX_EXPRESSION_NODES = 63
 
 # What scoring can add. `leaf_no` is the leaf in the first tree; `votes` counts trees per class.
 OUTPUT_TYPES = {
@@ -150,13 +150,13 @@ def _apply_as_expression(
 
 
 def _goes_left(split: dict, feature: str) -> str:
-    """SQL for a split's test. A bit mask takes far less generated code than a list."""
+    """SQL for a split's test, whose generated code doesn't grow with the number of categories."""
     if split["n_categories"] < 0:
         return f"{feature} <= double('{split['split_values'][0]!r}')"
-    indexes = [int(index) for index in split["split_values"]]
+    left = set(map(int, split["split_values"]))
     if split["n_categories"] < 64:
-        return f"(shiftright({sum(1 << index for index in indexes)}L, {feature}) & 1) = 1"
-    return f"{feature} IN ({', '.join(map(str, [-1, *indexes]))})"
+        return f"(shiftright({sum(1 << index for index in left)}L, {feature}) & 1) = 1"
+    return value_at(feature, (index in left for index in range(split["n_categories"])), "boolean")
 
 
 def _apply_in_batches(

@@ -24,9 +24,12 @@ from treelab.spec import FeatureSpec, TreeSettings
 # Every category is a histogram bin at every node, which is what limits their number.
 MAX_CATEGORIES = 50_000
 
-# Inputs below the first size per core are dealt out evenly, at the second size per task and tree.
-SMALL_INPUT_ROWS_PER_CORE = 250_000
-MIN_ROWS_PER_TASK = 20_000
+# An input of up to this many rows per core and tree is dealt out evenly. The more trees there are,
+# the more even tasks are worth a shuffle.
+SMALL_INPUT_ROWS = 50_000
+
+# Rows times trees below which a task isn't worth starting.
+MIN_WORK_PER_TASK = 20_000
 
 # Passes over the records between two checkpoints of which node each record has reached.
 CHECKPOINT_INTERVAL = 25
@@ -134,9 +137,9 @@ def _laid_out(rows: DataFrame, n_rows: int, n_trees: int) -> DataFrame:
     same branches, which speeds a forest up by a third.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = n_rows <= cores * SMALL_INPUT_ROWS_PER_CORE
+    is_small = n_rows <= SMALL_INPUT_ROWS * cores * n_trees
     if is_small:
-        rows = rows.repartition(min(cores, math.ceil(n_rows * n_trees / MIN_ROWS_PER_TASK)))
+        rows = rows.repartition(min(cores, math.ceil(n_rows * n_trees / MIN_WORK_PER_TASK)))
     if is_small or n_trees > 1:
         rows = rows.sortWithinPartitions(*map(quoted, rows.columns))
     return rows

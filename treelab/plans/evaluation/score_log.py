@@ -17,7 +17,7 @@ SCORE1 = f"{valid_probability(1)} AS score1"
 
 def score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each model was right, out of the entries that have both classes."""
-    return evaluation.accuracy(log_entries(spark, data_dir, *CLASSES))
+    return evaluation.accuracy(_outcomes(spark, data_dir))
 
 
 def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Empty cells are there with a count of 0. Classes come by index and, from the catalog, by name.
     """
-    cells = evaluation.confusion_matrix(log_entries(spark, data_dir, *CLASSES))
+    cells = evaluation.confusion_matrix(_outcomes(spark, data_dir))
     labelled = evaluation.with_class_names(cells, read_input(spark, data_dir, "model_catalog"))
     return labelled.select("model_name", *CLASSES, "label", "predicted_label", "n_entries")
 
@@ -35,7 +35,7 @@ def score_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A model can be accurate overall and still miss most of a rare class; that shows here.
     """
-    return evaluation.class_metrics(log_entries(spark, data_dir, *CLASSES))
+    return evaluation.class_metrics(_outcomes(spark, data_dir))
 
 
 def score_wrong_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,6 +127,10 @@ def area_worst_errors(spark: SparkSession, data_dir: str, top: int = 3) -> DataF
     return worst.select("model_name", "record_id", "area_id", "error_rank", *CLASSES, "confidence")
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.count_outcomes(read_input(spark, data_dir, "score_log"), "record_id")
+
+
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = log_entries(spark, data_dir, "indexed_label", SCORE1)
     return entries.where("indexed_label IN (0, 1) AND score1 IS NOT NULL")

@@ -34,14 +34,18 @@ def census_age_slice(spark: SparkSession, data_dir: str, age: float = 25) -> Dat
 
 
 def census_csv_ingest(
-    spark: SparkSession, train_csv: str, test_csv: str, out_dir: str | None = None
+    spark: SparkSession,
+    csv_paths: dict[str, str],
+    out_dir: str | None = None,
+    line_break: str | None = None,
 ) -> DataFrame:
     """Turn headerless census CSV files, of 15 text values a line, into a typed table.
 
-    Writes `records`, divided by `file_role`, and `quarantine`, which keeps each bad line unchanged
-    with its file and the reason. Empty lines are dropped. A rerun replaces both tables.
+    `csv_paths` has a file or folder for each `file_role`, such as 'train' and 'test'. Writes
+    `records`, divided by role, and `quarantine`, which keeps each bad line unchanged with its file
+    and the reason. Empty lines are dropped. A rerun replaces both tables.
     """
-    lines = read_lines_by_role(spark, train_csv, test_csv)
+    lines = read_lines_by_role(spark, csv_paths, line_break)
     tables = {
         "records": parsing.valid_lines(lines, CENSUS, keep=["file_role"]),
         "quarantine": parsing.rejected_lines(lines, CENSUS),

@@ -55,7 +55,8 @@ def census_income_tree(
 ) -> DataFrame:
     """Train the income tree on the core features, then score, evaluate and explain it.
 
-    Also writes `partial_dependence`: the mean score for each education and marital status.
+    Also writes `partial_dependence`: the mean score for each education and marital status. With a
+    `model_dir` the model is saved there, for the jobs that score and explain saved models.
     """
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)

@@ -47,8 +47,9 @@ class CensusData:
         """
         spark, key = out.spark, "line_id" if as_lines else "record_id"
         if train_csv and test_csv and not data_dir:
-            lines = parsing.with_row_ids(read_lines_by_role(spark, train_csv, test_csv), key)
-            return cls._from_lines(out.write("input_lines", lines, ["file_role"]), spec, key)
+            lines = read_lines_by_role(spark, {"train": train_csv, "test": test_csv})
+            stored = out.write("input_lines", parsing.with_row_ids(lines, key), ["file_role"])
+            return cls._from_lines(stored, spec, key)
         if not data_dir or train_csv or test_csv:
             raise ValueError("give either a data folder or both the training and the test CSV")
         if as_lines:

@@ -21,12 +21,12 @@ UNSEEN_CLASS = -1
 
 def accuracy_report(predictions: DataFrame, model: TreeModel) -> DataFrame:
     """Accuracy and test error of one model's predictions of labelled records."""
-    return evaluation.accuracy(_as_log(predictions, model))
+    return evaluation.accuracy(_outcomes(predictions, model))
 
 
 def confusion_report(predictions: DataFrame, model: TreeModel) -> DataFrame:
     """The confusion matrix of one model's predictions of labelled records."""
-    return evaluation.confusion_matrix(_as_log(predictions, model)).selectExpr(
+    return evaluation.confusion_matrix(_outcomes(predictions, model)).selectExpr(
         "*",
         f"{value_at('indexed_label', model.class_names)} AS label",
         f"{value_at('prediction', model.class_names)} AS predicted_label",
@@ -58,9 +58,10 @@ def write_with_reports(
     return concurrently(out.spark, [write_predictions, partial(out.write_all, other_reports)])[0]
 
 
-def _as_log(predictions: DataFrame, model: TreeModel) -> DataFrame:
-    return predictions.selectExpr(
+def _outcomes(predictions: DataFrame, model: TreeModel) -> DataFrame:
+    entries = predictions.selectExpr(
         f"{constant_text(model.name)} AS model_name",
         f"coalesce(indexed_label, {UNSEEN_CLASS}) AS indexed_label",
         "prediction",
     )
+    return evaluation.count_outcomes(entries)

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from treelab.datasets import CENSUS, CENSUS_CORE, CREDIT
 from treelab.spec import FeatureSpec
 
-BYTES_PER_TRIGGER = 64 * 2**30
+STREAM_OPTIONS = {
+    # A backlog is taken in batches of bounded size.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # Spark would otherwise skip a late file that was last changed a week before the newest one.
+    "maxFileAge": "100000d",
+}
 
 
 def _typed_fields(spec: FeatureSpec, number_type: str) -> str:
@@ -58,8 +63,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of arriving files. A backlog is taken in bounded batches."""
+    """One input table as a stream of arriving files."""
     # The stream source takes a lone file only through a pattern, here one with a single match.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

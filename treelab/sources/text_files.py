@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """The lines of the files at `path`, as `file_name` and `line_text`.
 
+    Unless a `line_break` is given, a line ends at a line feed, a carriage return or both.
+
     Headerless CSV is read this way and split by `operators.parsing`. Spark's CSV reader would skip
     lines of spaces and interpret quotes, so bad lines could not be set aside unchanged.
     """
-    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
-
-
-def read_lines_by_role(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
-    """The lines of training and test files together, told apart by `file_role`."""
-    train = read_lines(spark, train_path).selectExpr("*", "'train' AS file_role")
-    return train.unionByName(read_lines(spark, test_path).selectExpr("*", "'test' AS file_role"))
+    lines = spark.read.text(path, lineSep=line_break)
+    return lines.selectExpr("_metadata.file_name", "value AS line_text")
+
+
+def read_lines_by_role(
+    spark: SparkSession, paths: Mapping[str, str], line_break: str | None = None
+) -> DataFrame:
+    """The lines at all `paths` together. `file_role` is the key of a line's path."""
+    parts = (
+        read_lines(spark, path, line_break).withColumn("file_role", F.lit(role))
+        for role, path in paths.items()
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def read_csv_with_header(spark: SparkSession, path: str) -> DataFrame:

@@ -13,13 +13,15 @@ from treelab.datasets import CENSUS
 from treelab.functions.expressions import named
 from treelab.functions.scores import valid_probability
 from treelab.model import load_model
-from treelab.operators.evaluation import ACCURACY_COUNTS
+from treelab.operators.evaluation import JUDGED
 from treelab.operators.parsing import rejected_lines, valid_lines
 from treelab.operators.scoring import score
 from treelab.sources.inputs import stream_input
 from treelab.sources.outputs import OutputFolder
 from treelab.streaming.arrivals import first_deliveries, pairing_changes
-from treelab.streaming.sinks import append_to, sum_into, upsert_into
+from treelab.streaming.sinks import append_to, latest_per_key, sum_into, upsert_into
+
+_REQUEST_ORDER = ("requested_at", "request_id")
 
 
 def stream_census_ingest(
@@ -83,8 +85,14 @@ def stream_latest_score_upsert(
     requests = stream_input(spark, data_dir, "census_requests").dropna(subset=facts)
     scored = score(requests, model, facts, ["probability"]).where("status = 'scored'")
     answers = scored.selectExpr(*facts, "predicted_label", "probability[1] AS score1")
-    out, order = OutputFolder(spark, out_dir), ["requested_at", "request_id"]
-    return upsert_into(out, "latest_scores", answers, "person_id", order, every)
+    out = OutputFolder(spark, out_dir)
+    return upsert_into(out, "latest_scores", answers, "person_id", _REQUEST_ORDER, every)
+
+
+def read_latest_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read each person's current row from the table that `stream_latest_score_upsert` keeps."""
+    stored = OutputFolder(spark, out_dir).read("latest_scores")
+    return latest_per_key(stored, "person_id", _REQUEST_ORDER)
 
 
 def stream_daily_accuracy(
@@ -104,7 +112,13 @@ def stream_daily_accuracy(
         f"{valid_probability(1)} AS score1",
     )
     entries = first_deliveries(deliveries, ["model_name", "record_id"])
-    sums = {**ACCURACY_COUNTS, "n_scores": "count(score1)", "score_sum": "sum(score1)"}
+    sums = {
+        "n_entries": "count(*)",
+        "n_judged": f"count_if({JUDGED})",
+        "n_correct": "count_if(indexed_label = prediction)",
+        "n_scores": "count(score1)",
+        "score_sum": "sum(score1)",
+    }
     rates = {
         "accuracy": "try_divide(n_correct, n_judged)",
         "mean_score1": "try_divide(score_sum, n_scores)",

@@ -38,7 +38,10 @@ def append_to(
     routes: Mapping[str, Callable[[DataFrame], DataFrame]],
     every: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Append to each named table the rows that its route makes of a batch."""
+    """Append to each named table the rows that its route makes of a batch.
+
+    Every route computes the batch for itself, so a stream that keeps state can have only one.
+    """
     tables = {name: out.table(name, route(stream).schema) for name, route in routes.items()}
 
     def write(batch: DataFrame, batch_no: int) -> None:
