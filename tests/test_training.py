@@ -104,8 +104,9 @@ def test_accuracy_equals_that_of_spark_mls_evaluator(records):
     assert accuracy_report(scored, model).first().accuracy == pytest.approx(expected)
 
 
-def test_a_surrogate_learns_the_teachers_answers_and_not_the_labels(spark, teacher):
-    model, rows = teacher.tables(spark).load("random"), teacher.random_records(13, 600)
+@pytest.mark.parametrize("n_rows", [12, 600])
+def test_a_surrogate_learns_the_teachers_answers_and_not_the_labels(spark, teacher, n_rows):
+    model, rows = teacher.tables(spark).load("random"), teacher.random_records(13, n_rows)
     randomly_labelled = teacher.frame_of(spark, rows)
     surrogate = fit_surrogate(randomly_labelled, model, TreeSettings()).model("surrogate")
     assert (surrogate.class_names, surrogate.categories) == (model.class_names, model.categories)

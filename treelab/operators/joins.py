@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.functions.expressions import quoted
@@ -17,12 +17,6 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 SALTED_SHARE_OF_PARTITION = 0.25
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
-
-
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A left or inner join on equally named columns, in which null matches null."""
     aliases = {name: f"_right_key{position}" for position, name in enumerate(on)}
@@ -58,7 +52,8 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
         sizes = rows.groupBy(*map(quoted, on)).agg(F.count("*").alias("_size"))
-        n_parts = shuffle_partitions(rows.sparkSession) / SALTED_SHARE_OF_PARTITION
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = n_partitions / SALTED_SHARE_OF_PARTITION
         share = F.col("_size") / sizes.select(F.sum("_size")).scalar()
         salts = sizes.withColumn("_n_salts", F.ceil(share * n_parts).cast("int")).drop("_size")
         return cls(on, checkpointed(salts.where("_n_salts > 1")))

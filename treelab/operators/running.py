@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from treelab.functions import bitmaps
 from treelab.functions.expressions import column_list, named, quoted
-from treelab.operators.joins import join_on, shuffle_partitions
+from treelab.operators.joins import join_on
 from treelab.sources.shared_folder import checkpointed
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -36,7 +36,7 @@ def running_totals(
     sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
     # Only the first and the last group of a slice continue elsewhere: two rows per slice at most.
     carried = F.broadcast(_from_other_slices(sliced, group, sums, maxima))
-    one_per_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), "_slice")
+    one_per_task = sliced.repartitionById(sliced.rdd.getNumPartitions(), "_slice")
 
     within = f"PARTITION BY {column_list(group)}, _slice ORDER BY {', '.join(order)}"
     totals = [

@@ -59,6 +59,7 @@ def fit(
     records saves the first pass.
     """
     spark = records.sparkSession
+    # Spark ML checkpoints long runs, but only if the session has a folder for that.
     shared_folder(spark)
     records = _with_repeats(complete_records(records, spec), spec, settings.merge_repeats)
     counted = vocabulary or fit_vocabulary(records, spec, weight="_repeats")
@@ -67,9 +68,11 @@ def fit(
         vocabulary[name] = _in_order(vocabulary[name], values)
 
     rows = _as_numbers(records, spec, vocabulary, settings.balance_classes)
-    if not settings.merge_repeats:
-        rows = _laid_out(rows, sum(vocabulary[spec.label].values()), settings.n_trees)
+    n_rows = sum(vocabulary[spec.label].values())
     slots = vector_slots(spec, vocabulary, settings.one_hot)
+    rows = _padded(rows, max(slot.n_values for slot in slots) - n_rows)
+    if not settings.merge_repeats:
+        rows = _laid_out(rows, n_rows, settings.n_trees)
     points = _as_vectors(rows, slots, spec.label, len(vocabulary[spec.label]))
     with cached(points):
         classifier = _estimator(settings, slots).fit(points)
@@ -130,6 +133,17 @@ def _as_numbers(
     return records.select(*named(**numbers, _weight=weight))
 
 
+def _padded(rows: DataFrame, n_missing: int) -> DataFrame:
+    """Add weightless copies of a row, which change no split.
+
+    Spark ML wants as many rows as a feature has categories, and a fixed index may list more.
+    """
+    if n_missing <= 0:
+        return rows
+    no_weights = F.explode(F.array_repeat(F.lit(0.0), n_missing))
+    return rows.union(rows.limit(1).withColumn("_weight", no_weights))
+
+
 def _laid_out(rows: DataFrame, n_rows: int, n_trees: int) -> DataFrame:
     """Spread a small input over the cores. A large one has enough partitions and isn't shuffled.
 

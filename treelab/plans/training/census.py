@@ -12,6 +12,7 @@ occur among those. Besides `predictions` they write:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -241,14 +242,6 @@ def _classify(
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Train, score the test records, write all reports and return the stored predictions."""
-
-    def judge(stored: DataFrame) -> reports.Reports:
-        return {
-            "accuracy": reports.accuracy_report(stored, model),
-            "confusion_matrix": reports.confusion_report(stored, model),
-            "wrong_predictions": stored.where("label != predicted_label"),
-        }
-
     with cached(data.training, data.test):
         fitted = fit(data.training, data.spec, settings)
         model = fitted.model(_model_name(settings))
@@ -263,4 +256,12 @@ def _classify(
         }
         predictions = data.predictions(model)
         predictions = predictions.orderBy(*order_by) if order_by else predictions
-        return reports.write_with_reports(out, predictions, judge, about_model)
+        return reports.write_with_reports(out, predictions, partial(_judge, model), about_model)
+
+
+def _judge(model: TreeModel, predictions: DataFrame) -> reports.Reports:
+    return {
+        "accuracy": reports.accuracy_report(predictions, model),
+        "confusion_matrix": reports.confusion_report(predictions, model),
+        "wrong_predictions": predictions.where("label != predicted_label"),
+    }

@@ -20,18 +20,15 @@ from treelab.operators.splitting import stratified_split
 from treelab.operators.structure import rule_lines
 from treelab.operators.training import fit
 from treelab.plans.training import reports
-from treelab.session import cached
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
+from treelab.sources.shared_folder import checkpointed
 from treelab.sources.text_files import read_csv_with_header
 from treelab.spec import TreeSettings
 
 DEFAULT_TREE = TreeSettings(max_depth=5, max_bins=32)
 BALANCED_FOREST = TreeSettings(max_depth=5, max_bins=32, n_trees=20, balance_classes=True)
 
-_PROBLEM = f"""CASE WHEN {any_null(CREDIT.fields)} THEN 'missing_value'
-                    WHEN {CREDIT.label} IN (0, 1) THEN NULL ELSE 'unusable_label' END"""
-
 
 def credit_default_tree(
     spark: SparkSession,
@@ -52,7 +49,14 @@ def credit_default_tree(
         raise ValueError("give either a data folder or a CSV path")
     out = OutputFolder(spark, out_dir)
     rows = _read_csv(out, csv_path) if csv_path else read_input(spark, data_dir, "credit_accounts")
-    accounts, fractions = rows.distinct(), {0: fraction, 1: fraction}
+    usable, quarantine = _screen(rows)
+    split = stratified_split(usable, "account_id", "label", {0: fraction, 1: fraction}, seed)
+    model = _learn(split.where("side = 'train'"), settings, "default_tree", model_dir)
+
+    facts, score1 = ["account_id", "label", "side"], "if(side = 'test', probability[1], NULL)"
+    predictions = score(split, model, facts, ["probability"]).selectExpr(
+        *facts, f"int({score1} > 0.5) AS prediction", f"{score1} AS score1"
+    )
 
     def judge(stored: DataFrame) -> reports.Reports:
         sizes = named(
@@ -64,15 +68,8 @@ def credit_default_tree(
             "accuracy": reports.accuracy_report(held_out, model),
         }
 
-    with cached(accounts):
-        split = stratified_split(_usable(accounts), "account_id", "label", fractions, seed)
-        model = _learn(split.where("side = 'train'"), settings, "default_tree", model_dir)
-        facts, score1 = ["account_id", "label", "side"], "if(side = 'test', probability[1], NULL)"
-        predictions = score(split, model, facts, ["probability"]).selectExpr(
-            *facts, f"int({score1} > 0.5) AS prediction", f"{score1} AS score1"
-        )
-        others = {"rules": rule_lines(model.tables), "quarantine": _unusable(accounts)}
-        return reports.write_with_reports(out, predictions, judge, others)
+    others = {"rules": rule_lines(model.tables), "quarantine": quarantine}
+    return reports.write_with_reports(out, predictions, judge, others)
 
 
 def credit_balanced_forest(
@@ -87,22 +84,21 @@ def credit_balanced_forest(
     Accounts whose id is divisible by 5 are held out and scored; all others train the forest. Writes
     `predictions` and their `confusion_matrix`.
     """
-    out = OutputFolder(spark, out_dir)
-    accounts = read_input(spark, data_dir, "credit_accounts").distinct()
+    usable, quarantine = _screen(read_input(spark, data_dir, "credit_accounts"))
+    is_held_out = "account_id % 5 = 0"
+    model = _learn(usable.where(f"NOT {is_held_out}"), settings, "default_forest", model_dir)
+
+    facts = ["account_id", "label"]
+    predictions = score(usable.where(is_held_out), model, facts, ["probability"]).selectExpr(
+        *facts, "int(probability[1] > 0.5) AS prediction", "probability[1] AS score1"
+    )
 
     def judge(stored: DataFrame) -> reports.Reports:
         judged = stored.withColumnRenamed("label", "indexed_label")
         return {"confusion_matrix": reports.confusion_report(judged, model)}
 
-    with cached(accounts):
-        usable, is_held_out = _usable(accounts), "account_id % 5 = 0"
-        model = _learn(usable.where(f"NOT {is_held_out}"), settings, "default_forest", model_dir)
-        facts = ["account_id", "label"]
-        predictions = score(usable.where(is_held_out), model, facts, ["probability"]).selectExpr(
-            *facts, "int(probability[1] > 0.5) AS prediction", "probability[1] AS score1"
-        )
-        others = {"quarantine": _unusable(accounts)}
-        return reports.write_with_reports(out, predictions, judge, others)
+    out = OutputFolder(spark, out_dir)
+    return reports.write_with_reports(out, predictions, judge, {"quarantine": quarantine})
 
 
 def _read_csv(out: OutputFolder, path: str) -> DataFrame:
@@ -115,13 +111,17 @@ def _read_csv(out: OutputFolder, path: str) -> DataFrame:
     return rows.select("account_id", *named(**numbers))
 
 
-def _usable(accounts: DataFrame) -> DataFrame:
-    usable = accounts.where(f"{_PROBLEM} IS NULL")
-    return usable.selectExpr("account_id", *CREDIT.fields, f"int({CREDIT.label}) AS label")
-
-
-def _unusable(accounts: DataFrame) -> DataFrame:
-    return accounts.selectExpr("*", f"{_PROBLEM} AS reason").where("reason IS NOT NULL")
+def _screen(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account once: the usable ones with their `label`, and the others with a `reason`."""
+    accounts = checkpointed(rows.distinct()).selectExpr(
+        "*",
+        f"""CASE WHEN {any_null(CREDIT.fields)} THEN 'missing_value'
+                 WHEN {CREDIT.label} IN (0, 1) THEN NULL ELSE 'unusable_label' END AS reason""",
+    )
+    usable = accounts.where("reason IS NULL").selectExpr(
+        "account_id", *CREDIT.fields, f"int({CREDIT.label}) AS label"
+    )
+    return usable, accounts.where("reason IS NOT NULL")
 
 
 def _learn(

@@ -7,6 +7,8 @@ Both jobs write `predictions` and these reports, in which the forest's answer co
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS_CORE
@@ -43,15 +45,6 @@ def census_forest_surrogate(
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)
     keep = ["record_id", "indexed_label"]
-
-    def judge(stored: DataFrame) -> reports.Reports:
-        by_forest = stored.withColumnRenamed("forest_prediction", "prediction")
-        return {
-            "accuracy": reports.accuracy_report(by_forest, forest),
-            "confusion_matrix": reports.confusion_report(by_forest, forest),
-            **_agreement_reports(stored, surrogate),
-        }
-
     with cached(data.training, data.test):
         training = complete_records(data.training, data.spec)
         fitted = fit(training, data.spec, forest_settings)
@@ -64,6 +57,7 @@ def census_forest_surrogate(
             **data.left_out(forest),
         }
         predictions = _with_surrogate(data.predictions(forest), surrogate, keep)
+        judge = partial(_judge_both, forest, surrogate)
         stored = reports.write_with_reports(out, predictions, judge, about_models)
     measured = out.read("fidelity").select("fidelity").scalar().alias("fidelity")
     return stored.select(*keep, "forest_prediction", "surrogate_prediction", measured)
@@ -86,7 +80,7 @@ def saved_forest_surrogate_fit(
     stored = reports.write_with_reports(
         OutputFolder(spark, out_dir),
         _with_surrogate(by_forest, surrogate, ["record_id"]),
-        lambda predictions: _agreement_reports(predictions, surrogate),
+        partial(_judge_surrogate, surrogate),
         _surrogate_reports(surrogate),
     )
     return stored.select("record_id", "forest_label", "surrogate_leaf", "surrogate_label")
@@ -104,7 +98,16 @@ def _with_surrogate(by_forest: DataFrame, surrogate: TreeModel, keep: list[str])
     )
 
 
-def _agreement_reports(predictions: DataFrame, surrogate: TreeModel) -> reports.Reports:
+def _judge_both(forest: TreeModel, surrogate: TreeModel, predictions: DataFrame) -> reports.Reports:
+    by_forest = predictions.withColumnRenamed("forest_prediction", "prediction")
+    return {
+        "accuracy": reports.accuracy_report(by_forest, forest),
+        "confusion_matrix": reports.confusion_report(by_forest, forest),
+        **_judge_surrogate(surrogate, predictions),
+    }
+
+
+def _judge_surrogate(surrogate: TreeModel, predictions: DataFrame) -> reports.Reports:
     against_forest = predictions.selectExpr(
         "forest_prediction AS indexed_label", "surrogate_prediction AS prediction"
     )
