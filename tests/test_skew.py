@@ -38,7 +38,7 @@ def test_attach_matches_a_lookup(spark, rows, frame, monkeypatch, broadcast_byte
 
 
 def test_salting_splits_only_frequent_keys(rows, frame):
-    salting = joins.Salting.measure(frame, ["key"])
+    salting = joins.Salting.measure(frame, ["key"], n_partitions=8)
     assert {row.key for row in salting.frequent.collect()} == {"hot", None}
     parts = Counter(rows_of(salting.deal(frame).select("key", "_salt")))
     assert max(parts.values()) < len(rows) / 12

@@ -11,6 +11,7 @@ that no split improves hands all its records to the left, so every leaf lies on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,9 @@ MAX_DEPTH = 8
 
 MIN_GAIN = 1e-12
 
+# Histograms take little space but much time, so tasks are sized by records and not by bytes.
+MAX_RECORDS_PER_TASK = 2_000_000
+
 _UNSEEN = -1
 _BEYOND_ALL_CODES = 2**31 - 1
 
@@ -79,17 +83,21 @@ def train_per_group(
     records = complete_records(records, spec).select(*map(quoted, [group, *spec.columns]))
     records = records.where(f"{quoted(group)} IS NOT NULL")
     with cached(records):
-        vocabulary, salting = fit_vocabulary(records, spec), Salting.measure(records, [group])
+        vocabulary = fit_vocabulary(records, spec)
+        class_sizes = vocabulary[spec.label]
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, math.ceil(sum(class_sizes.values()) / MAX_RECORDS_PER_TASK))
+        salting = Salting.measure(records, [group], n_tasks)
         coded = records.selectExpr(
             quoted(group),
-            f"{index_of(spec.label, vocabulary[spec.label])} AS class_no",
+            f"{index_of(spec.label, class_sizes)} AS class_no",
             f"{_codes(spec, vocabulary)} AS codes",
         )
-        points = salting.deal(coded).repartition(quoted(group), "_salt")
+        points = salting.deal(coded).repartition(n_tasks, quoted(group), "_salt")
 
         def split_level(arrived: DataFrame, depth: int) -> DataFrame:
-            n_classes = len(vocabulary[spec.label])
-            return _best_splits(_descended(arrived, depth), group, len(spec.categorical), n_classes)
+            counts = _histograms(_descended(arrived, depth), group, len(class_sizes), n_tasks)
+            return _best_splits(counts, group, len(spec.categorical), len(class_sizes))
 
         with cached(points):
             roots = split_level(points, 0).where(f"n_records >= {int(min_records)}")
@@ -122,7 +130,7 @@ def _descended(points: DataFrame, depth: int) -> DataFrame:
     return placed
 
 
-def _histograms(points: DataFrame, group: str, n_classes: int) -> DataFrame:
+def _histograms(points: DataFrame, group: str, n_classes: int, n_tasks: int) -> DataFrame:
     """Class counts `n0`, `n1`, ... per node, feature and code, partitioned by group.
 
     Counting within each salt needs no shuffle, so one shuffle serves to merge and to search them.
@@ -130,12 +138,12 @@ def _histograms(points: DataFrame, group: str, n_classes: int) -> DataFrame:
     cell = [quoted(group), "node_no", "feature_no", "code"]
     values = points.selectExpr("*", "posexplode(codes) AS (feature_no, code)")
     counts = {f"n{no}": f"count_if(class_no = {no})" for no in range(n_classes)}
-    parts = values.groupBy(*cell, "_salt").agg(*named(**counts)).repartition(quoted(group))
+    parts = values.groupBy(*cell, "_salt").agg(*named(**counts)).repartition(n_tasks, quoted(group))
     return parts.groupBy(*cell).agg(*named(**{name: f"sum({name})" for name in counts}))
 
 
-def _best_splits(points: DataFrame, group: str, n_categorical: int, n_classes: int) -> DataFrame:
-    """For each node that points have reached: `n_records`, its `split` and both sides' counts.
+def _best_splits(counts: DataFrame, group: str, n_categorical: int, n_classes: int) -> DataFrame:
+    """From `_histograms`: each node's `n_records`, its `split` and both sides' counts.
 
     Categories are lined up by their share of class 0 and cut like numbers. For two classes that
     finds the best of all subsets (Breiman et al., 1984).
@@ -146,7 +154,7 @@ def _best_splits(points: DataFrame, group: str, n_categorical: int, n_classes: i
     so_far = f"""PARTITION BY {", ".join(node)}, feature_no
         ORDER BY if({is_categorical}, n0 / ({" + ".join(own)}), 0), code
         ROWS BETWEEN UNBOUNDED PRECEDING AND"""
-    cuts = _histograms(points, group, n_classes).selectExpr(
+    cuts = counts.selectExpr(
         "*",
         f"row_number() OVER ({so_far} CURRENT ROW) AS place",
         *(f"sum({n}) OVER ({so_far} CURRENT ROW) AS {name}" for n, name in zip(own, left)),

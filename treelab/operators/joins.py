@@ -34,7 +34,8 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "lef
     n_bytes = facts.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if n_bytes <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(facts), on, how)
-    salting = Salting.measure(rows, on)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salting = Salting.measure(rows, on, n_partitions)
     return join_on(salting.deal(rows), salting.repeat(facts), [*on, "_salt"], how).drop("_salt")
 
 
@@ -50,9 +51,9 @@ class Salting:
     frequent: DataFrame
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+    def measure(cls, rows: DataFrame, on: Sequence[str], n_partitions: int) -> Salting:
+        """Find the keys that would unbalance a shuffle of `rows` into `n_partitions`."""
         sizes = rows.groupBy(*map(quoted, on)).agg(F.count("*").alias("_size"))
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_parts = n_partitions / SALTED_SHARE_OF_PARTITION
         share = F.col("_size") / sizes.select(F.sum("_size")).scalar()
         salts = sizes.withColumn("_n_salts", F.ceil(share * n_parts).cast("int")).drop("_size")
