@@ -17,14 +17,18 @@ DEFINED = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_sample_tables(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_definition(name))
+@pytest.fixture(scope="module", params=DEFINED)
+def defined(request):
+    """The name of a job. Its tests run one after the other and so share its generated code."""
+    return request.param
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_on_awkward_tables(spark, awkward_dir, many_tasks, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_definition(name))
+def test_job_on_sample_tables(spark, data_dir, defined):
+    assert_matches_sql(JOBS[defined](spark, data_dir), data_dir, sql_definition(defined))
+
+
+def test_job_on_awkward_tables(spark, awkward_dir, many_tasks, defined):
+    assert_matches_sql(JOBS[defined](spark, awkward_dir), awkward_dir, sql_definition(defined))
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treelab.functions.expressions import constant_text
 from treelab.functions.routing import Router
 from treelab.session import concurrently
-from treelab.sources.folders import is_finished, marking_writer
+from treelab.sources.folders import entry_names, is_finished, marking_writer
 from treelab.sources.inputs import read_input
 from treelab.sources.literal_rows import fetch_bounded
 
@@ -44,6 +44,12 @@ class ModelTables:
         """Whether a `save` to `folder` has run to its end."""
         return all(is_finished(spark, f"{folder}/{name}.parquet") for name in TABLE_NAMES)
 
+    @staticmethod
+    def require_none_in(spark: SparkSession, folder: str) -> None:
+        """Refuse a folder that `save` would refuse, before any time is spent on training."""
+        if set(entry_names(spark, folder)) & {f"{name}.parquet" for name in TABLE_NAMES}:
+            raise FileExistsError(f"{folder} already holds a model; choose a new folder")
+
     def save(self, folder: str) -> None:
         """Write the tables. Saved models never change, so a folder that has some is refused."""
         writes = [

@@ -61,14 +61,18 @@ def score_correct_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_fidelity(
-    spark: SparkSession, data_dir: str, surrogate: str = "old_surrogate", forest: str = "old_forest"
+    spark: SparkSession,
+    data_dir: str,
+    surrogate_name: str = "old_surrogate",
+    forest_name: str = "old_forest",
 ) -> DataFrame:
     """Sum up in one row how well a surrogate's logged predictions stand in for a forest's.
 
     A `fidelity` or `r_squared` of 1 means that they agree on every record that both scored.
     """
     log = read_input(spark, data_dir, "score_log")
-    return evaluation.fidelity(evaluation.pair_predictions(log, "record_id", surrogate, forest))
+    pairs = evaluation.pair_predictions(log, "record_id", surrogate_name, forest_name)
+    return evaluation.fidelity(pairs)
 
 
 def score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def census_income_tree(
     model_dir: str | None = None,
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
-    """Train the income tree on the core features, then score, evaluate and explain it.
+    """Predict the income band of each test record with one readable tree, and report on it.
 
     Also writes `partial_dependence`: the mean score for each education and marital status. With a
     `model_dir` the model is saved there, for the jobs that score and explain saved models.
@@ -78,7 +78,10 @@ def census_income_forest(
     model_dir: str | None = None,
     settings: TreeSettings = INCOME_FOREST,
 ) -> DataFrame:
-    """Train the 50-tree income forest on the core features, then score, evaluate and explain it."""
+    """Predict the income band of each test record with a forest, and report on it.
+
+    It is more accurate than the single tree and harder to read. Inputs and reports are the same.
+    """
     return census_income_tree(spark, data_dir, out_dir, train_csv, test_csv, model_dir, settings)
 
 
@@ -92,7 +95,7 @@ def census_lines_tree(
     settings: TreeSettings = ALL_FIELDS_TREE,
     record: dict | None = None,
 ) -> DataFrame:
-    """Parse census lines, train a tree on all 14 fields and give the test lines' expanded scores.
+    """Go from raw census lines to each test line's class counts, by a tree on all 14 fields.
 
     The predictions are written in ascending order of age, and `feature_positions` lists the field
     behind each feature number. An unlabelled `record`, given by field name, is scored into
@@ -123,7 +126,10 @@ def census_lines_forest(
     model_dir: str | None = None,
     settings: TreeSettings = ALL_FIELDS_FOREST,
 ) -> DataFrame:
-    """Parse census lines, train a 20-tree forest on all 14 fields, then score and evaluate it."""
+    """Go from raw census lines to each test line's predicted label, by a forest on all 14 fields.
+
+    The forest is small, which makes this the quickest way to try one on new files.
+    """
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS, data_dir, train_csv, test_csv, as_lines=True)
     predictions = _classify(data, settings, out, model_dir)
@@ -183,6 +189,7 @@ def save_income_model(
 
     Returns its catalog row. `score_requests` scores from that folder without training again.
     """
+    ModelTables.require_none_in(spark, model_dir)
     tables = _fitted(spark, data_dir, settings).tables(_model_name(settings))
     tables.save(model_dir)
     return tables.catalog
@@ -242,6 +249,8 @@ def _classify(
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Train, score the test records, write all reports and return the stored predictions."""
+    if model_dir:
+        ModelTables.require_none_in(out.spark, model_dir)
     with cached(data.training, data.test):
         fitted = fit(data.training, data.spec, settings)
         model = fitted.model(_model_name(settings))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treelab.datasets import CREDIT
 from treelab.functions.cleaning import finite
 from treelab.functions.expressions import any_null, named
-from treelab.model import TreeModel
+from treelab.model import ModelTables, TreeModel
 from treelab.operators.parsing import with_row_ids
 from treelab.operators.scoring import score
 from treelab.operators.splitting import stratified_split
@@ -40,7 +40,7 @@ def credit_default_tree(
     fraction: float = 0.8,
     seed: int = 100,
 ) -> DataFrame:
-    """Sample each class of accounts for training, learn a tree and score the held-out accounts.
+    """Estimate the chance of default of held-out accounts, by a tree on a stratified sample.
 
     Reads a data folder or CSV files with a header. Writes `predictions`, `label_counts` (whose
     row with a null label is the total), `accuracy` and `rules`.
@@ -128,6 +128,8 @@ def _learn(
     training: DataFrame, settings: TreeSettings, name: str, model_dir: str | None
 ) -> TreeModel:
     """Train a model whose class index is the label, whichever label is commoner."""
+    if model_dir:
+        ModelTables.require_none_in(training.sparkSession, model_dir)
     fitted = fit(training, replace(CREDIT, label="label"), settings, {"label": ("0", "1")})
     model = fitted.model(name)
     if model_dir:

@@ -33,7 +33,10 @@ TRAIN_FRACTION = 0.8
 def shape_tree_random_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
 ) -> DataFrame:
-    """Split furniture at random, learn shape from height and predict the held-out records."""
+    """Tell shapes from heights, by a tree that learns from a random four fifths of the furniture.
+
+    Every record comes back with its `side`; only those on the test side get a `predicted_shape`.
+    """
     out = OutputFolder(spark, out_dir)
     return _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed)[0]
 
@@ -41,7 +44,7 @@ def shape_tree_random_split(
 def shape_tree_stratified(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 100
 ) -> DataFrame:
-    """Sample each shape for training, learn shape from height and predict all remaining records."""
+    """Tell shapes from heights, by a tree that learns from four fifths of each shape."""
     out = OutputFolder(spark, out_dir)
     return _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed, stratify=True)[0]
 
@@ -49,7 +52,7 @@ def shape_tree_stratified(
 def shape_tree_one_hot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 100
 ) -> DataFrame:
-    """Sample each shape, learn it from the one-hot hand rest and predict the held-out records.
+    """Tell shapes from one-hot hand rests, by a tree that learns from four fifths of each shape.
 
     A hand rest that training never saw gets no prediction.
     """
@@ -64,7 +67,7 @@ def shape_tree_height_grid(
     seed: int = 1,
     n_heights: int = 40,
 ) -> DataFrame:
-    """Train the height tree and score a `grid` of heights, to show where one shape gives way."""
+    """Map out the height tree: write its shape and probability at each whole height as `grid`."""
     out = OutputFolder(spark, out_dir)
     _, model = _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed)
     heights = spark.range(0, n_heights, numPartitions=1).selectExpr("double(id) AS height")

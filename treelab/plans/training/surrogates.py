@@ -37,7 +37,7 @@ def census_forest_surrogate(
     forest_settings: TreeSettings = INCOME_FOREST,
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
-    """Train the income forest, fit a tree to its predictions and measure how well it follows.
+    """Train the income forest and a small tree that imitates it, and compare their answers.
 
     Reads a data folder or headerless CSV files. Also writes the forest's own `accuracy`,
     `confusion_matrix` and `feature_importances`, the `category_index` and the `quarantine`.
@@ -71,7 +71,10 @@ def saved_forest_surrogate_fit(
     model_name: str = "income_forest",
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
-    """Explain a saved forest by fitting a new tree to its predictions on today's training data."""
+    """Boil a saved forest down to one small tree, taught by the forest's own answers.
+
+    No true labels are needed. Each test record gets both models' labels and the small tree's leaf.
+    """
     forest = load_model(spark, model_dir or data_dir, model_name)
     training = census_records(spark, data_dir, "train", forest.fields)
     surrogate = fit_surrogate(training, forest, settings).model("income_surrogate")

@@ -27,7 +27,7 @@ _REQUEST_ORDER = ("requested_at", "request_id")
 def stream_census_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load census lines as they land: valid ones typed into `accepted`, the rest into `quarantine`.
+    """Sort arriving census lines into the typed table `accepted` and the `quarantine`.
 
     Returns what the two tables hold of each file.
     """
@@ -133,15 +133,17 @@ def stream_surrogate_agreement(
     data_dir: str,
     out_dir: str | None = None,
     every: str | None = None,
-    surrogate: str = "old_surrogate",
-    forest: str = "old_forest",
+    surrogate_name: str = "old_surrogate",
+    forest_name: str = "old_forest",
 ) -> DataFrame:
     """Keep a daily count of surrogate against forest predictions in `daily_agreement`.
 
     The two entries of a record may arrive in any order and any time apart. Until the forest's has
-    come, the record counts under a null `forest_prediction`.
+    come, the record counts under a null `forest_prediction`. A count that has fallen back to 0
+    stays in the table but is not returned.
     """
-    changes = pairing_changes(stream_input(spark, data_dir, "score_log"), surrogate, forest)
+    log = stream_input(spark, data_dir, "score_log")
+    changes = pairing_changes(log, surrogate_name, forest_name)
     keys = ["scored_on", "surrogate_prediction", "forest_prediction"]
     out, sums = OutputFolder(spark, out_dir), {"n_records": "sum(change)"}
     cells = sum_into(out, "daily_agreement", changes, keys, sums, every=every)
