@@ -1,3 +1,5 @@
+import pytest
+
 from tests.awkward_data import ODD_TEXTS
 from tests.support import rows_of
 from treelab.functions.expressions import constant_text, index_of, quoted, select_once, value_at
@@ -11,11 +13,13 @@ def test_any_text_survives_as_a_constant(spark):
     assert list(spark.range(1).selectExpr(*map(constant_text, TEXTS)).first()) == TEXTS
 
 
-def test_value_at_undoes_index_of(spark):
-    texts = literal_frame(spark, [[text] for text in [*TEXTS, "absent", None]], "text string")
-    index = index_of("text", TEXTS)
-    found = rows_of(texts.selectExpr(index, value_at(index, TEXTS)))
-    assert found == [*enumerate(TEXTS), (None, None), (None, None)]
+@pytest.mark.parametrize("n_more", [0, 3000], ids=["short list", "long list"])
+def test_value_at_undoes_index_of(spark, n_more):
+    listed = [*TEXTS, *(f"value {no}" for no in range(n_more))]
+    texts = literal_frame(spark, [[text] for text in [*listed, "absent", None]], "text string")
+    index = index_of("text", listed)
+    found = rows_of(texts.selectExpr(index, value_at(index, listed)))
+    assert found == [*enumerate(listed), (None, None), (None, None)]
 
 
 def test_odd_column_names_can_be_selected(spark):

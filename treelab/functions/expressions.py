@@ -7,11 +7,16 @@ the JVM, where the same expression built from `Column` objects takes hundreds.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A longer list of values is spread over buckets by a checksum, and only one bucket is searched.
+MAX_SEARCHED_VALUES = 200
+VALUES_PER_BUCKET = 16
+
 
 def quoted(name: str) -> str:
     """A column name, safe to use in SQL even with hyphens, dots or spaces in it."""
@@ -36,8 +41,17 @@ def constant_text(value: str) -> str:
 
 def index_of(column: str, values: Iterable[str]) -> str:
     """The position, from 0, of a column's value among `values`; null if it isn't among them."""
-    position = f"array_position({constant_array(values)}, string({quoted(column)}))"
-    return f"(int(nullif({position}, 0)) - 1)"
+    text, values = f"string({quoted(column)})", list(values)
+    if len(values) <= MAX_SEARCHED_VALUES:
+        return f"(int(nullif(array_position({constant_array(values)}, {text}), 0)) - 1)"
+
+    buckets = [{} for _ in range(len(values) // VALUES_PER_BUCKET)]
+    for index, value in enumerate(values):
+        buckets[zlib.crc32(value.encode()) % len(buckets)].setdefault(value, index)
+    bucket_no = f"int(crc32(binary({text})) % {len(buckets)})"
+    members = value_at(bucket_no, (list(bucket) for bucket in buckets), "array<string>")
+    indexes = value_at(bucket_no, (list(bucket.values()) for bucket in buckets), "array<int>")
+    return f"get({indexes}, int(array_position({members}, {text})) - 1)"
 
 
 def value_at(index: str, values: Iterable, element_type: str = "string") -> str:
