@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def assert_scores_odd_rows(spark, model):
 
 def test_insults_count_at_the_end_of_a_very_long_text_and_in_any_case(spark):
     rng, model = random.Random(12), trained(spark, train_toxicity, prose, toxic_text)
-    toxic = [toxic_text(rng, 5), toxic_text(rng, 99).upper(), toxic_text(rng, 50_000)]
+    tirade = " ".join([prose(rng, 50_000), *INSULTS * 5])
+    toxic = [toxic_text(rng, 5), toxic_text(rng, 99).upper(), tirade]
     assert min(scores_of(spark, model, toxic)) > 0.5
     assert max(scores_of(spark, model, [prose(rng, n) for n in (5, 99, 50_000)])) < 0.5
     assert_scores_odd_rows(spark, model)
@@ -99,6 +101,8 @@ def test_labels_are_matched_alike_with_and_without_a_broadcast(spark, monkeypatc
 def test_the_jobs_predict_labels_that_they_never_saw(
     spark, data_dir, tmp_path, job, label, fold, threshold
 ):
+    # The smaller sample holds out only six toxic texts, too few to measure a rate on.
+    data_dir = str(Path(data_dir).with_name("sf0.1"))
     truth = recipe.read_table(spark, data_dir, "labels")
     scored = records_of(job(spark, data_dir).join(truth, "doc_id", "left"))
     for row in scored:
@@ -107,10 +111,11 @@ def test_the_jobs_predict_labels_that_they_never_saw(
     judged = [row for row in scored if row["held_out"] and row[label] is not None]
     for value in (0, 1):
         answers = [row["predicted"] for row in judged if row[label] == value]
-        assert answers.count(value) >= 0.8 * len(answers)
+        assert answers.count(value) >= 0.9 * len(answers)
 
     flipped = F.when(recipe.Fold(*fold).holds(), 1 - F.col(label)).otherwise(F.col(label))
     truth.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     again = job(spark, str(tmp_path)).select("doc_id", "score")
-    assert dict(rows_of(again)) == pytest.approx({row["doc_id"]: row["score"] for row in scored})
+    scores = {row["doc_id"]: row["score"] for row in scored}
+    assert dict(rows_of(again)) == pytest.approx(scores)

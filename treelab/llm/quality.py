@@ -2,7 +2,7 @@
 
 One dictionary is built from good text and one from bad. A text is compressed with both, chunk by
 chunk, because in one long stream the text's own past would soon matter more than the dictionary.
-The bytes that the good dictionary saves, per byte of text, are turned into a probability by a
+The bits that the good dictionary saves, per byte of text, are turned into a probability by a
 logistic curve that is fitted on labelled texts which the dictionaries have not seen.
 """
 
@@ -47,14 +47,14 @@ class Dictionaries:
     good: bytes
 
     def measurer(self) -> Callable[[bytes], list[float]]:
-        """A function that gives a text's normalised saving, and the share of the prior in it."""
+        """A function that gives a text's saving in bits per byte, and the prior's share in it."""
         bad, good = map(self._compressor, (self.bad, self.good))
         step, prior = self.settings.chunk_bytes, self.settings.prior_bytes
 
         def measure(text: bytes) -> list[float]:
             chunks = (text[start : start + step] for start in range(0, len(text), step))
             saved = sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for chunk in chunks)
-            return [saved / (len(text) + prior), prior / (len(text) + prior)]
+            return [8 * saved / (len(text) + prior), prior / (len(text) + prior)]
 
         return measure
 
@@ -107,8 +107,7 @@ def train_quality(
         measures = text_column(F.col("text"), dictionaries.measurer, "array<double>")
         measured = calibrating.select("label", array_to_vector(measures).alias("features"))
         # A slight penalty keeps the curve finite when the classes don't overlap.
-        penalty = 0.02 / max(calibrating.count(), 1)
-        weights, intercept = fit_logistic(scratch.store(measured), 2, regParam=penalty)
+        weights, intercept = fit_logistic(scratch.store(measured), n_features=2, penalty=0.02)
     return QualityModel(dictionaries, weights, intercept)
 
 

@@ -38,16 +38,18 @@ def class_totals(examples: DataFrame, value: Column) -> tuple[int, int]:
     return totals.get(0, 0), totals.get(1, 0)
 
 
-def fit_logistic(examples: DataFrame, n_features: int, **settings) -> tuple[np.ndarray, float]:
+def fit_logistic(examples: DataFrame, n_features: int, penalty: float) -> tuple[np.ndarray, float]:
     """The weights and the intercept of a logistic regression of `label` on `features`.
 
+    The squared weights are penalised on the features' own scales, since those scales carry meaning.
     Without features or without both classes, the model is the share of class 1, smoothed by one
     example of each class.
     """
     n_negative, n_positive = class_totals(examples, F.lit(1))
     if not (n_features and n_negative and n_positive):
         return np.zeros(n_features), math.log((n_positive + 1) / (n_negative + 1))
-    model = LogisticRegression(family="binomial", **settings).fit(examples)
+    per_example = penalty / (n_negative + n_positive)
+    model = LogisticRegression(regParam=per_example, standardization=False).fit(examples)
     return model.coefficients.toArray(), model.intercept
 
 

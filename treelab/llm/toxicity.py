@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression on character n-grams with naive Bayes scaling.
 
-A feature is the presence of a hashed character n-gram anywhere in the lower-cased text, so a few
-words decide even in a long text. Its value is the log-count ratio of naive Bayes: the log of how
-much more often toxic texts hold it than others. Under an even penalty on the weights, the
-regression thus trusts the n-grams that naive Bayes trusts (Wang and Manning, 2012).
+A feature is a hashed character n-gram of the lower-cased text. Its strength grows slowly with its
+count and fades slowly with the text's length, since a long text holds many n-grams by chance. That
+strength is scaled by the log-count ratio of naive Bayes: the log of how much more often toxic texts
+hold the n-gram than others. Under an even penalty on the weights, the regression thus trusts the
+n-grams that naive Bayes trusts (Wang and Manning, 2012).
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from treelab.llm.arrays import run_starts
 from treelab.llm.documents import text_bytes
 from treelab.llm.supervised import class_totals, fit_logistic, labelled_texts, sigmoid, text_column
 from treelab.llm.tables import Scratch
@@ -27,6 +27,9 @@ from treelab.llm.tasks import Columns, Record, map_partitions, text_blocks
 HASH_BITS = 22
 BLOCK_BYTES = 4 * 2**20
 
+# Beyond about this length, a feature's strength falls with the fourth root of the length.
+FADING_BYTES = 2000
+
 # An odd multiplier near 2**32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -37,12 +40,12 @@ class ToxicitySettings:
 
     The model keeps the n-grams whose chi-squared statistic reaches `min_evidence`: at least the
     `min_features` and at most the `max_features` strongest. `smoothing` is the number of made-up
-    texts that hold every n-gram, and `penalty` weighs the regression's elastic net.
+    texts that hold every n-gram, and `penalty` weighs the squares of the regression's weights.
     """
 
     shortest: int = 3
-    longest: int = 5
-    min_evidence: float = 30.0
+    longest: int = 6
+    min_evidence: float = 15.0
     min_features: int = 64
     max_features: int = 2**16
     smoothing: float = 1.0
@@ -64,7 +67,12 @@ class ToxicityModel:
 
     def _scorer(self) -> Callable[[bytes], float]:
         features_of = _feature_finder(self.buckets, self.settings)
-        return lambda text: sigmoid(self.intercept + self.weights[features_of(text)].sum())
+
+        def score(text: bytes) -> float:
+            present, strengths = features_of(text)
+            return sigmoid(self.intercept + self.weights[present] @ strengths)
+
+        return score
 
 
 def train_toxicity(
@@ -83,14 +91,7 @@ def train_toxicity(
         buckets, ratios = log_count_ratios(examples, settings)
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         vectors = map_partitions(examples, partial(_vectors, buckets, ratios, settings), schema)
-        weights, intercept = fit_logistic(
-            scratch.store(vectors),
-            len(buckets),
-            regParam=settings.penalty / max(examples.count(), 1),
-            elasticNetParam=0.5,
-            # Standardising the features would undo their scaling.
-            standardization=False,
-        )
+        weights, intercept = fit_logistic(scratch.store(vectors), len(buckets), settings.penalty)
     return ToxicityModel(settings, buckets, weights * ratios, intercept)
 
 
@@ -137,31 +138,28 @@ def ngram_buckets(text: bytes, settings: ToxicitySettings) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_starts(values[None])]
-
-
 def _count(settings: ToxicitySettings, examples: Iterator[Record]) -> Iterator[Columns]:
     """The number of a partition's texts of either class that hold each bucket."""
     counts = np.zeros((2, 2**HASH_BITS), dtype=np.int32)
     for example in examples:
-        counts[example["label"]][_distinct(ngram_buckets(example["text"], settings))] += 1
+        # An index that is repeated is still raised only once.
+        counts[example["label"]][ngram_buckets(example["text"], settings)] += 1
     buckets = np.flatnonzero(counts.any(axis=0))
     yield {"bucket": buckets, "clean": counts[0, buckets], "toxic": counts[1, buckets]}
 
 
 def _feature_finder(
     buckets: np.ndarray, settings: ToxicitySettings
-) -> Callable[[bytes], np.ndarray]:
-    """A function that lists, in order, the positions of those `buckets` that a text holds."""
+) -> Callable[[bytes], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the sorted positions and the strengths of a text's `buckets`."""
     positions = np.full(2**HASH_BITS, -1, dtype=np.int32)
     positions[buckets] = np.arange(len(buckets))
     is_kept = positions >= 0
 
-    def features_of(text: bytes) -> np.ndarray:
+    def features_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         found = ngram_buckets(text, settings)
-        return _distinct(positions[found[is_kept.take(found)]])
+        present, counts = np.unique(positions[found[is_kept.take(found)]], return_counts=True)
+        return present, np.log2(1 + counts) / (1 + len(text) / FADING_BYTES) ** 0.25
 
     return features_of
 
@@ -172,7 +170,7 @@ def _vectors(
     features_of = _feature_finder(buckets, settings)
     for block in text_blocks(examples, BLOCK_BYTES):
         sparse_vectors = [
-            {"type": 0, "size": len(buckets), "indices": present, "values": ratios[present]}
-            for present in map(features_of, block["text"])
+            {"type": 0, "size": len(buckets), "indices": at, "values": ratios[at] * strengths}
+            for at, strengths in map(features_of, block["text"])
         ]
         yield {"label": block["label"], "features": sparse_vectors}
