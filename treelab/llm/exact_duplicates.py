@@ -85,13 +85,13 @@ def _merge_tree(rows: DataFrame, id_flip: np.uint64, fan_in: int) -> DataFrame:
     n_rows, last_holder = rows.selectExpr("count(*)", "coalesce(max(holder), 0)").first()
     n_lanes = max(shuffle_partitions(rows), math.ceil(n_rows / LANE_ENTRIES))
     runs = map_partitions(rows.drop("text_hash"), partial(_first_runs, n_lanes, id_flip), _RUNS)
-    span = 1
-    while span <= max(last_holder, 1):
-        span *= fan_in
+    span = fan_in
+    while span <= last_holder:
         sent = runs.withColumn("holder", F.col("holder") - F.col("holder") % span)
         runs = map_groups(sent, ["lane", "holder"], _merge_runs, _RUNS)
+        span *= fan_in
     schema = "fingerprint binary, keep_id long, keep_row long, group_size long"
-    return map_partitions(runs, partial(_repeated_texts, id_flip), schema)
+    return map_groups(runs, ["lane"], partial(_merge_at_root, id_flip), schema)
 
 
 def _fingerprints(ignore_case: bool, rows: Iterator[Record]) -> Iterator[Columns]:
@@ -142,13 +142,12 @@ def _merged(runs: bytes) -> np.ndarray:
     return firsts
 
 
-def _repeated_texts(id_flip: np.uint64, runs: Iterator[Record]) -> Iterator[Columns]:
-    for run in runs:
-        entries = np.frombuffer(run["entries"], _ENTRY)
-        entries = entries[entries["copies"] > 1]
-        yield {
-            "fingerprint": entries["fingerprint"].tolist(),
-            "keep_id": pa.array((entries["id"] ^ id_flip).view(np.int64), mask=entries["no_id"]),
-            "keep_row": entries["row_no"].astype(np.int64),
-            "group_size": entries["copies"].astype(np.int64),
-        }
+def _merge_at_root(id_flip: np.uint64, runs: Iterator[Record]) -> Iterator[Columns]:
+    entries = _merged(b"".join(run["entries"] for run in runs))
+    entries = entries[entries["copies"] > 1]
+    yield {
+        "fingerprint": entries["fingerprint"].tolist(),
+        "keep_id": pa.array((entries["id"] ^ id_flip).view(np.int64), mask=entries["no_id"]),
+        "keep_row": entries["row_no"].astype(np.int64),
+        "group_size": entries["copies"].astype(np.int64),
+    }
