@@ -122,6 +122,9 @@ def _log_entries(rows: list[dict]) -> list[dict]:
         for no, (probability, label, prediction) in enumerate(cases)
     ]
     unjudged = rows[0] | {"model_name": "never_judged", "prediction": None}
+    mistake = rows[0] | {"indexed_label": 0, "prediction": 1}
+    names = "", "_", "_x", "\n", "__HIVE_DEFAULT_PARTITION__"
+    odd += [mistake | {"model_name": name} for name in names]
     return [*odd, unjudged, *[rows[1]] * 200, *odd[::5]]
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -22,6 +25,9 @@ class PlainModel:
 
     @classmethod
     def read(cls, folder: str, name: str) -> PlainModel:
+        if manifests := sorted(Path(folder).glob("_manifests/*.json")):
+            folder = f"{folder}/{json.loads(manifests[-1].read_text())['in_service']}"
+
         def rows(table: str) -> list[dict]:
             chosen = [("model_name", "=", name)]
             return pq.read_table(f"{folder}/{table}.parquet", filters=chosen).to_pylist()
@@ -99,16 +105,17 @@ class PlainModel:
             for field, listed in self.categories.items()
         )
 
+    def goes_left(self, record: dict, split: dict) -> bool:
+        field = list(self.categories)[split["feature_no"]]
+        if split["n_categories"] < 0:
+            return record[field] <= split["split_values"][0]
+        return self.categories[field].index(record[field]) in split["split_values"]
+
     def path(self, record: dict, tree_no: int = 0) -> list[dict]:
-        fields, nodes = list(self.categories), self.trees[tree_no]
+        nodes = self.trees[tree_no]
         path = [nodes[0]]
         while (node := path[-1])["left_no"] >= 0:
-            field = fields[node["feature_no"]]
-            if node["n_categories"] < 0:
-                goes_left = record[field] <= node["split_values"][0]
-            else:
-                goes_left = self.categories[field].index(record[field]) in node["split_values"]
-            path.append(nodes[node["left_no" if goes_left else "right_no"]])
+            path.append(nodes[node["left_no" if self.goes_left(record, node) else "right_no"]])
         return path
 
     def raw_scores(self, record: dict) -> list[float]:
@@ -124,3 +131,27 @@ class PlainModel:
     def predicted_label(self, record: dict) -> str:
         raw = self.raw_scores(record)
         return next(name for name, r in zip(self.class_names, raw) if r >= max(raw) - 1e-9)
+
+    def importances(self) -> dict[str, float]:
+        shares = dict.fromkeys(self.categories, 0.0)
+        for nodes in self.trees:
+            splits = [node for node in nodes if node["left_no"] >= 0]
+            gains = [split["gain"] * sum(split["class_counts"]) for split in splits]
+            for split, gain in zip(splits, gains):
+                shares[list(shares)[split["feature_no"]]] += gain / sum(gains)
+        return {field: share / sum(shares.values()) for field, share in shares.items()}
+
+    def rules(self, tree_no: int, node_no: int = 0) -> Iterator[tuple]:
+        """The keyword, field and operands of each line that spells out a subtree."""
+        node = self.trees[tree_no][node_no]
+        if node["left_no"] < 0:
+            yield "Predict", None, [node["prediction"]]
+            return
+        for keyword, child in (("If", node["left_no"]), ("Else", node["right_no"])):
+            yield keyword, list(self.categories)[node["feature_no"]], node["split_values"]
+            yield from self.rules(tree_no, child)
+
+
+def assert_rules_spell_out(rules, model: PlainModel) -> None:
+    lines = rules.orderBy("tree_no", "line_no").select("keyword", "field_name", "operands")
+    assert lines.collect() == [line for no in range(len(model.trees)) for line in model.rules(no)]

@@ -36,7 +36,12 @@ def test_training_and_scoring_are_separate_commands(spark, awkward_dir, out_dir)
 
 @pytest.mark.parametrize(
     "arguments",
-    [["score_accuracy"], ["census_income_tree", "--settings", '{"depth": 1}'], ["no_such_job"]],
+    [
+        ["score_accuracy"],
+        ["census_income_tree", "--out-dir", "out", "--settings", '{"depth": 1}'],
+        ["census_income_tree", "--data-dir", "data"],
+        ["no_such_job"],
+    ],
 )
 def test_bad_arguments_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit, match="2"):

@@ -8,6 +8,8 @@ from pyspark import StorageLevel
 
 from treelab import OutputFolder
 from treelab.session import cached
+from treelab.sources import manifests, outputs
+from treelab.sources.literal_rows import literal_frame
 from treelab.sources.shared_folder import shared_folder
 
 
@@ -28,17 +30,60 @@ def session_on(master, settings):
 
 def test_a_table_is_its_last_whole_write_and_what_was_added(spark, table):
     table.append(spark.range(0, 2))
+    first_folders = table.folders()
     table.replace(spark.range(10, 12))
-    table.append(spark.range(20, 21))
-    assert ids(table.read()) == [10, 11, 20]
-    assert ids(table.read(before=1)) == [0, 1]
-    assert table.superseded() == table.folders(before=1)
-
-
-def test_a_version_written_twice_is_read_once(spark, table):
-    for version in (0, 1, 1):
-        table.append(spark.range(version, version + 1), version)
-    assert ids(table.read()) == [0, 1]
+    table.append(spark.range(20, 21), batch_no=7)
+    assert ids(table.read()) == [10, 11, 20] and table.last_batch() == 7
+    assert table.superseded() == first_folders
+
+
+def test_small_appends_are_merged_and_large_ones_are_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGE_FOLDERS", 3)
+    monkeypatch.setattr(outputs, "SMALL_FOLDER_BYTES", 10_000)
+    table.append(spark.range(-20_000, 0))
+    (large,) = table.folders()
+    for batch_no in range(8):
+        table.append(spark.range(batch_no, batch_no + 1))
+        assert large in table.folders() and len(table.folders()) <= 3
+    assert ids(table.read()) == list(range(-20_000, 8))
+
+
+def test_every_read_of_an_upserted_table_has_one_row_per_key(spark, table, out_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "MERGE_FOLDERS", 3)
+    expected = {}
+    for batch_no, sent_at in enumerate([5, 3, 9, 9, 1, 7]):
+        rows = [(key, sent_at, f"{key} at {sent_at}") for key in (0, batch_no % 3, batch_no % 3)]
+        table.upsert(literal_frame(spark, rows, "id int, sent_at int, note string"), "id", ["sent_at"])
+        expected |= {row[0]: max(row, expected.get(row[0], row)) for row in rows}
+        assert sorted(OutputFolder(spark, out_dir).read("numbers").collect()) == [*expected.values()]
+        assert len(table.folders()) < 3
+
+
+def test_the_newest_of_many_manifests_takes_few_lookups(spark, tmp_path, monkeypatch):
+    (tmp_path / "_manifests").mkdir()
+    for number in range(3000):
+        (tmp_path / "_manifests" / f"{number:08d}.json").write_text(f'{{"batch_no": {number}}}')
+    lookups = Mock(wraps=manifests.exists)
+    monkeypatch.setattr(manifests, "exists", lookups)
+    table = outputs.StoredTable(spark, str(tmp_path))
+    assert table.last_batch() == 2999 and lookups.call_count < 25
+    lookups.reset_mock()
+    assert table.last_batch() == 2999 and lookups.call_count == 1
+
+
+def test_of_two_writers_the_second_is_refused(spark, out_dir):
+    first, second = (manifests.Manifests(spark, out_dir) for _ in range(2))
+    first.add({"writer": 1})
+    with pytest.raises(FileExistsError, match="another job"):
+        second.add({"writer": 2})
+    assert second.latest() == {"writer": 1}
+
+
+def test_any_text_survives_as_the_name_of_a_division(spark, out_dir):
+    rows = list(enumerate(["", None, "_", "__", "a/b=c", "007", "__HIVE_DEFAULT_PARTITION__"]))
+    out = OutputFolder(spark, out_dir)
+    written = out.write("divided", literal_frame(spark, rows, "id int, name string"), ["name"])
+    assert sorted(written.collect()) == sorted(out.read("divided").collect()) == rows
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, out_dir):

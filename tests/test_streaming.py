@@ -13,8 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, rows_of
 from treelab.definitions import sql_definition
+from treelab.sources import outputs
 from treelab.sources.inputs import SCHEMAS
-from treelab.sources.outputs import StoredTable
+from treelab.sources.manifests import Manifests
 from treelab.streaming import jobs, sinks
 
 INPUTS = {
@@ -65,19 +66,19 @@ def few_state_stores(setting):
 def test_a_stream_survives_restarts_and_a_replay(
     spark, awkward_dir, tmp_path, out_dir, monkeypatch, job
 ):
-    monkeypatch.setattr(sinks, "MAX_UNMERGED_BATCHES", 1)
+    monkeypatch.setattr(outputs, "MERGE_FOLDERS", 3)
     inbox = Inbox(awkward_dir, tmp_path / "inbox", INPUTS[job], n_files=3)
     sql = sql_definition(job.__name__)
     inbox.deliver()
     assert_matches_sql(job(spark, inbox.data_dir, out_dir), inbox.data_dir, sql)
 
-    def write_then_fail(*arguments, write=StoredTable._write):
+    def write_then_fail(*arguments, write=Manifests.add):
         write(*arguments)
         raise OSError("a made-up failure between writing a batch and recording it as done")
 
     inbox.deliver()
     with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="made-up"):
-        failing.setattr(StoredTable, "_write", write_then_fail)
+        failing.setattr(Manifests, "add", write_then_fail)
         job(spark, inbox.data_dir, out_dir)
 
     inbox.deliver()
@@ -108,8 +109,8 @@ def test_latest_scores_can_be_read_between_merges(spark, awkward_dir, tmp_path,
     for _ in range(2):
         inbox.deliver()
         jobs.stream_latest_score_upsert(spark, inbox.data_dir, out_dir)
-    latest = jobs.read_latest_scores(spark, out_dir)
-    assert_matches_sql(latest, awkward_dir, sql_definition("stream_latest_score_upsert"))
+        latest = outputs.OutputFolder(spark, out_dir).read("latest_scores")
+        assert_matches_sql(latest, inbox.data_dir, sql_definition("stream_latest_score_upsert"))
 
 
 def test_a_late_file_counts_however_old_it_is(spark, awkward_dir, tmp_path, out_dir):

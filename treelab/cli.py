@@ -10,8 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,21 +37,22 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The jobs by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then show the schema and first rows of its result, or save all of it."""
-    options = vars(_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(argv))
     job, master, n_rows, save_to = map(options.pop, ("job", "master", "show", "save_to"))
-    result = all_jobs()[job](start_session(master), **options)
+    result = jobs[job](start_session(master), **options)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -58,11 +60,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(n_rows, truncate=80)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
     parser = argparse.ArgumentParser("treelab", description=__doc__, **layout)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.split("\n")[0], description=about, **layout)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
@@ -78,7 +80,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return replace(parameter.default, **json.loads(text))
 
     parsers = {str: str, str | None: str, TreeSettings: settings}
-    is_required = parameter.default is parameter.empty
+    # Without a folder of their own, a job's tables would end up among the scratch files.
+    is_required = parameter.default is parameter.empty or parameter.name == "out_dir"
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         type=parsers.get(parameter.annotation, json.loads),

@@ -6,6 +6,7 @@ Freshly trained and long-stored models have the same form, so every operator wor
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -16,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from treelab.functions.expressions import constant_text
 from treelab.functions.routing import Router
 from treelab.session import concurrently
-from treelab.sources.folders import entry_names, is_finished, marking_writer
+from treelab.sources.folders import exists
 from treelab.sources.inputs import read_input
 from treelab.sources.literal_rows import fetch_bounded
+from treelab.sources.manifests import Manifests
 
 TABLE_NAMES = ("model_catalog", "model_features", "tree_nodes")
 
-# A model is shipped whole to every scoring task; this many rows take a few hundred megabytes.
-MAX_MODEL_ROWS = 2_000_000
+# A model is shipped whole to every scoring task; the default takes a few hundred megabytes.
+MAX_ROWS_SETTING = "spark.treelab.maxModelRows"
+DEFAULT_MAX_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -36,40 +39,55 @@ class ModelTables:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> ModelTables:
-        """The models saved in `folder`."""
+        """The models in service in `folder` or, if it has no versions, its three plain tables."""
+        if manifest := Manifests(spark, folder).latest():
+            folder = f"{folder}/{manifest['in_service']}"
         return cls(*(read_input(spark, folder, name) for name in TABLE_NAMES))
 
     @staticmethod
     def is_saved_in(spark: SparkSession, folder: str) -> bool:
-        """Whether a `save` to `folder` has run to its end."""
-        return all(is_finished(spark, f"{folder}/{name}.parquet") for name in TABLE_NAMES)
+        """Whether `read` finds models in `folder`. A `save` that was cut short leaves none."""
+        plain_tables = (exists(spark, f"{folder}/{name}.parquet") for name in TABLE_NAMES)
+        return Manifests(spark, folder).count() > 0 or all(plain_tables)
 
     @staticmethod
     def require_none_in(spark: SparkSession, folder: str) -> None:
         """Refuse a folder that `save` would refuse, before any time is spent on training."""
-        if set(entry_names(spark, folder)) & {f"{name}.parquet" for name in TABLE_NAMES}:
+        if ModelTables.is_saved_in(spark, folder):
             raise FileExistsError(f"{folder} already holds a model; choose a new folder")
 
     def save(self, folder: str) -> None:
-        """Write the tables. Saved models never change, so a folder that has some is refused."""
+        """Make these the models of a folder that has none yet. After a stop, just save again."""
+        spark = self.nodes.sparkSession
+        self.require_none_in(spark, folder)
+        put_in_service(spark, folder, self.add_version(folder))
+
+    def add_version(self, folder: str) -> str:
+        """Write the tables to a new subfolder, and give its name. Nothing reads them yet."""
+        spark = self.nodes.sparkSession
+        version = Manifests(spark, folder).new_name()
         writes = [
-            partial(marking_writer(table).parquet, f"{folder}/{name}.parquet")
+            partial(table.write.parquet, f"{folder}/{version}/{name}.parquet")
             for name, table in zip(TABLE_NAMES, (self.catalog, self.features, self.nodes))
         ]
-        concurrently(self.nodes.sparkSession, writes)
+        concurrently(spark, writes)
+        return version
 
     def only(self, name: str) -> ModelTables:
         """The rows of one model."""
         chosen = f"model_name = {constant_text(name)}"
         return ModelTables(*(t.where(chosen) for t in (self.catalog, self.features, self.nodes)))
 
-    def load(self, name: str) -> TreeModel:
-        """Fetch one model for scoring, in a single size-checked job."""
+    def load(self, name: str, max_rows: int | None = None) -> TreeModel:
+        """Fetch one model for scoring, unless it exceeds `max_rows` or else `MAX_ROWS_SETTING`."""
+        settings = self.nodes.sparkSession.conf
+        max_rows = max_rows or int(settings.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         tables = self.only(name)
         stacked = tables.nodes
         for table in (tables.features, tables.catalog):
             stacked = stacked.unionByName(table, allowMissingColumns=True)
-        rows = fetch_bounded(stacked.coalesce(1), MAX_MODEL_ROWS, f"rows in model {name!r}")
+        what = f"rows in model {name!r}; raise {MAX_ROWS_SETTING} if tasks have the memory"
+        rows = fetch_bounded(stacked.coalesce(1), max_rows, what)
         catalog, features, nodes = (
             rows.filter(pc.is_valid(rows[key])) for key in ("class_names", "field_name", "node_no")
         )
@@ -117,6 +135,26 @@ class TreeModel:
         """The distinct values at which the model splits a continuous field, ascending."""
         return self.router.thresholds[self.fields.index(field)].tolist()
 
+    def leaf_paths(self) -> Iterator[list[dict]]:
+        """For each leaf of each tree, the nodes from the root down to it."""
+        nodes = {(node["tree_no"], node["node_no"]): node for node in self.nodes.to_pylist()}
+        waiting = [[nodes[tree_no, 0]] for tree_no in range(self.n_trees)]
+        while waiting:
+            path = waiting.pop()
+            last = path[-1]
+            if last["left_no"] < 0:
+                yield path
+            else:
+                children = last["left_no"], last["right_no"]
+                waiting += [[*path, nodes[last["tree_no"], child]] for child in children]
+
+
+def put_in_service(spark: SparkSession, folder: str, version: str) -> None:
+    """In one step, make a version from `add_version` the one that readers of `folder` get."""
+    manifests = Manifests(spark, folder)
+    earlier = manifests.latest() or {}
+    manifests.add({"in_service": version, "replaced": earlier.get("in_service")})
+
 
 def load_model(spark: SparkSession, folder: str, name: str) -> TreeModel:
     """The model saved in `folder` under `name`."""

@@ -1,8 +1,10 @@
-"""Looking into folders through Hadoop's file systems: local disks, HDFS and object storage."""
+"""Folders and small files through Hadoop's file systems: local disks, HDFS and object storage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import uuid
+
+from pyspark.sql import SparkSession
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
@@ -12,17 +14,41 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks its folder `_SUCCESS`, even where the cluster has turned that off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below `folder`."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a `marking_writer` has written all of `folder`."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file that is either whole or absent. One that is there already is an error."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} was written by another job")
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,41 +1,42 @@
 """Result tables that a rerun replaces and a crash cannot damage.
 
 Spark's overwrite mode deletes the old rows before the new ones exist. Here every write is plain
-Parquet in a new numbered subfolder, and it counts only once Spark has marked it `_SUCCESS`.
+Parquet in a new subfolder, and a manifest names the subfolders that make up the table now.
 Nothing is ever deleted; `StoredTable.superseded` lists what the folder's owner may clear away.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from treelab.functions.expressions import quoted
+from treelab.functions.expressions import column_list, named, quoted
 from treelab.session import concurrently
-from treelab.sources.folders import entry_names, is_finished, marking_writer
+from treelab.sources.folders import entry_names, folder_bytes
 from treelab.sources.literal_rows import literal_frame
+from treelab.sources.manifests import Manifests
 from treelab.sources.shared_folder import fresh_folder
 
-_WRITE_NAME = re.compile(r"(\d+)-(whole|added)-[0-9a-f]+")
+log = logging.getLogger(__name__)
 
+# So many small folders are merged into one. Larger ones stay, which bounds the cost of a merge.
+MERGE_FOLDERS = 16
+SMALL_FOLDER_BYTES = 64 * 2**20
 
-class _Write(NamedTuple):
-    version: int
-    is_whole: bool
-    path: str
+_WRITE_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
 
 
 class StoredTable:
-    """A table whose content is its newest whole write plus the rows added since.
+    """A table that can be replaced, appended to or upserted into.
 
-    A stream passes its batch number as `version`. A version that was written twice, because the
-    batch was replayed, is read once. A table with a declared `schema` is empty until written.
+    A stream passes its batch number as `batch_no`, and can ask `last_batch` after a restart. A table
+    with a declared `schema` is empty until written.
     """
 
     def __init__(
@@ -47,59 +48,87 @@ class StoredTable:
     ):
         self.spark, self.path = spark, path
         self._schema, self._format = schema, file_format
+        self._manifests = Manifests(spark, path)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
+        self, rows: DataFrame, partition_by: Sequence[str] = (), batch_no: int | None = None
     ) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
-        stored = self._load([self._write(rows, "whole", version, partition_by)])
-        return stored.select(*map(quoted, rows.columns)) if partition_by else stored
+        manifest = self._describe(rows, batch_no, partition_by=list(partition_by))
+        manifest["folders"] = self._write(rows, partition_by)
+        self._manifests.add(manifest)
+        return self._load(manifest, manifest["folders"])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add `rows` to the table's content."""
-        self._write(rows, "added", version)
+        self._add(rows, self._describe(rows, batch_no))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The content now, or as it was before the given version."""
-        folders = self.folders(before)
-        if not folders and self._schema is None:
+    def upsert(
+        self, rows: DataFrame, key: str, order: Sequence[str], batch_no: int | None = None
+    ) -> None:
+        """Keep for each `key` the row, stored or new, that is greatest by `order`.
+
+        Only the new rows are written. The manifest holds the rule, and every read applies it.
+        """
+        manifest = self._describe(rows, batch_no, key=key, order=list(order))
+        self._add(latest_per_key(rows, key, order), manifest)
+
+    def read(self) -> DataFrame:
+        """The content now."""
+        if manifest := self._manifests.latest():
+            return self._load(manifest, manifest["folders"])
+        if self._schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._load(folders) if folders else literal_frame(self.spark, [], self._schema)
+        return literal_frame(self.spark, [], self._schema)
+
+    def last_batch(self) -> int | None:
+        """The number of the stream batch that last changed the table."""
+        return (self._manifests.latest() or {}).get("batch_no")
 
-    def folders(self, before: int | None = None) -> list[str]:
+    def folders(self) -> list[str]:
         """The folders that hold the content; none if the table doesn't exist yet."""
-        by_version = {}
-        for write in self._finished_writes():
-            if before is None or write.version < before:
-                by_version.setdefault(write.version, write.path)
-                if write.is_whole:
-                    break
-        return sorted(by_version.values())
+        return self._paths((self._manifests.latest() or {}).get("folders", ()))
 
     def superseded(self) -> list[str]:
-        """Finished writes that neither a reader nor a replay of the last batch needs."""
-        writes = list(self._finished_writes())
-        needed = {*self.folders(), *self.folders(writes[0].version)} if writes else set()
-        return sorted(write.path for write in writes if write.path not in needed)
-
-    def _write(
-        self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
-    ) -> str:
-        if version is None:
-            version = next((write.version + 1 for write in self._finished_writes()), 0)
-        folder = f"{self.path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        marking_writer(rows).save(folder, self._format, partitionBy=list(partition_by) or None)
-        self._schema = rows.schema
-        return folder
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self._format, self._schema)
-
-    def _finished_writes(self) -> Iterator[_Write]:
-        """Newest first, so that a reader can stop at the last whole one."""
-        names = filter(None, map(_WRITE_NAME.fullmatch, entry_names(self.spark, self.path)))
-        writes = [_Write(int(n[1]), n[2] == "whole", f"{self.path}/{n[0]}") for n in names]
-        return (w for w in sorted(writes, reverse=True) if is_finished(self.spark, w.path))
+        """The folders of earlier and of failed writes that a new reader doesn't need."""
+        n_manifests, needed = self._manifests.count(), self.folders()
+        writes = filter(None, map(_WRITE_NAME.fullmatch, entry_names(self.spark, self.path)))
+        ended = self._paths(write[0] for write in writes if int(write[1]) < n_manifests)
+        return sorted(set(ended) - set(needed))
+
+    def _describe(self, rows: DataFrame, batch_no: int | None, **rules) -> dict:
+        schema = rows.schema.jsonValue()
+        return {"format": self._format, "schema": schema, "batch_no": batch_no, **rules}
+
+    def _add(self, rows: DataFrame, manifest: dict) -> None:
+        earlier = self._manifests.latest() or {}
+        if earlier.get("partition_by"):
+            raise ValueError(f"the table in {self.path} is divided, so it can only be replaced")
+        sizes = earlier.get("folders", {}) | self._write(rows)
+        if due := _due_for_merging(sizes, is_keyed="key" in manifest):
+            merged = self._write(self._load(manifest, due).hint("rebalance"))
+            sizes = {name: size for name, size in sizes.items() if name not in due} | merged
+        self._manifests.add(manifest | {"folders": sizes})
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, int]:
+        """Write a new folder, and give its name and size."""
+        # Spark would file an empty text under null, so it becomes '_', and '_x' becomes '__x'.
+        rows = _respelt(rows, partition_by, r"\A(?=_|\z)", "_")
+        name = self._manifests.new_name()
+        rows.write.save(f"{self.path}/{name}", self._format, partitionBy=list(partition_by) or None)
+        return {name: folder_bytes(self.spark, f"{self.path}/{name}")}
+
+    def _load(self, manifest: dict, names: Iterable[str]) -> DataFrame:
+        schema, paths = StructType.fromJson(manifest["schema"]), self._paths(names)
+        rows = self.spark.read.load(paths, manifest["format"], schema)
+        if columns := manifest.get("partition_by"):
+            return _respelt(rows, columns, r"\A_", "").select(*map(quoted, schema.names))
+        if "key" in manifest and len(paths) > 1:
+            return latest_per_key(rows, manifest["key"], manifest["order"])
+        return rows
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in names]
 
 
 class OutputFolder:
@@ -108,6 +137,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or fresh_folder(spark, "output")
+        if not path:
+            log.warning("no out_dir was given, so the tables go to %s", self.path)
 
     def table(
         self, name: str, schema: StructType | None = None, file_format: str = "parquet"
@@ -137,3 +168,30 @@ class OutputFolder:
             partial(self.write, name, rows, columns.get(name, ())) for name, rows in tables.items()
         ]
         return dict(zip(tables, concurrently(self.spark, writes)))
+
+
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The greatest row of each key. Tasks reduce their own rows first, so hot keys are cheap."""
+    rest = [column for column in rows.columns if column != key and column not in order]
+    greatest = named(latest=f"max(struct({column_list([*order, *rest])}))")
+    latest = rows.groupBy(quoted(key)).agg(*greatest)
+    return latest.select(quoted(key), "latest.*").select(*map(quoted, rows.columns))
+
+
+def _due_for_merging(sizes: Mapping[str, int], is_keyed: bool) -> list[str]:
+    """The folders to merge now, if any.
+
+    A keyed table is also merged whole, to shed outdated rows, but only once it has doubled. The
+    bytes that this rewrites are thus in proportion to the bytes that came in.
+    """
+    if is_keyed and len(sizes) >= MERGE_FOLDERS and sum(sizes.values()) >= 2 * max(sizes.values()):
+        return list(sizes)
+    small = [name for name, size in sizes.items() if size < SMALL_FOLDER_BYTES]
+    return small if len(small) >= MERGE_FOLDERS else []
+
+
+def _respelt(rows: DataFrame, columns: Sequence[str], pattern: str, text: str) -> DataFrame:
+    for name in columns:
+        if isinstance(rows.schema[name].dataType, StringType):
+            rows = rows.withColumn(name, F.regexp_replace(quoted(name), pattern, text))
+    return rows

@@ -1,7 +1,7 @@
 """Exactly-once sinks from a stream into stored tables.
 
-Each batch is stored under its batch number and builds only on earlier numbers, so a batch that is
-replayed after a failure changes nothing. Progress is kept in the output folder beside the tables.
+A table records the number of the last batch that it took in, so a batch that is replayed after a
+failure changes nothing. Progress is kept in the output folder beside the tables.
 
 A sink runs until it has caught up with its input and then returns the stored rows; running it
 again resumes. With `every`, an interval such as '1 minute', it keeps running instead.
@@ -15,9 +15,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treelab.functions.expressions import column_list, named
+from treelab.functions.expressions import named
 from treelab.session import concurrently
-from treelab.sources.outputs import OutputFolder
+from treelab.sources.outputs import OutputFolder, StoredTable
 
 # State grows with the number of keys, so it belongs on the executors' disks and not in their heaps.
 STATE_SETTINGS = {
@@ -28,9 +28,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# An upserted table is rewritten in one piece after this many batches.
-MAX_UNMERGED_BATCHES = 16
-
 
 def append_to(
     out: OutputFolder,
@@ -45,7 +42,10 @@ def append_to(
     tables = {name: out.table(name, route(stream).schema) for name, route in routes.items()}
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        appends = [partial(tables[name].append, routes[name](batch), batch_no) for name in routes]
+        appends = [
+            partial(_once, table, table.append, routes[name](batch), batch_no)
+            for name, table in tables.items()
+        ]
         concurrently(batch.sparkSession, appends)
 
     _run(out, "-".join(routes), stream, write, every)
@@ -69,10 +69,10 @@ def sum_into(
     table = out.table(name, totals(stream, sums).schema)
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        both = totals(batch, sums).union(table.read(before=batch_no))
-        table.replace(totals(both, {column: f"sum({column})" for column in sums}), version=batch_no)
+        both = totals(batch, sums).union(table.read())
+        table.replace(totals(both, {name: f"sum({name})" for name in sums}), batch_no=batch_no)
 
-    _run(out, name, stream, write, every)
+    _run(out, name, stream, partial(_once, table, write), every)
     return table.read()
 
 
@@ -84,29 +84,24 @@ def upsert_into(
     order: Sequence[str],
     every: str | None = None,
 ) -> DataFrame:
-    """Keep for each `key` the row that is greatest by `order`, whenever it arrives.
-
-    A batch writes only its own keys and the table is merged now and then, so read it through
-    `latest_per_key`.
-    """
+    """Keep for each `key` the row that is greatest by `order`, whenever it arrives."""
     table = out.table(name, stream.schema)
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        if len(table.folders(before=batch_no)) < MAX_UNMERGED_BATCHES:
-            table.append(latest_per_key(batch, key, order), batch_no)
-        else:
-            merged = latest_per_key(batch.union(table.read(before=batch_no)), key, order)
-            table.replace(merged, version=batch_no)
+        table.upsert(batch, key, order, batch_no)
 
-    _run(out, name, stream, write, every)
-    return latest_per_key(table.read(), key, order)
+    _run(out, name, stream, partial(_once, table, write), every)
+    return table.read()
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The greatest row of each key. Tasks reduce their own rows first, so hot keys are cheap."""
-    rest = [column for column in rows.columns if column != key and column not in order]
-    latest = rows.groupBy(key).agg(*named(latest=f"max(struct({column_list([*order, *rest])}))"))
-    return latest.select(key, "latest.*").select(*rows.columns)
+def _once(
+    table: StoredTable, write: Callable[[DataFrame, int], None], batch: DataFrame, batch_no: int
+) -> None:
+    if table.last_batch() == batch_no:
+        # A stream's state only moves on if the replayed batch is computed.
+        batch.write.save(format="noop", mode="append")
+    else:
+        write(batch, batch_no)
 
 
 def _run(
