@@ -6,7 +6,7 @@ that the JVM compiles, so tasks route its rows here instead, all trees one level
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -146,6 +146,18 @@ class Router:
             node = lookup(self._children, branch)
         return np.append(own.rows, rows), np.append(own.leaves, node)
 
+    def admits(self, codes: Mapping[int, np.ndarray], n_cases: int) -> np.ndarray:
+        """Per node and case, whether the way there agrees with the case's `codes` of some features."""
+        admitted = np.ones((self.n_nodes, n_cases), bool)
+        for splits in self._splits_by_depth:
+            admitted[self._children[splits]] = admitted[splits, None]
+            for feature_no, cases in codes.items():
+                testing = splits[self._feature_no[splits] == feature_no]
+                turns = lookup(self._turns, self._start[testing, None] + cases)
+                for side in (0, 1):
+                    admitted[self._children[testing, side]] &= turns == side
+        return admitted
+
     def _branch(self, flat: np.ndarray, row_start: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Where each row goes from its node: branch 2 * node to the left, one more to the right."""
         code = lookup(flat, row_start + lookup(self._feature_no, node))

@@ -1,14 +1,14 @@
 """Per-task totals of what a model would say if some features were set to other values.
 
 One code for each changed feature makes a cell; cells are numbered with the last feature running
-fastest. A model has only so many codes, so there are few cells however many values the data has.
+fastest. Cells are worked through in blocks, so memory doesn't grow with cells times nodes.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -16,6 +16,9 @@ from treelab.functions.routing import MISSING, Descent, Router, lookup, winning_
 
 OUTCOMES = ("score_sum", "n_predicted1", "n_correct", "score_sum_correct")
 
+# A block has as many cells as keep its tables, with a line per node or row, within this size.
+BLOCK_ELEMENTS = 2**21
+
 
 class Tally(ABC):
     """Running totals per cell, over the rows whose unchanged features are all there."""
@@ -23,14 +26,9 @@ class Tally(ABC):
     def __init__(self, router: Router, changed: Sequence[int]):
         self.router, self.changed = router, list(changed)
         self.fixed = [no for no in range(len(router.n_codes)) if no not in changed]
-        shape = [router.n_codes[no] for no in changed]
-        self.n_cells = math.prod(shape)
+        self.n_cells = math.prod(router.n_codes[no] for no in changed)
         self.n_records, self.n_actual = 0, np.zeros(self.n_cells, np.int64)
-
-        cells = np.zeros((len(router.n_codes), self.n_cells), np.intp)
-        cells[self.changed] = np.indices(shape).reshape(len(shape), self.n_cells)
-        self.admits = np.zeros((self.n_cells, router.n_nodes), bool)
-        self.admits[router.reachable(router.descend(cells), self.fixed)] = True
+        self.sums = np.zeros((len(OUTCOMES), self.n_cells))
 
     def add(self, descent: Descent, labels: np.ndarray) -> None:
         """Take in some routed rows. None is routed again, however many cells there are."""
@@ -39,10 +37,11 @@ class Tally(ABC):
         own_cell = np.zeros(len(labels), np.intp)
         for no in self.changed:
             own_cell = own_cell * self.router.n_codes[no] + descent.codes[no]
-        own_cell = own_cell[usable & is_there[self.changed].all(axis=0)]
+        np.add.at(self.n_actual, own_cell[usable & is_there[self.changed].all(axis=0)], 1)
         self.n_records += int(usable.sum())
-        self.n_actual += np.bincount(own_cell, minlength=self.n_cells)
-        self._add_arrivals(*self.router.reachable(descent, self.changed), usable, labels)
+        row, leaf = self.router.reachable(descent, self.changed)
+        counts = lookup(usable, row)
+        self._add_arrivals(row[counts], leaf[counts], labels)
 
     def columns(self) -> dict[str, np.ndarray]:
         """Per cell: `n_records` in all, `n_actual` whose own values lie in it, and `OUTCOMES`."""
@@ -50,18 +49,22 @@ class Tally(ABC):
             "cell_no": np.arange(self.n_cells, dtype=np.int32),
             "n_records": np.full(self.n_cells, self.n_records, np.int64),
             "n_actual": self.n_actual,
-            **dict(zip(OUTCOMES, self._outcomes())),
+            **dict(zip(OUTCOMES, self.sums)),
         }
 
     @abstractmethod
-    def _add_arrivals(
-        self, row: np.ndarray, leaf: np.ndarray, usable: np.ndarray, labels: np.ndarray
-    ) -> None:
+    def _add_arrivals(self, row: np.ndarray, leaf: np.ndarray, labels: np.ndarray) -> None:
         """Take in the leaves that the rows reach under any value of the changed features."""
 
-    @abstractmethod
-    def _outcomes(self) -> np.ndarray:
-        """One line per name in `OUTCOMES`, one column per cell."""
+    def _blocks(self, n_lines: int) -> Iterator[range]:
+        width = max(BLOCK_ELEMENTS // n_lines, 1)
+        return (range(self.n_cells)[first : first + width] for first in range(0, self.n_cells, width))
+
+    def _admits(self, cells: range) -> np.ndarray:
+        codes, rest = {}, np.array(cells)
+        for no in reversed(self.changed):
+            rest, codes[no] = np.divmod(rest, self.router.n_codes[no])
+        return self.router.admits(codes, len(cells))
 
 
 class LeafTally(Tally):
@@ -75,19 +78,18 @@ class LeafTally(Tally):
         self.leaf_class = winning_class(router.class_counts)
         self.n_arrived, self.n_right = np.zeros((2, router.n_nodes))
 
-    def _add_arrivals(
-        self, row: np.ndarray, leaf: np.ndarray, usable: np.ndarray, labels: np.ndarray
-    ) -> None:
-        counts = lookup(usable, row)
+    def _add_arrivals(self, row: np.ndarray, leaf: np.ndarray, labels: np.ndarray) -> None:
         is_right = lookup(self.leaf_class, leaf) == lookup(labels, row)
-        self.n_arrived += np.bincount(leaf, counts, self.router.n_nodes)
-        self.n_right += np.bincount(leaf, counts & is_right, self.router.n_nodes)
+        self.n_arrived += np.bincount(leaf, minlength=self.router.n_nodes)
+        self.n_right += np.bincount(leaf, is_right, self.router.n_nodes)
 
-    def _outcomes(self) -> np.ndarray:
+    def columns(self) -> dict[str, np.ndarray]:
         score = self.router.class_shares[1] / self.router.n_trees
         arrived, right = self.n_arrived, self.n_right
-        per_leaf = [arrived * score, arrived * (self.leaf_class == 1), right, right * score]
-        return np.einsum("ol,cl->oc", per_leaf, self.admits)
+        per_leaf = np.array([arrived * score, arrived * (self.leaf_class == 1), right, right * score])
+        for cells in self._blocks(self.router.n_nodes) if self.n_records else ():
+            self.sums[:, cells] = per_leaf @ self._admits(cells)
+        return super().columns()
 
 
 class RowTally(Tally):
@@ -95,18 +97,22 @@ class RowTally(Tally):
 
     def __init__(self, router: Router, changed: Sequence[int]):
         super().__init__(router, changed)
-        self.sums = np.zeros((self.n_cells, len(OUTCOMES)))
-
-    def _add_arrivals(
-        self, row: np.ndarray, leaf: np.ndarray, usable: np.ndarray, labels: np.ndarray
-    ) -> None:
-        shares = self.router.class_shares.take(leaf, axis=1)
-        for sums, admits in zip(self.sums, self.admits):
-            admitted = shares * lookup(admits, leaf)
-            raw = np.array([np.bincount(row, of_class)[usable] for of_class in admitted])
+        self._last_block = None, None
+
+    def _add_arrivals(self, row: np.ndarray, leaf: np.ndarray, labels: np.ndarray) -> None:
+        if not len(row):
+            return
+        n_leaves = np.bincount(row)
+        rows, ends = np.flatnonzero(n_leaves), n_leaves[n_leaves > 0].cumsum()[:-1]
+        leaf = leaf[np.argsort(row.astype(np.min_scalar_type(len(labels))), kind="stable")]
+        leaves = np.split(leaf, ends)
+        shares = np.split(self.router.class_shares.take(leaf, axis=1), ends, axis=1)
+        for cells in self._blocks(max(self.router.n_nodes, len(labels))):
+            if self._last_block[0] != cells:
+                self._last_block = cells, self._admits(cells)
+            admits = self._last_block[1]
+            by_row = [own @ admits.take(reached, axis=0) for own, reached in zip(shares, leaves)]
+            raw = np.stack(by_row, axis=1)
             score, prediction = raw[1] / raw.sum(axis=0), winning_class(raw)
-            is_right = prediction == labels[usable]
-            sums += score.sum(), (prediction == 1).sum(), is_right.sum(), score[is_right].sum()
-
-    def _outcomes(self) -> np.ndarray:
-        return self.sums.T
+            is_right = prediction == labels[rows, None]
+            self.sums[:, cells] += np.sum([score, prediction == 1, is_right, score * is_right], axis=1)
