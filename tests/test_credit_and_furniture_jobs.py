@@ -6,6 +6,7 @@ from statistics import fmean
 import pyarrow.csv
 import pytest
 
+from tests.plain_trees import PlainModel, assert_rules_spell_out
 from tests.support import (
     accuracy_of,
     assert_four_fifths_train,
@@ -28,7 +29,7 @@ def usable_accounts(data_dir):
 
 
 def test_the_default_tree_beats_guessing(spark, data_dir, out_dir):
-    result = records_of(credit.credit_default_tree(spark, data_dir, out_dir))
+    result = records_of(credit.credit_default_tree(spark, data_dir, out_dir, model_dir=out_dir))
     assert_same_rows([(r["account_id"], r["label"]) for r in result], usable_accounts(data_dir))
     for label in (0, 1):
         assert_four_fifths_train([row for row in result if row["label"] == label])
@@ -43,6 +44,7 @@ def test_the_default_tree_beats_guessing(spark, data_dir, out_dir):
     assert out.read("accuracy").first().accuracy == pytest.approx(accuracy)
     total = out.read("label_counts").where("label IS NULL").first()
     assert total[1:] == (len(result), len(result) - len(test), len(test))
+    assert_rules_spell_out(out.read("rules"), PlainModel.read(out_dir, "default_tree"))
 
 
 def test_csv_files_without_ids_are_split_and_screened(spark, awkward_dir, tmp_path, out_dir):
@@ -78,9 +80,11 @@ def test_the_balanced_forest_catches_both_classes(spark, data_dir, out_dir):
         (furniture.shape_tree_one_hot, "hand_rest", 0.83),
     ],
 )
-def test_shapes_are_learnt_from_one_side(spark, request, folder, job, field, least_accuracy):
+def test_shapes_are_learnt_from_one_side(
+    spark, request, out_dir, folder, job, field, least_accuracy
+):
     data_dir = request.getfixturevalue(folder)
-    result = records_of(job(spark, data_dir))
+    result = records_of(job(spark, data_dir, out_dir, model_dir=out_dir))
     shapes = by_falling_count(row["shape"] for row in result)
     measured = run_sql(data_dir, f"SELECT rec_number, {field}, shape FROM furniture").drop_null()
     assert_same_rows(
@@ -97,8 +101,11 @@ def test_shapes_are_learnt_from_one_side(spark, request, folder, job, field, lea
     answered = [row for row in result if row["predicted_shape"] is not None]
     answers = {(row[field], row["predicted_shape"]) for row in answered}
     assert len(answers) == len(dict(answers))
+    out, accuracy = OutputFolder(spark, out_dir), accuracy_of(answered, "shape", "predicted_shape")
+    assert out.read("accuracy").first().accuracy == pytest.approx(accuracy)
+    assert_rules_spell_out(out.read("rules"), PlainModel.read(out_dir, "shape_tree"))
     if folder == "data_dir":
-        assert accuracy_of(answered, "shape", "predicted_shape") >= least_accuracy
+        assert accuracy >= least_accuracy
 
 
 def test_the_height_grid_names_the_shape_that_rules_each_height(spark, data_dir, out_dir):

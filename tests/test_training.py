@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -9,11 +10,13 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.plain_trees import PlainModel
 from tests.support import assert_same_rows, rows_of
-from treelab import FeatureSpec, TreeSettings, fit, score, train
+from treelab import FeatureSpec, ModelTables, TreeSettings, fit, load_model, score, train
 from treelab.datasets import SHAPE_BY_HEIGHT
 from treelab.functions.expressions import index_of, named
+from treelab.model import DEFAULT_MAX_ROWS, MAX_ROWS_SETTING
 from treelab.operators import structure
 from treelab.operators.training import fit_surrogate
+from treelab.operators.training_rows import REPEATS, one_by_one
 from treelab.plans.training.reports import accuracy_report
 from treelab.sources.literal_rows import TooManyRows, literal_frame
 
@@ -147,7 +150,79 @@ def test_a_fixed_index_must_list_every_value(spark):
         fit(furniture(spark, [(1, "a"), (2, "b")]), SHAPE_BY_HEIGHT, fixed_index={"shape": ["a"]})
 
 
-def test_too_many_categories_are_refused_and_not_cut(records, monkeypatch):
-    monkeypatch.setattr("treelab.operators.training.MAX_CATEGORIES", 20)
+def test_too_many_categories_are_refused_and_not_cut(records):
     with pytest.raises(TooManyRows, match="categories"):
-        fit(records, MIXED)
+        fit(records, MIXED, TreeSettings(max_categories=20))
+
+
+def test_a_field_may_have_sixty_thousand_categories(spark):
+    rows = spark.range(60_000).selectExpr("'job ' || id AS job", "string(id % 3 = 0) AS label")
+    model = train(rows, FeatureSpec(("job",), ("job",)), TreeSettings(max_depth=1))
+    assert score(rows, model).where("predicted_label = label").count() == 60_000
+
+
+def test_one_hot_training_takes_many_categories(spark):
+    rows = spark.range(6000).selectExpr("string(id % 2 * id) AS kind", "string(id % 2) AS label")
+    settings = TreeSettings(max_depth=1, one_hot=True, merge_repeats=True)
+    model = train(rows, FeatureSpec(("kind",), ("kind",)), settings)
+    assert score(rows, model).where("predicted_label = label").count() == 6000
+
+
+@pytest.mark.parametrize("key, n_trees", [("id", 1), ("id", 4), (None, 4)])
+def test_the_layout_of_the_input_does_not_change_the_model(spark, setting, key, n_trees):
+    def nodes(n_partitions):
+        rows = spark.range(40_000, numPartitions=n_partitions).selectExpr(
+            "id",
+            "if(id % 3 = 0, 0, pmod(hash(id), 5000)) AS size",
+            "string(size % 7) AS kind",
+            "string(size + pmod(xxhash64(id), 2000) > 3000) AS label",
+        )
+        rows = rows.sortWithinPartitions("id", ascending=n_partitions == 1)
+        spec, settings = FeatureSpec(("size", "kind"), ("kind",)), TreeSettings(4, n_trees=n_trees)
+        with setting("spark.sql.shuffle.partitions", str(n_partitions)):
+            return train(rows, spec, settings, key=key).nodes.to_pylist()
+
+    first = nodes(1)
+    assert first == nodes(13)
+    assert n_trees > 1 or sum(first[0]["class_counts"]) == 40_000
+
+
+def test_a_repeated_answer_without_a_key_fills_all_partitions_alike(spark):
+    rows = spark.range(90_000).selectExpr("if(id % 2 = 0, 0, id) AS size", f"1L AS {REPEATS}")
+    placed = one_by_one(rows, 90_000).selectExpr("spark_partition_id() AS part")
+    sizes = [size for _, size in placed.groupBy("part").count().collect()]
+    assert sum(sizes) == 90_000 and len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_stray_heights_do_not_crowd_out_the_common_ones(spark):
+    rows = spark.range(2_000_000).selectExpr(
+        "if(id % 20 = 0, 100 + id, id DIV 20 % 45) AS height",
+        "string(if(id % 20 = 0, pmod(hash(id), 3), height DIV 15)) AS shape",
+    )
+    model = train(rows, SHAPE_BY_HEIGHT, TreeSettings(merge_repeats=True))
+    scored = score(rows, model, outputs=["leaf_no", "raw_prediction"])
+    cells = scored.groupBy("leaf_no", "raw_prediction", "predicted_label", "shape").count().collect()
+    assert sum(cell["count"] for cell in cells if cell.shape == cell.predicted_label) >= 1_800_000
+    for cell in cells:
+        assert cell.raw_prediction[model.class_names.index(cell.shape)] == cell["count"]
+
+
+def test_the_size_limit_of_saved_models_is_a_setting(spark, records, setting, out_dir):
+    spark.conf.set(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))
+    with setting(MAX_ROWS_SETTING, "5"):
+        train(records, MIXED).tables.save(out_dir)
+        with pytest.raises(TooManyRows, match=MAX_ROWS_SETTING):
+            load_model(spark, out_dir, "model")
+    assert load_model(spark, out_dir, "model").fields == MIXED.features
+
+
+def test_a_save_that_was_cut_short_can_be_repeated(spark, teacher, out_dir):
+    tables = teacher.tables(spark)
+    broken = replace(tables, nodes=tables.nodes.where("raise_error('made-up failure') IS NULL"))
+    with pytest.raises(Exception, match="made-up failure"):
+        broken.save(out_dir)
+    assert not ModelTables.is_saved_in(spark, out_dir)
+    tables.save(out_dir)
+    assert PlainModel.read(out_dir, "random") == teacher
+    with pytest.raises(FileExistsError):
+        tables.save(out_dir)

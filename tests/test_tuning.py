@@ -10,7 +10,7 @@ import pytest
 from tests.support import cleaned_census, gini, lead_over_guessing, records_of, rows_of, run_sql
 from treelab import FeatureSpec, TreeSettings, score, train
 from treelab.datasets import CENSUS, CENSUS_CORE
-from treelab.operators import joins
+from treelab.operators import joins, selection
 from treelab.operators.grouped_trees import train_per_group
 from treelab.operators.selection import cross_validate_depths
 from treelab.plans.training import tuning
@@ -108,6 +108,34 @@ def test_the_weakest_census_field_is_dropped_each_time(spark, data_dir):
         fields.remove(weakest["field_name"])
 
 
+def test_every_elimination_step_learns_from_the_same_records(spark, monkeypatch):
+    rows, spec = noisy_rows(["cab"] * 300), FeatureSpec(("size", "kind", "shop"), ("kind", "shop"))
+    test, sizes = literal_frame(spark, rows, SCHEMA), []
+
+    def counting_fit(*arguments, fit=selection.fit, **options):
+        fitted = fit(*arguments, **options)
+        sizes.append(sum(fitted.model("step").nodes["class_counts"][0].as_py()))
+        return fitted
+
+    expected = rows_of(selection.eliminate_fields(test, test, spec, TreeSettings(), 2))
+    assert (0, "shop", 0.0, True) in [row[:4] for row in expected]
+    monkeypatch.setattr(selection, "fit", counting_fit)
+    with_gap = literal_frame(spark, [*rows, (900, None, 1.0, "a new kind", "yes")], SCHEMA)
+    assert rows_of(selection.eliminate_fields(with_gap, test, spec, TreeSettings(), 2)) == expected
+    assert sizes == [300] * 3
+
+
+def test_group_trees_take_any_number_of_categories(spark):
+    rows = spark.range(120_000).selectExpr(
+        "id % 300 AS shop",
+        "0D AS size",
+        "string(id % 60000) AS kind",
+        "string(hash(kind) > 0) AS label",
+    )
+    scored = train_per_group(rows, "shop", SPEC, max_depth=1).score(rows, ["label"])
+    assert scored.where("predicted_label = label").count() == 120_000
+
+
 def test_each_group_gets_the_best_splits_of_its_own_records(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     sizes = {"cab": 900, "bead": 120, "deed": 60, "a": 20, "too small": 19, None: 50}

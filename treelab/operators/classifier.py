@@ -62,6 +62,7 @@ class FittedClassifier:
     spec: FeatureSpec
     settings: TreeSettings
     vocabulary: Vocabulary
+    n_records: int
     classifier: DecisionTreeClassificationModel | RandomForestClassificationModel
 
     @property
@@ -86,7 +87,10 @@ class FittedClassifier:
 
     def model(self, name: str) -> TreeModel:
         """The model, ready to score, explain or save."""
-        return self.tables(name).load(name)
+        # It is in this process already, so no limit on its size applies.
+        is_tree = self.settings.n_trees == 1
+        n_nodes = self.classifier.numNodes if is_tree else self.classifier.totalNumNodes
+        return self.tables(name).load(name, max_rows=n_nodes + len(self.spec.fields) + 1)
 
     def importances(self) -> dict[str, float]:
         """Each field's share of the impurity gain, in feature order."""
@@ -98,7 +102,9 @@ class FittedClassifier:
     def as_spark_ml(self, handle_invalid: str = "error") -> PipelineModel:
         """The same model made of standard Spark ML stages only, for use without this library.
 
-        A row with a null or an unseen category is an error, or with 'skip' is left out.
+        A row with a null or an unseen category is an error, or with 'skip' is left out. Rows that
+        have the label column also get `indexed_label`, for Spark ML's evaluators; a null or unseen
+        label is indexed after the last class.
         """
         indexed = {field: index_column(field) for field in self.spec.categorical}
         one_hot = {s.field: f"{s.field}_one_hot" for s in self.slots if s.hot_index is not None}
@@ -119,7 +125,9 @@ class FittedClassifier:
             f"{quoted(field)} {'string' if field in indexed else 'double'}"
             for field in self.spec.fields
         )
-        return Pipeline(stages=stages).fit(literal_frame(self.spark, [], schema))
+        fitted = Pipeline(stages=stages).fit(literal_frame(self.spark, [], schema))
+        indexer = StringIndexerModel.from_labels(labels, self.spec.label, "indexed_label", "keep")
+        return PipelineModel([indexer, *fitted.stages])
 
     def _saved_nodes(self) -> DataFrame:
         """PySpark shows nodes only in a saved model, so they are read from one."""

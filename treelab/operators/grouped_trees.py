@@ -3,7 +3,8 @@
 Fitting group by group would start a job per group, and `applyInPandas` would put the largest
 group into one task. Instead all trees grow together, one level per pass. The records are shuffled
 once, by group and with large groups split. Each pass counts them by group, node, feature and value,
-and only these histograms move on to be searched for splits.
+and only these histograms move on to be searched for splits. A category is known by a 64-bit hash of
+its text, so no list of categories is ever gathered.
 
 Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1. A node
 that no split improves hands all its records to the left, so every leaf lies on the last level.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +22,6 @@ from pyspark.sql import functions as F
 
 from treelab.functions.expressions import index_of, named, quoted, select_once, value_at
 from treelab.functions.scores import gini_gain
-from treelab.operators.encoding import Vocabulary
 from treelab.operators.joins import Salting, attach
 from treelab.operators.parsing import complete_records
 from treelab.operators.training import fit_vocabulary
@@ -40,8 +41,7 @@ MIN_GAIN = 1e-12
 # Histograms take little space but much time, so tasks are sized by records and not by bytes.
 MAX_RECORDS_PER_TASK = 2_000_000
 
-_UNSEEN = -1
-_BEYOND_ALL_CODES = 2**31 - 1
+_BEYOND_ALL_CODES = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class GroupedTrees:
 
     group: str
     spec: FeatureSpec
-    vocabulary: Vocabulary
+    class_names: tuple[str, ...]
     depth: int
     trees: DataFrame
 
@@ -60,9 +60,9 @@ class GroupedTrees:
         Gives the `keep` columns, the group, `n_train`, `leaf_no`, `n_leaf` and `predicted_label`.
         A category that a split never saw goes right.
         """
-        keep, labels = [*keep, self.group], self.vocabulary[self.spec.label]
+        keep, labels = [*keep, self.group], self.class_names
         usable = rows.dropna(subset=list(map(quoted, [self.group, *self.spec.fields])))
-        coded = select_once(usable, keep, {"codes": _codes(self.spec, self.vocabulary)})
+        coded = select_once(usable, keep, {"codes": _codes(self.spec)})
         placed = _descended(attach(coded, self.trees, [self.group], "inner"), self.depth)
         commonest = "int(array_position(counts, array_max(counts))) - 1"
         return placed.selectExpr("*", "leaves[node_no] AS counts").selectExpr(
@@ -80,42 +80,41 @@ def train_per_group(
     """Learn a tree for every non-null group that has at least `min_records` complete records."""
     if not 1 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"the depth of a group's tree must lie within 1 and {MAX_DEPTH}")
-    records = complete_records(records, spec).select(*map(quoted, [group, *spec.columns]))
-    records = records.where(f"{quoted(group)} IS NOT NULL")
-    with cached(records):
-        vocabulary = fit_vocabulary(records, spec)
-        class_sizes = vocabulary[spec.label]
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(cores, math.ceil(sum(class_sizes.values()) / MAX_RECORDS_PER_TASK))
-        salting = Salting.measure(records, [group], n_tasks)
-        coded = records.selectExpr(
-            quoted(group),
-            f"{index_of(spec.label, class_sizes)} AS class_no",
-            f"{_codes(spec, vocabulary)} AS codes",
-        )
-        points = salting.deal(coded).repartition(n_tasks, quoted(group), "_salt")
+    records = complete_records(records, spec).where(f"{quoted(group)} IS NOT NULL")
+    coded = records.selectExpr(
+        quoted(group), f"{quoted(spec.label)} AS _label", f"{_codes(spec)} AS codes"
+    )
+    with ExitStack() as held:
+        with cached(coded):
+            class_sizes = fit_vocabulary(coded, FeatureSpec((), label="_label"))["_label"]
+            cores = records.sparkSession.sparkContext.defaultParallelism
+            n_tasks = max(cores, math.ceil(sum(class_sizes.values()) / MAX_RECORDS_PER_TASK))
+            salting = Salting.measure(coded, [group], n_tasks)
+            class_no = f"{index_of('_label', class_sizes)} AS class_no"
+            points = salting.deal(coded.selectExpr(quoted(group), class_no, "codes"))
+            points = points.repartition(n_tasks, quoted(group), "_salt")
+            held.enter_context(cached(points))
 
         def split_level(arrived: DataFrame, depth: int) -> DataFrame:
             counts = _histograms(_descended(arrived, depth), group, len(class_sizes), n_tasks)
             return _best_splits(counts, group, len(spec.categorical), len(class_sizes))
 
-        with cached(points):
-            roots = split_level(points, 0).where(f"n_records >= {int(min_records)}")
-            trees = checkpointed(_as_trees(roots, group))
-            for depth in range(1, max_depth):
-                upper = trees.select(quoted(group), "splits")
-                # The points stay where they are; each task gets the trees of its own groups.
-                arrived = points.join(salting.repeat(upper).hint("shuffle_hash"), [group, "_salt"])
-                level = _as_trees(split_level(arrived, depth), group)
-                trees = checkpointed(_stacked(upper, level, group))
-    return GroupedTrees(group, spec, vocabulary, max_depth, trees)
-
-
-def _codes(spec: FeatureSpec, vocabulary: Vocabulary) -> str:
-    """SQL for a record's features as integers: category indexes, then bin numbers."""
-    codes = [f"nvl({index_of(name, vocabulary[name])}, {_UNSEEN})" for name in spec.categorical]
+        roots = split_level(points, 0).where(f"n_records >= {int(min_records)}")
+        trees = checkpointed(_as_trees(roots, group))
+        for depth in range(1, max_depth):
+            upper = trees.select(quoted(group), "splits")
+            # The points stay where they are; each task gets the trees of its own groups.
+            arrived = points.join(salting.repeat(upper).hint("shuffle_hash"), [group, "_salt"])
+            level = _as_trees(split_level(arrived, depth), group)
+            trees = checkpointed(_stacked(upper, level, group))
+    return GroupedTrees(group, spec, tuple(class_sizes), max_depth, trees)
+
+
+def _codes(spec: FeatureSpec) -> str:
+    """SQL for a record's features as integers: category hashes, then bin numbers."""
+    codes = [f"xxhash64(string({quoted(name)}))" for name in spec.categorical]
     for name in map(quoted, spec.continuous):
-        codes.append(f"int(floor(sign({name}) * log1p(abs({name})) * {BINS_PER_LOG_UNIT}))")
+        codes.append(f"floor(sign({name}) * log1p(abs({name})) * {BINS_PER_LOG_UNIT})")
     return f"array({', '.join(codes)})"
 
 

@@ -17,6 +17,9 @@ from treelab.sources.literal_rows import literal_frame
 # A full tree of depth 5. One level more can outgrow the method size that the JVM compiles.
 MAX_EXPRESSION_NODES = 63
 
+# An expression spells out each split's side for every category, so it suits only so many of these.
+MAX_EXPRESSION_CATEGORIES = 20_000
+
 # What scoring can add. `leaf_no` is the leaf in the first tree; `votes` counts trees per class.
 OUTPUT_TYPES = {
     "leaf_no": "int",
@@ -87,12 +90,20 @@ def score(
     taken = sorted({"status", "predicted_label", *outputs}.intersection(keep))
     if taken:
         raise ValueError(f"scoring adds the columns {taken}; rename them or leave them out")
-    fits_expression = model.n_trees == 1 and len(model.nodes) <= MAX_EXPRESSION_NODES
-    apply = _apply_as_expression if fits_expression else _apply_in_batches
-    scored = apply(encode(rows, model, keep), model, [*keep, "status"], outputs)
+    scored = score_encoded(encode(rows, model, keep), model, [*keep, "status"], outputs)
     return scored.selectExpr("*", f"{value_at('prediction', model.class_names)} AS predicted_label")
 
 
+def score_encoded(
+    encoded: DataFrame, model: TreeModel, keep: Sequence[str], outputs: Sequence[str]
+) -> DataFrame:
+    """The `keep` columns and the chosen `outputs` for rows that `encode` has made."""
+    n_tested = model.nodes["n_categories"].to_numpy().clip(0).sum()
+    is_small = len(model.nodes) <= MAX_EXPRESSION_NODES and n_tested <= MAX_EXPRESSION_CATEGORIES
+    apply = _apply_as_expression if model.n_trees == 1 and is_small else _apply_in_batches
+    return apply(encoded, model, keep, outputs)
+
+
 def score_record(model: TreeModel, record: Mapping[str, str | float | None]) -> DataFrame:
     """Score one record, given as its values by field name."""
     absent = [name for name in model.fields if name not in record]

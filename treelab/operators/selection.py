@@ -56,22 +56,21 @@ def cross_validate_depths(
         raise ValueError("depths are compared by cutting off a single tree, not a forest")
     spark, deepest = records.sparkSession, replace(settings, max_depth=max(depths))
     folded = complete_records(records, spec).selectExpr(
-        *map(quoted, spec.columns), f"int(pmod({quoted(key)}, {int(n_folds)})) AS _fold"
+        *map(quoted, [key, *spec.columns]), f"int(pmod({quoted(key)}, {int(n_folds)})) AS _fold"
     )
 
     def correct_by_depth(fold: int) -> dict[int, int]:
         if len(sizes) == 1:
             return dict.fromkeys(depths, 0)
-        model = train(folded.where(f"_fold != {fold}"), spec, deepest)
+        model = train(folded.where(f"_fold != {fold}"), spec, deepest, key=key)
         curve = error_by_depth(node_traffic(folded.where(f"_fold = {fold}"), model, spec.label))
         by_cut = dict(curve.selectExpr("max_depth", "n_records - n_wrong").collect())
         return {depth: by_cut[min(depth, max(by_cut))] for depth in depths}
 
-    with cached(folded):
-        sizes = dict(sorted(folded.groupBy("_fold").count().collect()))
-        if not sizes:
-            return literal_frame(spark, [], _FOLD_SCHEMA)
-        correct = concurrently(spark, [partial(correct_by_depth, fold) for fold in sizes])
+    sizes = dict(sorted(folded.groupBy("_fold").count().collect()))
+    if not sizes:
+        return literal_frame(spark, [], _FOLD_SCHEMA)
+    correct = concurrently(spark, [partial(correct_by_depth, fold) for fold in sizes])
 
     def mean_accuracy(depth: int) -> Fraction:
         return mean(Fraction(n[depth], size) for n, size in zip(correct, sizes.values()))
@@ -86,7 +85,12 @@ def cross_validate_depths(
 
 
 def eliminate_fields(
-    training: DataFrame, test: DataFrame, spec: FeatureSpec, settings: TreeSettings, n_dropped: int
+    training: DataFrame,
+    test: DataFrame,
+    spec: FeatureSpec,
+    settings: TreeSettings,
+    n_dropped: int,
+    key: str | None = None,
 ) -> DataFrame:
     """Drop the least important field, ties by name, and train again, `n_dropped` times.
 
@@ -95,14 +99,13 @@ def eliminate_fields(
     """
     if n_dropped >= len(spec.fields):
         raise ValueError(f"cannot drop {n_dropped} of {len(spec.fields)} fields")
-    spark, dropped = training.sparkSession, {}
-    with cached(training):
-        steps = [fit(training, spec, settings)]
-        for step_no in range(n_dropped):
-            last, importances = steps[-1], steps[-1].importances()
-            dropped[step_no] = min(sorted(importances), key=importances.get)
-            remaining = last.spec.without(dropped[step_no])
-            steps.append(fit(training, remaining, settings, vocabulary=last.vocabulary))
+    spark, training, dropped = training.sparkSession, complete_records(training, spec), {}
+    steps = [fit(training, spec, settings, key=key)]
+    for step_no in range(n_dropped):
+        last, importances = steps[-1], steps[-1].importances()
+        dropped[step_no] = min(sorted(importances), key=importances.get)
+        remaining = last.spec.without(dropped[step_no])
+        steps.append(fit(training, remaining, settings, vocabulary=last.vocabulary, key=key))
 
     test = complete_records(test, spec).select(*map(quoted, spec.columns))
     for name in spec.categorical:

@@ -1,4 +1,8 @@
-"""Growing trees and forests with Spark ML."""
+"""Growing trees and forests with Spark ML.
+
+A model depends on the records and the settings alone: not on how the records lie in files, and not
+on the number of cores or partitions.
+"""
 
 from __future__ import annotations
 
@@ -6,43 +10,40 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.functions.expressions import index_of, named, quoted, value_at
 from treelab.model import TreeModel
+from treelab.operators import training_rows
 from treelab.operators.classifier import FittedClassifier, Slot, vector_slots
 from treelab.operators.counting import per_category
 from treelab.operators.encoding import Vocabulary, fetch_vocabulary
 from treelab.operators.parsing import complete_records
-from treelab.operators.scoring import score
+from treelab.operators.scoring import encode, feature_columns, score_encoded
+from treelab.operators.training_rows import KEY, REPEATS
 from treelab.session import cached
-from treelab.sources.shared_folder import checkpointed, shared_folder
+from treelab.sources.shared_folder import shared_folder
 from treelab.spec import FeatureSpec, TreeSettings
 
-# Every category is a histogram bin at every node, which is what limits their number.
-MAX_CATEGORIES = 50_000
-
-# An input of up to this many rows per core and tree is dealt out evenly. The more trees there are,
-# the more even tasks are worth a shuffle.
-SMALL_INPUT_ROWS = 50_000
-
-# Rows times trees below which a task isn't worth starting.
-MIN_WORK_PER_TASK = 20_000
-
 # Passes over the records between two checkpoints of which node each record has reached.
 CHECKPOINT_INTERVAL = 25
 
+# Spark ML squares the number of bins in 32 bits.
+_MAX_SQUARABLE_BINS = math.isqrt(2**31 - 1)
+
 
 def train(
     records: DataFrame,
     spec: FeatureSpec,
     settings: TreeSettings = TreeSettings(),
     name: str = "model",
+    key: str | None = None,
 ) -> TreeModel:
     """`fit`, and return the result ready to score, explain or save."""
-    return fit(records, spec, settings).model(name)
+    return fit(records, spec, settings, key=key).model(name)
 
 
 def fit(
@@ -51,63 +52,75 @@ def fit(
     settings: TreeSettings = TreeSettings(),
     fixed_index: Mapping[str, Sequence[str]] | None = None,
     vocabulary: Vocabulary | None = None,
+    key: str | None = None,
+    repeats: str | None = None,
 ) -> FittedClassifier:
     """Learn from the complete records, which are read twice: to index them and to encode them.
 
     Categories and classes are indexed by falling count, except that `fixed_index` may list the
     values of the label or of any field. Passing the `vocabulary` of an earlier fit on the same
-    records saves the first pass.
+    records saves the first pass. Naming a `key` column that tells records apart saves a shuffle.
+    Rows without a key may have a column `repeats`, the number of records that each stands for.
     """
-    spark = records.sparkSession
-    # Spark ML checkpoints long runs, but only if the session has a folder for that.
-    shared_folder(spark)
-    records = _with_repeats(complete_records(records, spec), spec, settings.merge_repeats)
-    counted = vocabulary or fit_vocabulary(records, spec, weight="_repeats")
+    if key and repeats:
+        raise ValueError("a row either has a record's key or stands for several records")
+    records, weight = complete_records(records, spec), quoted(repeats) if repeats else "1"
+    counted = vocabulary or fit_vocabulary(records, spec, settings.max_categories, weight)
     vocabulary = {name: counted[name] for name in (spec.label, *spec.categorical)}
     for name, values in (fixed_index or {}).items():
         vocabulary[name] = _in_order(vocabulary[name], values)
-
-    rows = _as_numbers(records, spec, vocabulary, settings.balance_classes)
-    n_rows = sum(vocabulary[spec.label].values())
-    slots = vector_slots(spec, vocabulary, settings.one_hot)
-    rows = _padded(rows, max(slot.n_values for slot in slots) - n_rows)
-    if not settings.merge_repeats:
-        rows = _laid_out(rows, n_rows, settings.n_trees)
-    points = _as_vectors(rows, slots, spec.label, len(vocabulary[spec.label]))
-    with cached(points):
-        classifier = _estimator(settings, slots).fit(points)
-    return FittedClassifier(spark, spec, settings, vocabulary, classifier)
+    columns = {
+        name: index_of(name, vocabulary[name]) if name in vocabulary else f"double({quoted(name)})"
+        for name in (*spec.features, spec.label)
+    }
+    numbers = records.select(*named(**columns, **_identity(key, weight)))
+    return _grow(numbers, sum(vocabulary[spec.label].values()), spec, settings, vocabulary)
 
 
-def fit_surrogate(rows: DataFrame, teacher: TreeModel, settings: TreeSettings) -> FittedClassifier:
+def fit_surrogate(
+    rows: DataFrame,
+    teacher: TreeModel,
+    settings: TreeSettings,
+    key: str | None = None,
+    n_scorable: int | None = None,
+) -> FittedClassifier:
     """Learn to imitate `teacher` from its predictions on the rows it can score.
 
-    The surrogate takes over the teacher's indexes, so their classes compare by number and both
-    can score the same rows.
+    The surrogate takes over the teacher's indexes, uncounted, so their classes compare by number and
+    both can score the same rows. Passing the number of such rows saves a pass over them.
     """
+    if settings.balance_classes:
+        raise ValueError("a surrogate follows its teacher, so its classes cannot be reweighted")
     spec = FeatureSpec(teacher.fields, tuple(teacher.categories), label="predicted_label")
     indexes = {spec.label: teacher.class_names, **teacher.categories}
-    labelled = score(rows, teacher, teacher.fields, []).select(*map(quoted, spec.columns))
-    with cached(labelled):
-        return fit(labelled, spec, settings, indexes)
-
-
-def fit_vocabulary(records: DataFrame, spec: FeatureSpec, weight: str = "1") -> Vocabulary:
+    vocabulary = {name: dict.fromkeys(values, 0) for name, values in indexes.items()}
+    encoded = encode(rows, teacher, [key] if key else []).where("status = 'scored'")
+    n_scorable = encoded.count() if n_scorable is None else n_scorable
+    if not n_scorable:
+        raise ValueError(f"{teacher.name!r} can score no row, so there is nothing to learn")
+    columns = dict(zip(teacher.fields, feature_columns(teacher))) | {spec.label: "prediction"}
+    labelled = score_encoded(encoded, teacher, encoded.columns, ["prediction"])
+    numbers = labelled.select(*named(**columns, **_identity(key, "1")))
+    return _grow(numbers, n_scorable, spec, settings, vocabulary)
+
+
+def fit_vocabulary(
+    records: DataFrame,
+    spec: FeatureSpec,
+    max_categories: int = TreeSettings.max_categories,
+    weight: str = "1",
+) -> Vocabulary:
     """Index the label and the categorical features of complete records."""
     fields = [spec.label, *spec.categorical]
     counts = per_category(records, fields, n_records=f"sum({weight})")
-    vocabulary = fetch_vocabulary(counts, fields, MAX_CATEGORIES)
+    vocabulary = fetch_vocabulary(counts, fields, max_categories)
     if not vocabulary[spec.label]:
         raise ValueError("no record has a label and all features, so there is nothing to learn")
     return vocabulary
 
 
-def _with_repeats(records: DataFrame, spec: FeatureSpec, merge: bool) -> DataFrame:
-    """The columns of `spec` and `_repeats`, the number of records that a row stands for."""
-    columns = list(map(quoted, spec.columns))
-    if merge:
-        return checkpointed(records.groupBy(*columns).agg(*named(_repeats="count(*)")))
-    return records.selectExpr(*columns, "1 AS _repeats")
+def _identity(key: str | None, weight: str) -> dict[str, str]:
+    return {REPEATS: f"bigint({weight})"} | ({KEY: quoted(key)} if key else {})
 
 
 def _in_order(counts: dict[str, int], values: Sequence[str]) -> dict[str, int]:
@@ -117,74 +130,88 @@ def _in_order(counts: dict[str, int], values: Sequence[str]) -> dict[str, int]:
     return {value: counts.get(value, 0) for value in values}
 
 
-def _as_numbers(
-    records: DataFrame, spec: FeatureSpec, vocabulary: Vocabulary, balance_classes: bool
+def _grow(
+    numbers: DataFrame,
+    n_records: int,
+    spec: FeatureSpec,
+    settings: TreeSettings,
+    vocabulary: Vocabulary,
+) -> FittedClassifier:
+    """Train on encoded rows. They are held once, as narrow numbers, beside Spark ML's own bins."""
+    spark = numbers.sparkSession
+    # Spark ML checkpoints long runs, but only if the session has a folder for that.
+    shared_folder(spark)
+    slots = vector_slots(spec, vocabulary, settings.one_hot)
+    most_values = max(slot.n_values for slot in slots)
+    n_bins = max(settings.max_bins, most_values)
+    if settings.merge_repeats:
+        rows, n_rows = training_rows.merged(numbers, spec.continuous, settings.max_bins)
+        # Beyond bins squared rows, Spark ML takes its thresholds from a sample that ignores weights.
+        # The features have at most `max_bins` values by now, so more bins only rule out that sample.
+        n_bins = max(n_bins, min(math.isqrt(n_rows) + 1, _MAX_SQUARABLE_BINS))
+    else:
+        rows, n_rows = training_rows.one_by_one(numbers, n_records), n_records
+    with cached(rows):
+        padded = training_rows.padded(rows, most_values - n_rows)
+        points = _as_points(padded, slots, spec.label, vocabulary[spec.label], settings)
+        classifier = _estimator(settings, n_bins).fit(points)
+    return FittedClassifier(spark, spec, settings, vocabulary, n_records, classifier)
+
+
+def _as_points(
+    rows: DataFrame,
+    slots: Sequence[Slot],
+    label: str,
+    class_sizes: Mapping[str, int],
+    settings: TreeSettings,
 ) -> DataFrame:
-    weight = "double(_repeats)"
-    if balance_classes:
-        sizes = vocabulary[spec.label]
-        equal_share = sum(sizes.values()) / len(sizes)
-        factors = [equal_share / max(size, 1) for size in sizes.values()]
-        weight += f" * {value_at(index_of(spec.label, sizes), factors, 'double')}"
-    numbers = {
-        name: index_of(name, vocabulary[name]) if name in vocabulary else f"double({quoted(name)})"
-        for name in (*spec.features, spec.label)
-    }
-    return records.select(*named(**numbers, _weight=weight))
-
-
-def _padded(rows: DataFrame, n_missing: int) -> DataFrame:
-    """Add weightless copies of a row, which change no split.
-
-    Spark ML wants as many rows as a feature has categories, and a fixed index may list more.
-    """
-    if n_missing <= 0:
-        return rows
-    no_weights = F.explode(F.array_repeat(F.lit(0.0), n_missing))
-    return rows.union(rows.limit(1).withColumn("_weight", no_weights))
-
-
-def _laid_out(rows: DataFrame, n_rows: int, n_trees: int) -> DataFrame:
-    """Spread a small input over the cores. A large one has enough partitions and isn't shuffled.
-
-    Sorted rows make the seeded draws repeatable when a task is retried. Neighbours also take the
-    same branches, which speeds a forest up by a third.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = n_rows <= SMALL_INPUT_ROWS * cores * n_trees
-    if is_small:
-        rows = rows.repartition(min(cores, math.ceil(n_rows * n_trees / MIN_WORK_PER_TASK)))
-    if is_small or n_trees > 1:
-        rows = rows.sortWithinPartitions(*map(quoted, rows.columns))
-    return rows
-
-
-def _as_vectors(rows: DataFrame, slots: Sequence[Slot], label: str, n_classes: int) -> DataFrame:
     """The columns that Spark ML reads, with the metadata that marks categories as unordered."""
-    elements = [
-        quoted(slot.field) + ("" if slot.hot_index is None else f" = {slot.hot_index}")
-        for slot in slots
-    ]
-    features = array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in elements)})"))
+    weight = f"double({REPEATS})"
+    if settings.balance_classes:
+        equal_share = sum(class_sizes.values()) / len(class_sizes)
+        factors = [equal_share / max(size, 1) for size in class_sizes.values()]
+        weight += f" * {value_at(quoted(label), factors, 'double')}"
     nominal = [{"idx": no, "num_vals": s.n_values} for no, s in enumerate(slots) if s.n_values]
     about_features = {"num_attrs": len(slots)}
     if nominal:
         about_features["attrs"] = {"nominal": nominal}
-    about_label = {"type": "nominal", "num_vals": max(n_classes, 2)}
-    return rows.select(
-        features.alias("features", metadata={"ml_attr": about_features}),
-        F.col(quoted(label)).cast("double").alias("label", metadata={"ml_attr": about_label}),
-        "_weight",
+    about_label = _nominal(max(len(class_sizes), 2))
+    return _with_vector(rows, slots).select(
+        F.col("_vector").alias("features", metadata={"ml_attr": about_features}),
+        F.col(quoted(label)).cast("double").alias("label", metadata=about_label),
+        *named(weight=weight),
     )
 
 
+def _with_vector(rows: DataFrame, slots: Sequence[Slot]) -> DataFrame:
+    """Add the feature `_vector`. With one-hot fields it is sparse, however wide they are."""
+    fields = list(dict.fromkeys(slot.field for slot in slots))
+    one_hot = {slot.field: slot.n_categories for slot in slots if slot.hot_index is not None}
+    if not one_hot:
+        elements = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in fields)})")
+        return rows.withColumn("_vector", array_to_vector(elements))
+    parts = [f"_part{no}" for no in range(len(fields))]
+    for name, part in zip(fields, parts):
+        if name in one_hot:
+            index = F.col(quoted(name)).alias(f"{part}_index", metadata=_nominal(one_hot[name]))
+            rows = rows.select("*", index)
+            rows = OneHotEncoder(inputCol=f"{part}_index", outputCol=part).fit(rows).transform(rows)
+        else:
+            rows = rows.withColumn(part, F.col(quoted(name)))
+    return VectorAssembler(inputCols=parts, outputCol="_vector").transform(rows)
+
+
+def _nominal(n_values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+
+
 def _estimator(
-    settings: TreeSettings, slots: Sequence[Slot]
+    settings: TreeSettings, n_bins: int
 ) -> DecisionTreeClassifier | RandomForestClassifier:
     common = {
-        "weightCol": "_weight",
+        "weightCol": "weight",
         "maxDepth": settings.max_depth,
-        "maxBins": max(settings.max_bins, *(slot.n_values for slot in slots)),
+        "maxBins": n_bins,
         "impurity": settings.impurity,
         "seed": settings.seed,
     }

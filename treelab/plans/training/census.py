@@ -24,14 +24,13 @@ from treelab.model import ModelTables, TreeModel
 from treelab.operators.classifier import FittedClassifier
 from treelab.operators.dependence import category_dependence
 from treelab.operators.encoding import feature_positions, vocabulary_table
-from treelab.operators.scoring import score_record
+from treelab.operators.scoring import score_record, unscorable
 from treelab.operators.structure import readable_nodes, rule_lines
 from treelab.operators.training import fit
 from treelab.plans.records import census_records
 from treelab.plans.scoring.saved_models import score_requests
 from treelab.plans.training import reports
 from treelab.plans.training.census_data import CensusData
-from treelab.session import cached
 from treelab.sources.outputs import OutputFolder
 from treelab.sources.shared_folder import fresh_folder
 from treelab.spec import TreeSettings
@@ -56,14 +55,16 @@ def census_income_tree(
 ) -> DataFrame:
     """Predict the income band of each test record with one readable tree, and report on it.
 
-    Also writes `partial_dependence`: the mean score for each education and marital status. With a
-    `model_dir` the model is saved there, for the jobs that score and explain saved models.
+    Also writes `partial_dependence`: the mean score for each education and marital status, over all
+    test records and over those then predicted rightly. With a `model_dir` the model is saved there,
+    for the jobs that score and explain saved models.
     """
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)
 
     def dependence(model: TreeModel) -> reports.Reports:
-        return {"partial_dependence": category_dependence(data.test, model, EXPLAINED_FIELDS)}
+        curves = category_dependence(data.test, model, EXPLAINED_FIELDS, data.spec.label)
+        return {"partial_dependence": curves}
 
     predictions = _classify(data, settings, out, model_dir, dependence)
     return predictions.select("record_id", "label", "indexed_label", "predicted_label", "score1")
@@ -211,17 +212,22 @@ def census_model_reload_scoring(
 def census_spark_ml_scores(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     model_dir: str | None = None,
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
     """Export the income tree as a plain Spark ML model and score the test records with that copy.
 
     The copy in `model_dir` indexes, assembles, classifies and labels by itself, so any Spark
-    program can load it without this library. It skips the records that it cannot score.
+    program can load it without this library. It skips the records that it cannot score; these are
+    written to `quarantine` with the reason.
     """
     model_dir = model_dir or fresh_folder(spark, "model")
-    _fitted(spark, data_dir, settings).as_spark_ml(handle_invalid="skip").save(model_dir)
+    fitted = _fitted(spark, data_dir, settings)
+    fitted.as_spark_ml(handle_invalid="skip").save(model_dir)
     test = census_records(spark, data_dir, "test", keep=["record_id"])
+    skipped = unscorable(test, fitted.model(_model_name(settings)))
+    OutputFolder(spark, out_dir).write("quarantine", skipped)
     scored = PipelineModel.load(model_dir).transform(test)
     arrays = scored.withColumns(
         {
@@ -237,7 +243,8 @@ def _model_name(settings: TreeSettings) -> str:
 
 
 def _fitted(spark: SparkSession, data_dir: str, settings: TreeSettings) -> FittedClassifier:
-    return fit(census_records(spark, data_dir, "train"), CENSUS_CORE, settings)
+    training = census_records(spark, data_dir, "train", keep=["record_id"])
+    return fit(training, CENSUS_CORE, settings, key="record_id")
 
 
 def _classify(
@@ -251,21 +258,20 @@ def _classify(
     """Train, score the test records, write all reports and return the stored predictions."""
     if model_dir:
         ModelTables.require_none_in(out.spark, model_dir)
-    with cached(data.training, data.test):
-        fitted = fit(data.training, data.spec, settings)
-        model = fitted.model(_model_name(settings))
-        if model_dir:
-            model.tables.save(model_dir)
-        about_model = {
-            "rules": rule_lines(model.tables),
-            "feature_importances": reports.importance_report(model.tables),
-            "category_index": vocabulary_table(out.spark, fitted.vocabulary),
-            **data.left_out(model),
-            **(further_reports(model) if further_reports else {}),
-        }
-        predictions = data.predictions(model)
-        predictions = predictions.orderBy(*order_by) if order_by else predictions
-        return reports.write_with_reports(out, predictions, partial(_judge, model), about_model)
+    fitted = fit(data.training, data.spec, settings, key=data.training_key)
+    model = fitted.model(_model_name(settings))
+    if model_dir:
+        model.tables.save(model_dir)
+    about_model = {
+        **(further_reports(model) if further_reports else {}),
+        "rules": rule_lines(model.tables),
+        "feature_importances": reports.importance_report(model.tables),
+        "category_index": vocabulary_table(out.spark, fitted.vocabulary),
+        **data.left_out(model),
+    }
+    predictions = data.predictions(model)
+    predictions = predictions.orderBy(*order_by) if order_by else predictions
+    return reports.write_with_reports(out, predictions, partial(_judge, model), about_model)
 
 
 def _judge(model: TreeModel, predictions: DataFrame) -> reports.Reports:

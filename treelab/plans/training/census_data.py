@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +23,17 @@ ROLES = ("train", "test")
 
 @dataclass(frozen=True)
 class CensusData:
-    """Cleaned records, complete or not, each with the column `key` and the columns of `spec`."""
+    """Cleaned records, complete or not, each with the column `key` and the columns of `spec`.
+
+    They are cleaned anew for each pass, which at scale is cheaper than holding their text.
+    """
 
     spec: FeatureSpec
     key: str
     training: DataFrame
     test: DataFrame
     malformed_lines: DataFrame | None = None
+    has_own_keys: bool = True
 
     @classmethod
     def read(
@@ -49,7 +53,7 @@ class CensusData:
         if train_csv and test_csv and not data_dir:
             lines = read_lines_by_role(spark, {"train": train_csv, "test": test_csv})
             stored = out.write("input_lines", parsing.with_row_ids(lines, key), ["file_role"])
-            return cls._from_lines(stored, spec, key)
+            return replace(cls._from_lines(stored, spec, key), has_own_keys=False)
         if not data_dir or train_csv or test_csv:
             raise ValueError("give either a data folder or both the training and the test CSV")
         if as_lines:
@@ -57,6 +61,11 @@ class CensusData:
         sides = (census_records(spark, data_dir, role, spec.columns, [key]) for role in ROLES)
         return cls(spec, key, *sides)
 
+    @property
+    def training_key(self) -> str | None:
+        """The key, unless it was made up while reading and so follows the layout of the files."""
+        return self.key if self.has_own_keys else None
+
     def predictions(self, model: TreeModel) -> DataFrame:
         """The test records that count, with their true and predicted class, scores and fields."""
         scored = score(parsing.complete_records(self.test, self.spec), model)

@@ -6,6 +6,8 @@ Both jobs use the accounts that have all features and a label of 0 or 1, and wri
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +22,9 @@ from treelab.operators.splitting import stratified_split
 from treelab.operators.structure import rule_lines
 from treelab.operators.training import fit
 from treelab.plans.training import reports
+from treelab.session import cached
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
-from treelab.sources.shared_folder import checkpointed
 from treelab.sources.text_files import read_csv_with_header
 from treelab.spec import TreeSettings
 
@@ -49,14 +51,6 @@ def credit_default_tree(
         raise ValueError("give either a data folder or a CSV path")
     out = OutputFolder(spark, out_dir)
     rows = _read_csv(out, csv_path) if csv_path else read_input(spark, data_dir, "credit_accounts")
-    usable, quarantine = _screen(rows)
-    split = stratified_split(usable, "account_id", "label", {0: fraction, 1: fraction}, seed)
-    model = _learn(split.where("side = 'train'"), settings, "default_tree", model_dir)
-
-    facts, score1 = ["account_id", "label", "side"], "if(side = 'test', probability[1], NULL)"
-    predictions = score(split, model, facts, ["probability"]).selectExpr(
-        *facts, f"int({score1} > 0.5) AS prediction", f"{score1} AS score1"
-    )
 
     def judge(stored: DataFrame) -> reports.Reports:
         sizes = named(
@@ -68,8 +62,15 @@ def credit_default_tree(
             "accuracy": reports.accuracy_report(held_out, model),
         }
 
-    others = {"rules": rule_lines(model.tables), "quarantine": quarantine}
-    return reports.write_with_reports(out, predictions, judge, others)
+    with _screened(rows) as (usable, quarantine):
+        split = stratified_split(usable, "account_id", "label", {0: fraction, 1: fraction}, seed)
+        model = _learn(split.where("side = 'train'"), settings, "default_tree", model_dir)
+        facts, score1 = ["account_id", "label", "side"], "if(side = 'test', probability[1], NULL)"
+        predictions = score(split, model, facts, ["probability"]).selectExpr(
+            *facts, f"int({score1} > 0.5) AS prediction", f"{score1} AS score1"
+        )
+        others = {"rules": rule_lines(model.tables), "quarantine": quarantine}
+        return reports.write_with_reports(out, predictions, judge, others)
 
 
 def credit_balanced_forest(
@@ -84,21 +85,19 @@ def credit_balanced_forest(
     Accounts whose id is divisible by 5 are held out and scored; all others train the forest. Writes
     `predictions` and their `confusion_matrix`.
     """
-    usable, quarantine = _screen(read_input(spark, data_dir, "credit_accounts"))
-    is_held_out = "account_id % 5 = 0"
-    model = _learn(usable.where(f"NOT {is_held_out}"), settings, "default_forest", model_dir)
-
-    facts = ["account_id", "label"]
-    predictions = score(usable.where(is_held_out), model, facts, ["probability"]).selectExpr(
-        *facts, "int(probability[1] > 0.5) AS prediction", "probability[1] AS score1"
-    )
+    out = OutputFolder(spark, out_dir)
+    facts, is_held_out = ["account_id", "label"], "account_id % 5 = 0"
 
     def judge(stored: DataFrame) -> reports.Reports:
         judged = stored.withColumnRenamed("label", "indexed_label")
         return {"confusion_matrix": reports.confusion_report(judged, model)}
 
-    out = OutputFolder(spark, out_dir)
-    return reports.write_with_reports(out, predictions, judge, {"quarantine": quarantine})
+    with _screened(read_input(spark, data_dir, "credit_accounts")) as (usable, quarantine):
+        model = _learn(usable.where(f"NOT {is_held_out}"), settings, "default_forest", model_dir)
+        predictions = score(usable.where(is_held_out), model, facts, ["probability"]).selectExpr(
+            *facts, "int(probability[1] > 0.5) AS prediction", "probability[1] AS score1"
+        )
+        return reports.write_with_reports(out, predictions, judge, {"quarantine": quarantine})
 
 
 def _read_csv(out: OutputFolder, path: str) -> DataFrame:
@@ -111,9 +110,10 @@ def _read_csv(out: OutputFolder, path: str) -> DataFrame:
     return rows.select("account_id", *named(**numbers))
 
 
-def _screen(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+@contextmanager
+def _screened(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Each account once: the usable ones with their `label`, and the others with a `reason`."""
-    accounts = checkpointed(rows.distinct()).selectExpr(
+    accounts = rows.distinct().selectExpr(
         "*",
         f"""CASE WHEN {any_null(CREDIT.fields)} THEN 'missing_value'
                  WHEN {CREDIT.label} IN (0, 1) THEN NULL ELSE 'unusable_label' END AS reason""",
@@ -121,7 +121,8 @@ def _screen(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = accounts.where("reason IS NULL").selectExpr(
         "account_id", *CREDIT.fields, f"int({CREDIT.label}) AS label"
     )
-    return usable, accounts.where("reason IS NOT NULL")
+    with cached(accounts):
+        yield usable, accounts.where("reason IS NOT NULL")
 
 
 def _learn(
@@ -130,8 +131,8 @@ def _learn(
     """Train a model whose class index is the label, whichever label is commoner."""
     if model_dir:
         ModelTables.require_none_in(training.sparkSession, model_dir)
-    fitted = fit(training, replace(CREDIT, label="label"), settings, {"label": ("0", "1")})
-    model = fitted.model(name)
+    spec = replace(CREDIT, label="label")
+    model = fit(training, spec, settings, {"label": ("0", "1")}, key="account_id").model(name)
     if model_dir:
         model.tables.save(model_dir)
     return model

@@ -2,107 +2,140 @@
 
 Each job splits the records that have a shape and the measurement, and trains a tree on one side.
 Shapes are indexed before the split, so a rare one keeps its index even if training misses it.
-The jobs write `predictions`, divided into the training and the test side, `accuracy` and `rules`.
+The jobs write `accuracy` and `rules`, and those that return records write them as `predictions`,
+divided into the training and the test side. With a `model_dir` the tree is saved as 'shape_tree'.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import SHAPE_BY_HAND_REST, SHAPE_BY_HEIGHT
-from treelab.functions.expressions import index_of
-from treelab.model import TreeModel
+from treelab.functions.expressions import index_of, named
+from treelab.model import ModelTables, TreeModel
 from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
-from treelab.operators.splitting import random_split, stratified_split
+from treelab.operators.splitting import random_split
 from treelab.operators.structure import rule_lines
 from treelab.operators.training import fit, fit_vocabulary
-from treelab.plans.training.reports import accuracy_report
+from treelab.plans.training.reports import Reports, accuracy_report
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
+from treelab.sources.shared_folder import checkpointed
 from treelab.spec import FeatureSpec, TreeSettings
 
-# Nearly every measurement recurs, so the tree learns from a few hundred weighted rows at any scale.
+# With one feature, the tree learns from one weighted row per bin and shape.
 SHAPE_TREE = TreeSettings(max_depth=5, max_bins=32, merge_repeats=True)
 ONE_HOT_SHAPE_TREE = replace(SHAPE_TREE, one_hot=True)
 TRAIN_FRACTION = 0.8
+MODEL_NAME = "shape_tree"
 
 
 def shape_tree_random_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = 1,
 ) -> DataFrame:
     """Tell shapes from heights, by a tree that learns from a random four fifths of the furniture.
 
     Every record comes back with its `side`; only those on the test side get a `predicted_shape`.
     """
-    out = OutputFolder(spark, out_dir)
-    return _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed)[0]
+    furniture = _Furniture.read(spark, data_dir, SHAPE_BY_HEIGHT, seed)
+    return furniture.predict(furniture.train(SHAPE_TREE, model_dir), out_dir)
 
 
 def shape_tree_stratified(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = 100,
 ) -> DataFrame:
-    """Tell shapes from heights, by a tree that learns from four fifths of each shape."""
-    out = OutputFolder(spark, out_dir)
-    return _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed, stratify=True)[0]
+    """Tell shapes from heights, by a tree that learns from four fifths of each shape.
+
+    All shapes have the same chance, so each record's own draw decides, as in the random split.
+    """
+    return shape_tree_random_split(spark, data_dir, out_dir, model_dir, seed)
 
 
 def shape_tree_one_hot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = 100,
 ) -> DataFrame:
     """Tell shapes from one-hot hand rests, by a tree that learns from four fifths of each shape.
 
     A hand rest that training never saw gets no prediction.
     """
-    out, spec = OutputFolder(spark, out_dir), SHAPE_BY_HAND_REST
-    return _learn_shapes(out, data_dir, spec, ONE_HOT_SHAPE_TREE, seed, stratify=True)[0]
+    furniture = _Furniture.read(spark, data_dir, SHAPE_BY_HAND_REST, seed)
+    return furniture.predict(furniture.train(ONE_HOT_SHAPE_TREE, model_dir), out_dir)
 
 
 def shape_tree_height_grid(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    model_dir: str | None = None,
     seed: int = 1,
     n_heights: int = 40,
 ) -> DataFrame:
     """Map out the height tree: write its shape and probability at each whole height as `grid`."""
-    out = OutputFolder(spark, out_dir)
-    _, model = _learn_shapes(out, data_dir, SHAPE_BY_HEIGHT, SHAPE_TREE, seed)
+    furniture = _Furniture.read(spark, data_dir, SHAPE_BY_HEIGHT, seed)
+    model = furniture.train(SHAPE_TREE, model_dir)
     heights = spark.range(0, n_heights, numPartitions=1).selectExpr("double(id) AS height")
     grid = score(heights, model, outputs=["probability"]).selectExpr(
         "height", "predicted_label AS predicted_shape", "probability[prediction] AS probability"
     )
-    return out.write("grid", grid)
+    return OutputFolder(spark, out_dir).write_all({"grid": grid, **furniture.reports(model)})["grid"]
 
 
-def _learn_shapes(
-    out: OutputFolder,
-    data_dir: str,
-    spec: FeatureSpec,
-    settings: TreeSettings,
-    seed: int,
-    stratify: bool = False,
-) -> tuple[DataFrame, TreeModel]:
-    """Split, train and write the tables. Returns the stored predictions and the model."""
-    furniture = read_input(out.spark, data_dir, "furniture").select("rec_number", *spec.columns)
-    records = complete_records(furniture, spec)
-    shapes = list(fit_vocabulary(records, spec)["shape"])
-    indexed = records.selectExpr("*", f"{index_of('shape', shapes)} AS indexed_label")
-    if stratify:
-        fractions = dict.fromkeys(shapes, TRAIN_FRACTION)
-        split = stratified_split(indexed, "rec_number", "shape", fractions, seed)
-    else:
-        split = random_split(indexed, "rec_number", TRAIN_FRACTION, seed)
-
-    fitted = fit(split.where("side = 'train'"), spec, settings, {"shape": shapes})
-    model = fitted.model("shape_tree")
-    scored = score(split, model, outputs=[])
-    answer = "if(side = 'test', predicted_label, NULL) AS predicted_shape"
-    tables = {
-        "predictions": scored.selectExpr(*split.columns, answer),
-        "accuracy": accuracy_report(scored.where("side = 'test'"), model),
-        "rules": rule_lines(model.tables),
-    }
-    return out.write_all(tables, {"predictions": ["side"]})["predictions"], model
+@dataclass(frozen=True)
+class _Furniture:
+    """The `records` with their `side`, and their `counts` by side, measurement and shape.
+
+    Indexing, training and judging only need the counts, which take one pass over the records.
+    """
+
+    spec: FeatureSpec
+    shapes: list[str]
+    records: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, spec: FeatureSpec, seed: int) -> _Furniture:
+        rows = read_input(spark, data_dir, "furniture").select("rec_number", *spec.columns)
+        records = random_split(complete_records(rows, spec), "rec_number", TRAIN_FRACTION, seed)
+        groups = records.groupBy("side", *spec.columns)
+        counts = checkpointed(groups.agg(*named(n_records="count(*)")))
+        shapes = fit_vocabulary(counts, spec.without(*spec.fields), weight="n_records")["shape"]
+        index = named(indexed_label=index_of("shape", shapes))
+        indexed = records.select(*rows.columns, *index, "side")
+        return cls(spec, list(shapes), indexed, counts.select("*", *index))
+
+    def train(self, settings: TreeSettings, model_dir: str | None) -> TreeModel:
+        if model_dir:
+            ModelTables.require_none_in(self.counts.sparkSession, model_dir)
+        training, index = self.counts.where("side = 'train'"), {"shape": self.shapes}
+        model = fit(training, self.spec, settings, index, repeats="n_records").model(MODEL_NAME)
+        if model_dir:
+            model.tables.save(model_dir)
+        return model
+
+    def reports(self, model: TreeModel) -> Reports:
+        held_out = score(self.counts.where("side = 'test'"), model, outputs=[])
+        accuracy = accuracy_report(held_out, model, "n_records")
+        return {"accuracy": accuracy, "rules": rule_lines(model.tables)}
+
+    def predict(self, model: TreeModel, out_dir: str | None) -> DataFrame:
+        """Write the predictions and the reports, and return the former as stored."""
+        answer = "if(side = 'test', predicted_label, NULL) AS predicted_shape"
+        scored = score(self.records, model, outputs=[]).selectExpr(*self.records.columns, answer)
+        out = OutputFolder(scored.sparkSession, out_dir)
+        tables = {"predictions": scored, **self.reports(model)}
+        return out.write_all(tables, {"predictions": ["side"]})["predictions"]

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from treelab.functions.expressions import constant_text, value_at
+from treelab.functions.expressions import constant_text, named, value_at
 from treelab.model import ModelTables, TreeModel
 from treelab.operators import evaluation, structure
 from treelab.session import concurrently
@@ -19,9 +19,9 @@ Reports = dict[str, DataFrame]
 UNSEEN_CLASS = -1
 
 
-def accuracy_report(predictions: DataFrame, model: TreeModel) -> DataFrame:
-    """Accuracy and test error of one model's predictions of labelled records."""
-    return evaluation.accuracy(_outcomes(predictions, model))
+def accuracy_report(predictions: DataFrame, model: TreeModel, repeats: str = "1") -> DataFrame:
+    """Accuracy and test error of one model's predictions, each made for `repeats` records."""
+    return evaluation.accuracy(_outcomes(predictions, model, repeats))
 
 
 def confusion_report(predictions: DataFrame, model: TreeModel) -> DataFrame:
@@ -58,10 +58,10 @@ def write_with_reports(
     return concurrently(out.spark, [write_predictions, partial(out.write_all, other_reports)])[0]
 
 
-def _outcomes(predictions: DataFrame, model: TreeModel) -> DataFrame:
-    entries = predictions.selectExpr(
-        f"{constant_text(model.name)} AS model_name",
-        f"coalesce(indexed_label, {UNSEEN_CLASS}) AS indexed_label",
-        "prediction",
+def _outcomes(predictions: DataFrame, model: TreeModel, repeats: str = "1") -> DataFrame:
+    outcome = named(
+        model_name=constant_text(model.name),
+        indexed_label=f"coalesce(indexed_label, {UNSEEN_CLASS})",
+        prediction="prediction",
     )
-    return evaluation.count_outcomes(entries)
+    return predictions.groupBy(*outcome).agg(*named(n_entries=f"sum({repeats})"))

@@ -2,7 +2,7 @@
 
 Both jobs write `predictions` and these reports, in which the forest's answer counts as the truth:
 `surrogate_accuracy`, `surrogate_confusion_matrix`, `fidelity`, `surrogate_rules` and
-`surrogate_importances`.
+`surrogate_importances`. With a `surrogate_dir` the small tree is saved there as 'income_surrogate'.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS_CORE
-from treelab.model import TreeModel, load_model
+from treelab.model import ModelTables, TreeModel, load_model
 from treelab.operators.encoding import vocabulary_table
 from treelab.operators.evaluation import fidelity
 from treelab.operators.parsing import complete_records
@@ -23,10 +23,11 @@ from treelab.plans.records import census_records
 from treelab.plans.training import reports
 from treelab.plans.training.census import INCOME_FOREST, INCOME_TREE
 from treelab.plans.training.census_data import CensusData
-from treelab.session import cached
 from treelab.sources.outputs import OutputFolder
 from treelab.spec import TreeSettings
 
+SURROGATE_NAME = "income_surrogate"
+
 
 def census_forest_surrogate(
     spark: SparkSession,
@@ -34,31 +35,39 @@ def census_forest_surrogate(
     out_dir: str | None = None,
     train_csv: str | None = None,
     test_csv: str | None = None,
+    model_dir: str | None = None,
+    surrogate_dir: str | None = None,
     forest_settings: TreeSettings = INCOME_FOREST,
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
     """Train the income forest and a small tree that imitates it, and compare their answers.
 
     Reads a data folder or headerless CSV files. Also writes the forest's own `accuracy`,
-    `confusion_matrix` and `feature_importances`, the `category_index` and the `quarantine`.
+    `confusion_matrix` and `feature_importances`, the `category_index` and the `quarantine`, and
+    with a `model_dir` saves the forest there.
     """
+    for folder in filter(None, (model_dir, surrogate_dir)):
+        ModelTables.require_none_in(spark, folder)
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)
     keep = ["record_id", "indexed_label"]
-    with cached(data.training, data.test):
-        training = complete_records(data.training, data.spec)
-        fitted = fit(training, data.spec, forest_settings)
-        forest = fitted.model("income_forest")
-        surrogate = fit_surrogate(training, forest, settings).model("income_surrogate")
-        about_models = {
-            "feature_importances": reports.importance_report(forest.tables),
-            "category_index": vocabulary_table(spark, fitted.vocabulary),
-            **_surrogate_reports(surrogate),
-            **data.left_out(forest),
-        }
-        predictions = _with_surrogate(data.predictions(forest), surrogate, keep)
-        judge = partial(_judge_both, forest, surrogate)
-        stored = reports.write_with_reports(out, predictions, judge, about_models)
+    training, key = complete_records(data.training, data.spec), data.training_key
+    fitted = fit(training, data.spec, forest_settings, key=key)
+    forest = fitted.model("income_forest")
+    imitation = fit_surrogate(training, forest, settings, key, fitted.n_records)
+    surrogate = imitation.model(SURROGATE_NAME)
+    for model, folder in ((forest, model_dir), (surrogate, surrogate_dir)):
+        if folder:
+            model.tables.save(folder)
+    about_models = {
+        "feature_importances": reports.importance_report(forest.tables),
+        "category_index": vocabulary_table(spark, fitted.vocabulary),
+        **_surrogate_reports(surrogate),
+        **data.left_out(forest),
+    }
+    predictions = _with_surrogate(data.predictions(forest), surrogate, keep)
+    judge = partial(_judge_both, forest, surrogate)
+    stored = reports.write_with_reports(out, predictions, judge, about_models)
     measured = out.read("fidelity").select("fidelity").scalar().alias("fidelity")
     return stored.select(*keep, "forest_prediction", "surrogate_prediction", measured)
 
@@ -69,6 +78,7 @@ def saved_forest_surrogate_fit(
     out_dir: str | None = None,
     model_dir: str | None = None,
     model_name: str = "income_forest",
+    surrogate_dir: str | None = None,
     settings: TreeSettings = INCOME_TREE,
 ) -> DataFrame:
     """Boil a saved forest down to one small tree, taught by the forest's own answers.
@@ -76,8 +86,7 @@ def saved_forest_surrogate_fit(
     No true labels are needed. Each test record gets both models' labels and the small tree's leaf.
     """
     forest = load_model(spark, model_dir or data_dir, model_name)
-    training = census_records(spark, data_dir, "train", forest.fields)
-    surrogate = fit_surrogate(training, forest, settings).model("income_surrogate")
+    surrogate = _imitate(spark, data_dir, forest, settings, surrogate_dir)
     test = census_records(spark, data_dir, "test", forest.fields, keep=["record_id"])
     by_forest = score(test, forest, outputs=[]).where("status = 'scored'")
     stored = reports.write_with_reports(
@@ -89,6 +98,22 @@ def saved_forest_surrogate_fit(
     return stored.select("record_id", "forest_label", "surrogate_leaf", "surrogate_label")
 
 
+def _imitate(
+    spark: SparkSession,
+    data_dir: str,
+    forest: TreeModel,
+    settings: TreeSettings,
+    surrogate_dir: str | None,
+) -> TreeModel:
+    if surrogate_dir:
+        ModelTables.require_none_in(spark, surrogate_dir)
+    training = census_records(spark, data_dir, "train", forest.fields, keep=["record_id"])
+    surrogate = fit_surrogate(training, forest, settings, "record_id").model(SURROGATE_NAME)
+    if surrogate_dir:
+        surrogate.tables.save(surrogate_dir)
+    return surrogate
+
+
 def _with_surrogate(by_forest: DataFrame, surrogate: TreeModel, keep: list[str]) -> DataFrame:
     """Put the surrogate's answer beside the forest's. Both score one row, so nothing is joined."""
     renames = {"prediction": "forest_prediction", "predicted_label": "forest_label"}

@@ -31,9 +31,9 @@ def census_field_elimination(spark: SparkSession, data_dir: str, n_dropped: int
     Trains on all 14 fields, drops the least important and trains again, `n_dropped` times. Each
     training lists its fields' importances beside its accuracy on the test records.
     """
-    training = census_records(spark, data_dir, "train", CENSUS.columns)
+    training = census_records(spark, data_dir, "train", CENSUS.columns, keep=["record_id"])
     test = census_records(spark, data_dir, "test", CENSUS.columns)
-    steps = eliminate_fields(training, test, CENSUS, INCOME_TREE, n_dropped)
+    steps = eliminate_fields(training, test, CENSUS, INCOME_TREE, n_dropped, "record_id")
     return steps.withColumnRenamed("step_no", "round_no")
 
 

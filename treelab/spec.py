@@ -54,8 +54,9 @@ class TreeSettings:
     `max_bins` is a floor: it rises to the largest number of categories of any feature.
     `one_hot` offers each category but the last as a feature of its own.
     `balance_classes` weights the records so that every class has the same total weight.
-    `merge_repeats` trains a single tree on distinct rows weighted by their count. The node counts
-    are the same, and training takes a fraction of the time if the features have few values.
+    `merge_repeats` trains a single tree on distinct rows weighted by their count, after binning the
+    numbers at quantiles of all records. It takes a fraction of the time if there are few features.
+    `max_categories` guards memory: a model lists all its categories, and more are refused.
     """
 
     max_depth: int = 5
@@ -66,6 +67,7 @@ class TreeSettings:
     one_hot: bool = False
     balance_classes: bool = False
     merge_repeats: bool = False
+    max_categories: int = 1_000_000
 
     def __post_init__(self):
         if self.merge_repeats and self.n_trees > 1:
