@@ -20,7 +20,7 @@ from treelab.plans.evaluation import score_log
 from treelab.plans.explanation import diagnostics, effects, exports
 from treelab.plans.preparation import encodings, ingest, profiles, splits
 from treelab.plans.scoring import monitoring, saved_models
-from treelab.plans.training import census, credit, furniture, surrogates, tuning
+from treelab.plans.training import census, credit, furniture, promotion, surrogates, tuning
 from treelab.session import start_session
 from treelab.spec import TreeSettings
 from treelab.streaming import jobs as streams
@@ -30,7 +30,7 @@ Job = Callable[..., DataFrame]
 # Every public function of these modules is a job.
 JOB_MODULES = (
     *(ingest, profiles, splits, encodings),
-    *(census, credit, furniture, surrogates, tuning),
+    *(census, credit, furniture, promotion, surrogates, tuning),
     *(saved_models, monitoring, score_log),
     *(exports, effects, diagnostics),
     streams,

@@ -102,11 +102,15 @@ class Router:
             own = feature_no == no
             self._start[owner[own]] = run - 1 - thresholds.searchsorted(operand[own])
 
+    def codes(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """Turn feature columns into codes. Further index columns come along."""
+        return np.array([self._encoded(no, column) for no, column in enumerate(columns)])
+
     def chunks(self, batches: Iterable[Sequence[pa.Array]]) -> Iterator[np.ndarray]:
-        """Turn batches of feature columns into `codes`. Further index columns come along."""
+        """The `codes` of batches of columns, cut into pieces that are routed together."""
         size = max(STEPS_PER_CHUNK // self.n_trees, 1)
         for columns in batches:
-            codes = np.array([self._encoded(no, column) for no, column in enumerate(columns)])
+            codes = self.codes(columns)
             for start in range(0, max(codes.shape[1], 1), size):
                 yield codes[:, start : start + size]
 
@@ -158,6 +162,15 @@ class Router:
                     admitted[self._children[testing, side]] &= turns == side
         return admitted
 
+    def takes(self, branches: Sequence[tuple[int, int, bool]], codes: np.ndarray) -> np.ndarray:
+        """Which rows would take all `branches`: a tree, a split in it and whether to go left."""
+        agrees = np.ones(codes.shape[1], bool)
+        for tree_no, node_no, goes_left in branches:
+            split = self._roots[tree_no] + node_no
+            turns = lookup(self._turns[self._start[split] :], codes[self._feature_no[split]])
+            agrees &= turns != goes_left
+        return agrees
+
     def _branch(self, flat: np.ndarray, row_start: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Where each row goes from its node: branch 2 * node to the left, one more to the right."""
         code = lookup(flat, row_start + lookup(self._feature_no, node))

@@ -78,6 +78,15 @@ class ModelTables:
         chosen = f"model_name = {constant_text(name)}"
         return ModelTables(*(t.where(chosen) for t in (self.catalog, self.features, self.nodes)))
 
+    def replacing(self, name: str, other: ModelTables) -> ModelTables:
+        """These models, with that of the given name taken from `other`."""
+        rest, new = f"model_name != {constant_text(name)}", other.only(name)
+        return ModelTables(
+            self.catalog.where(rest).unionByName(new.catalog),
+            self.features.where(rest).unionByName(new.features),
+            self.nodes.where(rest).unionByName(new.nodes),
+        )
+
     def load(self, name: str, max_rows: int | None = None) -> TreeModel:
         """Fetch one model for scoring, unless it exceeds `max_rows` or else `MAX_ROWS_SETTING`."""
         settings = self.nodes.sparkSession.conf
@@ -136,7 +145,10 @@ class TreeModel:
         return self.router.thresholds[self.fields.index(field)].tolist()
 
     def leaf_paths(self) -> Iterator[list[dict]]:
-        """For each leaf of each tree, the nodes from the root down to it."""
+        """For each leaf of each tree, the nodes from the root down to it.
+
+        All but the root also have their `share` of their own and their sibling's training weight.
+        """
         nodes = {(node["tree_no"], node["node_no"]): node for node in self.nodes.to_pylist()}
         waiting = [[nodes[tree_no, 0]] for tree_no in range(self.n_trees)]
         while waiting:
@@ -144,9 +156,11 @@ class TreeModel:
             last = path[-1]
             if last["left_no"] < 0:
                 yield path
-            else:
-                children = last["left_no"], last["right_no"]
-                waiting += [[*path, nodes[last["tree_no"], child]] for child in children]
+                continue
+            children = [nodes[last["tree_no"], last[side]] for side in ("left_no", "right_no")]
+            weights = [sum(child["class_counts"]) for child in children]
+            for child, weight in zip(children, weights):
+                waiting.append([*path, child | {"share": weight / sum(weights)}])
 
 
 def put_in_service(spark: SparkSession, folder: str, version: str) -> None:

@@ -11,12 +11,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from treelab.functions.expressions import named
+from treelab.functions.expressions import index_of, named
 from treelab.functions.routing import winning_class
 from treelab.model import TreeModel
 from treelab.operators.counting import sum_of_tallies
-from treelab.operators.scoring import encode_judgeable
+from treelab.operators.scoring import encode_judgeable, score
 from treelab.operators.structure import PER_TREE, TREE, whole_trees, with_paths
 
 
@@ -49,6 +50,27 @@ def node_traffic(records: DataFrame, model: TreeModel, label: str = "label") ->
     return nodes.fillna(0, ["n_records", "n_wrong"])
 
 
+def class_traffic(
+    records: DataFrame, model: TreeModel, label: str = "label", repeats: str = "1"
+) -> DataFrame:
+    """A single tree's node table with `passing_counts`, the records of each class that get there.
+
+    Each row stands for `repeats` records.
+    """
+    if model.n_trees > 1:
+        raise ValueError(f"{model.name!r} is a forest; classes are counted along one tree")
+    class_no, classes = index_of(label, model.class_names), range(len(model.class_names))
+    leaves = score(records, model, outputs=["leaf_no"]).groupBy(*named(node_no="leaf_no"))
+    counts = {f"n{no}": f"sum(if({class_no} = {no}, {repeats}, 0))" for no in classes}
+    arrived = leaves.agg(*named(**counts))
+    on_the_way = "array_append(transform(path, branch -> shiftright(branch, 1)), node_no)"
+    passed = with_paths(model.tables.nodes).join(arrived, "node_no", "left")
+    totals = ", ".join(f"coalesce(sum(n{no}), 0)" for no in classes)
+    by_node = passed.withColumn("node_no", F.explode(F.expr(on_the_way))).groupBy("node_no")
+    passing = by_node.agg(*named(passing_counts=f"array({totals})"))
+    return model.tables.nodes.join(passing, "node_no")
+
+
 def error_by_depth(traffic: DataFrame) -> DataFrame:
     """From `node_traffic`: each tree's size and error when it is cut off at every `max_depth`.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import CENSUS_CORE
+from treelab.functions.expressions import constant_text, named
 from treelab.functions.scores import expanded_scores, valid_probability
-from treelab.operators import evaluation, ranking
+from treelab.operators import evaluation, ranking, recalibration
 from treelab.plans.records import log_entries
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
@@ -110,6 +111,36 @@ def score_calibration(spark: SparkSession, data_dir: str, n_bands: int = 10) ->
     return ranking.calibration(_labelled_scores(spark, data_dir), n_bands)
 
 
+def score_recalibration(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fit_before: str = "2024-04-01",
+    refit: bool = True,
+) -> DataFrame:
+    """Correct each model's scores by a rising map that is learnt from its earlier outcomes.
+
+    Writes the `maps`, the corrected `scores`, and `brier`: the squared error before and after, on
+    the labelled entries from `fit_before` on. Without `refit`, the maps in `out_dir` are applied.
+    """
+    out, is_labelled = OutputFolder(spark, out_dir), "indexed_label IN (0, 1)"
+    is_early = f"scored_at < to_timestamp_ntz({constant_text(fit_before)})"
+    is_fitted = f"({is_labelled} AND {is_early}) IS TRUE AS is_fitted"
+    entries = log_entries(spark, data_dir, "indexed_label", is_fitted, SCORE1)
+    entries = entries.where("score1 IS NOT NULL")
+    if refit:
+        out.write("maps", recalibration.fit_isotonic(entries.where("is_fitted")))
+    scores = out.write("scores", recalibration.apply_maps(entries, out.read("maps")))
+    errors = named(
+        n_entries="count(*)",
+        brier_before="avg(pow(score1 - indexed_label, 2))",
+        brier_after="avg(pow(calibrated_score1 - indexed_label, 2))",
+    )
+    later = scores.where(f"{is_labelled} AND NOT is_fitted")
+    out.write("brier", later.groupBy("model_name").agg(*errors))
+    return scores.drop("indexed_label")
+
+
 def score_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every two models which is right more often on the records they share.
 

@@ -1,4 +1,4 @@
-"""Showing how each field acts on a saved model's income score."""
+"""Showing how each field acts on a saved model's scores."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelab.model import TreeModel, load_model
-from treelab.operators import dependence
+from treelab.operators import attribution, dependence
 from treelab.operators.counting import category_counts, per_number
 from treelab.plans.records import census_records
 from treelab.sources.inputs import read_input
@@ -145,6 +145,40 @@ def prediction_contributions(
     return dependence.contributions(requests, model, "request_id")
 
 
+def forest_shapley_values(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "income_forest",
+) -> DataFrame:
+    """Share out each request's score among all features of a saved forest, by Shapley's rule.
+
+    One row per request and feature. A request's `shapley_value`s lead from `base_score`, the score
+    with nothing known, to its `score1`.
+    """
+    model = load_model(spark, model_dir or data_dir, model_name)
+    requests = read_input(spark, data_dir, "census_requests")
+    values = attribution.shapley_explanations(requests, model, "request_id")
+    return values.withColumnRenamed("score", "score1")
+
+
+def credit_counterfactuals(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    model_name: str = "default_tree",
+    fixed: Sequence[str] = ("sex", "education", "marriage", "age"),
+) -> DataFrame:
+    """Tell each account that is expected to default the fewest changes that would clear it.
+
+    `changed_fields` would have to take the `new_values`; what is `fixed` about a person cannot.
+    """
+    model = load_model(spark, model_dir or data_dir, model_name)
+    accounts = read_input(spark, data_dir, "credit_accounts")
+    changes = attribution.counterfactuals(accounts, model, ["account_id"], fixed)
+    return changes.withColumnRenamed("target_score", "target_score1").distinct()
+
+
 def _training_categories(
     spark: SparkSession, data_dir: str, model: TreeModel, fields: Sequence[str]
 ) -> dict[str, list[str]]:

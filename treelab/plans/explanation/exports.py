@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from treelab.model import ModelTables
 from treelab.operators import structure
+from treelab.plans.training.reports import write_documents
 from treelab.sources.outputs import OutputFolder
 
-_DOCUMENT_SCHEMA = "model_name string, tree_no int, n_nodes int, tree_depth int, tree_json string"
-
 
 def tree_node_export(spark: SparkSession, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the nodes of all saved trees in a form that needs no lookups, as `nodes`.
@@ -27,11 +25,7 @@ def tree_json_export(spark: SparkSession, model_dir: str, out_dir: str | None =
 
     Writes `documents` as JSON Lines: one line per tree, with the nested root under `tree_json`.
     """
-    documents = structure.tree_documents(ModelTables.read(spark, model_dir).nodes)
-    heading = "trim(TRAILING '}' FROM to_json(struct(model_name, tree_no, n_nodes, tree_depth)))"
-    lines = documents.selectExpr(f"""{heading} || ',"tree_json":' || tree_json || '}}' AS value""")
-    stored = OutputFolder(spark, out_dir).table("documents", file_format="text").replace(lines)
-    return stored.select(F.inline(F.array(F.from_json("value", _DOCUMENT_SCHEMA))))
+    return write_documents(OutputFolder(spark, out_dir), ModelTables.read(spark, model_dir))
 
 
 def tree_rule_lines(spark: SparkSession, model_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from treelab.datasets import CENSUS, CREDIT
 from treelab.functions.expressions import named
-from treelab.operators import profiling
+from treelab.operators import information, profiling
 from treelab.operators.selection import best_thresholds
 from treelab.plans.records import accounts, census_records
 from treelab.sources.inputs import read_input
@@ -52,6 +52,19 @@ def census_label_share_by_category(spark: SparkSession, data_dir: str) -> DataFr
     return profiling.label_shares(records, CENSUS.categorical)
 
 
+def census_field_redundancy(spark: SparkSession, data_dir: str, n_bins: int = 42) -> DataFrame:
+    """Measure how much every census field, and the label, tells about each of the others.
+
+    A field whose `explained_share` is near 1 for some other field adds little and can be dropped.
+    Numbers count by their bin, out of `n_bins` about equally full ones.
+    """
+    numbers = census_records(spark, data_dir, "train", CENSUS.continuous)
+    bins = named(**information.rank_bins(numbers, CENSUS.continuous, n_bins))
+    records = census_records(spark, data_dir, "train", CENSUS.columns)
+    binned = records.select(*CENSUS.categorical, CENSUS.label, *bins)
+    return information.mutual_information(binned, CENSUS.columns)
+
+
 def census_bin_edges_approx(spark: SparkSession, data_dir: str, n_bins: int = 42) -> DataFrame:
     """Cut each numeric field into `n_bins` about equally full bins.
 

@@ -172,6 +172,22 @@ def census_forest_importances(
     return importances.select("field_name", "feature_no", "importance", "importance_rank")
 
 
+def census_forest_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TreeSettings = INCOME_FOREST,
+    fields: Sequence[str] = EXPLAINED_FIELDS,
+) -> DataFrame:
+    """Give a freshly trained forest's mean score if all test records had one value in a field.
+
+    One row per field and training value. `mean_score1_correct` is the same mean over just the
+    `n_correct` records that are then predicted rightly.
+    """
+    model = _fitted(spark, data_dir, settings).model(_model_name(settings))
+    test = census_records(spark, data_dir, "test")
+    return category_dependence(test, model, fields, CENSUS_CORE.label)
+
+
 def census_forest_rule_text(
     spark: SparkSession, data_dir: str, settings: TreeSettings = INCOME_FOREST
 ) -> DataFrame:

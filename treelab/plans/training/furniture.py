@@ -13,14 +13,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.datasets import SHAPE_BY_HAND_REST, SHAPE_BY_HEIGHT
-from treelab.functions.expressions import index_of, named
-from treelab.model import ModelTables, TreeModel
+from treelab.functions.expressions import index_of, named, value_at
+from treelab.model import ModelTables, TreeModel, load_model
 from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
 from treelab.operators.splitting import random_split
 from treelab.operators.structure import rule_lines
+from treelab.operators.traffic import class_traffic
 from treelab.operators.training import fit, fit_vocabulary
-from treelab.plans.training.reports import Reports, accuracy_report
+from treelab.plans.training.reports import Reports, accuracy_report, write_documents
 from treelab.sources.inputs import read_input
 from treelab.sources.outputs import OutputFolder
 from treelab.sources.shared_folder import checkpointed
@@ -92,7 +93,41 @@ def shape_tree_height_grid(
     grid = score(heights, model, outputs=["probability"]).selectExpr(
         "height", "predicted_label AS predicted_shape", "probability[prediction] AS probability"
     )
-    return OutputFolder(spark, out_dir).write_all({"grid": grid, **furniture.reports(model)})["grid"]
+    tables = {"grid": grid, **furniture.reports(model)}
+    return OutputFolder(spark, out_dir).write_all(tables)["grid"]
+
+
+def shape_tree_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    seed: int = 1,
+) -> DataFrame:
+    """Train and save the height tree, then list the saved nodes with the records behind each.
+
+    `train_counts` and `test_counts` go by shape index. Also writes the tree as JSON to `documents`.
+    If `model_dir`, by default `model` in `out_dir`, already holds the tree, nothing is trained.
+    """
+    out = OutputFolder(spark, out_dir)
+    model_dir = model_dir or f"{out.path}/model"
+    furniture = _Furniture.read(spark, data_dir, SHAPE_BY_HEIGHT, seed)
+    if not ModelTables.is_saved_in(spark, model_dir):
+        furniture.train(SHAPE_TREE, model_dir)
+    model = load_model(spark, model_dir, MODEL_NAME)
+    held_out = furniture.counts.where("side = 'test'")
+    nodes = class_traffic(held_out, model, "shape", "n_records").selectExpr(
+        "node_no",
+        "nullif(left_no, -1) AS left_no",
+        "nullif(right_no, -1) AS right_no",
+        "get(split_values, 0) AS threshold",
+        f"cast(slice(class_counts, 1, {len(model.class_names)}) AS array<bigint>) AS train_counts",
+        "passing_counts AS test_counts",
+        "impurity",
+        f"{value_at('prediction', model.class_names)} AS predicted_shape",
+    )
+    write_documents(out, model.tables)
+    return out.write_all({"nodes": nodes, **furniture.reports(model)})["nodes"]
 
 
 @dataclass(frozen=True)
@@ -116,7 +151,7 @@ class _Furniture:
         shapes = fit_vocabulary(counts, spec.without(*spec.fields), weight="n_records")["shape"]
         index = named(indexed_label=index_of("shape", shapes))
         indexed = records.select(*rows.columns, *index, "side")
-        return cls(spec, list(shapes), indexed, counts.select("*", *index))
+        return cls(spec, list(shapes), indexed, counts)
 
     def train(self, settings: TreeSettings, model_dir: str | None) -> TreeModel:
         if model_dir:
@@ -128,7 +163,8 @@ class _Furniture:
         return model
 
     def reports(self, model: TreeModel) -> Reports:
-        held_out = score(self.counts.where("side = 'test'"), model, outputs=[])
+        truth = named(indexed_label=index_of("shape", model.class_names))
+        held_out = score(self.counts.where("side = 'test'").select("*", *truth), model, outputs=[])
         accuracy = accuracy_report(held_out, model, "n_records")
         return {"accuracy": accuracy, "rules": rule_lines(model.tables)}
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from treelab.functions.expressions import constant_text, named, value_at
 from treelab.model import ModelTables, TreeModel
@@ -18,6 +19,8 @@ Reports = dict[str, DataFrame]
 # The class of a label that training never saw. No prediction of such a record is right.
 UNSEEN_CLASS = -1
 
+_DOCUMENT_SCHEMA = "model_name string, tree_no int, n_nodes int, tree_depth int, tree_json string"
+
 
 def accuracy_report(predictions: DataFrame, model: TreeModel, repeats: str = "1") -> DataFrame:
     """Accuracy and test error of one model's predictions, each made for `repeats` records."""
@@ -39,6 +42,15 @@ def importance_report(tables: ModelTables) -> DataFrame:
     return importances.sortWithinPartitions("model_name", "importance_rank")
 
 
+def write_documents(out: OutputFolder, tables: ModelTables) -> DataFrame:
+    """Write `documents` as JSON Lines, one nested tree per line, and return them as stored."""
+    documents = structure.tree_documents(tables.nodes)
+    heading = "trim(TRAILING '}' FROM to_json(struct(model_name, tree_no, n_nodes, tree_depth)))"
+    lines = documents.selectExpr(f"""{heading} || ',"tree_json":' || tree_json || '}}' AS value""")
+    stored = out.table("documents", file_format="text").replace(lines)
+    return stored.select(F.inline(F.array(F.from_json("value", _DOCUMENT_SCHEMA))))
+
+
 def write_with_reports(
     out: OutputFolder,
     predictions: DataFrame,

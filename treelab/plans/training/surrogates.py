@@ -1,6 +1,6 @@
 """Explaining a forest by one readable tree that is trained to imitate it.
 
-Both jobs write `predictions` and these reports, in which the forest's answer counts as the truth:
+Jobs that write `predictions` add these reports, in which the forest's answer counts as the truth:
 `surrogate_accuracy`, `surrogate_confusion_matrix`, `fidelity`, `surrogate_rules` and
 `surrogate_importances`. With a `surrogate_dir` the small tree is saved there as 'income_surrogate'.
 """
@@ -17,7 +17,7 @@ from treelab.operators.encoding import vocabulary_table
 from treelab.operators.evaluation import fidelity
 from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
-from treelab.operators.structure import rule_lines
+from treelab.operators.structure import NODE_WEIGHT, rule_lines
 from treelab.operators.training import fit, fit_surrogate
 from treelab.plans.records import census_records
 from treelab.plans.training import reports
@@ -98,6 +98,36 @@ def saved_forest_surrogate_fit(
     return stored.select("record_id", "forest_label", "surrogate_leaf", "surrogate_label")
 
 
+def surrogate_tree_publish(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str = "income_forest",
+    surrogate_dir: str | None = None,
+    settings: TreeSettings = INCOME_TREE,
+) -> DataFrame:
+    """Fit a small tree to a saved forest, save it, and export the saved tree as JSON.
+
+    The one row has the document, and says for how many of the training records it agrees with the
+    forest. Writes `documents` and `surrogate_importances`. If `surrogate_dir`, by default `model` in
+    `out_dir`, already holds the tree, it is exported without training.
+    """
+    out = OutputFolder(spark, out_dir)
+    surrogate_dir = surrogate_dir or f"{out.path}/model"
+    if not ModelTables.is_saved_in(spark, surrogate_dir):
+        forest = load_model(spark, model_dir or data_dir, model_name)
+        _imitate(spark, data_dir, forest, settings, surrogate_dir)
+    saved = ModelTables.read(spark, surrogate_dir).only(SURROGATE_NAME)
+    out.write("surrogate_importances", reports.importance_report(saved))
+    leaves = saved.nodes.where("left_no < 0")
+    counts = (
+        leaves.selectExpr(f"bigint(sum({weight}))").scalar().alias(name)
+        for name, weight in {"n_records": NODE_WEIGHT, "n_agree": "class_counts[prediction]"}.items()
+    )
+    return reports.write_documents(out, saved).select(*counts, "n_nodes", "tree_json")
+
+
 def _imitate(
     spark: SparkSession,
     data_dir: str,
