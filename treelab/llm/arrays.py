@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -35,11 +37,50 @@ def unroll(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def run_starts(columns: np.ndarray) -> np.ndarray:
     """Where each run of equal tuples starts; `columns` has one array per part of the tuple."""
-    is_start = np.ones(columns.shape[1], dtype=bool)
-    is_start[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
+    is_start = np.zeros(columns.shape[1], dtype=bool)
+    is_start[:1] = True
+    for values in columns:
+        is_start[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(is_start)
 
 
+def run_numbers(starts: np.ndarray, n_elements: int) -> np.ndarray:
+    """The number of each element's run, given `run_starts`."""
+    steps = np.zeros(n_elements, dtype=np.int64)
+    steps[starts[1:]] = 1
+    return np.cumsum(steps, out=steps)
+
+
+def sort_order(columns: np.ndarray) -> np.ndarray:
+    """The stable ascending order of tuples of non-negative integers, one array per part.
+
+    A radix sort with very wide digits: each pass sorts plain numbers that have the digit in their
+    high bits and the place in their low bits, which numpy does several times faster than `argsort`.
+    """
+    places = order = np.arange(columns.shape[1])
+    place_bits = len(places).bit_length()
+    for digits in _digits(columns, 63 - place_bits):
+        keys = (digits if order is places else digits.take(order)) << place_bits
+        keys |= places
+        keys.sort()
+        keys &= 2**place_bits - 1
+        order = keys if order is places else order.take(keys)
+    return order
+
+
+def _digits(columns: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """The bits of all parts end to end, cut into digits of `width` bits from the lowest up."""
+    digits, n_filled = 0, 0
+    for values in columns[::-1]:
+        n_left = int(values.max(initial=0)).bit_length()
+        while n_left > (room := width - n_filled):
+            yield digits | (values & (2**room - 1)) << n_filled
+            values, n_left, digits, n_filled = values >> room, n_left - room, 0, 0
+        digits, n_filled = digits | values << n_filled, n_filled + n_left
+    if n_filled:
+        yield digits
+
+
 def group_order(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order that brings equal group numbers together, those numbers, and their offsets."""
     narrow = groups.astype(np.min_scalar_type(groups.max(initial=0)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.llm import ngrams
-from treelab.llm.arrays import offsets, run_starts, unroll
+from treelab.llm.arrays import offsets, run_numbers, run_starts
 from treelab.llm.documents import ids_and_texts
 from treelab.llm.ngram_tables import Layout, Table, count_grams, look_up, read_counts
 from treelab.llm.tables import Scratch, shuffle_partitions, stored
@@ -149,8 +149,9 @@ def _back_off(
 def _apply_factors(unseen_share: float, block: Record, answers: np.ndarray) -> Record:
     is_open, backs_off = _is_open(block), answers < 0
     factors = np.where(backs_off, -answers * unseen_share, answers)
-    owners = unroll(block["n_tokens"])[0][is_open]
-    score = block["score"] + np.bincount(owners, np.log10(factors), len(block["score"]))
+    terms = np.zeros(len(is_open))
+    terms[is_open] = np.log10(factors)
+    score = block["score"] + np.add.reduceat(terms, offsets(block["n_tokens"])[:-1])
     is_open[is_open] = backs_off
     return block | {"is_open": np.packbits(is_open).tobytes(), "score": score}
 
@@ -163,13 +164,13 @@ def _is_open(block: Record) -> np.ndarray:
 
 def _open_grams(length: int, block: Record) -> np.ndarray:
     """The n-gram that ends at each open token. Start marks stand before a text."""
-    grams = np.empty((length, sum(block["n_tokens"])), dtype=np.int64)
-    grams[-1] = ngrams.unpack(block["tokens"])
-    for place in reversed(range(length - 1)):
-        grams[place, 1:] = grams[place + 1, :-1]
-        grams[place, offsets(block["n_tokens"])[:-1]] = _START
-    is_open = _is_open(block)
-    return grams if is_open.all() else grams.compress(is_open, axis=1)
+    marks = np.repeat(offsets(block["n_tokens"])[:-1], length - 1)
+    tokens = np.insert(ngrams.unpack(block["tokens"])[0], marks, _START)
+    firsts = np.flatnonzero(np.insert(_is_open(block), marks, False)[length - 1 :])
+    grams = np.empty((length, len(firsts)), dtype=np.int64)
+    for place, words in enumerate(grams):
+        tokens[place:].take(firsts, out=words, mode="clip")
+    return grams
 
 
 def _word_blocks(docs: DataFrame, task_tokens: int) -> DataFrame:
@@ -179,8 +180,8 @@ def _word_blocks(docs: DataFrame, task_tokens: int) -> DataFrame:
         for block in text_blocks(rows, task_tokens * BYTES_PER_TOKEN):
             hashes, n_words = hash_words(block["text"], lower=True)
             tokens = np.insert((hashes >> 1).view(np.int64), np.cumsum(n_words), _END_FINGERPRINT)
-            words, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-            ranks = _ranks(counts)
+            (words,), places = ngrams.distinct(tokens[None])
+            ranks = _ranks(np.bincount(places))
             words[ranks] = words.copy()
             yield {
                 "doc_ids": [block["doc_id"]],
@@ -287,14 +288,13 @@ def _weigh_contexts(
     `shorter` is the probability of each n-gram's last word after the shorter context.
     """
     grams, counts = read_counts(part["entries"])
-    starts = run_starts(grams[:-1])
+    contexts, owners = _contexts(grams)
     terms = counts, counts - _discounted(counts, discounts), np.broadcast_to(shorter, counts.shape)
-    sums = [np.add.reduceat(term, starts, dtype=float) for term in terms]
-    places = ngrams.GramIndex(grams[:-1].take(starts, axis=1)).find(layout.split)
-    present = np.flatnonzero(places >= 0)
+    sums = [np.bincount(owners, term) for term in terms]
+    places = ngrams.GramIndex(layout.split).find(contexts)
     return part | {
         "backoffs": ngrams.pack_floats(_backoffs(*sums)),
-        "split_sums": list(zip(present.tolist(), *(s[places[present]].tolist() for s in sums))),
+        "split_sums": list(zip(*(column[places >= 0].tolist() for column in (places, *sums)))),
     }
 
 
@@ -303,25 +303,28 @@ def _open_part(
 ) -> Callable[[np.ndarray], np.ndarray]:
     """Gives a seen n-gram its probability, and any other its context's backoff weight, negated."""
     grams, counts = read_counts(part["entries"])
-    starts, kept = run_starts(grams[:-1]), _discounted(counts, discounts)
-    contexts = ngrams.GramIndex(grams[:-1].take(starts, axis=1))
-    totals = _denominators(np.add.reduceat(counts, starts), np.add.reduceat(counts - kept, starts))
-    places = contexts.find(layout.split)
-    totals[places[places >= 0]] = _denominators(*split_sums[:2])[places >= 0]
-    probabilities = kept / np.repeat(totals, np.diff(starts, append=len(counts)))
-    seen, split = ngrams.GramIndex(grams), ngrams.GramIndex(layout.split)
+    (contexts, owners), kept = _contexts(grams), _discounted(counts, discounts)
+    seen, own, split = map(ngrams.GramIndex, (grams, contexts, layout.split))
+    totals = _denominators(np.bincount(owners, counts), np.bincount(owners, counts - kept))
+    probabilities = kept / split.get(contexts, _denominators(*split_sums[:2]), totals).take(owners)
     backoffs, split_backoffs = ngrams.unpack_floats(part["backoffs"]), _backoffs(*split_sums)
 
     def answer(wanted: np.ndarray) -> np.ndarray:
         answers = seen.get(wanted, probabilities, 0.0)
         unseen = wanted[:-1].compress(answers == 0, axis=1)
-        weights = split.get(unseen, split_backoffs, contexts.get(unseen, backoffs, 1.0))
+        weights = split.get(unseen, split_backoffs, own.get(unseen, backoffs, 1.0))
         answers[answers == 0] = -weights
         return answers
 
     return answer
 
 
+def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts of sorted n-grams, and the place of each n-gram's own among them."""
+    starts = run_starts(grams[:-1])
+    return grams[:-1].take(starts, axis=1), run_numbers(starts, grams.shape[1])
+
+
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return counts * discounts.take(counts - 1, mode="clip")
 

@@ -10,18 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.llm import ngrams
-from treelab.llm.arrays import group_order, mix
+from treelab.llm.arrays import group_order
 from treelab.llm.tables import Scratch
 from treelab.llm.tasks import Columns, Record, Step, as_columns, map_groups, map_partitions
 
+REPLIES_AT_ONCE = 64
+
 _PACKETS = "part long, sender long, packet binary"
 
+# Far from the seeds of the hash tables inside a partition.
+_CONTEXT_SEED, _WORD_SEED = 1001, 1002
+
 GramsOf = Callable[[Record], np.ndarray]
 
 
@@ -49,12 +55,10 @@ class Layout:
 
     def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each partition that gets any of `grams`, in order, and their ascending places."""
-        hashes = np.zeros(grams.shape[1], dtype=np.uint64)
-        for words in grams[:-1]:
-            hashes = mix(hashes + words.view(np.uint64))
         spreads = ngrams.GramIndex(self.split).get(grams[:-1], self.spreads, 1)
-        hashes += mix(grams[-1]) % spreads.astype(np.uint64)
-        order, parts, bounds = group_order(hashes % self.n_parts)
+        homes = ngrams.gram_slots(grams[:-1], self.n_parts, _CONTEXT_SEED)
+        steps = ngrams.gram_slots(grams[-1:], spreads, _WORD_SEED)
+        order, parts, bounds = group_order((homes + steps) % self.n_parts)
         return zip(parts.tolist(), np.split(order, bounds[1:-1]))
 
 
@@ -82,16 +86,17 @@ def count_grams(
 
     def send(rows: Iterator[Record]) -> Iterator[Columns]:
         for block in rows:
-            grams, places = ngrams.distinct(grams_of(block))
-            counts = np.bincount(places)
-            dealt = layout.deal(grams)
-            yield _packets(block, {p: _pack_counts(grams[:, at], counts[at]) for p, at in dealt})
+            grams, counts = ngrams.counted(grams_of(block))
+            packets = {
+                part: _pack_counts(grams.take(places, axis=1), counts.take(places))
+                for part, places in layout.deal(grams)
+            }
+            yield _packets(block, packets)
 
     def add_up(packets: Iterator[Record]) -> Iterator[Columns]:
         packets = list(packets)
         grams, counts = map(np.hstack, zip(*(read_counts(row["packet"]) for row in packets)))
-        grams, places = ngrams.distinct(grams)
-        counts = np.bincount(places, counts).astype(np.int64)
+        grams, counts = ngrams.summed(grams, counts)
         frequent = np.flatnonzero(counts >= min_frequent)
         yield {
             "part": [packets[0]["part"]],
@@ -134,16 +139,22 @@ def look_up(
 
     def ask(rows: Iterator[Record]) -> Iterator[Columns]:
         for row in rows:
-            grams, _ = ngrams.distinct(grams_of(row))
-            dealt = layout.deal(grams)
-            yield _packets(row, {p: ngrams.pack(ngrams.to_gaps(grams[:, at])) for p, at in dealt})
+            grams, _ = ngrams.counted(grams_of(row))
+            requests = {
+                part: ngrams.pack(ngrams.to_gaps(grams.take(places, axis=1)))
+                for part, places in layout.deal(grams)
+            }
+            yield _packets(row, requests)
 
     def answer(rows: Iterator[Record]) -> Iterator[Columns]:
         part = next(rows)
         values_of = open_part(part)
-        for request in rows:
-            values = values_of(ngrams.from_gaps(ngrams.unpack(request["packet"])))
-            yield _packets(part, {request["sender"]: ngrams.pack_floats(values)})
+        for requests in batched(rows, REPLIES_AT_ONCE):
+            replies = {}
+            for request in requests:
+                values = values_of(ngrams.from_gaps(ngrams.unpack(request["packet"])))
+                replies[request["sender"]] = ngrams.pack_floats(values)
+            yield _packets(part, replies)
 
     def receive(rows: Iterator[Record]) -> Iterator[Columns]:
         row = next(rows)

@@ -6,86 +6,131 @@ column. Words are non-negative numbers, and frequent words have small ones.
 
 from __future__ import annotations
 
-import struct
+import io
 
 import numpy as np
 import zstandard
 
-from treelab.llm.arrays import run_starts
+from treelab.llm.arrays import mix, offsets, run_numbers, run_starts, sort_order
 
 # A number takes the first of these types that it fits in, after the top value of each earlier one.
-_WIDTHS = (np.dtype("u1"), np.dtype("<u2"), np.dtype("<i8"))
-_TOPS = tuple(int(np.iinfo(width).max) for width in _WIDTHS)
-_HEADER = "<5I"
+_WIDTHS = {np.dtype(name): int(np.iinfo(name).max) for name in ("u1", "<u2", "<u4", "<i8")}
+
+# Word numbers hold few repeats worth searching for, so Zstandard is left to do entropy coding.
+_ENTROPY_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
 
 
 def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and where each given one is among them."""
-    key = grams[0]
-    for words in grams[1:]:
-        width = int(words.max(initial=0)) + 1
-        if (int(key.max(initial=0)) + 1) * width >= 2**63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * width + words
-    keys, places = np.unique(key, return_inverse=True)
-    examples = np.empty(len(keys), dtype=np.int64)
-    examples[places] = np.arange(len(places))
-    return grams.take(examples, axis=1), places
+    order, starts, firsts = _runs(grams)
+    places = np.empty(len(order), dtype=np.int64)
+    places[order] = run_numbers(starts, len(order))
+    return firsts, places
+
+
+def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and how often each occurs."""
+    n_bits = int(grams.max(initial=0)).bit_length()
+    if len(grams) * n_bits > 63:
+        _, starts, firsts = _runs(grams)
+    else:
+        # Each n-gram fits into one number, so no order has to be tracked.
+        shifts = n_bits * np.arange(len(grams))[::-1, None]
+        keys = np.sort(np.bitwise_or.reduce(grams << shifts))
+        starts = run_starts(keys[None])
+        firsts = keys.take(starts) >> shifts & (2**n_bits - 1)
+    return firsts, np.diff(starts, append=grams.shape[1])
+
+
+def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in ascending order, and the total of each one's `counts`."""
+    order, starts, firsts = _runs(grams)
+    return firsts, np.diff(offsets(counts.take(order)).take(starts), append=counts.sum())
+
+
+def _runs(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = sort_order(grams)
+    # Narrow numbers stay in the processor's cache while they are picked out of order.
+    narrowed = grams.astype(np.min_scalar_type(grams.max(initial=0))).take(order, axis=1)
+    starts = run_starts(narrowed)
+    return order, starts, narrowed.take(starts, axis=1).astype(np.int64)
+
+
+def gram_slots(grams: np.ndarray, n_slots: np.ndarray | int, seed: int) -> np.ndarray:
+    """A hash of each n-gram that is below `n_slots`, itself below 2**31."""
+    total = np.zeros(grams.shape[1], dtype=np.uint64)
+    for words, factor in zip(grams, mix(np.arange(len(grams)) + (seed << 32)) | 1):
+        total += words.view(np.uint64) * factor
+    total >>= 32
+    return total.view(np.int64) * n_slots >> 32
 
 
 class GramIndex:
-    """Finds n-grams among distinct sorted ones, by one binary search per word."""
+    """Finds n-grams among distinct ones. Those that lose their hash slot move to a further table."""
 
     def __init__(self, grams: np.ndarray):
-        self._size = grams.shape[1]
-        self._width = int(grams[1:].max(initial=0)) + 2
-        self._keys = list(grams[:1])
-        for words in grams[1:]:
-            starts = run_starts(self._keys[-1][None])
-            prefixes = np.repeat(starts, np.diff(starts, append=self._size))
-            self._keys.append(prefixes * self._width + words)
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
+        self._grams, self._tables = grams, []
+        homeless = np.arange(grams.shape[1], dtype=np.int32)
+        while len(homeless):
+            table = np.full(3 * len(homeless) + 4096, -1, dtype=np.int32)
+            slots = gram_slots(grams, len(table), seed=len(self._tables))
+            table[slots] = homeless
+            self._tables.append(table)
+            lost = np.flatnonzero(table.take(slots) != homeless)
+            homeless, grams = homeless.take(lost), grams.take(lost, axis=1)
+
+    def find(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
         """The place of each wanted n-gram, or -1."""
-        places = np.zeros(wanted.shape[1], dtype=np.int64)
-        if not self._size:
-            return places - 1
-        is_found = np.ones(len(places), dtype=bool)
-        for depth, (keys, words) in enumerate(zip(self._keys, wanted)):
-            key = places * self._width + np.minimum(words, self._width - 1) if depth else words
-            places = keys[:-1].searchsorted(key)
-            is_found &= keys[places] == key
-        return np.where(is_found, places, -1)
+        if level == len(self._tables) or not wanted.shape[1]:
+            return np.full(wanted.shape[1], -1)
+        table = self._tables[level]
+        places = table.take(gram_slots(wanted, len(table), seed=level))
+        is_other = (self._grams.take(places, axis=1) != wanted).any(axis=0)
+        further = np.flatnonzero(is_other & (places >= 0))
+        places[further] = self.find(wanted.take(further, axis=1), level + 1)
+        return places
 
     def get(
         self, wanted: np.ndarray, values: np.ndarray, default: np.ndarray | float
     ) -> np.ndarray:
         """The value of each wanted n-gram, or its `default` if it isn't there."""
         places = self.find(wanted)
-        return np.where(places >= 0, values[places] if self._size else 0, default)
+        return np.where(places >= 0, values.take(places) if len(values) else 0, default)
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress a matrix of mostly small, non-negative integers."""
-    parts, left = [], numbers.ravel()
-    for width, top in zip(_WIDTHS, _TOPS):
-        planes = np.minimum(left, top).astype(width).view(np.uint8).reshape(-1, width.itemsize).T
-        parts.append(zstandard.compress(planes.tobytes(), 1))
-        left = left.compress(left >= top)
-    return struct.pack(_HEADER, *numbers.shape, *map(len, parts)) + b"".join(parts)
+    """Compress a matrix of mostly small, non-negative integers.
+
+    Each row is cut into planes of first bytes, second bytes and so on, with a code table for each.
+    """
+    settings = zstandard.ZstdCompressionParameters(**_ENTROPY_CODING)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
+    parts = [stream.compress(np.array(numbers.shape, dtype="<u4").tobytes())]
+    for left in numbers:
+        for width, top in _WIDTHS.items():
+            narrowed = np.minimum(left, top).astype(width)
+            for plane in narrowed.view(np.uint8).reshape(-1, width.itemsize).T:
+                parts.append(stream.compress(plane.copy()))
+                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            if not len(left := left.compress(narrowed == top)):
+                break
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The matrix that `pack` was given."""
-    n_rows, n_columns, *sizes = struct.unpack_from(_HEADER, packed)
-    numbers, end = np.zeros(0, dtype=np.int64), len(packed)
-    for width, top, size in zip(_WIDTHS[::-1], _TOPS[::-1], sizes[::-1]):
-        planes = np.frombuffer(zstandard.decompress(packed[end - size : end]), dtype=np.uint8)
-        values = np.stack(planes.reshape(width.itemsize, -1), axis=1).view(width).ravel()
-        wider, numbers, end = numbers, values.astype(np.int64), end - size
-        if len(wider):
-            numbers[np.flatnonzero(values == top)] = wider
-    return numbers.reshape(n_rows, n_columns)
+    stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
+    numbers = np.empty(np.frombuffer(stream.read(8), dtype="<u4"), dtype=np.int64)
+    for row in numbers:
+        places = np.arange(len(row))
+        for width, top in _WIDTHS.items():
+            narrowed = np.empty(len(places), dtype=width)
+            for plane in narrowed.view(np.uint8).reshape(-1, width.itemsize).T:
+                plane[:] = np.frombuffer(stream.read(len(plane)), dtype=np.uint8)
+            row[places] = narrowed.astype(np.int64)
+            if not len(places := places.compress(narrowed == top)):
+                break
+    return numbers
 
 
 def to_gaps(grams: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ MAX_SPLIT_KEYS = 100_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Some tables hold megabytes in a row, so the writer must not wait for 100 rows to weigh a page.
-_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+# Most values are hashes or packed bytes, for which a dictionary is built in vain.
+_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
 
 def stored(frame: DataFrame) -> DataFrame:
