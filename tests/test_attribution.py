@@ -34,7 +34,7 @@ def plain_shapley(model, record):
         return fmean([worth(nodes, child, known) for child in children], weights)
 
     sets = [frozenset(some) for n in range(len(fields) + 1) for some in combinations(fields, n)]
-    worths = {known: fmean(worth(nodes, nodes[0], known) for nodes in model.trees) for known in sets}
+    worths = {known: fmean(worth(tree, tree[0], known) for tree in model.trees) for known in sets}
     for field in fields:
         gains = (
             (worths[known | {field}] - worths[known]) / math.comb(len(fields) - 1, len(known))

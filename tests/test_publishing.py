@@ -24,7 +24,8 @@ LONE_LEAF = TreeSettings(max_depth=0)
 
 
 def test_a_fresh_forest_scores_partners_and_graduates_higher(spark, data_dir):
-    curves = {row.category: row for row in census.census_forest_dependence(spark, data_dir).collect()}
+    rows = census.census_forest_dependence(spark, data_dir).collect()
+    curves = {row.category: row for row in rows}
     for higher, lower in (("Partnered", "Always-single"), ("First-degree", "Leaving-cert")):
         higher, lower = curves[higher], curves[lower]
         assert higher.mean_score1 >= lower.mean_score1 + 0.2

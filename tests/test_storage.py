@@ -53,9 +53,10 @@ def test_every_read_of_an_upserted_table_has_one_row_per_key(spark, table, out_d
     expected = {}
     for batch_no, sent_at in enumerate([5, 3, 9, 9, 1, 7]):
         rows = [(key, sent_at, f"{key} at {sent_at}") for key in (0, batch_no % 3, batch_no % 3)]
-        table.upsert(literal_frame(spark, rows, "id int, sent_at int, note string"), "id", ["sent_at"])
+        table.upsert(literal_frame(spark, rows, "id int, sent int, note string"), "id", ["sent"])
         expected |= {row[0]: max(row, expected.get(row[0], row)) for row in rows}
-        assert sorted(OutputFolder(spark, out_dir).read("numbers").collect()) == [*expected.values()]
+        stored = OutputFolder(spark, out_dir).read("numbers")
+        assert sorted(stored.collect()) == sorted(expected.values())
         assert len(table.folders()) < 3
 
 

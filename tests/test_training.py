@@ -201,7 +201,8 @@ def test_stray_heights_do_not_crowd_out_the_common_ones(spark):
     )
     model = train(rows, SHAPE_BY_HEIGHT, TreeSettings(merge_repeats=True))
     scored = score(rows, model, outputs=["leaf_no", "raw_prediction"])
-    cells = scored.groupBy("leaf_no", "raw_prediction", "predicted_label", "shape").count().collect()
+    groups = scored.groupBy("leaf_no", "raw_prediction", "predicted_label", "shape")
+    cells = groups.count().collect()
     assert sum(cell["count"] for cell in cells if cell.shape == cell.predicted_label) >= 1_800_000
     for cell in cells:
         assert cell.raw_prediction[model.class_names.index(cell.shape)] == cell["count"]

@@ -151,7 +151,7 @@ class Router:
         return np.append(own.rows, rows), np.append(own.leaves, node)
 
     def admits(self, codes: Mapping[int, np.ndarray], n_cases: int) -> np.ndarray:
-        """Per node and case, whether the way there agrees with the case's `codes` of some features."""
+        """Per node and case, whether the way there agrees with the case's `codes`."""
         admitted = np.ones((self.n_nodes, n_cases), bool)
         for splits in self._splits_by_depth:
             admitted[self._children[splits]] = admitted[splits, None]

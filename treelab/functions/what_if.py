@@ -57,8 +57,8 @@ class Tally(ABC):
         """Take in the leaves that the rows reach under any value of the changed features."""
 
     def _blocks(self, n_lines: int) -> Iterator[range]:
-        width = max(BLOCK_ELEMENTS // n_lines, 1)
-        return (range(self.n_cells)[first : first + width] for first in range(0, self.n_cells, width))
+        cells, width = range(self.n_cells), max(BLOCK_ELEMENTS // n_lines, 1)
+        return (cells[first : first + width] for first in cells[::width])
 
     def _admits(self, cells: range) -> np.ndarray:
         codes, rest = {}, np.array(cells)
@@ -86,7 +86,7 @@ class LeafTally(Tally):
     def columns(self) -> dict[str, np.ndarray]:
         score = self.router.class_shares[1] / self.router.n_trees
         arrived, right = self.n_arrived, self.n_right
-        per_leaf = np.array([arrived * score, arrived * (self.leaf_class == 1), right, right * score])
+        per_leaf = [arrived * score, arrived * (self.leaf_class == 1), right, right * score]
         for cells in self._blocks(self.router.n_nodes) if self.n_records else ():
             self.sums[:, cells] = per_leaf @ self._admits(cells)
         return super().columns()
@@ -115,4 +115,5 @@ class RowTally(Tally):
             raw = np.stack(by_row, axis=1)
             score, prediction = raw[1] / raw.sum(axis=0), winning_class(raw)
             is_right = prediction == labels[rows, None]
-            self.sums[:, cells] += np.sum([score, prediction == 1, is_right, score * is_right], axis=1)
+            outcomes = score, prediction == 1, is_right, score * is_right
+            self.sums[:, cells] += np.sum(outcomes, axis=1)

@@ -1,4 +1,4 @@
-"""Explaining single predictions: what each feature contributed, and what would change the answer."""
+"""Explaining single predictions: what each feature gave, and what would change the answer."""
 
 from __future__ import annotations
 
@@ -73,6 +73,7 @@ def counterfactuals(
         raise ValueError(f"{model.name!r} is not a single tree on numbers")
     boxes = constant_array(_boxes(model, fixed, unwanted, wanted), _BOX)
     own = "_own[side.feature_no]"
+    nearest = f"greatest(side.low, least(side.high, {own}))"
     misses = f"filter(box.sides, side -> {own} NOT BETWEEN side.low AND side.high)"
     changes = f"transform({boxes}, box -> struct(box.score, box.leaf_no, {misses} AS sides))"
     allowed = f"filter({changes}, change -> NOT array_contains(change.sides.is_fixed, true))"
@@ -87,7 +88,7 @@ def counterfactuals(
         "_best.leaf_no AS target_leaf_no",
         "_best.score AS target_score",
         "_best.sides.field AS changed_fields",
-        f"transform(_best.sides, side -> greatest(side.low, least(side.high, {own}))) AS new_values",
+        f"transform(_best.sides, side -> {nearest}) AS new_values",
     )
 
 

@@ -15,7 +15,7 @@ from treelab.sources.literal_rows import literal_frame
 
 
 def rank_bins(records: DataFrame, fields: Sequence[str], n_bins: int) -> dict[str, str]:
-    """For each numeric field, SQL for a value's bin: its exact rank among all, in `n_bins` steps."""
+    """For each numeric field, SQL for a value's bin: its exact rank, in `n_bins` steps."""
     counts = per_number(records, fields, n="count(*)")
     ranked = running_totals(counts, ["field_name"], ["value"], ["n"])
     bins = ranked.groupBy("field_name", *named(bin=f"{int(n_bins)} * n_before DIV n_total"))

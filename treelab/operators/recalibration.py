@@ -40,7 +40,8 @@ def fit_isotonic(scores: DataFrame) -> DataFrame:
         last_slice //= SLICES_PER_MERGE
         wider = steps.withColumn("slice", F.expr(f"int(slice DIV {SLICES_PER_MERGE})"))
         steps = wider.groupBy("model_name", "slice").applyInArrow(_pooled, _STEPS)
-    return steps.selectExpr("model_name", "low", "high", "n_entries", "n_positive / n_entries value")
+    value = named(value="n_positive / n_entries")
+    return steps.select("model_name", "low", "high", "n_entries", *value)
 
 
 def apply_maps(scores: DataFrame, maps: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def fit_surrogate(
 ) -> FittedClassifier:
     """Learn to imitate `teacher` from its predictions on the rows it can score.
 
-    The surrogate takes over the teacher's indexes, uncounted, so their classes compare by number and
-    both can score the same rows. Passing the number of such rows saves a pass over them.
+    The surrogate takes over the teacher's indexes, uncounted, so their classes compare by number
+    and both can score the same rows. Passing the number of such rows saves a pass over them.
     """
     if settings.balance_classes:
         raise ValueError("a surrogate follows its teacher, so its classes cannot be reweighted")
@@ -146,8 +146,8 @@ def _grow(
     n_bins = max(settings.max_bins, most_values)
     if settings.merge_repeats:
         rows, n_rows = training_rows.merged(numbers, spec.continuous, settings.max_bins)
-        # Beyond bins squared rows, Spark ML takes its thresholds from a sample that ignores weights.
-        # The features have at most `max_bins` values by now, so more bins only rule out that sample.
+        # Beyond bins squared rows, Spark ML takes thresholds from a sample that ignores weights.
+        # No number has more than `max_bins` values by now, so more bins only rule out that sample.
         n_bins = max(n_bins, min(math.isqrt(n_rows) + 1, _MAX_SQUARABLE_BINS))
     else:
         rows, n_rows = training_rows.one_by_one(numbers, n_records), n_records

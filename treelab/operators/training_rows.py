@@ -116,4 +116,5 @@ def _bin_centres(rows: DataFrame, field: str, max_bins: int) -> list[float]:
 
 def _nearest(field: str, centres: Sequence[float]) -> str:
     borders = constant_array(((low + high) / 2 for low, high in pairwise(centres)), "double")
-    return value_at(f"size(filter({borders}, _border -> _border < {quoted(field)}))", centres, "double")
+    bin_no = f"size(filter({borders}, _border -> _border < {quoted(field)}))"
+    return value_at(bin_no, centres, "double")

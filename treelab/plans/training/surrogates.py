@@ -110,8 +110,8 @@ def surrogate_tree_publish(
     """Fit a small tree to a saved forest, save it, and export the saved tree as JSON.
 
     The one row has the document, and says for how many of the training records it agrees with the
-    forest. Writes `documents` and `surrogate_importances`. If `surrogate_dir`, by default `model` in
-    `out_dir`, already holds the tree, it is exported without training.
+    forest. Writes `documents` and `surrogate_importances`. If `surrogate_dir`, by default `model`
+    in `out_dir`, already holds the tree, it is exported without training.
     """
     out = OutputFolder(spark, out_dir)
     surrogate_dir = surrogate_dir or f"{out.path}/model"
@@ -121,10 +121,8 @@ def surrogate_tree_publish(
     saved = ModelTables.read(spark, surrogate_dir).only(SURROGATE_NAME)
     out.write("surrogate_importances", reports.importance_report(saved))
     leaves = saved.nodes.where("left_no < 0")
-    counts = (
-        leaves.selectExpr(f"bigint(sum({weight}))").scalar().alias(name)
-        for name, weight in {"n_records": NODE_WEIGHT, "n_agree": "class_counts[prediction]"}.items()
-    )
+    weights = {"n_records": NODE_WEIGHT, "n_agree": "class_counts[prediction]"}
+    counts = (leaves.selectExpr(f"bigint(sum({weights[n]}))").scalar().alias(n) for n in weights)
     return reports.write_documents(out, saved).select(*counts, "n_nodes", "tree_json")
 
 

@@ -35,8 +35,8 @@ _WRITE_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
 class StoredTable:
     """A table that can be replaced, appended to or upserted into.
 
-    A stream passes its batch number as `batch_no`, and can ask `last_batch` after a restart. A table
-    with a declared `schema` is empty until written.
+    A stream passes its batch number as `batch_no`, and can ask `last_batch` after a restart.
+    A table with a declared `schema` is empty until written.
     """
 
     def __init__(
