@@ -40,8 +40,6 @@ def count_sequences(placed, capacity):
         assert row["offset"] == filled[row["sequence_id"]]
         filled[row["sequence_id"]] += row["length"]
     assert max(filled.values(), default=0) <= capacity
-    certified = {row["partition"]: row["n_sequences"] for row in placed}
-    assert sum(certified.values()) == len(filled)
     return len(filled)
 
 
@@ -74,8 +72,8 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
 def test_the_optimum_lies_between_the_bound_and_the_packing(case):
     capacity, lengths = case[0], [case[0], *case[1][:7]]
     bins = best_fit_decreasing([(length, n) for n, length in enumerate(lengths)], capacity)
-    by_volume = -(-sum(lengths) // capacity)
-    assert by_volume <= lower_bound(lengths, capacity) <= fewest_bins(lengths, capacity) <= len(bins)
+    by_volume, fewest = -(-sum(lengths) // capacity), fewest_bins(lengths, capacity)
+    assert by_volume <= lower_bound(lengths, capacity) <= fewest <= len(bins)
 
 
 def test_the_bound_sees_what_volume_alone_cannot():
@@ -99,6 +97,7 @@ def test_exchanges_shorten_partitions_with_gaps(spark, many_tasks):
         assert_same_rows([(row["piece_no"], row["length"]) for row in placed], rows)
         assert all(row["lower_bound"] <= row["n_sequences"] for row in placed)
         counts.append(count_sequences(placed, 100))
+        assert sum({row["partition"]: row["n_sequences"] for row in placed}.values()) == counts[-1]
     assert counts[1] < counts[0]
 
 

@@ -2,8 +2,8 @@
 
 Pieces are dealt to partitions of bounded size, and each partition is packed by itself. Dual
 feasible functions give a lower bound on its number of sequences; a partition that meets its bound
-is optimal and is left alone. The others pair up, pool the pieces of their sequences that have room
-left, pack the pool again and take the result if it is shorter. Then they find new partners.
+is optimal and is left alone. The others meet in small groups, pool the pieces of their sequences that
+have room left, pack the pool again and take the result if it is shorter. Then they regroup.
 """
 
 from __future__ import annotations
@@ -57,14 +57,15 @@ def pack_pieces(
     dealt = table.drop("record").withColumn("partition", hash_slot(n_partitions, "piece_no"))
     with Scratch() as scratch:
         placed = map_groups(dealt, ["partition"], partial(_pack, capacity), _PLACEMENTS)
-        for round_no in range(min(max_rounds, (n_partitions - 1).bit_length())):
+        has_gap = F.col("n_sequences") > F.col("lower_bound")
+        for round_no in range(max_rounds):
             placed = scratch.store(placed)
-            has_gap = F.col("n_sequences") > F.col("lower_bound")
-            if placed.where(has_gap).isEmpty():
+            n_open = placed.where(has_gap).select("partition").distinct().count()
+            if n_open < 2:
                 break
-            pair = F.col("partition").bitwiseOR(2**round_no)
-            paired = placed.where(has_gap).withColumn("pair", pair)
-            repacked = map_groups(paired, ["pair"], partial(_exchange, capacity), _PLACEMENTS)
+            group = hash_slot(n_open // 2, "partition", F.lit(round_no))
+            grouped = placed.where(has_gap).withColumn("group", group)
+            repacked = map_groups(grouped, ["group"], partial(_exchange, capacity), _PLACEMENTS)
             placed = placed.where(~has_gap).unionByName(repacked)
         placed = stored(placed.drop("length"))
     return table.join(placed, "piece_no").drop("piece_no", "length")
@@ -133,7 +134,7 @@ def _pack(capacity: int, rows: Iterator[Record]) -> Iterator[Columns]:
 
 
 def _exchange(capacity: int, rows: Iterator[Record]) -> Iterator[Columns]:
-    """Repack the loose sequences of a pair of partitions, and deal the new ones out to both."""
+    """Repack the loose sequences of some partitions, and deal the new ones out among them."""
     sequences = defaultdict(list)
     for row in rows:
         sequences[row["partition"], row["sequence_id"]].append((row["length"], row["piece_no"]))
