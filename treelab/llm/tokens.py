@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -96,35 +96,40 @@ class Encoder:
         """The ids of each UTF-8 text, as `ID_TYPE` bytes."""
         if self._splits_at_words:
             return self._encode_by_word(texts)
-        return (self._ids([text.decode()]).tobytes() for text in texts)
+        return (self._ids(text.decode()) for text in texts)
 
     def _encode_by_word(self, texts: Sequence[bytes]) -> Iterator[bytes]:
-        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-        text_bounds = offsets(list(map(len, texts)))
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        data, text_bounds = b"".join(texts), offsets(list(map(len, texts)))
+        is_cut = self._word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
         word_ids, first_words = self._ids_by_word(words.dictionary), cuts.searchsorted(text_bounds)
-        for first, end in zip(first_words, first_words[1:]):
+        for first, end in pairwise(first_words):
             yield word_ids.take(words.indices[first:end]).values.to_numpy().tobytes()
 
     def _ids_by_word(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        firsts = range(0, max(len(words), 1), WORDS_AT_ONCE)
-        strings = words.to_numpy(zero_copy_only=False)
-        ids = np.concatenate([self._ids(strings[i : i + WORDS_AT_ONCE].tolist()) for i in firsts])
+        """Tokenise the words end to end, in runs that are cut wherever two could melt together."""
+        _, bounds, data = words.buffers()
+        bounds, data = np.frombuffer(bounds, np.int64, count=len(words) + 1), data.to_pybytes()
+        starts_run = ~self._word_starts(data)[bounds] | (np.diff(bounds, append=0) < 2)
+        starts_run[::WORDS_AT_ONCE] = True
+        runs = (data[start:end].decode() for start, end in pairwise(bounds[starts_run]))
+        ids = np.frombuffer(b"".join(map(self._ids, runs)), dtype=ID_TYPE)
         # Tokens cover every byte once, so their lengths tell which word each belongs to.
-        word_bounds = np.frombuffer(words.buffers()[1], dtype=np.int64, count=len(words) + 1)
-        first_ids = offsets(self._token_bytes[ids]).searchsorted(word_bounds)
+        first_ids = offsets(self._token_bytes[ids]).searchsorted(bounds)
         return pa.LargeListArray.from_arrays(first_ids, ids)
 
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        """The ids of the parts, each tokenised on its own, end to end."""
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [parts], is_pretokenized=True, add_special_tokens=False
-        )
-        return np.array(encoding.ids, dtype=ID_TYPE)
+    def _word_starts(self, text: bytes) -> np.ndarray:
+        """For each place from the start of `text` to its end, whether a token must start there."""
+        data = np.frombuffer(text, dtype=np.uint8)
+        is_start = np.zeros(len(data) + 1, dtype=bool)
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        is_start[spaces] = self._starts_word[data[spaces + 1]]
+        return is_start
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, dtype=ID_TYPE).tobytes()
