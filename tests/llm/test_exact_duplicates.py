@@ -45,7 +45,8 @@ def test_a_deep_tree_with_a_hot_text_and_failing_tasks(spark, many_tasks):
 
 
 def test_dropping_leaves_one_whole_row_per_text(spark):
-    docs = documents(spark, [(3, "a"), (3, "a"), (3, "b"), (4, "b"), (None, "c"), (5, None), (6, "")])
+    rows = [(3, "a"), (3, "a"), (3, "b"), (4, "b"), (None, "c"), (5, None), (6, "")]
+    docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, "a"), (3, "b"), (None, "c"), (5, None)]

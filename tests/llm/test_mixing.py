@@ -40,7 +40,8 @@ def test_the_exponent_by_hand():
     sizes = {900: 1, 100: 1}
     square_root = MixSettings(target_entropy=entropy([3, 1]))
     assert solve_exponent(sizes, 1000, square_root) == pytest.approx(0.5)
-    assert solve_exponent(sizes, 1000, MixSettings(evenness=1, max_epochs=2.5)) == pytest.approx(0.5)
+    limited = MixSettings(evenness=1, max_epochs=2.5)
+    assert solve_exponent(sizes, 1000, limited) == pytest.approx(0.5)
     assert solve_exponent(sizes, 1000, MixSettings(target_entropy=0)) == 1
     assert solve_exponent(sizes, 100, MixSettings(target_entropy=9)) == pytest.approx(0)
     with pytest.raises(ValueError, match="more than 4.0 epochs"):

@@ -39,7 +39,8 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, setting, many
     rows = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 0, id % 500) AS key")
     facts = spark.range(400).selectExpr("id AS key", "id * 2 AS fact")
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
-        joined = rows_of(salted_join(rows, facts, "key", how).selectExpr("*", "spark_partition_id()"))
+        joined = salted_join(rows, facts, "key", how)
+        joined = rows_of(joined.selectExpr("*", "spark_partition_id()"))
     assert_same_rows([row[:-1] for row in joined], rows_of(rows.join(facts, "key", how)))
     assert len({row[-1] for row in joined if row[0] == 0}) > 4
 
