@@ -13,6 +13,7 @@ from treelab.llm import recipe
 from treelab.llm.exact_duplicates import drop_exact_duplicates
 from treelab.llm.mixing import mix_documents
 from treelab.llm.near_duplicates import drop_near_duplicates
+from treelab.llm.packing import pack_pieces
 from treelab.llm.tables import Scratch, stored
 
 
@@ -40,8 +41,12 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A repeated document is packed each time."""
-    return recipe.packing_plan(docs)
+    """Give each piece of each row its token `ids`, its `sequence_id` and its `offset` there.
+
+    A repeated document is packed each time.
+    """
+    packed = pack_pieces(recipe.token_pieces(docs), recipe.SEQUENCE_TOKENS)
+    return packed.select("record.*", "sequence_id", "offset")
 
 
 STAGES = [
@@ -54,11 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`, writing each result to the shared folder."""
-    (_, first), *middle, (_, last) = STAGES
-    with Scratch() as scratch:
-        docs = scratch.store(first(spark, recipe.read_table(spark, sf_dir, "documents"), sf_dir))
-        for _, stage in middle:
-            previous, docs = docs, scratch.store(stage(spark, docs, sf_dir))
-            scratch.release(previous)
-        return stored(last(spark, docs, sf_dir))
+    """Apply all stages to the `documents` in `sf_dir`.
+
+    Each result is written to the shared folder as Parquet, and removed once the next one is there.
+    """
+    docs = recipe.read_table(spark, sf_dir, "documents")
+    with Scratch() as results:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            store = stored if number == len(STAGES) else results.store
+            with Scratch() as working:
+                previous, docs = docs, store(working.adopt(stage, spark, docs, sf_dir))
+            if number > 1:
+                results.release(previous)
+    return docs

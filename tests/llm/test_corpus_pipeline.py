@@ -10,7 +10,9 @@ from tests.llm.test_classifiers import junk_text
 from tests.llm.test_packing import count_sequences, plain_pieces
 from tests.support import assert_same_rows, records_of, rows_of
 from treelab.llm.tables import stored
+from treelab.sources.folders import entry_names
 from treelab.sources.literal_rows import literal_frame
+from treelab.sources.shared_folder import shared_folder
 
 STAGES = dict(corpus_pipeline.STAGES)
 GOOD, JUNK, COPIES, NEAR_COPIES = range(100, 300), range(300, 360), range(400, 420), range(500, 520)
@@ -29,7 +31,8 @@ def planted_dir(spark, tmp_path_factory):
     texts |= {n: edited(rng, texts[n - 380], 2) for n in NEAR_COPIES}
     with_sources(documents(spark, texts.items())).write.parquet(f"{folder}/documents.parquet")
     marks = [(n, int(n in GOOD)) for n in (*GOOD[::2], *JUNK[::2])]
-    literal_frame(spark, marks, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = literal_frame(spark, marks, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -47,7 +50,9 @@ def test_every_stage_takes_effect(spark, planted_dir):
     assert {readings[n] for n in ids["near_dedup"] if n % 8} == {0, 1}
     assert min(readings[n] for n in ids["near_dedup"] if n % 8 == 0) == 2
 
-    placed = records_of(corpus_pipeline.run(spark, planted_dir))
+    n_tables = len(entry_names(spark, shared_folder(spark)))
+    placed = records_of(corpus_pipeline.run(spark, planted_dir).withColumn("ids", F.crc32("ids")))
+    assert len(entry_names(spark, shared_folder(spark))) == n_tables + 1
     expected = plain_pieces(rows_of(docs.select("doc_id", "text")))
     assert_same_rows([list(row.values())[:5] for row in placed], expected)
     count_sequences(placed, 2048)

@@ -98,8 +98,10 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     """Write documents to `<path>/shard=N`, a new folder, as `slot` and `record`."""
-    placed = assign_shards(docs, n_shards, document_size(), text_bytes(), F.col("doc_id"))
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    columns = document_size(), text_bytes(), F.col("doc_id")
+    with Scratch() as scratch:
+        placed = scratch.adopt(assign_shards, docs, n_shards, *columns)
+        placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _range_number(splitters: Sequence[Key]) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +20,13 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Most values are hashes or packed bytes, for which a dictionary is built in vain.
 _WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
 
+_ADOPTER: ContextVar[Scratch | None] = ContextVar("adopter", default=None)
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it outlives any executor."""
+    if adopter := _ADOPTER.get():
+        return adopter.store(frame)
     return _write(frame, fresh_folder(frame.sparkSession, "table"))
 
 
@@ -42,6 +49,14 @@ class Scratch:
         self._folders[table] = folder
         return table
 
+    def adopt(self, operator: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Call `operator`, and let the tables behind its result go with this block."""
+        token = _ADOPTER.set(self)
+        try:
+            return operator(*arguments)
+        finally:
+            _ADOPTER.reset(token)
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that `store` made, ahead of the block's end."""
         for table in tables:
