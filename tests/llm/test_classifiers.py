@@ -58,6 +58,13 @@ def test_insults_count_at_the_end_of_a_very_long_text_and_in_any_case(spark):
     assert_scores_odd_rows(spark, model)
 
 
+def test_sampling_the_common_class_keeps_scores_calibrated(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id < 10000, 'aaa', 'bbb') AS text")
+    marks = docs.selectExpr("doc_id", "int(doc_id % if(text = 'aaa', 5, 50) = 0) AS toxic")
+    model = train_toxicity(docs, marks, settings=ToxicitySettings(max_fit_bytes=16_000))
+    assert scores_of(spark, model, ["aaa", "bbb"]) == pytest.approx([0.2, 0.02], rel=0.1)
+
+
 def test_log_count_ratios_by_hand(spark):
     rows = [(b"aa", 1), (b"ab", 1), (b"b", 0), (b"b", 0), (b"bc", 0), (b"b", 0)]
     settings = ToxicitySettings(shortest=1, longest=1, smoothing=1.0)
@@ -91,7 +98,7 @@ def test_labels_are_matched_alike_with_and_without_a_broadcast(spark, monkeypatc
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")])
     marks = labels(spark, [(1, 0), (1, 1), (2, 0), (2, 0), (3, None), (None, 1)])
     examples = supervised.labelled_texts(docs, marks, "mark")
-    assert_same_rows(rows_of(examples), [(b"a", 1), (b"b", 1), (b"", 0)])
+    assert_same_rows(rows_of(examples), [(1, b"a", 1), (1, b"b", 1), (2, b"", 0)])
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,7 @@ MAX_BROADCAST_LABELS = 2_000_000
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The binary `text` and the `label` of each row of `docs` that `labels` marks 0 or 1.
+    """`doc_id`, binary `text` and `label` of each row of `docs` that `labels` marks 0 or 1.
 
     Null ids and other labels are ignored. An id that is marked both ways counts as 1.
     """
@@ -29,7 +29,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     )
     if labels.count() <= MAX_BROADCAST_LABELS:
         marks = F.broadcast(marks)
-    return ids_and_texts(docs).join(marks, "doc_id").select("text", "label")
+    return ids_and_texts(docs).join(marks, "doc_id")
 
 
 def class_totals(examples: DataFrame, value: Column) -> tuple[int, int]:

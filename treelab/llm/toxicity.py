@@ -9,6 +9,7 @@ n-grams that naive Bayes trusts (Wang and Manning, 2012).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,11 +22,12 @@ from pyspark.sql.types import StructType
 
 from treelab.llm.documents import text_bytes
 from treelab.llm.supervised import class_totals, fit_logistic, labelled_texts, sigmoid, text_column
-from treelab.llm.tables import Scratch
+from treelab.llm.tables import Scratch, hash_slot
 from treelab.llm.tasks import Columns, Record, map_partitions, text_blocks
 
 HASH_BITS = 22
 BLOCK_BYTES = 4 * 2**20
+FIT_TASK_BYTES = 8 * 2**20
 
 # Beyond about this length, a feature's strength falls with the fourth root of the length.
 FADING_BYTES = 2000
@@ -41,6 +43,9 @@ class ToxicitySettings:
     The model keeps the n-grams whose chi-squared statistic reaches `min_evidence`: at least the
     `min_features` and at most the `max_features` strongest. `smoothing` is the number of made-up
     texts that hold every n-gram, and `penalty` weighs the squares of the regression's weights.
+
+    The n-grams and their ratios are counted over all examples. The regression, which makes many
+    passes, sees a sample of about `max_fit_bytes` of text from each class, or all if there is less.
     """
 
     shortest: int = 3
@@ -50,6 +55,7 @@ class ToxicitySettings:
     max_features: int = 2**16
     smoothing: float = 1.0
     penalty: float = 1.0
+    max_fit_bytes: int = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ def train_toxicity(
     label: str = "toxic",
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Learn from every row of `docs` that `labels` marks; none is sampled away.
+    """Learn from the rows of `docs` that `labels` marks.
 
     Null labels are ignored and an id marked both ways is toxic. Without examples of both classes,
     all texts score the smoothed share of toxic examples, or 0.5 if there are none at all.
@@ -89,9 +95,17 @@ def train_toxicity(
     with Scratch() as scratch:
         examples = scratch.store(labelled_texts(docs, labels, label))
         buckets, ratios = log_count_ratios(examples, settings)
+        class_bytes = class_totals(examples, F.length("text") + 1)
+        rates = [settings.max_fit_bytes / max(size, settings.max_fit_bytes) for size in class_bytes]
+        draw = hash_slot(2**53, "doc_id", "text") / 2**53
+        sample = examples.where(draw < F.get(F.lit(rates), "label"))
         schema = StructType().add("label", "integer").add("features", VectorUDT())
-        vectors = map_partitions(examples, partial(_vectors, buckets, ratios, settings), schema)
-        weights, intercept = fit_logistic(scratch.store(vectors), len(buckets), settings.penalty)
+        vectors = map_partitions(sample, partial(_vectors, buckets, ratios, settings), schema)
+        n_tasks = math.ceil(2 * settings.max_fit_bytes / FIT_TASK_BYTES)
+        vectors = scratch.store(vectors).coalesce(n_tasks)
+        weights, intercept = fit_logistic(vectors, len(buckets), settings.penalty)
+    # Sampling the classes at different rates only shifts the intercept.
+    intercept += math.log(rates[0] / rates[1])
     return ToxicityModel(settings, buckets, weights * ratios, intercept)
 
 
@@ -119,8 +133,9 @@ def log_count_ratios(
         counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), F.abs("ratio").desc(), "bucket")
         .limit(settings.max_features)
-        .toArrow()
     )
+    with Scratch() as scratch:
+        strongest = scratch.store(strongest).toArrow().sort_by([("evidence", "descending")])
     n_significant = (strongest["evidence"].to_numpy() >= settings.min_evidence).sum()
     kept = strongest.slice(0, max(n_significant, settings.min_features))
     return kept["bucket"].to_numpy(), kept["ratio"].to_numpy()
