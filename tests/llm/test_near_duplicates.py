@@ -1,5 +1,7 @@
 import random
 from collections import Counter, defaultdict
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pytest
@@ -12,6 +14,8 @@ from treelab.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_classes,
 )
+from treelab.llm.outside_overlap import outside_shares
+from treelab.sources.literal_rows import literal_frame
 
 
 def plain_bag(text):
@@ -78,6 +82,20 @@ def test_similarities_are_exact():
     assert bag_minhash.similarities(bags).tolist() == expected
 
 
+def test_outside_shares_are_exact(spark):
+    rng = random.Random(15)
+    texts = [" ".join(rng.choices("abcd", k=rng.randrange(70))) for _ in range(30)]
+    texts += ["a " * 50] * 2
+    bags = bag_minhash.shingle_bags([text.encode() for text in texts], 5)
+    rows = [(node, node // 3, bag.tobytes()) for node, bag in enumerate(bags)]
+    expected = []
+    for node, own in enumerate(map(plain_bag, texts)):
+        others = (plain_bag(text) for n, text in enumerate(texts) if n // 3 != node // 3)
+        expected.append((node, (own & reduce(or_, others)).total() / own.total()))
+    shares = outside_shares(literal_frame(spark, rows, "node long, component long, bag binary"), 5)
+    assert_same_rows(rows_of(shares), expected)
+
+
 def test_the_job_finds_what_brute_force_finds(spark, data_dir, sample_rows):
     assert_same_rows(rows_of(jobs.near_duplicates(spark, data_dir)), plain_classes(sample_rows))
 

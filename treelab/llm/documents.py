@@ -34,6 +34,9 @@ def rows_named(docs: DataFrame, names: DataFrame) -> DataFrame:
 
     Of several documents with the same id and text, one is taken.
     """
-    keyed = docs.select(document_key().alias("key"), F.struct("*").alias("document"))
-    wanted = names.withColumn("key", F.struct("doc_id", "text_hash"))
-    return keyed.dropDuplicates(["key"]).join(wanted, "key").drop("key")
+    # Plain key columns let the join reuse the shuffle that merges repeated rows.
+    doc_id = F.col("doc_id").cast("long")
+    id_parts = F.isnull(doc_id).alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id")
+    text_hash, key = F.xxhash64(text_bytes()).alias("text_hash"), ["no_id", "id", "text_hash"]
+    keyed = docs.select(*id_parts, text_hash, F.struct("*").alias("document"))
+    return keyed.dropDuplicates(key).join(names.select(*id_parts, "*"), key).drop("no_id", "id")

@@ -3,7 +3,7 @@
 1. Documents with the same bag of shingles become one *node*.
 2. Nodes that agree in a band of their signatures share a bucket. Its best-connected node is its
    *leader*, and all buckets of one leader form a *circle*.
-3. A circle is cut into blocks of bounded size. Each block is verified in one task, together with the
+3. A circle is cut into blocks of bounded size. Each is verified in one task, together with the
    leader, and reports one link per node. This settles small circles and large families of copies.
 4. In circles of several blocks, a node goes on only if enough of its shingles occur in other
    components for a further link to be possible. The blocks of these nodes are verified against each
@@ -25,14 +25,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treelab.llm import bag_minhash
-from treelab.llm.arrays import unroll
 from treelab.llm.components import connected_components, renamed
 from treelab.llm.documents import ids_and_texts, rows_named
+from treelab.llm.outside_overlap import outside_shares
 from treelab.llm.tables import Scratch, hash_slot, salted_join, stored
 from treelab.llm.tasks import Columns, Record, map_groups, map_partitions, text_blocks
 
 BLOCK_BYTES = 2**18
 
+# The first pass reads each node once whatever the blocks, so it can afford smaller, more even ones.
+FIRST_PASS_SPLIT = 4
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -49,6 +52,10 @@ class NearDuplicateSettings:
     block_nodes: int = 512
     block_shingles: int = 2**19
 
+    def blocks_for(self, load: Column) -> Column:
+        """The number of blocks that hold nodes with this total `load`."""
+        return F.ceil(load / self.block_shingles)
+
 
 def near_duplicate_classes(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
@@ -65,7 +72,7 @@ def near_duplicate_classes(
         signed = map_partitions(
             texts.withColumn("text_hash", F.xxhash64("text")),
             partial(_sign, settings),
-            "doc_id long, text_hash long, bag_digest binary, load double, buckets array<long>",
+            "doc_id long, text_hash long, bag_digest binary, load long, buckets array<long>",
         )
         rows = scratch.store(signed.withColumn("row_no", F.monotonically_increasing_id()))
         nodes = scratch.store(_distinct_bags(rows))
@@ -92,7 +99,7 @@ def _sign(settings: NearDuplicateSettings, rows: Iterator[Record]) -> Iterator[C
         sizes = np.array(list(map(len, bags)))
         yield block | {
             "bag_digest": list(map(xxhash.xxh3_128_digest, bags)),
-            "load": np.maximum(sizes / settings.block_shingles, 1 / settings.block_nodes),
+            "load": np.maximum(sizes, settings.block_shingles // settings.block_nodes),
             "buckets": list(bag_minhash.band_keys(values, settings.n_bands)),
         }
 
@@ -135,7 +142,8 @@ def _verified_components(
     circles: DataFrame, bags: DataFrame, settings: NearDuplicateSettings, scratch: Scratch
 ) -> DataFrame:
     """The `component` of every `node` that is in a circle."""
-    sizes = circles.groupBy("leader").agg(F.ceil(F.sum("load")).alias("n_blocks"))
+    n_blocks = settings.blocks_for(F.sum("load") * FIRST_PASS_SPLIT).alias("n_blocks")
+    sizes = circles.groupBy("leader").agg(n_blocks)
     circles = scratch.store(salted_join(circles, sizes, "leader"))
     blocks = F.when(F.col("node") == F.col("leader"), F.expr("sequence(0, n_blocks - 1)"))
     blocks = blocks.otherwise(F.array(hash_slot(F.col("n_blocks"), "node")))
@@ -148,9 +156,9 @@ def _verified_components(
     crowds = scratch.store(_mixed_circles(crowds.join(components, "node")))
     if crowds.isEmpty():
         return components
-    hopeful = _may_link_out(crowds, bags, settings.threshold, scratch)
+    hopeful = _may_link_out(crowds, bags, settings, scratch)
     crowds = scratch.store(crowds.join(hopeful, "node"))
-    links = _links(_crossing_tiles(crowds), bags, settings.threshold)
+    links = _links(_crossing_tiles(crowds, settings), bags, settings.threshold)
     links = renamed(renamed(links, "node", components), "other", components)
     bridged = connected_components(links.where("node != other").distinct(), scratch)
     return renamed(components, "component", bridged)
@@ -164,28 +172,15 @@ def _mixed_circles(members: DataFrame) -> DataFrame:
 
 
 def _may_link_out(
-    members: DataFrame, bags: DataFrame, threshold: float, scratch: Scratch
+    members: DataFrame, bags: DataFrame, settings: NearDuplicateSettings, scratch: Scratch
 ) -> DataFrame:
-    """The nodes of which at least `threshold` occurs in other components, as any new link needs."""
-    owned = members.select("node", "component").distinct().join(bags, "node")
-    items = map_partitions(scratch.store(owned), _items, "node long, component long, item long")
-    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = items.groupBy("item").agg(is_shared, F.count("*").alias("count")).where("is_shared")
-    found = salted_join(items.drop("component"), scratch.store(shared), "item", n_rows="count")
-    sizes = bags.select("node", (F.length("bag") / 8).alias("size"))
-    counted = found.groupBy("node").agg(F.count("*").alias("n_shared")).join(sizes, "node")
-    return counted.where(F.col("n_shared") / F.col("size") >= threshold).select("node")
-
-
-def _items(rows: Iterator[Record]) -> Iterator[Columns]:
-    for block in text_blocks((row | {"text": row["bag"]} for row in rows), 8 * BLOCK_BYTES):
-        bags = [bag_minhash.numbered(np.frombuffer(bag, dtype=np.uint64)) for bag in block["bag"]]
-        owners, _ = unroll(list(map(len, bags)))
-        columns = {name: np.array(block[name])[owners] for name in ("node", "component")}
-        yield columns | {"item": np.concatenate(bags).view(np.int64)}
-
-
-def _crossing_tiles(members: DataFrame) -> DataFrame:
+    """The nodes of which enough occurs in other components for a link to one of those."""
+    owned = scratch.store(members.drop("leader").distinct().join(bags, "node"))
+    n_blocks = owned.select(settings.blocks_for(F.sum("load"))).first()[0]
+    return outside_shares(owned, n_blocks).where(F.col("share") >= settings.threshold).drop("share")
+
+
+def _crossing_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Tiles in which each node outside its circle's largest component meets all of the circle.
 
     The outsiders fill the first blocks and the largest component the rest. A tile is two blocks.
@@ -193,8 +188,8 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
     loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("leader").agg(
         F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
-        F.ceil(F.max("load")).alias("n_inside"),
+        settings.blocks_for(F.sum("load") - F.max("load")).alias("n_outside"),
+        settings.blocks_for(F.max("load")).alias("n_inside"),
     )
     n_outside, n_inside = F.col("n_outside"), F.col("n_inside")
     is_inside = F.col("component") == F.col("largest")
@@ -231,15 +226,18 @@ def _verify(threshold: float, tile: Iterator[Record]) -> Iterator[Columns]:
 def _classes(
     rows: DataFrame, nodes: DataFrame, components: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    nodes = nodes.drop("buckets", "load", "no_id").withColumn("component", F.col("node"))
-    nodes = scratch.store(renamed(nodes, "component", components))
-    classes = nodes.groupBy("component").agg(_first_row("node"), F.sum("copies").alias("size"))
-    of_bags = salted_join(nodes.select("component", "bag_digest"), classes, "component")
+    """Most rows are alone in their class, so only the others are gathered and joined back."""
+    nodes = nodes.drop("buckets", "load", "no_id").join(components, "node", "left")
+    grouped = nodes.where("component IS NOT NULL OR copies > 1")
+    grouped = scratch.store(grouped.withColumn("component", F.coalesce("component", "node")))
+    classes = grouped.groupBy("component").agg(_first_row("node"), F.sum("copies").alias("size"))
+    bags = grouped.select("component", "bag_digest", "copies")
+    bags = scratch.store(salted_join(bags, classes, "component"))
     rows = rows.select("doc_id", "text_hash", "row_no", "bag_digest")
-    return salted_join(rows, of_bags, "bag_digest").selectExpr(
+    return salted_join(rows, bags, "bag_digest", "left", n_rows="copies").selectExpr(
         "doc_id",
         "text_hash",
-        "first.doc_id AS class_id",
-        "size AS class_size",
-        "first.node = row_no AS kept",
+        "coalesce(first.doc_id, doc_id) AS class_id",
+        "coalesce(size, 1) AS class_size",
+        "coalesce(first.node, row_no) = row_no AS kept",
     )

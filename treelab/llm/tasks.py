@@ -35,15 +35,22 @@ def map_groups(
     step: Step,
     schema: str | StructType,
     order: Sequence[str] = (),
+    n_groups: int | None = None,
 ) -> DataFrame:
-    """Stream the rows of each group through `step`, sorted by `order` with nulls first."""
+    """Stream the rows of each group through `step`, sorted by `order` with nulls first.
+
+    If the one key numbers `n_groups` groups from 0, each of them gets a task of its own.
+    """
 
     def each_group(rows: Iterator[Record]) -> Iterator[Columns]:
         for _, group in groupby(rows, itemgetter(*keys)):
             yield from step(group)
 
-    gathered = frame.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_partitions(gathered, each_group, schema)
+    if n_groups:
+        gathered = frame.repartitionById(n_groups, frame[keys[0]].cast("int"))
+    else:
+        gathered = frame.repartition(*keys)
+    return map_partitions(gathered.sortWithinPartitions(*keys, *order), each_group, schema)
 
 
 def text_blocks(rows: Iterable[Record], max_bytes: int) -> Iterator[Columns]:
