@@ -1,13 +1,16 @@
 """The one-pass what-if operators against scoring every record under every value."""
 
+import tracemalloc
 from collections import Counter
 from itertools import product
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from tests.plain_trees import PlainModel
 from tests.support import assert_same_rows, cleaned_census, rows_of
+from treelab.functions import what_if
 from treelab.operators import dependence
 from treelab.plans.explanation import effects
 from treelab.sources.literal_rows import literal_frame
@@ -48,7 +51,9 @@ def expected_drops(plain, records):
         yield field, len(records), accuracy, accuracy - hits / len(records) ** 2
 
 
-def test_dependence_on_categories(case):
+@pytest.mark.parametrize("block_elements", [what_if.BLOCK_ELEMENTS, 1000])
+def test_dependence_on_categories(case, monkeypatch, block_elements):
+    monkeypatch.setattr(what_if, "BLOCK_ELEMENTS", block_elements)
     plain, records, model, frame = case
     expected = []
     for field in ("colour", "town"):
@@ -141,3 +146,17 @@ def test_census_dependence_on_every_training_number(spark, awkward_dir):
 def test_contributions_need_a_single_tree(spark, awkward_dir):
     with pytest.raises(ValueError, match="is a forest"):
         effects.prediction_contributions(spark, awkward_dir, model_name="income_forest")
+
+
+@pytest.mark.parametrize("tally_type", [what_if.LeafTally, what_if.RowTally])
+def test_a_task_holds_no_table_of_all_cells_by_all_nodes(spark, monkeypatch, tally_type):
+    monkeypatch.setattr(what_if, "BLOCK_ELEMENTS", 2**16)
+    router = PlainModel.random(7, n_trees=20, depth=8).tables(spark).load("random").router
+    descent = router.descend(np.zeros((4, 3), dtype=np.intp))
+    tracemalloc.start()
+    tally = tally_type(router, changed=[0, 1, 2])
+    tally.add(descent, labels=np.zeros(3, dtype=np.intp))
+    tally.columns()
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < tally.n_cells * router.n_nodes / 4

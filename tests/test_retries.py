@@ -33,7 +33,7 @@ def unreliable(rows):
     ids=["forest", "running totals", "quota split"],
 )
 def test_retried_tasks_change_nothing(spark, many_tasks, operator):
-    rows = spark.range(4000, numPartitions=4).selectExpr(
+    rows = spark.range(20_000, numPartitions=4).selectExpr(
         "id",
         "pmod(hash(id), 50) AS size",
         "string(id % 3) AS kind",

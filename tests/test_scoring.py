@@ -1,9 +1,8 @@
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.plain_trees import PlainModel
 from tests.support import assert_same_rows, cleaned_census, rows_of
-from treelab import OutputFolder, load_model, score
+from treelab import ModelTables, OutputFolder, load_model, score
 from treelab.operators.scoring import OUTPUT_TYPES, score_record
 from treelab.plans.scoring import saved_models
 from treelab.sources.literal_rows import TooManyRows
@@ -61,7 +60,7 @@ def test_unscorable_records_are_quarantined(spark, awkward_dir, out_dir):
 def test_a_saved_model_comes_back_unchanged_and_is_never_overwritten(spark, out_dir):
     plain = PlainModel.random(3, n_trees=2, depth=3)
     plain.tables(spark).save(out_dir)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already holds a model"):
         PlainModel.random(4, n_trees=1, depth=1).tables(spark).save(out_dir)
     assert PlainModel.read(out_dir, "random") == plain
 
@@ -71,7 +70,6 @@ def test_an_unknown_model_is_refused(spark, data_dir):
         load_model(spark, data_dir, "it's not there")
 
 
-def test_a_model_too_large_to_ship_is_refused_and_not_cut(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("treelab.model.MAX_MODEL_ROWS", 100)
+def test_a_model_too_large_to_ship_is_refused_and_not_cut(spark, data_dir):
     with pytest.raises(TooManyRows):
-        load_model(spark, data_dir, "income_forest")
+        ModelTables.read(spark, data_dir).load("income_forest", max_rows=100)
