@@ -13,6 +13,7 @@ from tests.llm.corpora import documents, folded, odd_rows, prose, unreliable, wo
 from tests.support import assert_same_rows, records_of, rows_of
 from treelab.llm import jobs, ngrams
 from treelab.llm.katz import good_turing_discounts, score_documents, train_katz
+from treelab.llm.katz_store import load_katz, save_katz
 
 START, END, UNSEEN = ("start",), ("end",), ("unseen",)
 WORD_NUMBERS = st.sampled_from([0, 1, 2, 254, 255, 256, 65534, 65535, 65536, 2**33])
@@ -117,13 +118,18 @@ def test_the_job_matches_the_plain_model_and_beats_single_words(spark, data_dir,
     assert sum(row["score"] - row["base_score"] for row in records_of(scored.where("held_out"))) > 0
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_odd_rows_and_hot_contexts_in_small_parts_with_failing_tasks(spark, order):
+@pytest.mark.parametrize("order, task_tokens, n_steps", [(1, 3000, 3), (4, 6000, 2)])
+def test_odd_rows_and_hot_contexts_in_small_parts_with_failing_tasks(
+    spark, out_dir, order, task_tokens, n_steps
+):
     rng = random.Random(order)
     hot = [(n, " ".join(f"of the {prose(rng, 1)}" for _ in range(40))) for n in range(100, 300)]
     training, rows = odd_rows()[::2] + hot[:150], odd_rows() + hot
     docs = unreliable(documents(spark, training).drop("a.b"))
-    scored = score_documents(documents(spark, rows), train_katz(docs, order, task_tokens=3000))
+    save_katz(train_katz(docs, order, task_tokens), out_dir)
+    saved = load_katz(spark, out_dir)
+    assert len(saved.vocabulary.layout.spans) == n_steps
+    scored = score_documents(documents(spark, rows), saved)
     model = PlainKatz([text for _, text in training], order)
     assert_same_rows(rows_of(scored), [(doc_id, *model.scores(text)) for doc_id, text in rows])
 

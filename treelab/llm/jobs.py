@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from treelab.llm import recipe
 from treelab.llm.documents import document_key, text_bytes, word_count
 from treelab.llm.exact_duplicates import exact_duplicate_groups
-from treelab.llm.katz import score_documents, train_katz
+from treelab.llm.katz import train_and_score
 from treelab.llm.mixing import mix_sources
 from treelab.llm.near_duplicates import near_duplicate_classes
 from treelab.llm.recipe import read_table
@@ -25,8 +25,8 @@ def katz_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame
     `n_known` of its `n_tokens` tokens are among the `train_tokens` that the model learnt from.
     """
     docs, fold = read_table(spark, data_dir, "documents"), recipe.LANGUAGE_MODEL_FOLD
-    model = train_katz(fold.rest_of(docs), order)
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(docs, ~fold.holds(), order)
+    return scores.select(
         "doc_id",
         fold.holds().alias("held_out"),
         "n_tokens",

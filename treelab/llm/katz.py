@@ -15,24 +15,28 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treelab.llm import ngrams
 from treelab.llm.arrays import offsets, run_numbers, run_starts
 from treelab.llm.documents import ids_and_texts
-from treelab.llm.ngram_tables import Layout, Table, count_grams, look_up, read_counts
-from treelab.llm.tables import Scratch, shuffle_partitions, stored
+from treelab.llm.ngram_tables import Answerer, Layout, Table, count_grams, look_up, read_counts
+from treelab.llm.tables import Scratch, stored
 from treelab.llm.tasks import Columns, Record, as_columns, map_partitions, text_blocks
 from treelab.llm.words import hash_words
 
 MAX_DISCOUNTED = 5
 TASK_TOKENS = 1_500_000
 BYTES_PER_TOKEN = 6.5
+MIN_PARTS = 8
+
+# A packet should hold so many tokens or more, which limits the number that a task sends.
+PACKET_TOKENS = 3000
 
 # A context is split once it would fill this share of a partition, which bounds the split contexts.
 SPLIT_SHARE = 1 / 8
@@ -43,9 +47,10 @@ BASELINE_SMOOTHING = 0.5
 _END_FINGERPRINT = 0
 _START, _UNKNOWN, _FIRST_WORD = range(3)
 
-_WORD_BLOCKS = "doc_ids array<long>, n_tokens array<long>, words binary, tokens binary"
+_BLOCK = "doc_ids array<long>, teaches array<boolean>, n_tokens array<long>, tokens binary"
+_WORD_BLOCKS = f"{_BLOCK}, words binary"
 _TOKEN_BLOCKS = (
-    "part long, doc_ids array<long>, n_tokens array<long>, tokens binary, is_open binary, "
+    f"{_BLOCK}, part long, n_open array<long>, open_grams binary, "
     "n_known array<long>, base_score array<double>, score array<double>"
 )
 _WEIGHTED_PARTS = (
@@ -58,18 +63,42 @@ _WEIGHTED_PARTS = (
 class Vocabulary:
     """The count and the number of each word; `size` words make `n_tokens` training tokens."""
 
-    table: Table
+    rows: DataFrame
+    layout: Layout
     n_tokens: int
     size: int
     n_unseen: int
 
+    @property
+    def table(self) -> Table:
+        open_part = partial(_open_vocabulary, self.layout.n_parts)
+        return Table(self.rows, self.layout, open_part, n_values=2)
+
+
+@dataclass(frozen=True)
+class Level:
+    """The n-grams of one order with their counts, and their contexts with their backoff weights.
+
+    No partition has all of a split context, so the sums behind its weight are in `split_sums`.
+    """
+
+    rows: DataFrame
+    layout: Layout
+    discounts: np.ndarray
+    split_sums: np.ndarray
+
+    @property
+    def table(self) -> Table:
+        open_part = partial(_open_part, self.layout, self.discounts, self.split_sums)
+        return Table(self.rows, self.layout, open_part)
+
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The vocabulary, and one table of n-grams for each order from 1 up."""
+    """The vocabulary, and one level for each order from 1 up."""
 
     vocabulary: Vocabulary
-    tables: tuple[Table, ...]
+    levels: tuple[Level, ...]
     task_tokens: int
 
 
@@ -77,31 +106,10 @@ def train_katz(docs: DataFrame, order: int = 3, task_tokens: int = TASK_TOKENS)
     """Learn from all tokens of all `docs`; repeated rows count each time.
 
     The tables are written to the shared folder. A task works on about `task_tokens` tokens at a
-    time, in some 150 bytes each. It changes no result, but shuffles are at their cheapest while it
-    is at least ten times the square root of the number of tokens.
+    time, in some 150 bytes each. It changes no result, but larger tasks need fewer shuffles.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
     with Scratch() as scratch:
-        words = scratch.store(_word_blocks(docs, task_tokens))
-        totals = words.selectExpr("explode(n_tokens) AS n").selectExpr("count(*)", "sum(n)").first()
-        n_docs, n_tokens = totals[0], totals[1] or 0
-        n_parts = max(shuffle_partitions(docs), math.ceil(n_tokens / task_tokens))
-        vocabulary = _count_words(words, n_tokens, n_parts)
-        blocks = _token_blocks(words, vocabulary, scratch)
-        split_from = math.floor(SPLIT_SHARE * n_tokens / n_parts) + 1
-        layout, tables = Layout.of_words(n_parts), []
-        for length in range(1, order + 1):
-            grams_of = partial(_open_grams, length)
-            counts = count_grams(blocks, grams_of, layout, MAX_DISCOUNTED + 1, split_from)
-            counts = scratch.store(counts)
-            if length == order:
-                scratch.release(blocks)
-            tables.append(_smooth(counts, layout, tables[-1] if tables else None))
-            if length < order:
-                layout = _next_layout(counts, layout, n_docs, split_from)
-            scratch.release(counts)
-    return KatzModel(vocabulary, tuple(tables), task_tokens)
+        return _train(docs, F.lit(True), order, task_tokens, scratch)[0]
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -112,11 +120,17 @@ def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
     null or empty text is the end token alone. A model of no text at all gives both scores as 0.
     """
     with Scratch() as scratch:
-        words = scratch.store(_word_blocks(docs, model.task_tokens))
-        blocks = _token_blocks(words, model.vocabulary, scratch)
-        blocks = _back_off(blocks, model.tables, model.vocabulary.n_unseen, scratch)
-        columns = F.col("doc_ids").alias("doc_id"), "n_tokens", "n_known", "base_score", "score"
-        return stored(blocks.select(F.inline(F.arrays_zip(*columns))))
+        words = scratch.store(_word_blocks(docs, F.lit(False), model.task_tokens))
+        return _score(_token_blocks(words, model.vocabulary, scratch), model, scratch)
+
+
+def train_and_score(
+    docs: DataFrame, teaches: Column, order: int = 3, task_tokens: int = TASK_TOKENS
+) -> tuple[KatzModel, DataFrame]:
+    """`train_katz` where `teaches` is true and `score_documents` of all, reading `docs` once."""
+    with Scratch() as scratch:
+        model, blocks = _train(docs, teaches, order, task_tokens, scratch)
+        return model, _score(blocks, model, scratch)
 
 
 def good_turing_discounts(n_rare: Sequence[int]) -> np.ndarray:
@@ -132,48 +146,83 @@ def good_turing_discounts(n_rare: Sequence[int]) -> np.ndarray:
     return np.append(np.where((shares > 0) & (shares < 1), shares, 1.0), 1.0)
 
 
+def _train(
+    docs: DataFrame, teaches: Column, order: int, task_tokens: int, scratch: Scratch
+) -> tuple[KatzModel, DataFrame]:
+    """The model, and all of `docs` as blocks of its word numbers."""
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    words = scratch.store(_word_blocks(docs, teaches, task_tokens))
+    taught = words.selectExpr("inline(arrays_zip(teaches, n_tokens))").where("teaches")
+    n_docs, n_tokens = taught.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    n_parts = max(math.ceil(n_tokens / task_tokens), MIN_PARTS)
+    layout, levels = Layout.of_words(n_parts, max(task_tokens // PACKET_TOKENS, 4)), []
+    vocabulary = _count_words(words, n_tokens, layout)
+    blocks = _token_blocks(words, vocabulary, scratch)
+    split_from = math.floor(SPLIT_SHARE * n_tokens / n_parts) + 1
+    for length in range(1, order + 1):
+        grams_of = partial(_teaching_grams, length)
+        counted = count_grams(blocks, grams_of, layout, MAX_DISCOUNTED + 1, split_from)
+        counts = scratch.store(counted)
+        levels.append(_smooth(counts, layout, levels[-1] if levels else None))
+        if length < order:
+            layout = _next_layout(counts, layout, n_docs, split_from)
+        scratch.release(counts)
+    return KatzModel(vocabulary, tuple(levels), task_tokens), blocks
+
+
+def _score(blocks: DataFrame, model: KatzModel, scratch: Scratch) -> DataFrame:
+    blocks = _back_off(blocks, model.levels, model.vocabulary.n_unseen, scratch)
+    columns = F.col("doc_ids").alias("doc_id"), "n_tokens", "n_known", "base_score", "score"
+    return stored(blocks.select(F.inline(F.arrays_zip(*columns))))
+
+
 def _back_off(
-    blocks: DataFrame, tables: Sequence[Table], n_unseen: int, scratch: Scratch
+    blocks: DataFrame, levels: Sequence[Level], n_unseen: int, scratch: Scratch
 ) -> DataFrame:
     """Score the open tokens whose longest n-grams were seen, and go on with shorter ones."""
-    if not tables:
+    if not levels:
         return blocks
-    *shorter, longest = tables
-    apply = partial(_apply_factors, 1.0 if shorter else 1 / n_unseen)
-    grams_of = partial(_open_grams, longest.layout.order)
-    advanced = look_up(blocks, grams_of, longest, apply, _TOKEN_BLOCKS, scratch.store)
+    *shorter, longest = levels
+    apply = partial(_apply_factors, len(levels), 1.0 if shorter else 1 / n_unseen)
+    grams_of = partial(_open_grams, len(levels))
+    advanced = look_up(blocks, grams_of, longest.table, apply, _TOKEN_BLOCKS, scratch.store)
     scratch.release(blocks)
     return _back_off(advanced, shorter, n_unseen, scratch)
 
 
-def _apply_factors(unseen_share: float, block: Record, answers: np.ndarray) -> Record:
-    is_open, backs_off = _is_open(block), answers < 0
+def _apply_factors(length: int, unseen_share: float, block: Record, answers: np.ndarray) -> Columns:
+    """Add one level's factors to the scores. Only the tokens that back off stay open."""
+    backs_off, n_docs = answers < 0, len(block["n_open"])
+    owners = np.repeat(np.arange(n_docs), block["n_open"])
     factors = np.where(backs_off, -answers * unseen_share, answers)
-    terms = np.zeros(len(is_open))
-    terms[is_open] = np.log10(factors)
-    score = block["score"] + np.add.reduceat(terms, offsets(block["n_tokens"])[:-1])
-    is_open[is_open] = backs_off
-    return block | {"is_open": np.packbits(is_open).tobytes(), "score": score}
-
-
-def _is_open(block: Record) -> np.ndarray:
-    """Which tokens of a block have no probability yet."""
-    bits = np.frombuffer(block["is_open"], dtype=np.uint8)
-    return np.unpackbits(bits, count=sum(block["n_tokens"])).view(bool)
+    block |= {
+        "score": block["score"] + np.bincount(owners, np.log10(factors), n_docs),
+        "n_open": np.bincount(owners[backs_off], minlength=n_docs),
+        "open_grams": ngrams.pack(_open_grams(length, block)[1:].compress(backs_off, axis=1)),
+        "tokens": None,
+    }
+    return as_columns(block)
 
 
 def _open_grams(length: int, block: Record) -> np.ndarray:
-    """The n-gram that ends at each open token. Start marks stand before a text."""
-    marks = np.repeat(offsets(block["n_tokens"])[:-1], length - 1)
-    tokens = np.insert(ngrams.unpack(block["tokens"])[0], marks, _START)
-    firsts = np.flatnonzero(np.insert(_is_open(block), marks, False)[length - 1 :])
-    grams = np.empty((length, len(firsts)), dtype=np.int64)
-    for place, words in enumerate(grams):
-        tokens[place:].take(firsts, out=words, mode="clip")
+    """The n-gram that ends at each token without a probability. Start marks precede a text."""
+    if block["tokens"] is None:
+        return ngrams.unpack(block["open_grams"])
+    grams = np.empty((length, sum(block["n_tokens"])), dtype=np.int64)
+    grams[-1] = ngrams.unpack(block["tokens"])
+    for place in reversed(range(length - 1)):
+        grams[place, 1:] = grams[place + 1, :-1]
+        grams[place, offsets(block["n_tokens"])[:-1]] = _START
     return grams
 
 
-def _word_blocks(docs: DataFrame, task_tokens: int) -> DataFrame:
+def _teaching_grams(length: int, block: Record) -> np.ndarray:
+    teaches = np.repeat(block["teaches"], block["n_tokens"])
+    return _open_grams(length, block).compress(teaches, axis=1)
+
+
+def _word_blocks(docs: DataFrame, teaches: Column, task_tokens: int) -> DataFrame:
     """Blocks of documents, each with its distinct `words` and its `tokens` as places among them."""
 
     def split(rows: Iterator[Record]) -> Iterator[Columns]:
@@ -185,12 +234,14 @@ def _word_blocks(docs: DataFrame, task_tokens: int) -> DataFrame:
             words[ranks] = words.copy()
             yield {
                 "doc_ids": [block["doc_id"]],
+                "teaches": [block["teaches"]],
                 "n_tokens": [n_words + 1],
                 "words": [ngrams.pack(words[None])],
                 "tokens": [ngrams.pack(ranks[None, places])],
             }
 
-    blocks = map_partitions(ids_and_texts(docs), split, _WORD_BLOCKS)
+    texts = ids_and_texts(docs, teaches.eqNullSafe(True).alias("teaches"))
+    blocks = map_partitions(texts, split, _WORD_BLOCKS)
     return blocks.withColumn("part", F.monotonically_increasing_id())
 
 
@@ -204,20 +255,18 @@ def _words_of(block: Record) -> np.ndarray:
     return ngrams.unpack(block["words"])
 
 
-def _count_words(blocks: DataFrame, n_tokens: int, n_parts: int) -> Vocabulary:
+def _count_words(blocks: DataFrame, n_tokens: int, layout: Layout) -> Vocabulary:
     def tokens_of(block: Record) -> np.ndarray:
-        return _words_of(block).take(ngrams.unpack(block["tokens"]))
+        return _words_of(block).take(_teaching_grams(1, block))
 
-    layout = Layout.of_words(n_parts)
     rows = stored(count_grams(blocks, tokens_of, layout, max_rare=2, min_frequent=n_tokens + 1))
     size, once, twice = rows.selectExpr("sum(n_grams)", "sum(n_rare[0])", "sum(n_rare[1])").first()
     # Chao's estimate of the number of species that a sample has missed.
     n_unseen = max(once * (once - 1) // (2 * (twice + 1)), 1)
-    table = Table(rows, layout, partial(_open_vocabulary, n_parts), n_values=2)
-    return Vocabulary(table, n_tokens, size, n_unseen)
+    return Vocabulary(rows.select("part", "entries"), layout, n_tokens, size, n_unseen)
 
 
-def _open_vocabulary(n_parts: int, part: Record) -> Callable[[np.ndarray], np.ndarray]:
+def _open_vocabulary(n_parts: int, part: Record) -> Answerer:
     """Gives words their numbers and counts. Partitions take turns, most frequent words first."""
     words, counts = read_counts(part["entries"])
     numbers = _FIRST_WORD + _ranks(counts) * n_parts + part["part"]
@@ -230,16 +279,18 @@ def _token_blocks(words: DataFrame, vocabulary: Vocabulary, scratch: Scratch) ->
     """Replace blocks of words by blocks of word numbers, all open, and score the baseline."""
     smoothed_total = vocabulary.n_tokens + BASELINE_SMOOTHING * (vocabulary.size + 1)
 
-    def number(block: Record, numbers: np.ndarray, counts: np.ndarray) -> Record:
+    def number(block: Record, numbers: np.ndarray, counts: np.ndarray) -> Columns:
         places, starts = ngrams.unpack(block["tokens"])[0], offsets(block["n_tokens"])[:-1]
         baseline = np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)
-        return block | {
+        block |= {
             "tokens": ngrams.pack(numbers.astype(np.int64)[None, places]),
-            "is_open": np.packbits(np.ones(len(places), dtype=bool)).tobytes(),
+            "n_open": block["n_tokens"],
+            "open_grams": None,
             "n_known": np.add.reduceat((counts > 0)[places], starts, dtype=np.int64),
             "base_score": np.add.reduceat(baseline[places], starts),
             "score": np.zeros(len(starts)),
         }
+        return as_columns(block)
 
     blocks = look_up(words, _words_of, vocabulary.table, number, _TOKEN_BLOCKS, scratch.store)
     scratch.release(words)
@@ -251,38 +302,37 @@ def _next_layout(counts: DataFrame, layout: Layout, n_docs: int, split_from: int
     frequent = counts.selectExpr("inline(frequent)").collect()
     contexts, totals = zip(([_START] * layout.order, n_docs), *sorted(frequent))
     spreads = np.array(totals) // split_from + 1
-    return Layout(layout.n_parts, np.ascontiguousarray(np.array(contexts).T), spreads)
+    return replace(layout, split=np.array(contexts).T.copy(), spreads=spreads)
 
 
-def _smooth(counts: DataFrame, layout: Layout, shorter: Table | None) -> Table:
-    """Turn one order's counts into its table, given the finished table of the order below."""
+def _smooth(counts: DataFrame, layout: Layout, shorter: Level | None) -> Level:
+    """Turn one order's counts into its level, given the finished level below."""
     n_rare = counts.select([F.sum(F.get("n_rare", n)) for n in range(MAX_DISCOUNTED + 1)]).first()
     discounts = good_turing_discounts(n_rare)
     parts, weigh = counts.select("part", "entries"), partial(_weigh_contexts, layout, discounts)
     if shorter:
-        rows = look_up(parts, _suffixes_of, shorter, weigh, _WEIGHTED_PARTS, stored)
+        rows = look_up(parts, _suffixes_of, shorter.table, weigh, _WEIGHTED_PARTS, stored)
     else:
         rows = stored(map_partitions(parts, partial(_weigh_words, weigh), _WEIGHTED_PARTS))
     split_sums = np.zeros((3, len(layout.spreads)))
     shares = rows.selectExpr("inline(split_sums)").groupBy("place")
     for place, *sums in shares.sum("total", "freed", "shorter").collect():
         split_sums[:, place] = sums
-    open_part = partial(_open_part, layout, discounts, split_sums)
-    return Table(rows.drop("split_sums"), layout, open_part)
+    return Level(rows.drop("split_sums"), layout, discounts, split_sums)
 
 
 def _suffixes_of(part: Record) -> np.ndarray:
     return read_counts(part["entries"])[0][1:]
 
 
-def _weigh_words(weigh: Callable[..., Record], parts: Iterator[Record]) -> Iterator[Columns]:
+def _weigh_words(weigh: Callable[..., Columns], parts: Iterator[Record]) -> Iterator[Columns]:
     """Below single words there are only the unseen ones, so seen words take no mass there."""
-    return (as_columns(weigh(part, 0.0)) for part in parts)
+    return (weigh(part, 0.0) for part in parts)
 
 
 def _weigh_contexts(
     layout: Layout, discounts: np.ndarray, part: Record, shorter: np.ndarray | float
-) -> Record:
+) -> Columns:
     """Add a partition's backoff weights, and its share of the sums of the split contexts.
 
     `shorter` is the probability of each n-gram's last word after the shorter context.
@@ -292,15 +342,14 @@ def _weigh_contexts(
     terms = counts, counts - _discounted(counts, discounts), np.broadcast_to(shorter, counts.shape)
     sums = [np.bincount(owners, term) for term in terms]
     places = ngrams.GramIndex(layout.split).find(contexts)
-    return part | {
-        "backoffs": ngrams.pack_floats(_backoffs(*sums)),
-        "split_sums": list(zip(*(column[places >= 0].tolist() for column in (places, *sums)))),
-    }
+    split_sums = list(zip(*(column[places >= 0].tolist() for column in (places, *sums))))
+    backoffs = ngrams.pack_floats(_backoffs(*sums))
+    return as_columns(part | {"backoffs": backoffs, "split_sums": split_sums})
 
 
 def _open_part(
     layout: Layout, discounts: np.ndarray, split_sums: np.ndarray, part: Record
-) -> Callable[[np.ndarray], np.ndarray]:
+) -> Answerer:
     """Gives a seen n-gram its probability, and any other its context's backoff weight, negated."""
     grams, counts = read_counts(part["entries"])
     (contexts, owners), kept = _contexts(grams), _discounted(counts, discounts)

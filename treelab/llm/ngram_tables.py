@@ -2,15 +2,21 @@
 
 A corpus has nearly as many distinct n-grams as words, and a Spark row for each would be several
 times the size of the text. So one row holds a whole *part*: a block of documents, or a partition of
-a table. Parts exchange packets of distinct n-grams, and however frequent an n-gram is, each block
+a table. Parts exchange packets of distinct n-grams, and however frequent an n-gram is, each part
 sends it once.
+
+A part addresses at most `fan_out` others, so packets stay large however many partitions there are.
+Beyond that, packets go to a *span* of partitions at first. Like the levels of a tree aggregation, a
+*relay* merges what some senders have for one span, and passes it on to narrower spans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import batched, count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,17 +24,22 @@ from pyspark.sql import functions as F
 
 from treelab.llm import ngrams
 from treelab.llm.arrays import group_order
-from treelab.llm.tables import Scratch
+from treelab.llm.tables import Scratch, hash_slot
 from treelab.llm.tasks import Columns, Record, Step, as_columns, map_groups, map_partitions
 
 REPLIES_AT_ONCE = 64
 
-_PACKETS = "part long, sender long, packet binary"
+_PACKETS = "part long, sender long, n_grams long, packet binary"
+_COUNTED_PARTS = (
+    "part long, entries binary, n_grams long, n_rare array<long>, "
+    "frequent array<struct<gram: array<long>, count: long>>"
+)
 
 # Far from the seeds of the hash tables inside a partition.
 _CONTEXT_SEED, _WORD_SEED = 1001, 1002
 
 GramsOf = Callable[[Record], np.ndarray]
+Answerer = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -36,30 +47,42 @@ class Layout:
     """Which partition of a table an n-gram belongs to.
 
     The n-grams of one context (all words but the last) lie together. Only the frequent contexts in
-    `split`, which are sorted, are each dealt by their last words over `spreads` partitions.
+    `split` are each dealt by their last words over `spreads` partitions.
     """
 
     n_parts: int
+    fan_out: int
     split: np.ndarray
     spreads: np.ndarray
 
     @classmethod
-    def of_words(cls, n_parts: int) -> Layout:
+    def of_words(cls, n_parts: int, fan_out: int) -> Layout:
         """The layout of single words, whose one context is empty."""
-        return cls(n_parts, np.zeros((0, 1), dtype=np.int64), np.array([n_parts]))
+        return cls(n_parts, fan_out, np.zeros((0, 1), dtype=np.int64), np.array([n_parts]))
 
     @property
     def order(self) -> int:
         """The number of words in an n-gram."""
         return len(self.split) + 1
 
-    def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each partition that gets any of `grams`, in order, and their ascending places."""
+    @property
+    def spans(self) -> list[int]:
+        """How many partitions a packet is for at each step of its way; at the last, one."""
+        n_steps = next(n for n in count(1) if self.fan_out**n >= self.n_parts)
+        return [math.ceil(self.n_parts ** (1 / n_steps)) ** n for n in reversed(range(n_steps))]
+
+    def deal(self, grams: np.ndarray, span: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each span that gets any of `grams`, in order, and their places."""
         spreads = ngrams.GramIndex(self.split).get(grams[:-1], self.spreads, 1)
         homes = ngrams.gram_slots(grams[:-1], self.n_parts, _CONTEXT_SEED)
         steps = ngrams.gram_slots(grams[-1:], spreads, _WORD_SEED)
-        order, parts, bounds = group_order((homes + steps) % self.n_parts)
-        return zip(parts.tolist(), np.split(order, bounds[1:-1]))
+        order, numbers, bounds = group_order((homes + steps) % self.n_parts // span)
+        return zip(numbers.tolist(), np.split(order, bounds[1:-1]))
+
+    def with_relays(self, packets: DataFrame, span: int, n_senders: int) -> DataFrame:
+        """Give each packet a `relay` of its span. A relay gets about as much as a sender had."""
+        n_relays = math.ceil(n_senders * span / self.n_parts) or 1
+        return packets.withColumn("relay", hash_slot(n_relays, "sender"))
 
 
 @dataclass(frozen=True)
@@ -71,7 +94,7 @@ class Table:
 
     rows: DataFrame
     layout: Layout
-    open_part: Callable[[Record], Callable[[np.ndarray], np.ndarray]]
+    open_part: Callable[[Record], Answerer]
     n_values: int = 1
 
 
@@ -86,34 +109,32 @@ def count_grams(
 
     def send(rows: Iterator[Record]) -> Iterator[Columns]:
         for block in rows:
-            grams, counts = ngrams.counted(grams_of(block))
-            packets = {
-                part: _pack_counts(grams.take(places, axis=1), counts.take(places))
-                for part, places in layout.deal(grams)
-            }
-            yield _packets(block, packets)
-
-    def add_up(packets: Iterator[Record]) -> Iterator[Columns]:
-        packets = list(packets)
-        grams, counts = map(np.hstack, zip(*(read_counts(row["packet"]) for row in packets)))
-        grams, counts = ngrams.summed(grams, counts)
+            yield _send(block["part"], layout, layout.spans[0], *ngrams.counted(grams_of(block)))
+
+    def relay(span: int, group: Iterator[Record]) -> Iterator[Columns]:
+        group = list(group)
+        yield _send(group[0]["relay"], layout, span, *_added_up(group))
+
+    def finish(group: Iterator[Record]) -> Iterator[Columns]:
+        group = list(group)
+        grams, counts = _added_up(group)
         frequent = np.flatnonzero(counts >= min_frequent)
         yield {
-            "part": [packets[0]["part"]],
-            "entries": [_pack_counts(grams, counts)],
+            "part": [group[0]["part"]],
+            "entries": [_pack(grams, counts)],
             "n_grams": [len(counts)],
             "n_rare": [np.bincount(counts[counts <= max_rare], minlength=max_rare + 1)[1:]],
             "frequent": [list(zip(grams[:, frequent].T.tolist(), counts[frequent].tolist()))],
         }
 
-    nothing = F.lit(ngrams.pack(np.zeros((layout.order + 1, 0), dtype=np.int64))).alias("packet")
+    packets = map_partitions(blocks, send, _PACKETS)
+    for span, narrower in zip(layout.spans, layout.spans[1:]):
+        shared_out = layout.with_relays(packets, span, blocks.count())
+        packets = map_groups(shared_out, ["part", "relay"], partial(relay, narrower), _PACKETS)
+    nothing = F.lit(_pack(np.zeros((layout.order + 1, 0), dtype=np.int64)))
     every_part = blocks.sparkSession.range(layout.n_parts).select("id", nothing)
-    packets = map_partitions(blocks, send, _PACKETS).drop("sender").union(every_part)
-    schema = (
-        "part long, entries binary, n_grams long, n_rare array<long>, "
-        "frequent array<struct<gram: array<long>, count: long>>"
-    )
-    return map_groups(packets, ["part"], add_up, schema)
+    packets = packets.select("part", "packet").union(every_part)
+    return map_groups(packets, ["part"], finish, _COUNTED_PARTS, n_groups=layout.n_parts)
 
 
 def read_counts(entries: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -126,60 +147,104 @@ def look_up(
     askers: DataFrame,
     grams_of: GramsOf,
     table: Table,
-    finish: Callable[..., Record],
+    finish: Callable[..., Columns],
     schema: str,
     store: Callable[[DataFrame], DataFrame],
+    step_no: int = 0,
 ) -> DataFrame:
-    """Look up the n-grams of every row of `askers`, and `store` what `finish` makes of the rows.
+    """Look up the n-grams of every stored row of `askers`, and `store` what `finish` makes of it.
 
     `finish` gets a row and one array per value, in the order of `grams_of`. Answers come back as
-    bare values, in the order in which they were asked for, so no n-gram travels twice.
+    bare values, in the order in which they were asked for, so no n-gram travels back.
     """
-    layout, open_part, n_values = table.layout, table.open_part, table.n_values
+    layout, n_values = table.layout, table.n_values
+    span = layout.spans[step_no]
 
     def ask(rows: Iterator[Record]) -> Iterator[Columns]:
         for row in rows:
-            grams, _ = ngrams.counted(grams_of(row))
-            requests = {
-                part: ngrams.pack(ngrams.to_gaps(grams.take(places, axis=1)))
-                for part, places in layout.deal(grams)
-            }
-            yield _packets(row, requests)
-
-    def answer(rows: Iterator[Record]) -> Iterator[Columns]:
-        part = next(rows)
-        values_of = open_part(part)
-        for requests in batched(rows, REPLIES_AT_ONCE):
-            replies = {}
-            for request in requests:
-                values = values_of(ngrams.from_gaps(ngrams.unpack(request["packet"])))
-                replies[request["sender"]] = ngrams.pack_floats(values)
-            yield _packets(part, replies)
+            yield _send(row["part"], layout, span, ngrams.counted(grams_of(row))[0])
 
     def receive(rows: Iterator[Record]) -> Iterator[Columns]:
         row = next(rows)
         grams, places = ngrams.distinct(grams_of(row))
         values = np.empty((n_values, grams.shape[1]))
-        for (_, at), reply in zip(layout.deal(grams), rows, strict=True):
-            values[:, at] = ngrams.unpack_floats(reply["packet"]).reshape(n_values, -1)
-        yield as_columns(finish(row, *values.take(places, axis=1)))
+        for (_, asked), reply in zip(layout.deal(grams, span), rows, strict=True):
+            values[:, asked] = ngrams.unpack_floats(reply["packet"]).reshape(n_values, -1)
+        yield finish(row, *values.take(places, axis=1))
 
     with Scratch() as scratch:
         requests = map_partitions(askers, ask, _PACKETS)
-        replies = scratch.store(_deliver(requests, table.rows, answer, _PACKETS))
+        if span == 1:
+            answer = partial(_answer, table.open_part)
+            answered = _deliver(requests, table.rows, answer, _PACKETS, layout.n_parts)
+            replies = scratch.store(answered)
+        else:
+            relays = scratch.store(_relays(layout.with_relays(requests, span, askers.count())))
+            replies = look_up(
+                relays, _relayed_grams, table, _reply_to_each, _PACKETS, scratch.store, step_no + 1
+            )
+            scratch.release(relays)
         return store(_deliver(replies, askers, receive, schema))
 
 
-def _deliver(packets: DataFrame, parts: DataFrame, step: Step, schema: str) -> DataFrame:
+def _deliver(
+    packets: DataFrame, parts: DataFrame, step: Step, schema: str, n_parts: int | None = None
+) -> DataFrame:
     """Give `step` each row of `parts`, followed by the packets for it in order of their senders."""
     both = parts.unionByName(packets, allowMissingColumns=True)
-    return map_groups(both, ["part"], step, schema, order=["sender"])
+    return map_groups(both, ["part"], step, schema, order=["sender"], n_groups=n_parts)
+
+
+def _answer(open_part: Callable[[Record], Answerer], rows: Iterator[Record]) -> Iterator[Columns]:
+    part = next(rows)
+    values_of = open_part(part)
+    for requests in batched(rows, REPLIES_AT_ONCE):
+        yield _replies(part["part"], requests, map(values_of, map(_asked_for, requests)))
+
+
+def _relays(requests: DataFrame) -> DataFrame:
+    """One row per relay, with the `requests` that it asks for as if they were its own."""
+    gathered = F.collect_list(F.struct("sender", "n_grams", "packet")).alias("requests")
+    relays = requests.groupBy(F.col("part").alias("span_no"), "relay").agg(gathered)
+    return relays.withColumn("part", F.monotonically_increasing_id())
+
+
+def _relayed_grams(relay: Record) -> np.ndarray:
+    return np.hstack(list(map(_asked_for, relay["requests"])))
+
+
+def _reply_to_each(relay: Record, *values: np.ndarray) -> Columns:
+    ends = np.cumsum([request["n_grams"] for request in relay["requests"]])
+    return _replies(relay["span_no"], relay["requests"], np.hsplit(np.stack(values), ends[:-1]))
+
+
+def _send(sender: int, layout: Layout, span: int, grams: np.ndarray, *more: np.ndarray) -> Columns:
+    """Packets of sorted n-grams, and of `more` numbers about each."""
+    dealt = dict(layout.deal(grams, span))
+    return {
+        "part": list(dealt),
+        "sender": [sender] * len(dealt),
+        "n_grams": list(map(len, dealt.values())),
+        "packet": [_pack(*(a.take(at, axis=-1) for a in (grams, *more))) for at in dealt.values()],
+    }
+
+
+def _replies(sender: int, requests: Sequence[Record], values: Iterable[np.ndarray]) -> Columns:
+    return {
+        "part": [request["sender"] for request in requests],
+        "sender": [sender] * len(requests),
+        "n_grams": [request["n_grams"] for request in requests],
+        "packet": list(map(ngrams.pack_floats, values)),
+    }
+
+
+def _pack(grams: np.ndarray, *more: np.ndarray) -> bytes:
+    return ngrams.pack(np.vstack([ngrams.to_gaps(grams), *more]))
 
 
-def _packets(sender: Record, by_part: dict[int, bytes]) -> Columns:
-    senders = [sender["part"]] * len(by_part)
-    return {"part": list(by_part), "sender": senders, "packet": list(by_part.values())}
+def _asked_for(request: Record) -> np.ndarray:
+    return ngrams.from_gaps(ngrams.unpack(request["packet"]))
 
 
-def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    return ngrams.pack(np.vstack([ngrams.to_gaps(grams), counts]))
+def _added_up(packets: Sequence[Record]) -> tuple[np.ndarray, np.ndarray]:
+    return ngrams.summed(*map(np.hstack, zip(*(read_counts(row["packet"]) for row in packets))))

@@ -66,7 +66,7 @@ def gram_slots(grams: np.ndarray, n_slots: np.ndarray | int, seed: int) -> np.nd
 
 
 class GramIndex:
-    """Finds n-grams among distinct ones. Those that lose their hash slot move to a further table."""
+    """Finds n-grams among distinct ones. One that loses its hash slot moves to the next table."""
 
     def __init__(self, grams: np.ndarray):
         self._grams, self._tables = grams, []
