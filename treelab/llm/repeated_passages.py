@@ -17,12 +17,12 @@ from functools import partial
 from itertools import combinations, groupby
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treelab.llm.arrays import group_order, mix, offsets, run_starts, unroll
+from treelab.llm.arrays import mix, offsets, run_starts, unroll
 from treelab.llm.documents import ids_and_texts
+from treelab.llm.parcels import PARCELS, unwrapped, wrapped
 from treelab.llm.tables import Scratch, shuffle_partitions, stored
 from treelab.llm.tasks import Columns, Record, as_columns, map_groups, map_partitions, text_blocks
 from treelab.llm.words import hash_sequences, hash_words
@@ -34,7 +34,9 @@ _PLACE = np.dtype([("doc_id", "i8"), ("tag", "i4"), ("position", "i4")])
 _ANCHOR = np.dtype([("hash", "u8", (1,)), ("is_repeat", "?"), ("place", _PLACE)])
 _WINDOW = np.dtype([("hash", "u8", (2,)), ("is_repeat", "?"), ("place", _PLACE)])
 
-_PARCELS = "slot long, entries binary"
+# Where an entry is sent depends on its block, so a retried task must cut the same blocks.
+_ORDER = ("tag", "doc_id")
+
 _RESULT = (
     "doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>, text binary"
@@ -64,9 +66,9 @@ def remove_repeated_passages(
     search = _Search(window, period, difference_cover(period), n_slots, task_bytes)
     with Scratch() as scratch:
         ranked = texts.where("doc_id IS NOT NULL")
-        anchors = map_partitions(ranked, search.anchors, _PARCELS)
+        anchors = map_partitions(ranked.sortWithinPartitions(*_ORDER), search.anchors, PARCELS)
         shared = scratch.store(search.repeats(anchors, _ANCHOR))
-        windows = search.revisit(ranked, shared, search.extend, _PARCELS)
+        windows = search.revisit(ranked, shared, search.extend, PARCELS)
         repeated = stored(search.repeats(windows, _WINDOW))
     cut = search.revisit(texts, repeated, search.cut, _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -142,11 +144,11 @@ class _Search:
         """The places of the repeats among all entries, addressed to their documents' slots."""
 
         def compare(group: Iterator[Record]) -> Iterator[Columns]:
-            entries = np.frombuffer(b"".join(row["entries"] for row in group), dtype=kind)
+            entries = unwrapped(group, kind)
             places = entries["place"][entries["is_repeat"] | _compare(entries)[0]]
-            yield _parcels(places, places["tag"] % self.n_slots)
+            yield wrapped(places, places["tag"] % self.n_slots)
 
-        return map_groups(parcels, ["slot"], compare, _PARCELS)
+        return map_groups(parcels, ["slot"], compare, PARCELS, n_groups=self.n_slots)
 
     def revisit(
         self, texts: DataFrame, places: DataFrame, step: MarkedStep, schema: str
@@ -154,13 +156,13 @@ class _Search:
         """Call `step` on blocks of `texts`, with each text's sorted positions among `places`."""
         slotted = texts.withColumn("slot", F.pmod("tag", F.lit(self.n_slots)))
         both = slotted.unionByName(places, allowMissingColumns=True)
-        return map_groups(both, ["slot"], partial(self._marked, step), schema, order=["tag"])
+        return map_groups(both, ["slot"], partial(self._marked, step), schema, _ORDER, self.n_slots)
 
     def _marked(self, step: MarkedStep, group: Iterator[Record]) -> Iterator[Columns]:
         positions, none = {}, np.zeros(0, dtype=np.int64)
         for are_places, rows in groupby(group, lambda row: row["tag"] is None):
             if are_places:
-                positions = _by_document(b"".join(row["entries"] for row in rows))
+                positions = _by_document(unwrapped(rows, _PLACE))
                 continue
             for block in text_blocks(rows, self.task_bytes):
                 documents = zip(block["doc_id"], block["tag"])
@@ -175,7 +177,7 @@ class _Search:
         entries["is_repeat"], is_later = _compare(entries)
         routes = entries["hash"][:, 0].copy()
         routes[is_later] = mix(entries["place"]["tag"][is_later])
-        return _parcels(entries, routes % self.n_slots)
+        return wrapped(entries, routes % self.n_slots)
 
 
 def _entries(
@@ -206,16 +208,7 @@ def _compare(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_later | is_earlier, is_later
 
 
-def _parcels(entries: np.ndarray, slots: np.ndarray) -> Columns:
-    """One row per slot, with its entries as bytes."""
-    order, slots, bounds = group_order(slots)
-    buffers = [None, pa.py_buffer(bounds * entries.itemsize), pa.py_buffer(entries.take(order))]
-    parcels = pa.Array.from_buffers(pa.large_binary(), len(slots), buffers)
-    return {"slot": slots, "entries": parcels.cast(pa.binary())}
-
-
-def _by_document(entries: bytes) -> dict[tuple[int, int], np.ndarray]:
-    places = np.frombuffer(entries, dtype=_PLACE)
+def _by_document(places: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
     documents = np.stack([places["doc_id"], places["tag"]])
     order = np.lexsort(documents)
     documents, positions = documents[:, order], places["position"][order].astype(np.int64)
