@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, unreliable
 from tests.support import assert_same_rows, records_of, rows_of
-from treelab.llm import jobs, recipe, supervised
+from treelab.llm import jobs, recipe, supervised, toxicity
 from treelab.llm.quality import train_quality
 from treelab.llm.toxicity import ToxicitySettings, log_count_ratios, ngram_buckets, train_toxicity
 from treelab.sources.literal_rows import literal_frame
@@ -65,12 +66,19 @@ def test_sampling_the_common_class_keeps_scores_calibrated(spark):
     assert scores_of(spark, model, ["aaa", "bbb"]) == pytest.approx([0.2, 0.02], rel=0.1)
 
 
+def test_slices_lose_and_repeat_no_ngram(monkeypatch):
+    text, settings = prose(random.Random(16), 50).encode(), ToxicitySettings()
+    (whole,) = ngram_buckets(text, settings)
+    monkeypatch.setattr(toxicity, "SLICE_CHARACTERS", 7)
+    assert sorted(chain(*ngram_buckets(text, settings))) == sorted(whole)
+
+
 def test_log_count_ratios_by_hand(spark):
     rows = [(b"aa", 1), (b"ab", 1), (b"b", 0), (b"b", 0), (b"bc", 0), (b"b", 0)]
     settings = ToxicitySettings(shortest=1, longest=1, smoothing=1.0)
     examples = literal_frame(spark, rows, "text binary, label int")
     ratios = dict(zip(*log_count_ratios(examples, settings)))
-    _, a, b, _ = ngram_buckets(b"ab", settings)
+    _, a, b, _ = next(ngram_buckets(b"ab", settings))
     assert ratios[a] == pytest.approx(math.log((1 + 1 / 6) / (1 / 6)))
     assert ratios[b] == pytest.approx(math.log((1 / 2 + 1 / 6) / (1 + 1 / 6)))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
@@ -27,6 +27,7 @@ from treelab.llm.tasks import Columns, Record, map_partitions, text_blocks
 
 HASH_BITS = 22
 BLOCK_BYTES = 4 * 2**20
+SLICE_CHARACTERS = 2**18
 FIT_TASK_BYTES = 8 * 2**20
 
 # Beyond about this length, a feature's strength falls with the fourth root of the length.
@@ -141,16 +142,21 @@ def log_count_ratios(
     return kept["bucket"].to_numpy(), kept["ratio"].to_numpy()
 
 
-def ngram_buckets(text: bytes, settings: ToxicitySettings) -> np.ndarray:
-    """The hash bucket of every n-gram of the lower-cased text, with a space added at both ends."""
+def ngram_buckets(text: bytes, settings: ToxicitySettings) -> Iterator[np.ndarray]:
+    """The hash bucket of every n-gram of the lower-cased text, with a space added at both ends.
+
+    They come slice by slice, so that a very long text takes little more memory than its own.
+    """
     padded = f" {text.decode(errors='replace').lower()} "
-    characters = np.frombuffer(padded.encode("utf-32-le"), dtype="<u4")
-    hashes, found = np.zeros(len(characters) + 1, dtype=np.uint32), []
-    for length in range(1, settings.longest + 1):
-        hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
-        if length >= settings.shortest:
-            found.append(hashes >> (32 - HASH_BITS))
-    return np.concatenate(found)
+    for start in range(0, len(padded), SLICE_CHARACTERS):
+        part = padded[start : start + SLICE_CHARACTERS + settings.longest - 1]
+        characters = np.frombuffer(part.encode("utf-32-le"), dtype="<u4")
+        hashes, found = np.zeros(len(characters) + 1, dtype=np.uint32), []
+        for length in range(1, settings.longest + 1):
+            hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
+            if length >= settings.shortest:
+                found.append(hashes[:SLICE_CHARACTERS] >> (32 - HASH_BITS))
+        yield np.concatenate(found)
 
 
 def _count(settings: ToxicitySettings, examples: Iterator[Record]) -> Iterator[Columns]:
@@ -158,7 +164,7 @@ def _count(settings: ToxicitySettings, examples: Iterator[Record]) -> Iterator[C
     counts = np.zeros((2, 2**HASH_BITS), dtype=np.int32)
     for example in examples:
         # An index that is repeated is still raised only once.
-        counts[example["label"]][ngram_buckets(example["text"], settings)] += 1
+        counts[example["label"]][reduce(np.union1d, ngram_buckets(example["text"], settings))] += 1
     buckets = np.flatnonzero(counts.any(axis=0))
     yield {"bucket": buckets, "clean": counts[0, buckets], "toxic": counts[1, buckets]}
 
@@ -172,8 +178,8 @@ def _feature_finder(
     is_kept = positions >= 0
 
     def features_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        found = ngram_buckets(text, settings)
-        present, counts = np.unique(positions[found[is_kept.take(found)]], return_counts=True)
+        found = [some.compress(is_kept.take(some)) for some in ngram_buckets(text, settings)]
+        present, counts = np.unique(positions.take(np.concatenate(found)), return_counts=True)
         return present, np.log2(1 + counts) / (1 + len(text) / FADING_BYTES) ** 0.25
 
     return features_of
