@@ -16,7 +16,7 @@ from treelab.llm.katz import good_turing_discounts, score_documents, train_katz
 from treelab.llm.katz_store import load_katz, save_katz
 
 START, END, UNSEEN = ("start",), ("end",), ("unseen",)
-WORD_NUMBERS = st.sampled_from([0, 1, 2, 254, 255, 256, 65534, 65535, 65536, 2**33])
+WORD_NUMBERS = st.sampled_from([0, 1, 2, 254, 255, 256, 65534, 65535, 65536, 2**32 - 2, 2**33])
 TRIGRAMS = st.lists(st.tuples(WORD_NUMBERS, WORD_NUMBERS, WORD_NUMBERS))
 
 

@@ -24,9 +24,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return bits
 
 
+def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The given places of the last axis, unchecked, which is about twice as fast as indexing."""
+    return values.take(places, axis=-1, mode="clip")
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where segments of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    ends = np.zeros(len(lengths) + 1, dtype=np.int64)
+    ends[1:] = lengths
+    return np.cumsum(ends, out=ends)
 
 
 def unroll(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,11 +67,12 @@ def sort_order(columns: np.ndarray) -> np.ndarray:
     places = order = np.arange(columns.shape[1])
     place_bits = len(places).bit_length()
     for digits in _digits(columns, 63 - place_bits):
-        keys = (digits if order is places else digits.take(order)) << place_bits
+        keys = digits if order is places else pick(digits, order)
+        keys <<= place_bits
         keys |= places
         keys.sort()
         keys &= 2**place_bits - 1
-        order = keys if order is places else order.take(keys)
+        order = keys if order is places else pick(order, keys)
     return order
 
 
@@ -74,9 +82,9 @@ def _digits(columns: np.ndarray, width: int) -> Iterator[np.ndarray]:
     for values in columns[::-1]:
         n_left = int(values.max(initial=0)).bit_length()
         while n_left > (room := width - n_filled):
-            yield digits | (values & (2**room - 1)) << n_filled
+            yield digits | (values & np.int64(2**room - 1)) << n_filled
             values, n_left, digits, n_filled = values >> room, n_left - room, 0, 0
-        digits, n_filled = digits | values << n_filled, n_filled + n_left
+        digits, n_filled = digits | values << np.int64(n_filled), n_filled + n_left
     if n_filled:
         yield digits
 
@@ -85,5 +93,5 @@ def group_order(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """A stable order that brings equal group numbers together, those numbers, and their offsets."""
     narrow = groups.astype(np.min_scalar_type(groups.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    starts = run_starts(narrow[None, order])
+    starts = run_starts(pick(narrow, order)[None])
     return order, groups[order[starts]].astype(np.int64), np.append(starts, len(order))

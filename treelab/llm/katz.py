@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treelab.llm import ngrams
-from treelab.llm.arrays import offsets, run_numbers, run_starts
+from treelab.llm.arrays import offsets, pick, run_numbers, run_starts
 from treelab.llm.documents import ids_and_texts
 from treelab.llm.ngram_tables import Answerer, Layout, Table, count_grams, look_up, read_counts
 from treelab.llm.tables import Scratch, stored
@@ -38,9 +38,13 @@ MIN_PARTS = 8
 # A packet should hold so many tokens or more, which limits the number that a task sends.
 PACKET_TOKENS = 3000
 
-# A context is split once it would fill this share of a partition, which bounds the split contexts.
+# A context is split once it would fill this share of a partition.
 SPLIT_SHARE = 1 / 8
 
+# Every task gets the split contexts and the words with the smallest numbers: at most so many.
+MAX_SPLIT_CONTEXTS = 2**20
+MAX_HEAD_WORDS = 2**16
+
 # What the baseline adds to the count of every word.
 BASELINE_SMOOTHING = 0.5
 
@@ -54,24 +58,28 @@ _TOKEN_BLOCKS = (
     "n_known array<long>, base_score array<double>, score array<double>"
 )
 _WEIGHTED_PARTS = (
-    "part long, entries binary, backoffs binary, "
+    "part long, entries binary, weights binary, backoffs binary, "
     "split_sums array<struct<place: long, total: double, freed: double, shorter: double>>"
 )
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The count and the number of each word; `size` words make `n_tokens` training tokens."""
+    """The count and the number of each word; `size` words make `n_tokens` training tokens.
+
+    `head` lists the commonest words, which get the smallest numbers.
+    """
 
     rows: DataFrame
     layout: Layout
     n_tokens: int
     size: int
     n_unseen: int
+    head: np.ndarray
 
     @property
     def table(self) -> Table:
-        open_part = partial(_open_vocabulary, self.layout.n_parts)
+        open_part = partial(_open_vocabulary, self.layout.n_parts, self.head)
         return Table(self.rows, self.layout, open_part, n_values=2)
 
 
@@ -159,11 +167,12 @@ def _train(
     layout, levels = Layout.of_words(n_parts, max(task_tokens // PACKET_TOKENS, 4)), []
     vocabulary = _count_words(words, n_tokens, layout)
     blocks = _token_blocks(words, vocabulary, scratch)
-    split_from = math.floor(SPLIT_SHARE * n_tokens / n_parts) + 1
+    split_from = math.floor(n_tokens * max(SPLIT_SHARE / n_parts, 1 / MAX_SPLIT_CONTEXTS)) + 1
     for length in range(1, order + 1):
-        grams_of = partial(_teaching_grams, length)
-        counted = count_grams(blocks, grams_of, layout, MAX_DISCOUNTED + 1, split_from)
-        counts = scratch.store(counted)
+        source = blocks, partial(_taught_grams, length)
+        if length == 1:
+            source = vocabulary.rows, partial(_counts_by_number, n_parts, vocabulary.head)
+        counts = scratch.store(count_grams(*source, layout, MAX_DISCOUNTED + 1, split_from))
         levels.append(_smooth(counts, layout, levels[-1] if levels else None))
         if length < order:
             layout = _next_layout(counts, layout, n_docs, split_from)
@@ -184,22 +193,25 @@ def _back_off(
     if not levels:
         return blocks
     *shorter, longest = levels
-    apply = partial(_apply_factors, len(levels), 1.0 if shorter else 1 / n_unseen)
+    apply = partial(_apply_factors, 1.0 if shorter else 1 / n_unseen)
     grams_of = partial(_open_grams, len(levels))
     advanced = look_up(blocks, grams_of, longest.table, apply, _TOKEN_BLOCKS, scratch.store)
     scratch.release(blocks)
     return _back_off(advanced, shorter, n_unseen, scratch)
 
 
-def _apply_factors(length: int, unseen_share: float, block: Record, answers: np.ndarray) -> Columns:
+def _apply_factors(
+    unseen_share: float, block: Record, grams: np.ndarray, answers: np.ndarray
+) -> Columns:
     """Add one level's factors to the scores. Only the tokens that back off stay open."""
-    backs_off, n_docs = answers < 0, len(block["n_open"])
-    owners = np.repeat(np.arange(n_docs), block["n_open"])
-    factors = np.where(backs_off, -answers * unseen_share, answers)
+    bounds, backing_off = offsets(block["n_open"]), np.flatnonzero(answers < 0)
+    answers[backing_off] *= -unseen_share
+    score, has_open = np.array(block["score"]), np.diff(bounds) > 0
+    score[has_open] += np.add.reduceat(np.log10(answers), bounds[:-1][has_open])
     block |= {
-        "score": block["score"] + np.bincount(owners, np.log10(factors), n_docs),
-        "n_open": np.bincount(owners[backs_off], minlength=n_docs),
-        "open_grams": ngrams.pack(_open_grams(length, block)[1:].compress(backs_off, axis=1)),
+        "score": score,
+        "n_open": np.diff(backing_off.searchsorted(bounds)),
+        "open_grams": ngrams.pack(pick(grams[1:], backing_off)),
         "tokens": None,
     }
     return as_columns(block)
@@ -209,8 +221,7 @@ def _open_grams(length: int, block: Record) -> np.ndarray:
     """The n-gram that ends at each token without a probability. Start marks precede a text."""
     if block["tokens"] is None:
         return ngrams.unpack(block["open_grams"])
-    grams = np.empty((length, sum(block["n_tokens"])), dtype=np.int64)
-    grams[-1] = ngrams.unpack(block["tokens"])
+    grams = ngrams.unpack(block["tokens"]).repeat(length, axis=0)
     for place in reversed(range(length - 1)):
         grams[place, 1:] = grams[place + 1, :-1]
         grams[place, offsets(block["n_tokens"])[:-1]] = _START
@@ -218,8 +229,17 @@ def _open_grams(length: int, block: Record) -> np.ndarray:
 
 
 def _teaching_grams(length: int, block: Record) -> np.ndarray:
-    teaches = np.repeat(block["teaches"], block["n_tokens"])
-    return _open_grams(length, block).compress(teaches, axis=1)
+    teaching = np.flatnonzero(np.repeat(block["teaches"], block["n_tokens"]))
+    return pick(_open_grams(length, block), teaching)
+
+
+def _taught_grams(length: int, block: Record) -> tuple[np.ndarray, np.ndarray]:
+    return ngrams.counted(_teaching_grams(length, block))
+
+
+def _taught_words(block: Record) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.bincount(_teaching_grams(1, block)[0])
+    return ngrams.summed(pick(_words_of(block), np.flatnonzero(counts)), counts[counts > 0])
 
 
 def _word_blocks(docs: DataFrame, teaches: Column, task_tokens: int) -> DataFrame:
@@ -229,15 +249,13 @@ def _word_blocks(docs: DataFrame, teaches: Column, task_tokens: int) -> DataFram
         for block in text_blocks(rows, task_tokens * BYTES_PER_TOKEN):
             hashes, n_words = hash_words(block["text"], lower=True)
             tokens = np.insert((hashes >> 1).view(np.int64), np.cumsum(n_words), _END_FINGERPRINT)
-            (words,), places = ngrams.distinct(tokens[None])
-            ranks = _ranks(np.bincount(places))
-            words[ranks] = words.copy()
+            words, places = _dictionary_coded(tokens)
             yield {
                 "doc_ids": [block["doc_id"]],
                 "teaches": [block["teaches"]],
                 "n_tokens": [n_words + 1],
-                "words": [ngrams.pack(words[None])],
-                "tokens": [ngrams.pack(ranks[None, places])],
+                "words": [words],
+                "tokens": [places],
             }
 
     texts = ids_and_texts(docs, teaches.eqNullSafe(True).alias("teaches"))
@@ -245,9 +263,17 @@ def _word_blocks(docs: DataFrame, teaches: Column, task_tokens: int) -> DataFram
     return blocks.withColumn("part", F.monotonically_increasing_id())
 
 
+def _dictionary_coded(values: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct values, commonest first, and the place of each given one among them, packed."""
+    (kinds,), places = ngrams.distinct(values[None])
+    ranks = _ranks(np.bincount(places))
+    kinds[ranks] = kinds.copy()
+    return ngrams.pack([kinds]), ngrams.pack([pick(ranks.astype(np.uint32), places)])
+
+
 def _ranks(counts: np.ndarray) -> np.ndarray:
     ranks = np.empty(len(counts), dtype=np.int64)
-    ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    ranks[np.argsort(~counts, kind="stable")] = np.arange(len(counts))
     return ranks
 
 
@@ -256,20 +282,32 @@ def _words_of(block: Record) -> np.ndarray:
 
 
 def _count_words(blocks: DataFrame, n_tokens: int, layout: Layout) -> Vocabulary:
-    def tokens_of(block: Record) -> np.ndarray:
-        return _words_of(block).take(_teaching_grams(1, block))
-
-    rows = stored(count_grams(blocks, tokens_of, layout, max_rare=2, min_frequent=n_tokens + 1))
+    head_from = n_tokens // MAX_HEAD_WORDS + MAX_DISCOUNTED + 1
+    rows = stored(count_grams(blocks, _taught_words, layout, max_rare=2, min_frequent=head_from))
+    frequent = sorted(rows.selectExpr("inline(frequent)").selectExpr("-count", "gram[0]").collect())
+    head = np.array([word for _, word in frequent], dtype=np.int64)
     size, once, twice = rows.selectExpr("sum(n_grams)", "sum(n_rare[0])", "sum(n_rare[1])").first()
     # Chao's estimate of the number of species that a sample has missed.
     n_unseen = max(once * (once - 1) // (2 * (twice + 1)), 1)
-    return Vocabulary(rows.select("part", "entries"), layout, n_tokens, size, n_unseen)
+    return Vocabulary(rows.select("part", "entries"), layout, n_tokens, size, n_unseen, head)
 
 
-def _open_vocabulary(n_parts: int, part: Record) -> Answerer:
-    """Gives words their numbers and counts. Partitions take turns, most frequent words first."""
+def _numbered_words(n_parts: int, head: np.ndarray, part: Record) -> tuple[np.ndarray, ...]:
+    """A partition's words, numbers and counts. After the head, partitions number theirs in turn."""
     words, counts = read_counts(part["entries"])
-    numbers = _FIRST_WORD + _ranks(counts) * n_parts + part["part"]
+    turns = len(head) + _ranks(counts) * n_parts + part["part"]
+    ranks = ngrams.GramIndex(head[None]).get(words, np.arange(len(head)), turns)
+    return words, _FIRST_WORD + ranks, counts
+
+
+def _counts_by_number(n_parts: int, head: np.ndarray, part: Record) -> tuple[np.ndarray, ...]:
+    _, numbers, counts = _numbered_words(n_parts, head, part)
+    return ngrams.summed(numbers[None], counts)
+
+
+def _open_vocabulary(n_parts: int, head: np.ndarray, part: Record) -> Answerer:
+    """Gives words their numbers and counts."""
+    words, numbers, counts = _numbered_words(n_parts, head, part)
     values = np.stack([np.append(numbers, _UNKNOWN), np.append(counts, 0)])
     index = ngrams.GramIndex(words)
     return lambda wanted: values[:, index.find(wanted)]
@@ -279,15 +317,16 @@ def _token_blocks(words: DataFrame, vocabulary: Vocabulary, scratch: Scratch) ->
     """Replace blocks of words by blocks of word numbers, all open, and score the baseline."""
     smoothed_total = vocabulary.n_tokens + BASELINE_SMOOTHING * (vocabulary.size + 1)
 
-    def number(block: Record, numbers: np.ndarray, counts: np.ndarray) -> Columns:
-        places, starts = ngrams.unpack(block["tokens"])[0], offsets(block["n_tokens"])[:-1]
+    def number(block: Record, _: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> Columns:
+        (places,) = ngrams.unpack(block["tokens"]).astype(np.int64)
+        starts = offsets(block["n_tokens"])[:-1]
         baseline = np.log10((counts + BASELINE_SMOOTHING) / smoothed_total)
         block |= {
-            "tokens": ngrams.pack(numbers.astype(np.int64)[None, places]),
+            "tokens": ngrams.pack([pick(numbers.astype(np.int64), places)]),
             "n_open": block["n_tokens"],
             "open_grams": None,
-            "n_known": np.add.reduceat((counts > 0)[places], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(baseline[places], starts),
+            "n_known": np.add.reduceat(pick(counts > 0, places), starts, dtype=np.int64),
+            "base_score": np.add.reduceat(pick(baseline, places), starts),
             "score": np.zeros(len(starts)),
         }
         return as_columns(block)
@@ -321,30 +360,37 @@ def _smooth(counts: DataFrame, layout: Layout, shorter: Level | None) -> Level:
     return Level(rows.drop("split_sums"), layout, discounts, split_sums)
 
 
+def _entries_of(part: Record) -> tuple[np.ndarray, np.ndarray]:
+    """A partition's n-grams and counts, unpacked once however many steps of a task want them."""
+    if "unpacked" not in part:
+        part["unpacked"] = read_counts(part["entries"])
+    return part["unpacked"]
+
+
 def _suffixes_of(part: Record) -> np.ndarray:
-    return read_counts(part["entries"])[0][1:]
+    return _entries_of(part)[0][1:]
 
 
 def _weigh_words(weigh: Callable[..., Columns], parts: Iterator[Record]) -> Iterator[Columns]:
     """Below single words there are only the unseen ones, so seen words take no mass there."""
-    return (weigh(part, 0.0) for part in parts)
+    return (weigh(part, None, 0.0) for part in parts)
 
 
 def _weigh_contexts(
-    layout: Layout, discounts: np.ndarray, part: Record, shorter: np.ndarray | float
+    layout: Layout, discounts: np.ndarray, part: Record, _, shorter: np.ndarray | float
 ) -> Columns:
     """Add a partition's backoff weights, and its share of the sums of the split contexts.
 
     `shorter` is the probability of each n-gram's last word after the shorter context.
     """
-    grams, counts = read_counts(part["entries"])
+    grams, counts = _entries_of(part)
     contexts, owners = _contexts(grams)
     terms = counts, counts - _discounted(counts, discounts), np.broadcast_to(shorter, counts.shape)
     sums = [np.bincount(owners, term) for term in terms]
     places = ngrams.GramIndex(layout.split).find(contexts)
     split_sums = list(zip(*(column[places >= 0].tolist() for column in (places, *sums))))
-    backoffs = ngrams.pack_floats(_backoffs(*sums))
-    return as_columns(part | {"backoffs": backoffs, "split_sums": split_sums})
+    weights, backoffs = _dictionary_coded(_backoffs(*sums).view(np.int64))
+    return as_columns(part | {"weights": weights, "backoffs": backoffs, "split_sums": split_sums})
 
 
 def _open_part(
@@ -355,14 +401,16 @@ def _open_part(
     (contexts, owners), kept = _contexts(grams), _discounted(counts, discounts)
     seen, own, split = map(ngrams.GramIndex, (grams, contexts, layout.split))
     totals = _denominators(np.bincount(owners, counts), np.bincount(owners, counts - kept))
-    probabilities = kept / split.get(contexts, _denominators(*split_sums[:2]), totals).take(owners)
-    backoffs, split_backoffs = ngrams.unpack_floats(part["backoffs"]), _backoffs(*split_sums)
+    probabilities = kept / pick(split.get(contexts, _denominators(*split_sums[:2]), totals), owners)
+    (weights,), (places,) = ngrams.unpack(part["weights"]), ngrams.unpack(part["backoffs"])
+    backoffs = pick(weights.astype(np.int64).view(np.float64), places)
+    split_backoffs = _backoffs(*split_sums)
 
     def answer(wanted: np.ndarray) -> np.ndarray:
         answers = seen.get(wanted, probabilities, 0.0)
-        unseen = wanted[:-1].compress(answers == 0, axis=1)
-        weights = split.get(unseen, split_backoffs, own.get(unseen, backoffs, 1.0))
-        answers[answers == 0] = -weights
+        unseen = np.flatnonzero(answers == 0)
+        before = pick(wanted[:-1], unseen)
+        answers[unseen] = -split.get(before, split_backoffs, own.get(before, backoffs, 1.0))
         return answers
 
     return answer
@@ -371,7 +419,7 @@ def _open_part(
 def _contexts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct contexts of sorted n-grams, and the place of each n-gram's own among them."""
     starts = run_starts(grams[:-1])
-    return grams[:-1].take(starts, axis=1), run_numbers(starts, grams.shape[1])
+    return pick(grams[:-1], starts), run_numbers(starts, grams.shape[1])
 
 
 def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.llm import ngrams
-from treelab.llm.arrays import group_order
+from treelab.llm.arrays import group_order, pick
 from treelab.llm.tables import Scratch, hash_slot
 from treelab.llm.tasks import Columns, Record, Step, as_columns, map_groups, map_partitions
 
@@ -39,6 +39,7 @@ _COUNTED_PARTS = (
 _CONTEXT_SEED, _WORD_SEED = 1001, 1002
 
 GramsOf = Callable[[Record], np.ndarray]
+CountsOf = Callable[[Record], tuple[np.ndarray, np.ndarray]]
 Answerer = Callable[[np.ndarray], np.ndarray]
 
 
@@ -73,10 +74,13 @@ class Layout:
 
     def deal(self, grams: np.ndarray, span: int) -> Iterator[tuple[int, np.ndarray]]:
         """The number of each span that gets any of `grams`, in order, and their places."""
-        spreads = ngrams.GramIndex(self.split).get(grams[:-1], self.spreads, 1)
-        homes = ngrams.gram_slots(grams[:-1], self.n_parts, _CONTEXT_SEED)
-        steps = ngrams.gram_slots(grams[-1:], spreads, _WORD_SEED)
-        order, numbers, bounds = group_order((homes + steps) % self.n_parts // span)
+        parts = ngrams.gram_slots(grams[:-1], self.n_parts, _CONTEXT_SEED)
+        contexts = ngrams.GramIndex(self.split).find(grams[:-1])
+        moved = np.flatnonzero(contexts >= 0)
+        spreads = self.spreads[contexts[moved]]
+        steps = ngrams.gram_slots(pick(grams[-1:], moved), spreads, _WORD_SEED)
+        parts[moved] = (parts[moved] + steps) % self.n_parts
+        order, numbers, bounds = group_order(parts // span)
         return zip(numbers.tolist(), np.split(order, bounds[1:-1]))
 
     def with_relays(self, packets: DataFrame, span: int, n_senders: int) -> DataFrame:
@@ -99,9 +103,9 @@ class Table:
 
 
 def count_grams(
-    blocks: DataFrame, grams_of: GramsOf, layout: Layout, max_rare: int, min_frequent: int
+    blocks: DataFrame, counts_of: CountsOf, layout: Layout, max_rare: int, min_frequent: int
 ) -> DataFrame:
-    """Count the n-grams of all blocks into one row per partition, empty ones included.
+    """Add up all blocks' sorted n-grams and counts into one row per partition, empty ones too.
 
     A row has the packed `entries` that `read_counts` opens, their number `n_grams`, how many of
     them occur 1 to `max_rare` times (`n_rare`), and the `frequent` ones with their counts.
@@ -109,7 +113,7 @@ def count_grams(
 
     def send(rows: Iterator[Record]) -> Iterator[Columns]:
         for block in rows:
-            yield _send(block["part"], layout, layout.spans[0], *ngrams.counted(grams_of(block)))
+            yield _send(block["part"], layout, layout.spans[0], *counts_of(block))
 
     def relay(span: int, group: Iterator[Record]) -> Iterator[Columns]:
         group = list(group)
@@ -154,7 +158,7 @@ def look_up(
 ) -> DataFrame:
     """Look up the n-grams of every stored row of `askers`, and `store` what `finish` makes of it.
 
-    `finish` gets a row and one array per value, in the order of `grams_of`. Answers come back as
+    `finish` gets a row, its n-grams and one array per value in their order. Answers come back as
     bare values, in the order in which they were asked for, so no n-gram travels back.
     """
     layout, n_values = table.layout, table.n_values
@@ -166,11 +170,14 @@ def look_up(
 
     def receive(rows: Iterator[Record]) -> Iterator[Columns]:
         row = next(rows)
-        grams, places = ngrams.distinct(grams_of(row))
+        wanted = grams_of(row)
+        grams, places = ngrams.distinct(wanted)
         values = np.empty((n_values, grams.shape[1]))
         for (_, asked), reply in zip(layout.deal(grams, span), rows, strict=True):
-            values[:, asked] = ngrams.unpack_floats(reply["packet"]).reshape(n_values, -1)
-        yield finish(row, *values.take(places, axis=1))
+            answers = ngrams.unpack_floats(reply["packet"]).reshape(n_values, -1)
+            for gathered, answered in zip(values, answers):
+                gathered[asked] = answered
+        yield finish(row, wanted, *pick(values, places))
 
     with Scratch() as scratch:
         requests = map_partitions(askers, ask, _PACKETS)
@@ -213,7 +220,7 @@ def _relayed_grams(relay: Record) -> np.ndarray:
     return np.hstack(list(map(_asked_for, relay["requests"])))
 
 
-def _reply_to_each(relay: Record, *values: np.ndarray) -> Columns:
+def _reply_to_each(relay: Record, _: np.ndarray, *values: np.ndarray) -> Columns:
     ends = np.cumsum([request["n_grams"] for request in relay["requests"]])
     return _replies(relay["span_no"], relay["requests"], np.hsplit(np.stack(values), ends[:-1]))
 
@@ -225,7 +232,7 @@ def _send(sender: int, layout: Layout, span: int, grams: np.ndarray, *more: np.n
         "part": list(dealt),
         "sender": [sender] * len(dealt),
         "n_grams": list(map(len, dealt.values())),
-        "packet": [_pack(*(a.take(at, axis=-1) for a in (grams, *more))) for at in dealt.values()],
+        "packet": [_pack(*(pick(a, at) for a in (grams, *more))) for at in dealt.values()],
     }
 
 
@@ -239,7 +246,7 @@ def _replies(sender: int, requests: Sequence[Record], values: Iterable[np.ndarra
 
 
 def _pack(grams: np.ndarray, *more: np.ndarray) -> bytes:
-    return ngrams.pack(np.vstack([ngrams.to_gaps(grams), *more]))
+    return ngrams.pack([*ngrams.to_gaps(grams), *more])
 
 
 def _asked_for(request: Record) -> np.ndarray:

@@ -1,20 +1,22 @@
 """Arrays of n-grams inside one task: sorting, searching and packing them for a shuffle.
 
-n-grams of k words are an int64 array of k rows, one per place in the n-gram, with an n-gram in each
-column. Words are non-negative numbers, and frequent words have small ones.
+n-grams of k words are an array of k rows, one per place in the n-gram, with an n-gram in each
+column. Words are non-negative numbers, and frequent words have small ones. The work is bound by
+memory traffic, so the arrays are of uint32 wherever that is wide enough, and else of int64.
 """
 
 from __future__ import annotations
 
 import io
+from collections.abc import Sequence
 
 import numpy as np
 import zstandard
 
-from treelab.llm.arrays import mix, offsets, run_numbers, run_starts, sort_order
+from treelab.llm.arrays import mix, offsets, pick, run_numbers, run_starts, sort_order
 
 # A number takes the first of these types that it fits in, after the top value of each earlier one.
-_WIDTHS = {np.dtype(name): int(np.iinfo(name).max) for name in ("u1", "<u2", "<u4", "<i8")}
+_WIDTHS = [(np.dtype(name), int(np.iinfo(name).max)) for name in ("u1", "<u2", "<u4", "<i8")]
 
 # Word numbers hold few repeats worth searching for, so Zstandard is left to do entropy coding.
 _ENTROPY_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
@@ -23,7 +25,7 @@ _ENTROPY_CODING = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_matc
 def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and where each given one is among them."""
     order, starts, firsts = _runs(grams)
-    places = np.empty(len(order), dtype=np.int64)
+    places = np.empty(len(order), dtype=np.int32)
     places[order] = run_numbers(starts, len(order))
     return firsts, places
 
@@ -33,36 +35,44 @@ def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n_bits = int(grams.max(initial=0)).bit_length()
     if len(grams) * n_bits > 63:
         _, starts, firsts = _runs(grams)
-    else:
-        # Each n-gram fits into one number, so no order has to be tracked.
-        shifts = n_bits * np.arange(len(grams))[::-1, None]
-        keys = np.sort(np.bitwise_or.reduce(grams << shifts))
-        starts = run_starts(keys[None])
-        firsts = keys.take(starts) >> shifts & (2**n_bits - 1)
+        return firsts, np.diff(starts, append=grams.shape[1])
+    # Each n-gram fits into one number, so no order has to be tracked.
+    keys = grams[0].astype(np.int64)
+    for words in grams[1:]:
+        keys <<= n_bits
+        keys |= words
+    keys.sort()
+    starts = run_starts(keys[None])
+    keys, firsts = pick(keys, starts), np.empty((len(grams), len(starts)), dtype=grams.dtype)
+    for words in firsts[::-1]:
+        np.bitwise_and(keys, 2**n_bits - 1, out=words, casting="unsafe")
+        keys >>= n_bits
     return firsts, np.diff(starts, append=grams.shape[1])
 
 
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, and the total of each one's `counts`."""
     order, starts, firsts = _runs(grams)
-    return firsts, np.diff(offsets(counts.take(order)).take(starts), append=counts.sum())
+    reached = offsets(pick(counts, order))
+    return firsts, np.diff(pick(reached, starts), append=reached[-1])
 
 
 def _runs(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = sort_order(grams)
-    # Narrow numbers stay in the processor's cache while they are picked out of order.
-    narrowed = grams.astype(np.min_scalar_type(grams.max(initial=0))).take(order, axis=1)
-    starts = run_starts(narrowed)
-    return order, starts, narrowed.take(starts, axis=1).astype(np.int64)
+    grams = pick(grams, order)
+    starts = run_starts(grams)
+    return order, starts, pick(grams, starts)
 
 
 def gram_slots(grams: np.ndarray, n_slots: np.ndarray | int, seed: int) -> np.ndarray:
     """A hash of each n-gram that is below `n_slots`, itself below 2**31."""
-    total = np.zeros(grams.shape[1], dtype=np.uint64)
-    for words, factor in zip(grams, mix(np.arange(len(grams)) + (seed << 32)) | 1):
-        total += words.view(np.uint64) * factor
-    total >>= 32
-    return total.view(np.int64) * n_slots >> 32
+    total = np.zeros(grams.shape[1], dtype=np.uint32)
+    factors = mix(np.arange(len(grams)) + (seed << 32)).astype(np.uint32) | 1
+    for words, factor in zip(grams, factors):
+        total += words.astype(np.uint32, copy=False) * factor
+    slots = np.multiply(total, n_slots, dtype=np.int64)
+    slots >>= 32
+    return slots
 
 
 class GramIndex:
@@ -76,18 +86,18 @@ class GramIndex:
             slots = gram_slots(grams, len(table), seed=len(self._tables))
             table[slots] = homeless
             self._tables.append(table)
-            lost = np.flatnonzero(table.take(slots) != homeless)
-            homeless, grams = homeless.take(lost), grams.take(lost, axis=1)
+            lost = np.flatnonzero(pick(table, slots) != homeless)
+            homeless, grams = pick(homeless, lost), pick(grams, lost)
 
     def find(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
         """The place of each wanted n-gram, or -1."""
         if level == len(self._tables) or not wanted.shape[1]:
             return np.full(wanted.shape[1], -1)
         table = self._tables[level]
-        places = table.take(gram_slots(wanted, len(table), seed=level))
-        is_other = (self._grams.take(places, axis=1) != wanted).any(axis=0)
+        places = pick(table, gram_slots(wanted, len(table), seed=level)).astype(np.int64)
+        is_other = (pick(self._grams, places) != wanted).any(axis=0)
         further = np.flatnonzero(is_other & (places >= 0))
-        places[further] = self.find(wanted.take(further, axis=1), level + 1)
+        places[further] = self.find(pick(wanted, further), level + 1)
         return places
 
     def get(
@@ -95,41 +105,47 @@ class GramIndex:
     ) -> np.ndarray:
         """The value of each wanted n-gram, or its `default` if it isn't there."""
         places = self.find(wanted)
-        return np.where(places >= 0, values.take(places) if len(values) else 0, default)
+        return np.where(places >= 0, pick(values, places) if len(values) else 0, default)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress a matrix of mostly small, non-negative integers.
+def pack(rows: Sequence[np.ndarray]) -> bytes:
+    """Compress equally long rows of mostly small, non-negative integers.
 
     Each row is cut into planes of first bytes, second bytes and so on, with a code table for each.
     """
     settings = zstandard.ZstdCompressionParameters(**_ENTROPY_CODING)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj()
-    parts = [stream.compress(np.array(numbers.shape, dtype="<u4").tobytes())]
-    for left in numbers:
-        for width, top in _WIDTHS.items():
-            narrowed = np.minimum(left, top).astype(width)
+    shape = len(rows), max(map(len, rows), default=0)
+    parts = [stream.compress(np.array(shape, dtype="<u4").tobytes())]
+    for left in rows:
+        for width, top in _WIDTHS:
+            narrowed = np.minimum(left, width.type(top)).astype(width)
             for plane in narrowed.view(np.uint8).reshape(-1, width.itemsize).T:
                 parts.append(stream.compress(plane.copy()))
                 parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            if not len(left := left.compress(narrowed == top)):
+            if not len(left := pick(left, np.flatnonzero(narrowed == top))):
                 break
     return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The matrix that `pack` was given."""
+    """The rows that `pack` was given, as a matrix."""
     stream = io.BytesIO(zstandard.ZstdDecompressor().decompressobj().decompress(packed))
-    numbers = np.empty(np.frombuffer(stream.read(8), dtype="<u4"), dtype=np.int64)
-    for row in numbers:
-        places = np.arange(len(row))
-        for width, top in _WIDTHS.items():
-            narrowed = np.empty(len(places), dtype=width)
-            for plane in narrowed.view(np.uint8).reshape(-1, width.itemsize).T:
-                plane[:] = np.frombuffer(stream.read(len(plane)), dtype=np.uint8)
-            row[places] = narrowed.astype(np.int64)
-            if not len(places := places.compress(narrowed == top)):
-                break
+    n_rows, n_columns = np.frombuffer(stream.read(8), dtype="<u4")
+    rows = [_read_numbers(stream, n_columns) for _ in range(n_rows)]
+    return np.array(rows, dtype=np.result_type(np.uint32, *rows)).reshape(n_rows, n_columns)
+
+
+def _read_numbers(stream: io.BytesIO, count: int, tier: int = 0) -> np.ndarray:
+    width, top = _WIDTHS[tier]
+    numbers = np.empty(count, dtype=width)
+    for plane in numbers.view(np.uint8).reshape(-1, width.itemsize).T:
+        plane[:] = np.frombuffer(stream.read(count), dtype=np.uint8)
+    overflowing = np.flatnonzero(numbers == top)
+    if len(overflowing) and tier + 1 < len(_WIDTHS):
+        wider = _read_numbers(stream, len(overflowing), tier + 1)
+        numbers = numbers.astype(wider.dtype)
+        numbers[overflowing] = wider
     return numbers
 
 
@@ -144,11 +160,17 @@ def to_gaps(grams: np.ndarray) -> np.ndarray:
 
 def from_gaps(gaps: np.ndarray) -> np.ndarray:
     """The n-grams that `to_gaps` was given."""
-    grams = np.cumsum(gaps, axis=1)
-    starts_anew = np.zeros(gaps.shape[1], dtype=bool)
-    for place in range(1, len(gaps)):
-        starts_anew |= gaps[place - 1] != 0
-        grams[place] -= np.maximum.accumulate((grams[place] - gaps[place]) * starts_anew)
+    grams = gaps.copy()
+    np.cumsum(gaps[0], out=grams[0])
+    stepped = np.flatnonzero(gaps[0, 1:] == 0) + 1
+    for words in grams[1:]:
+        # A run of steps starts from the word before it. Sums may wrap; their differences are right.
+        steps = pick(words, stepped)
+        reached = np.cumsum(steps, dtype=words.dtype)
+        starts = np.flatnonzero(np.diff(stepped, prepend=-1) > 1)
+        origins = pick(words, pick(stepped, starts) - 1) - pick(reached - steps, starts)
+        words[stepped] = reached + pick(origins, run_numbers(starts, len(steps)))
+        stepped = pick(stepped, np.flatnonzero(steps == 0))
     return grams
 
 
