@@ -65,14 +65,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its chance of being toxic, learnt from four fifths of the labels."""
     docs, fold = read_table(spark, data_dir, "documents"), recipe.TOXICITY_FOLD
     model = train_toxicity(docs, fold.rest_of(read_table(spark, data_dir, "labels")))
-    return _verdicts(docs, fold, model.score(), recipe.MIN_TOXICITY)
+    return _predictions(docs, fold, model.score(), recipe.MIN_TOXICITY)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its chance of being good, learnt from three quarters of the labels."""
     docs = read_table(spark, data_dir, "documents")
     score = recipe.quality_model(docs, data_dir).score()
-    return _verdicts(docs, recipe.QUALITY_FOLD, score, recipe.MIN_QUALITY)
+    return _predictions(docs, recipe.QUALITY_FOLD, score, recipe.MIN_QUALITY)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
@@ -133,6 +133,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _verdicts(docs: DataFrame, fold: recipe.Fold, score: Column, threshold: float) -> DataFrame:
+def _predictions(docs: DataFrame, fold: recipe.Fold, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", fold.holds().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from treelab.llm import ngrams
 from treelab.llm.arrays import group_order, pick
 from treelab.llm.tables import Scratch, hash_slot
-from treelab.llm.tasks import Columns, Record, Step, as_columns, map_groups, map_partitions
+from treelab.llm.tasks import Columns, Record, Step, map_groups, map_partitions
 
 REPLIES_AT_ONCE = 64
 

@@ -30,8 +30,8 @@ def outside_shares(bags: DataFrame, n_blocks: int) -> DataFrame:
     blocks = bags.withColumn("slot", hash_slot(n_blocks, "node"))
     by_slot = partial(map_groups, keys=["slot"], n_groups=n_blocks)
     claims = by_slot(blocks, step=partial(_claim, n_blocks), schema=PARCELS)
-    verdicts = by_slot(claims, step=_tell_shared, schema=PARCELS)
-    both = blocks.unionByName(verdicts, allowMissingColumns=True)
+    replies = by_slot(claims, step=_tell_shared, schema=PARCELS)
+    both = blocks.unionByName(replies, allowMissingColumns=True)
     return by_slot(both, step=_measure, schema="node long, share double")
 
 

@@ -2,8 +2,8 @@
 
 Pieces are dealt to partitions of bounded size, and each partition is packed by itself. Dual
 feasible functions give a lower bound on its number of sequences; a partition that meets its bound
-is optimal and is left alone. The others meet in small groups, pool the pieces of their sequences that
-have room left, pack the pool again and take the result if it is shorter. Then they regroup.
+is optimal and is left alone. The others meet in small groups, pool the pieces of their sequences
+that have room left, pack the pool again and take the result if it is shorter. Then they regroup.
 """
 
 from __future__ import annotations
