@@ -13,7 +13,7 @@ import numpy as np
 from treelab.llm.arrays import mix, offsets, run_starts, unroll
 from treelab.llm.words import hash_sequences, hash_words
 
-COLUMNS_AT_ONCE = 2048
+COLUMNS_AT_ONCE = 512
 
 
 def shingle_bags(texts: Sequence[bytes], n_words: int) -> list[np.ndarray]:
@@ -74,12 +74,10 @@ def band_keys(values: np.ndarray, n_bands: int) -> np.ndarray:
 def similarities(bags: Sequence[np.ndarray]) -> np.ndarray:
     """The exact weighted Jaccard similarity of every two bags, as a matrix."""
     sizes = np.array(list(map(len, bags)))
-    items = np.concatenate(list(map(numbered, bags)))
-    order = np.argsort(items)
-    owners, starts = unroll(sizes)[0][order], run_starts(items[None, order])
-    n_owners = np.diff(starts, append=len(items))
+    owners, n_owners = _shared_items(bags, sizes)
+    starts = offsets(n_owners)[:-1]
     # Items with the same owners, such as those of one shared passage, become one weighted column.
-    owner_sets = np.add.reduceat(mix(owners), starts)
+    owner_sets = np.add.reduceat(mix(np.arange(len(bags))).take(owners), starts)
     _, kinds, weights = np.unique(owner_sets, return_index=True, return_counts=True)
     overlaps = np.zeros((len(bags), len(bags)))
     for first in range(0, len(kinds), COLUMNS_AT_ONCE):
@@ -88,9 +86,19 @@ def similarities(bags: Sequence[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(bags), len(some)))
         held[owners[starts[some][columns] + places], columns] = 1
         overlaps += (held * weights[first : first + COLUMNS_AT_ONCE]) @ held.T
+    np.fill_diagonal(overlaps, sizes)
     return overlaps / (sizes[:, None] + sizes - overlaps)
 
 
+def _shared_items(bags: Sequence[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owners of each item that several bags have, end to end, and how many each item has."""
+    items = np.concatenate(list(map(numbered, bags)))
+    owners = np.repeat(np.arange(len(bags), dtype=np.int32), sizes).take(np.argsort(items))
+    items.sort()
+    n_owners = np.diff(run_starts(items[None]), append=len(items))
+    return owners[np.repeat(n_owners > 1, n_owners)], n_owners[n_owners > 1]
+
+
 def numbered(bag: np.ndarray) -> np.ndarray:
     """A bag as a set, in which the second occurrence of a shingle differs from the first."""
     _, occurrences = unroll(np.diff(run_starts(bag[None]), append=len(bag)))

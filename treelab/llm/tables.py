@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,12 @@ from treelab.sources.shared_folder import fresh_folder
 MIN_PART_ROWS = 200
 MAX_SPLIT_KEYS = 100_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is written: its shuffle files are freed as soon as it is complete, and long
+# texts reach Python in small batches.
+_SESSION_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Some tables hold megabytes in a row, so the writer must not wait for 100 rows to weigh a page.
 # Most values are hashes or packed bytes, for which a dictionary is built in vain.
@@ -66,14 +72,12 @@ class Scratch:
 
 
 def _write(frame: DataFrame, folder: str) -> DataFrame:
-    """Write and reread `frame`. The shuffle files behind it are freed as soon as it is written."""
     spark = frame.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with ExitStack() as undo:
+        for name, value in _SESSION_SETTINGS.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         frame.write.options(**_WRITE_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
