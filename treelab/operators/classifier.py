@@ -62,7 +62,6 @@ class FittedClassifier:
     spec: FeatureSpec
     settings: TreeSettings
     vocabulary: Vocabulary
-    n_records: int
     classifier: DecisionTreeClassificationModel | RandomForestClassificationModel
 
     @property

@@ -2,7 +2,7 @@
 
 A record counts if it can be scored once the changed fields are replaced, so its own values there
 may be missing. Only `what_if_rows` makes a row per record and value. The others are exact over all
-records too, yet read them once and shuffle only per-task totals.
+records too, yet read them once and add up only per-task totals.
 """
 
 from __future__ import annotations
@@ -153,6 +153,10 @@ def _cell_totals(
     router = model.router
     changes = [[model.fields.index(name) for name in names] for names in scenarios]
     tally_type = RowTally if predictions and model.n_trees > 1 else LeafTally
+    if tally_type is RowTally:
+        # A row takes a hundred times longer to tally than to shuffle, so even tasks are worth it.
+        n_tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        encoded = encoded.repartition(n_tasks)
 
     def tally_cells(batches: Iterable[pa.RecordBatch]) -> pa.Table:
         tallies = [tally_type(router, changed) for changed in changes]

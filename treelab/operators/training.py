@@ -7,7 +7,9 @@ on the number of cores or partitions.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -62,46 +64,49 @@ def fit(
     records saves the first pass. Naming a `key` column that tells records apart saves a shuffle.
     Rows without a key may have a column `repeats`, the number of records that each stands for.
     """
-    if key and repeats:
-        raise ValueError("a row either has a record's key or stands for several records")
-    records, weight = complete_records(records, spec), quoted(repeats) if repeats else "1"
-    counted = vocabulary or fit_vocabulary(records, spec, settings.max_categories, weight)
-    vocabulary = {name: counted[name] for name in (spec.label, *spec.categorical)}
-    for name, values in (fixed_index or {}).items():
-        vocabulary[name] = _in_order(vocabulary[name], values)
-    columns = {
-        name: index_of(name, vocabulary[name]) if name in vocabulary else f"double({quoted(name)})"
-        for name in (*spec.features, spec.label)
-    }
-    numbers = records.select(*named(**columns, **_identity(key, weight)))
-    return _grow(numbers, sum(vocabulary[spec.label].values()), spec, settings, vocabulary)
+    with _encoded(records, spec, settings, fixed_index, vocabulary, key, repeats) as examples:
+        return examples.grow(settings)
 
 
-def fit_surrogate(
-    rows: DataFrame,
-    teacher: TreeModel,
+def fit_with_surrogate(
+    records: DataFrame,
+    spec: FeatureSpec,
     settings: TreeSettings,
+    surrogate_settings: TreeSettings,
+    name: str = "model",
     key: str | None = None,
-    n_scorable: int | None = None,
+) -> tuple[FittedClassifier, TreeModel, FittedClassifier]:
+    """`fit`, its model, and a surrogate of that, which learns from the rows as they are held."""
+    with ExitStack() as held:
+        with _encoded(records, spec, settings, None, None, key, None) as examples:
+            fitted = examples.grow(settings)
+            teacher = fitted.model(name)
+            features = named(**dict(zip(feature_columns(teacher), map(quoted, teacher.fields))))
+            encoded = examples.rows.select(*features, REPEATS, F.lit("scored").alias("status"))
+            taught = _taught_by(teacher, encoded, examples.n_records, surrogate_settings)
+            taught = replace(taught, n_merged=examples.n_merged)
+            if surrogate_settings.merge_repeats or settings.merge_repeats:
+                taught = taught.laid_out(surrogate_settings)
+            held.enter_context(cached(taught.rows))
+        return fitted, teacher, taught.grow(surrogate_settings)
+
+
+def fit_surrogate(
+    rows: DataFrame, teacher: TreeModel, settings: TreeSettings, key: str | None = None
 ) -> FittedClassifier:
     """Learn to imitate `teacher` from its predictions on the rows it can score.
 
     The surrogate takes over the teacher's indexes, uncounted, so their classes compare by number
-    and both can score the same rows. Passing the number of such rows saves a pass over them.
+    and both can score the same rows.
     """
-    if settings.balance_classes:
-        raise ValueError("a surrogate follows its teacher, so its classes cannot be reweighted")
-    spec = FeatureSpec(teacher.fields, tuple(teacher.categories), label="predicted_label")
-    indexes = {spec.label: teacher.class_names, **teacher.categories}
-    vocabulary = {name: dict.fromkeys(values, 0) for name, values in indexes.items()}
-    encoded = encode(rows, teacher, [key] if key else []).where("status = 'scored'")
-    n_scorable = encoded.count() if n_scorable is None else n_scorable
+    rows = rows.select(*map(quoted, teacher.fields), *named(**_identity(key, "1")))
+    encoded = encode(rows, teacher, list(_identity(key, "1"))).where("status = 'scored'")
+    n_scorable = encoded.count()
     if not n_scorable:
         raise ValueError(f"{teacher.name!r} can score no row, so there is nothing to learn")
-    columns = dict(zip(teacher.fields, feature_columns(teacher))) | {spec.label: "prediction"}
-    labelled = score_encoded(encoded, teacher, encoded.columns, ["prediction"])
-    numbers = labelled.select(*named(**columns, **_identity(key, "1")))
-    return _grow(numbers, n_scorable, spec, settings, vocabulary)
+    examples = _taught_by(teacher, encoded, n_scorable, settings).laid_out(settings)
+    with cached(examples.rows):
+        return examples.grow(settings)
 
 
 def fit_vocabulary(
@@ -130,32 +135,82 @@ def _in_order(counts: dict[str, int], values: Sequence[str]) -> dict[str, int]:
     return {value: counts.get(value, 0) for value in values}
 
 
-def _grow(
-    numbers: DataFrame,
-    n_records: int,
+@dataclass(frozen=True)
+class _Examples:
+    """Encoded `rows` that stand for `n_records`, and their number if equal ones are merged."""
+
+    spec: FeatureSpec
+    vocabulary: Vocabulary
+    rows: DataFrame
+    n_records: int
+    n_merged: int | None = None
+
+    def laid_out(self, settings: TreeSettings) -> _Examples:
+        if not settings.merge_repeats:
+            rows = training_rows.one_by_one(self.rows, self.n_records)
+            return replace(self, rows=rows, n_merged=None)
+        rows, n_merged = training_rows.merged(self.rows, self.spec.continuous, settings.max_bins)
+        return replace(self, rows=rows, n_merged=n_merged)
+
+    def grow(self, settings: TreeSettings) -> FittedClassifier:
+        spark, spec, vocabulary = self.rows.sparkSession, self.spec, self.vocabulary
+        # Spark ML checkpoints long runs, but only if the session has a folder for that.
+        shared_folder(spark)
+        slots = vector_slots(spec, vocabulary, settings.one_hot)
+        most_values = max(slot.n_values for slot in slots)
+        n_bins = max(settings.max_bins, most_values)
+        if self.n_merged:
+            # Beyond bins squared rows, Spark ML takes thresholds from an unweighted sample.
+            # Merged rows are binned already, so more bins only rule out that sample.
+            n_bins = max(n_bins, min(math.isqrt(self.n_merged) + 1, _MAX_SQUARABLE_BINS))
+        rows = training_rows.padded(self.rows, most_values - (self.n_merged or self.n_records))
+        points = _as_points(rows, slots, spec.label, vocabulary[spec.label], settings)
+        classifier = _estimator(settings, n_bins).fit(points)
+        return FittedClassifier(spark, spec, settings, vocabulary, classifier)
+
+
+@contextmanager
+def _encoded(
+    records: DataFrame,
     spec: FeatureSpec,
     settings: TreeSettings,
-    vocabulary: Vocabulary,
-) -> FittedClassifier:
-    """Train on encoded rows. They are held once, as narrow numbers, beside Spark ML's own bins."""
-    spark = numbers.sparkSession
-    # Spark ML checkpoints long runs, but only if the session has a folder for that.
-    shared_folder(spark)
-    slots = vector_slots(spec, vocabulary, settings.one_hot)
-    most_values = max(slot.n_values for slot in slots)
-    n_bins = max(settings.max_bins, most_values)
-    if settings.merge_repeats:
-        rows, n_rows = training_rows.merged(numbers, spec.continuous, settings.max_bins)
-        # Beyond bins squared rows, Spark ML takes thresholds from a sample that ignores weights.
-        # No number has more than `max_bins` values by now, so more bins only rule out that sample.
-        n_bins = max(n_bins, min(math.isqrt(n_rows) + 1, _MAX_SQUARABLE_BINS))
-    else:
-        rows, n_rows = training_rows.one_by_one(numbers, n_records), n_records
-    with cached(rows):
-        padded = training_rows.padded(rows, most_values - n_rows)
-        points = _as_points(padded, slots, spec.label, vocabulary[spec.label], settings)
-        classifier = _estimator(settings, n_bins).fit(points)
-    return FittedClassifier(spark, spec, settings, vocabulary, n_records, classifier)
+    fixed_index: Mapping[str, Sequence[str]] | None,
+    vocabulary: Vocabulary | None,
+    key: str | None,
+    repeats: str | None,
+) -> Iterator[_Examples]:
+    """Index and encode the records, and hold them, as narrow numbers only, until the block ends."""
+    if key and repeats:
+        raise ValueError("a row either has a record's key or stands for several records")
+    records, weight = complete_records(records, spec), quoted(repeats) if repeats else "1"
+    counted = vocabulary or fit_vocabulary(records, spec, settings.max_categories, weight)
+    vocabulary = {name: counted[name] for name in (spec.label, *spec.categorical)}
+    for name, values in (fixed_index or {}).items():
+        vocabulary[name] = _in_order(vocabulary[name], values)
+    columns = {
+        name: index_of(name, vocabulary[name]) if name in vocabulary else f"double({quoted(name)})"
+        for name in (*spec.features, spec.label)
+    }
+    numbers = records.select(*named(**columns, **_identity(key, weight)))
+    n_records = sum(vocabulary[spec.label].values())
+    examples = _Examples(spec, vocabulary, numbers, n_records).laid_out(settings)
+    with cached(examples.rows):
+        yield examples
+
+
+def _taught_by(
+    teacher: TreeModel, encoded: DataFrame, n_records: int, settings: TreeSettings
+) -> _Examples:
+    """Encoded rows with the teacher's prediction as their label."""
+    if settings.balance_classes:
+        raise ValueError("a surrogate follows its teacher, so its classes cannot be reweighted")
+    spec = FeatureSpec(teacher.fields, tuple(teacher.categories), label="predicted_label")
+    indexes = {spec.label: teacher.class_names, **teacher.categories}
+    vocabulary = {name: dict.fromkeys(values, 0) for name, values in indexes.items()}
+    columns = dict(zip(teacher.fields, feature_columns(teacher))) | {spec.label: "prediction"}
+    identity = [name for name in (REPEATS, KEY) if name in encoded.columns]
+    labelled = score_encoded(encoded, teacher, encoded.columns, ["prediction"])
+    return _Examples(spec, vocabulary, labelled.select(*named(**columns), *identity), n_records)
 
 
 def _as_points(

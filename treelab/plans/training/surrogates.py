@@ -15,10 +15,9 @@ from treelab.datasets import CENSUS_CORE
 from treelab.model import ModelTables, TreeModel, load_model
 from treelab.operators.encoding import vocabulary_table
 from treelab.operators.evaluation import fidelity
-from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import score
 from treelab.operators.structure import NODE_WEIGHT, rule_lines
-from treelab.operators.training import fit, fit_surrogate
+from treelab.operators.training import fit_surrogate, fit_with_surrogate
 from treelab.plans.records import census_records
 from treelab.plans.training import reports
 from treelab.plans.training.census import INCOME_FOREST, INCOME_TREE
@@ -51,10 +50,9 @@ def census_forest_surrogate(
     out = OutputFolder(spark, out_dir)
     data = CensusData.read(out, CENSUS_CORE, data_dir, train_csv, test_csv)
     keep = ["record_id", "indexed_label"]
-    training, key = complete_records(data.training, data.spec), data.training_key
-    fitted = fit(training, data.spec, forest_settings, key=key)
-    forest = fitted.model("income_forest")
-    imitation = fit_surrogate(training, forest, settings, key, fitted.n_records)
+    fitted, forest, imitation = fit_with_surrogate(
+        data.training, data.spec, forest_settings, settings, "income_forest", data.training_key
+    )
     surrogate = imitation.model(SURROGATE_NAME)
     for model, folder in ((forest, model_dir), (surrogate, surrogate_dir)):
         if folder:
