@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_rows, prose, unreliable
 from tests.support import assert_same_rows, records_of, rows_of
 from treelab.llm import jobs, recipe, supervised, toxicity
-from treelab.llm.quality import train_quality
+from treelab.llm.quality import cut_chunks, train_quality, without_common_lines
 from treelab.llm.toxicity import ToxicitySettings, log_count_ratios, ngram_buckets, train_toxicity
 from treelab.sources.literal_rows import literal_frame
 
@@ -91,6 +91,31 @@ def test_quality_is_judged_on_the_whole_text(spark):
     assert_scores_odd_rows(spark, model)
 
 
+def test_chunks_end_with_a_line_where_they_can_and_lose_no_byte():
+    chunks = [b"abcd\n", b"ef\nghi", b"jklmno", b"p\nq"]
+    assert list(cut_chunks(b"".join(chunks), 6)) == chunks
+    assert list(cut_chunks(b"\n\n", 1)) == [b"\n", b"\n"]
+    assert list(cut_chunks(b"", 6)) == []
+
+
+def test_lines_of_both_classes_get_into_no_dictionary():
+    samples = [b"footer\n$$$\n", b"footer"], [b"prose\nfooter\nmore"]
+    assert without_common_lines(samples) == [[b"$$$\n"], [b"prose\nmore"]]
+    assert without_common_lines([[], [b"prose"]]) == [[], [b"prose"]]
+
+
+def test_a_footer_of_both_classes_decides_nothing(spark):
+    rng = random.Random(17)
+    footer = "\nAll rights reserved by the publisher. Write to us before you quote from this page."
+
+    def with_footer(write, share):
+        return lambda rng, n_words: write(rng, n_words) + footer * (rng.random() < share)
+
+    model = trained(spark, train_quality, with_footer(junk_text, 0.9), with_footer(prose, 0.1))
+    assert min(scores_of(spark, model, [prose(rng, 60) + footer for _ in range(20)])) > 0.7
+    assert max(scores_of(spark, model, [junk_text(rng, 60) + footer for _ in range(20)])) < 0.3
+
+
 @pytest.mark.parametrize("train", [train_toxicity, train_quality])
 @pytest.mark.parametrize("marks, expected", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_all_texts_score_alike(spark, train, marks, expected):

@@ -8,10 +8,12 @@ logistic curve that is fitted on labelled texts which the dictionaries have not
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
+import xxhash
 import zstandard
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 from treelab.llm.documents import text_bytes
 from treelab.llm.supervised import class_totals, fit_logistic, labelled_texts, sigmoid, text_column
 from treelab.llm.tables import Scratch, hash_slot
+from treelab.llm.tasks import Columns, Record, as_columns, map_partitions, text_blocks
+from treelab.session import concurrently
+
+BLOCK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -27,8 +33,8 @@ class QualitySettings:
     """How the classifier is learnt.
 
     Each dictionary is built from a sample of at most `max_sample_chunks` chunks, drawn evenly from
-    its class; only these two samples leave the executors. The saving is measured as if the text
-    went on for `prior_bytes` of typical text, since a few words show next to nothing.
+    its class; only these samples leave the executors. The saving is measured as if the text went on
+    for `prior_bytes` of typical text, since a few words show next to nothing.
     """
 
     dictionary_bytes: int = 110 * 1024
@@ -40,21 +46,23 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The dictionaries of bad and of good text."""
+    """One or more `pairs` of a dictionary of bad text and one of good text."""
 
     settings: QualitySettings
-    bad: bytes
-    good: bytes
+    pairs: Sequence[tuple[bytes, bytes]]
 
     def measurer(self) -> Callable[[bytes], list[float]]:
-        """A function that gives a text's saving in bits per byte, and the prior's share in it."""
-        bad, good = map(self._compressor, (self.bad, self.good))
-        step, prior = self.settings.chunk_bytes, self.settings.prior_bytes
+        """A function that gives a text's mean saving in bits per byte, and the prior's share."""
+        pairs = [tuple(map(self._compressor, pair)) for pair in self.pairs]
+        size, prior = self.settings.chunk_bytes, self.settings.prior_bytes
 
         def measure(text: bytes) -> list[float]:
-            chunks = (text[start : start + step] for start in range(0, len(text), step))
-            saved = sum(len(bad.compress(chunk)) - len(good.compress(chunk)) for chunk in chunks)
-            return [8 * saved / (len(text) + prior), prior / (len(text) + prior)]
+            saved = sum(
+                len(bad.compress(chunk)) - len(good.compress(chunk))
+                for chunk in cut_chunks(text, size)
+                for bad, good in pairs
+            )
+            return [8 * saved / len(pairs) / (len(text) + prior), prior / (len(text) + prior)]
 
         return measure
 
@@ -90,39 +98,84 @@ def train_quality(
     label: str = "quality",
     settings: QualitySettings = QualitySettings(),
 ) -> QualityModel:
-    """Build the dictionaries from one half of the labelled texts and calibrate on all of the other.
+    """Build a pair of dictionaries from each half of the labelled texts, calibrated on the other.
 
     Copies fall into the same half. If a half lacks a class, all examples serve for both steps. Null
     labels and empty texts are ignored, and an id marked both ways is good. Without examples of both
     classes, texts score the smoothed share of good examples, or 0.5 if there are none at all.
     """
     with Scratch() as scratch:
-        examples = labelled_texts(docs, labels, label).where(F.length("text") > 0)
-        examples = scratch.store(examples.withColumn("half", hash_slot(2, "text")))
-        building, calibrating = examples.where("half = 0"), examples.where("half = 1")
-        if not all(class_totals(building, F.lit(1)) + class_totals(calibrating, F.lit(1))):
-            building = calibrating = examples
-        samples = _sample_chunks(building, settings)
-        dictionaries = Dictionaries(settings, *(_build(sample, settings) for sample in samples))
-        measures = text_column(F.col("text"), dictionaries.measurer, "array<double>")
-        measured = calibrating.select("label", array_to_vector(measures).alias("features"))
+        examples = labelled_texts(docs, labels, label).withColumn("n_bytes", F.length("text"))
+        examples = examples.where("n_bytes > 0").withColumn("half", hash_slot(2, "text"))
+        examples = scratch.store(examples)
+        folds = [examples.where(F.col("half") == half) for half in (0, 1)]
+        if examples.select("half", "label").distinct().count() < 4:
+            folds = [examples]
+        builders = (partial(_dictionary_pair, fold, settings) for fold in folds)
+        pairs = concurrently(docs.sparkSession, builders)
+        measured = (
+            _measured(other_fold, Dictionaries(settings, [pair]))
+            for pair, other_fold in zip(pairs, reversed(folds))
+        )
+        measured = scratch.store(reduce(DataFrame.union, measured))
         # A slight penalty keeps the curve finite when the classes don't overlap.
-        weights, intercept = fit_logistic(scratch.store(measured), n_features=2, penalty=0.02)
-    return QualityModel(dictionaries, weights, intercept)
-
-
-def _sample_chunks(examples: DataFrame, settings: QualitySettings) -> list[list[bytes]]:
-    """Distinct chunks of the bad texts, and of the good ones, drawn by their hashes."""
-    step, wanted = settings.chunk_bytes, settings.max_sample_chunks
-    cut = f"transform(sequence(1, length(text), {step}), start -> substring(text, start, {step}))"
-    chunks = examples.selectExpr("label", f"explode({cut}) AS chunk")
-    chunks = chunks.withColumn("draw", hash_slot(2**53, "chunk", "label") / 2**53)
-    samples = []
-    for label, n_chunks in enumerate(class_totals(examples, F.ceil(F.length("text") / step))):
-        drawn = chunks.where((F.col("label") == label) & (F.col("draw") * n_chunks < wanted))
-        sample = drawn.distinct().orderBy("draw").limit(wanted)
-        samples.append(sample.toArrow()["chunk"].to_pylist())
-    return samples
+        weights, intercept = fit_logistic(measured, n_features=2, penalty=0.02)
+    return QualityModel(Dictionaries(settings, pairs), weights, intercept)
+
+
+def cut_chunks(text: bytes, size: int) -> Iterator[bytes]:
+    """Chunks of at most `size` bytes. Where a line ends in a chunk's second half, so does it."""
+    start = 0
+    while start < len(text):
+        end = start + size
+        if end < len(text):
+            end = text.rfind(b"\n", start + size // 2, end) + 1 or end
+        yield text[start:end]
+        start = end
+
+
+def without_common_lines(samples: Sequence[Sequence[bytes]]) -> list[list[bytes]]:
+    """The chunks of each sample, less the lines that all samples have.
+
+    Boilerplate says nothing about quality, yet it would decide a short text's score if it happened
+    to get into one dictionary and not into the other.
+    """
+    common = set.intersection(*(set(b"\n".join(chunks).split(b"\n")) for chunks in samples))
+
+    def own_lines(chunk: bytes) -> bytes:
+        return b"\n".join(line for line in chunk.split(b"\n") if line not in common)
+
+    return [list(filter(None, map(own_lines, chunks))) for chunks in samples]
+
+
+def _measured(examples: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    measures = text_column(F.col("text"), dictionaries.measurer, "array<double>")
+    return examples.select("label", array_to_vector(measures).alias("features"))
+
+
+def _dictionary_pair(examples: DataFrame, settings: QualitySettings) -> tuple[bytes, bytes]:
+    samples = [
+        _sample_chunks(examples.where(F.col("label") == label), n_bytes, settings)
+        for label, n_bytes in enumerate(class_totals(examples, F.col("n_bytes")))
+    ]
+    bad, good = without_common_lines(samples)
+    return _build(bad, settings), _build(good, settings)
+
+
+def _sample_chunks(examples: DataFrame, n_bytes: int, settings: QualitySettings) -> list[bytes]:
+    """Distinct chunks of texts that have `n_bytes` in all, drawn by their hashes."""
+    size, wanted = settings.chunk_bytes, settings.max_sample_chunks
+    draw = partial(_draw_chunks, size, wanted * size / max(n_bytes, 1))
+    drawn = map_partitions(examples.select("text"), draw, "chunk binary, draw double")
+    return drawn.distinct().orderBy("draw").limit(wanted).toArrow()["chunk"].to_pylist()
+
+
+def _draw_chunks(size: int, rate: float, examples: Iterator[Record]) -> Iterator[Columns]:
+    for block in text_blocks(examples, BLOCK_BYTES):
+        chunks = {chunk for text in block["text"] for chunk in cut_chunks(text, size)}
+        draws = ((chunk, xxhash.xxh3_64_intdigest(chunk) / 2**64) for chunk in chunks)
+        if drawn := [{"chunk": chunk, "draw": draw} for chunk, draw in draws if draw < rate]:
+            yield as_columns(*drawn)
 
 
 def _build(chunks: Sequence[bytes], settings: QualitySettings) -> bytes:
