@@ -74,3 +74,17 @@ def test_odd_rows_with_failing_tasks(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
 def test_tables_without_words(spark, rows):
     assert_removes_plainly(documents(spark, rows), rows)
+
+
+def test_the_layout_around_a_removed_passage_can_stay(spark):
+    texts_and_results = [
+        ("  a b\tc d\n", "  a b\tc d\n"),
+        ("\tTitle\n\na b\nc\n  end\u00a0here\r\n", "\tTitle\n\nend\u00a0here\r\n"),
+        ("b c d x\x0b\x0ca b c", "x\x0b\x0c"),
+        (" \n", " \n"),
+        (None, ""),
+    ]
+    texts, results = zip(*texts_and_results)
+    docs = documents(spark, enumerate(texts))
+    cut = remove_repeated_passages(docs, window=3, period=2, keep_layout=True)
+    assert dict(rows_of(cut.select("doc_id", "text"))) == dict(enumerate(results))

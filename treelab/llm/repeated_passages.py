@@ -11,6 +11,7 @@ No pairs are formed: a hash is only ever compared with the smallest and largest
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -42,11 +43,17 @@ _RESULT = (
     "removed array<struct<start: long, end: long>>, text binary"
 )
 
+_WORD_AND_SPACE = re.compile(rb"\S+\s*")
+
 MarkedStep = Callable[[Columns, list[np.ndarray]], Columns]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, period: int = 7, task_bytes: int = TASK_BYTES
+    docs: DataFrame,
+    window: int = 13,
+    period: int = 7,
+    task_bytes: int = TASK_BYTES,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Remove each word in a run of `window` words that a document with a smaller id also has.
 
@@ -55,6 +62,9 @@ def remove_repeated_passages(
     are judged on the input. Rows with the same id take nothing from each other, and a row with a
     null id neither loses words nor costs any.
 
+    With `keep_layout`, only the white space after a removed word goes with it. All other line
+    breaks and indents stay, and a text that loses no word comes back as it was.
+
     `period` changes only the cost: a longer one gives fewer but shorter, less telling anchors. A
     task works on about `task_bytes` of text at a time and needs some twenty times that in memory.
     """
@@ -70,7 +80,7 @@ def remove_repeated_passages(
         shared = scratch.store(search.repeats(anchors, _ANCHOR))
         windows = search.revisit(ranked, shared, search.extend, PARCELS)
         repeated = stored(search.repeats(windows, _WINDOW))
-    cut = search.revisit(texts, repeated, search.cut, _RESULT)
+    cut = search.revisit(texts, repeated, partial(search.cut, keep_layout), _RESULT)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
@@ -124,11 +134,11 @@ class _Search:
         hashes = [hash_sequences(words, starts, self.window, seed) for seed in (1, 2)]
         return self._send(_entries(_WINDOW, block, owners[starts], positions[starts], hashes))
 
-    def cut(self, block: Columns, repeated: list[np.ndarray]) -> Columns:
+    def cut(self, keep_layout: bool, block: Columns, repeated: list[np.ndarray]) -> Columns:
         """Take the windows that start at the given positions out of the texts."""
         results = []
         for doc_id, text, starts in zip(block["doc_id"], block["text"], repeated):
-            words = text.split()
+            words = _WORD_AND_SPACE.findall(text) if keep_layout else text.split()
             is_apart = np.diff(starts, prepend=-np.inf, append=np.inf) > self.window
             firsts = starts[is_apart[:-1]].tolist()
             ends = (starts[is_apart[1:]] + self.window).tolist()
@@ -136,7 +146,9 @@ class _Search:
             for kept_from, kept_to in zip([0, *ends], [*firsts, len(words)]):
                 kept += words[kept_from:kept_to]
             counts = {"n_words": len(words), "n_removed": len(words) - len(kept)}
-            rest = {"removed": list(zip(firsts, ends)), "text": b" ".join(kept)}
+            indent = text[: len(text) - len(text.lstrip())]
+            left = b"".join([indent, *kept]) if keep_layout else b" ".join(kept)
+            rest = {"removed": list(zip(firsts, ends)), "text": left}
             results.append({"doc_id": doc_id} | counts | rest)
         return as_columns(*results)
 
