@@ -20,9 +20,10 @@ from treelab.llm.tables import Scratch, stored
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts.
 
-    It learns from the `labels` in `sf_dir`. If they cover none of `docs`, nothing passes.
+    It learns from the `documents` and `labels` in `sf_dir`, so `docs` needs no labels of its own.
+    If that folder has no labelled text at all, nothing passes.
     """
-    return docs.where(recipe.quality_model(docs, sf_dir).score() >= recipe.MIN_QUALITY)
+    return docs.where(recipe.quality_model(spark, sf_dir).score() >= recipe.MIN_QUALITY)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

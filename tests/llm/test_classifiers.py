@@ -4,12 +4,14 @@ import zlib
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, unreliable
 from tests.support import assert_same_rows, records_of, rows_of
 from treelab.llm import jobs, recipe, supervised, toxicity
+from treelab.llm.classifier_store import load_classifier, save_classifier
 from treelab.llm.quality import cut_chunks, train_quality, without_common_lines
 from treelab.llm.toxicity import ToxicitySettings, log_count_ratios, ngram_buckets, train_toxicity
 from treelab.sources.literal_rows import literal_frame
@@ -118,11 +120,22 @@ def test_a_footer_of_both_classes_decides_nothing(spark):
 
 @pytest.mark.parametrize("train", [train_toxicity, train_quality])
 @pytest.mark.parametrize("marks, expected", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
-def test_without_both_classes_all_texts_score_alike(spark, train, marks, expected):
+def test_without_both_classes_all_texts_score_alike(spark, out_dir, train, marks, expected):
     docs = documents(spark, [(doc_id, "some text") for doc_id, _ in marks])
     model = train(docs, labels(spark, marks), "mark")
     assert scores_of(spark, model, ["some text", "other"]) == pytest.approx([expected] * 2)
     assert scores_of(spark, model, []) == []
+    save_classifier(spark, model, out_dir)
+    assert scores_of(spark, load_classifier(spark, out_dir), ["x"]) == pytest.approx([expected])
+
+
+def test_a_folder_gives_the_classifier_that_was_saved_last(spark, out_dir):
+    with pytest.raises(FileNotFoundError):
+        load_classifier(spark, out_dir)
+    for intercept in (1.0, 2.0):
+        model = toxicity.ToxicityModel(ToxicitySettings(), np.arange(2), np.ones(2), intercept)
+        save_classifier(spark, model, out_dir)
+        assert load_classifier(spark, out_dir).intercept == intercept
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
@@ -139,12 +152,12 @@ def test_labels_are_matched_alike_with_and_without_a_broadcast(spark, monkeypatc
     [(jobs.toxicity_scores, "toxic", (5, 0), 0.5), (jobs.quality_scores, "quality", (4, 2), 0.7)],
 )
 def test_the_jobs_predict_labels_that_they_never_saw(
-    spark, data_dir, tmp_path, job, label, fold, threshold
+    spark, data_dir, out_dir, tmp_path, job, label, fold, threshold
 ):
     # The smaller sample holds out only six toxic texts, too few to measure a rate on.
     data_dir = str(Path(data_dir).with_name("sf0.1"))
     truth = recipe.read_table(spark, data_dir, "labels")
-    scored = records_of(job(spark, data_dir).join(truth, "doc_id", "left"))
+    scored = records_of(job(spark, data_dir, model_dir=out_dir).join(truth, "doc_id", "left"))
     for row in scored:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % fold[0] == fold[1])
         assert row["predicted"] == (row["score"] >= threshold)
@@ -159,3 +172,6 @@ def test_the_jobs_predict_labels_that_they_never_saw(
     again = job(spark, str(tmp_path)).select("doc_id", "score")
     scores = {row["doc_id"]: row["score"] for row in scored}
     assert dict(rows_of(again)) == pytest.approx(scores)
+
+    docs, saved = recipe.read_table(spark, data_dir, "documents"), load_classifier(spark, out_dir)
+    assert dict(rows_of(docs.select("doc_id", saved.score()))) == pytest.approx(scores)

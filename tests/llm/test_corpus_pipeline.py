@@ -66,3 +66,10 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, planted_dir, name):
     result = stored(STAGES[name](spark, docs, planted_dir))
     assert not result.where("doc_id IS NULL").isEmpty()
     assert name == "packing" or result.subtract(docs).isEmpty()
+
+
+def test_the_quality_stage_judges_documents_that_have_no_labels(spark, planted_dir):
+    rng = random.Random(18)
+    rows = [(1000 + n, (junk_text if n % 2 else prose)(rng, 200)) for n in range(10)]
+    kept = STAGES["quality"](spark, documents(spark, rows), planted_dir)
+    assert_same_rows(rows_of(kept.select("doc_id", "text")), rows[::2])

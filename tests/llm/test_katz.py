@@ -108,10 +108,13 @@ def test_every_distribution_of_the_plain_model_sums_to_one():
         assert seen + model.n_unseen * model.probability(context, UNSEEN) == pytest.approx(1)
 
 
-def test_the_job_matches_the_plain_model_and_beats_single_words(spark, data_dir, sample_rows):
+def test_the_job_matches_the_plain_model_and_beats_single_words(
+    spark, data_dir, out_dir, sample_rows
+):
     is_held = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in sample_rows}
     model = PlainKatz([text for doc_id, text in sample_rows if not is_held[doc_id]], 3)
-    scored = jobs.katz_scores(spark, data_dir)
+    scored = jobs.katz_scores(spark, data_dir, model_dir=out_dir)
+    assert load_katz(spark, out_dir).vocabulary.n_tokens == scored.first().train_tokens
     columns = "doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score", "score"
     expected = [(i, is_held[i], model.n_tokens, *model.scores(text)) for i, text in sample_rows]
     assert_same_rows(rows_of(scored.select(*columns)), expected)

@@ -1,4 +1,7 @@
-"""Ready-made corpus jobs on the tables `documents`, `labels` and `embeddings` of a data folder."""
+"""Ready-made corpus jobs on the tables `documents`, `labels` and `embeddings` of a data folder.
+
+A job that trains a model also saves it if it is given a `model_dir`.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treelab.llm import recipe
+from treelab.llm.classifier_store import save_classifier
 from treelab.llm.documents import document_key, text_bytes, word_count
 from treelab.llm.exact_duplicates import exact_duplicate_groups
 from treelab.llm.katz import train_and_score
+from treelab.llm.katz_store import save_katz
 from treelab.llm.mixing import mix_sources
 from treelab.llm.near_duplicates import near_duplicate_classes
 from treelab.llm.recipe import read_table
@@ -18,7 +23,9 @@ from treelab.llm.top_k import quantised, top_k
 from treelab.llm.toxicity import train_toxicity
 
 
-def katz_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+def katz_scores(
+    spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None
+) -> DataFrame:
     """Score every document with a Katz n-gram model of the four fifths that aren't held out.
 
     `score` is the log10 probability of the text, and `base_score` that under smoothed single words.
@@ -26,6 +33,8 @@ def katz_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame
     """
     docs, fold = read_table(spark, data_dir, "documents"), recipe.LANGUAGE_MODEL_FOLD
     model, scores = train_and_score(docs, ~fold.holds(), order)
+    if model_dir:
+        save_katz(model, model_dir)
     return scores.select(
         "doc_id",
         fold.holds().alias("held_out"),
@@ -61,18 +70,21 @@ def top_inner_products(
     return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every document its chance of being toxic, learnt from four fifths of the labels."""
     docs, fold = read_table(spark, data_dir, "documents"), recipe.TOXICITY_FOLD
     model = train_toxicity(docs, fold.rest_of(read_table(spark, data_dir, "labels")))
+    if model_dir:
+        save_classifier(spark, model, model_dir)
     return _predictions(docs, fold, model.score(), recipe.MIN_TOXICITY)
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Give every document its chance of being good, learnt from three quarters of the labels."""
-    docs = read_table(spark, data_dir, "documents")
-    score = recipe.quality_model(docs, data_dir).score()
-    return _predictions(docs, recipe.QUALITY_FOLD, score, recipe.MIN_QUALITY)
+    docs, model = read_table(spark, data_dir, "documents"), recipe.quality_model(spark, data_dir)
+    if model_dir:
+        save_classifier(spark, model, model_dir)
+    return _predictions(docs, recipe.QUALITY_FOLD, model.score(), recipe.MIN_QUALITY)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:

@@ -49,9 +49,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality classifier for `docs`, learnt from the folder's labels outside its fold."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, learnt from the folder's labelled documents outside its fold."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return train_quality(docs, QUALITY_FOLD.rest_of(labels))
 
 
