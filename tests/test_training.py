@@ -14,7 +14,7 @@ from treelab import FeatureSpec, ModelTables, TreeSettings, fit, load_model, sco
 from treelab.datasets import SHAPE_BY_HEIGHT
 from treelab.functions.expressions import index_of, named
 from treelab.model import DEFAULT_MAX_ROWS, MAX_ROWS_SETTING
-from treelab.operators import structure
+from treelab.operators import structure, training_rows
 from treelab.operators.training import fit_surrogate
 from treelab.operators.training_rows import REPEATS, one_by_one
 from treelab.plans.training.reports import accuracy_report
@@ -227,3 +227,13 @@ def test_a_save_that_was_cut_short_can_be_repeated(spark, teacher, out_dir):
     assert PlainModel.read(out_dir, "random") == teacher
     with pytest.raises(FileExistsError):
         tables.save(out_dir)
+
+
+@pytest.mark.parametrize(
+    "n_quantiles, expected", [(4, [2, 2, 2, 9]), (10, [-1, *[2] * 7, 3.5, 9]), (1, [9])]
+)
+def test_quantiles_are_the_same_wherever_they_are_worked_out(spark, n_quantiles, expected):
+    rows = [("x", 9.0, 1), ("x", 2.0, 7), ("x", -1.0, 1), ("x", 3.5, 1)]
+    counts = literal_frame(spark, rows, "field_name string, value double, n long")
+    assert training_rows.quantiles_of_many(counts, n_quantiles) == expected
+    assert training_rows.quantiles_of_few(counts.toArrow(), n_quantiles) == expected

@@ -13,6 +13,8 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +84,25 @@ def padded(rows: DataFrame, n_missing: int) -> DataFrame:
     return rows.union(lowest.withColumn(REPEATS, F.explode(F.array_repeat(F.lit(0), n_missing))))
 
 
+def quantiles_of_many(counts: DataFrame, n_quantiles: int) -> list[float]:
+    """The exact, evenly spaced quantiles of a field in which each `value` occurs `n` times."""
+    steps = running_totals(counts, ["field_name"], ["value"], ["n"]).selectExpr(
+        "value",
+        f"floor(n_before / n_total * {n_quantiles}) AS first",
+        f"floor((n_before + n) / n_total * {n_quantiles}) AS end",
+    )
+    crossing = sorted(steps.where("first < end").collect())
+    return [value for value, first, end in crossing for _ in range(first, end)]
+
+
+def quantiles_of_few(counts: pa.Table, n_quantiles: int) -> list[float]:
+    """The same as `quantiles_of_many`, without its shuffles, for counts that are at hand."""
+    counts = counts.sort_by("value")
+    reached = np.cumsum(counts["n"].to_numpy())
+    ends = (reached / reached[-1] * n_quantiles).astype(int)
+    return np.repeat(counts["value"].to_numpy(), np.diff(ends, prepend=0)).tolist()
+
+
 def _value_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (KEY, REPEATS)]
 
@@ -96,19 +117,13 @@ def _sorted(rows: DataFrame) -> DataFrame:
 
 def _bin_centres(rows: DataFrame, field: str, max_bins: int) -> list[float]:
     """As many exact weighted quantiles as fit into the bins; none if all values fit."""
-    counts = per_number(rows, [field], n=f"sum({REPEATS})")
+    counts, finest = per_number(rows, [field], n=f"sum({REPEATS})"), max_bins * _QUANTILES_PER_BIN
     try:
-        fetch_bounded(counts, max_bins, "values")
-        return []
+        few = fetch_bounded(counts, finest, "values")
     except TooManyRows:
-        finest = max_bins * _QUANTILES_PER_BIN
-    steps = running_totals(counts, ["field_name"], ["value"], ["n"]).selectExpr(
-        "value",
-        f"floor(n_before / n_total * {finest}) AS first",
-        f"floor((n_before + n) / n_total * {finest}) AS end",
-    )
-    crossing = sorted(steps.where("first < end").collect())
-    quantiles = [value for value, first, end in crossing for _ in range(first, end)]
+        quantiles = quantiles_of_many(counts, finest)
+    else:
+        quantiles = quantiles_of_few(few, finest) if len(few) > max_bins else []
     # A frequent value takes up many quantiles, which leaves room for finer ones.
     choices = (sorted(set(quantiles[n // 2 :: n])) for n in range(1, _QUANTILES_PER_BIN + 1))
     return next(centres for centres in choices if len(centres) <= max_bins)
