@@ -23,7 +23,7 @@ from treelab.sources.shared_folder import checkpointed, fresh_folder
 from treelab.spec import FeatureSpec, TreeSettings
 
 # A node in the Parquet files of a saved Spark ML tree.
-_SAVED_NODE = (
+SAVED_NODE = (
     "id int, prediction double, impurity double, impurityStats array<double>, gain double, "
     "leftChild int, rightChild int, "
     "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"
@@ -133,9 +133,9 @@ class FittedClassifier:
         folder = fresh_folder(self.spark, "model")
         self.classifier.save(folder)
         if self.settings.n_trees == 1:
-            reader = self.spark.read.schema(_SAVED_NODE)
+            reader = self.spark.read.schema(SAVED_NODE)
             return reader.parquet(f"{folder}/data").selectExpr("0 AS treeID", "*")
-        reader = self.spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>")
+        reader = self.spark.read.schema(f"treeID int, nodeData struct<{SAVED_NODE}>")
         return reader.parquet(f"{folder}/data").select("treeID", "nodeData.*")
 
     def _node_table(self, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Growing trees and forests with Spark ML.
+"""Growing trees and forests as Spark ML models.
 
 A model depends on the records and the settings alone: not on how the records lie in files, and not
 on the number of cores or partitions.
@@ -23,6 +23,8 @@ from treelab.operators import training_rows
 from treelab.operators.classifier import FittedClassifier, Slot, vector_slots
 from treelab.operators.counting import per_category
 from treelab.operators.encoding import Vocabulary, fetch_vocabulary
+from treelab.operators.forest import grow_forest
+from treelab.operators.forest_rows import can_pack
 from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import encode, feature_columns, score_encoded
 from treelab.operators.training_rows import KEY, REPEATS
@@ -163,12 +165,23 @@ class _Examples:
             # Beyond bins squared rows, Spark ML takes thresholds from an unweighted sample.
             # Merged rows are binned already, so more bins only rule out that sample.
             n_bins = max(n_bins, min(math.isqrt(self.n_merged) + 1, _MAX_SQUARABLE_BINS))
-        rows = training_rows.padded(self.rows, most_values - (self.n_merged or self.n_records))
-        points = _as_points(rows, slots, spec.label, vocabulary[spec.label], settings)
-        classifier = _estimator(settings, n_bins).fit(points)
+        estimator, classes = _estimator(settings, n_bins), vocabulary[spec.label]
+        n_missing = most_values - (self.n_merged or self.n_records)
+        is_packable = n_missing <= 0 and can_pack(self.n_records, settings.n_trees)
+        if is_packable and _is_plain_forest(settings):
+            classifier = grow_forest(self.rows, slots, spec.label, max(len(classes), 2), estimator)
+        else:
+            rows = training_rows.padded(self.rows, n_missing)
+            classifier = estimator.fit(_as_points(rows, slots, spec.label, classes, settings))
         return FittedClassifier(spark, spec, settings, vocabulary, classifier)
 
 
+def _is_plain_forest(settings: TreeSettings) -> bool:
+    """Whether whole counts per field decide every split, so packed rows give the same trees."""
+    is_special = settings.one_hot or settings.balance_classes or settings.impurity != "gini"
+    return settings.n_trees > 1 and not is_special
+
+
 @contextmanager
 def _encoded(
     records: DataFrame,
