@@ -26,3 +26,7 @@ def assert_packing_changes_nothing(spark, awkward_dir, monkeypatch):
 
 def test_dependence_comes_from_a_packed_forest(assert_packing_changes_nothing):
     assert_packing_changes_nothing(census.census_forest_dependence, settings=FOREST)
+
+
+def test_rules_come_from_a_packed_forest(assert_packing_changes_nothing):
+    assert_packing_changes_nothing(census.census_forest_rule_text, settings=FOREST)
