@@ -30,3 +30,7 @@ def test_dependence_comes_from_a_packed_forest(assert_packing_changes_nothing):
 
 def test_rules_come_from_a_packed_forest(assert_packing_changes_nothing):
     assert_packing_changes_nothing(census.census_forest_rule_text, settings=FOREST)
+
+
+def test_predictions_come_from_a_packed_forest(assert_packing_changes_nothing):
+    assert_packing_changes_nothing(census.census_income_forest, settings=FOREST)
