@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from tests.support import assert_same_rows, rows_of
 from treelab import TreeSettings
 from treelab.operators import training
-from treelab.plans.training import census
+from treelab.plans.training import census, surrogates
 
 FOREST = TreeSettings(max_depth=3, max_bins=42, n_trees=5)
 
@@ -34,3 +34,7 @@ def test_rules_come_from_a_packed_forest(assert_packing_changes_nothing):
 
 def test_predictions_come_from_a_packed_forest(assert_packing_changes_nothing):
     assert_packing_changes_nothing(census.census_income_forest, settings=FOREST)
+
+
+def test_the_surrogate_learns_from_a_packed_forest(assert_packing_changes_nothing):
+    assert_packing_changes_nothing(surrogates.census_forest_surrogate, forest_settings=FOREST)
