@@ -10,7 +10,7 @@ import pytest
 
 from tests.plain_trees import PlainModel
 from tests.support import assert_same_rows, cleaned_census, rows_of
-from treelab.functions import what_if
+from treelab.functions import leaf_sets, what_if
 from treelab.operators import dependence
 from treelab.plans.explanation import effects
 from treelab.sources.literal_rows import literal_frame
@@ -160,3 +160,28 @@ def test_a_task_holds_no_table_of_all_cells_by_all_nodes(spark, monkeypatch, tal
     _, peak_bytes = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak_bytes < tally.n_cells * router.n_nodes / 4
+
+
+@pytest.mark.parametrize("free", [[], [1], [0, 2], [0, 1, 2, 3]])
+def test_bit_sets_find_the_leaves_that_a_walk_reaches(spark, monkeypatch, free):
+    monkeypatch.setattr(leaf_sets, "MAX_BYTES", 2**14)
+    monkeypatch.setattr(leaf_sets, "_PIECE_BYTES", 2**10)
+    router = PlainModel.random(7, n_trees=6, depth=7).tables(spark).load("random").router
+    codes = np.random.default_rng(1).integers(router.n_codes, size=(90, 4)).T
+    walked = router.reachable(router.descend(codes), free)
+    sets = leaf_sets.LeafSets(router)
+    assert list(zip(*sets.reachable(codes, free))) == sorted(zip(*walked))
+    assert list(zip(*sets.reachable(codes[:, :0], free))) == []
+
+
+def test_a_forest_is_walked_only_if_its_bit_sets_are_too_large(spark, monkeypatch):
+    plain = PlainModel.random(5, 4, 4, 3)
+    model = plain.tables(spark).load("random")
+    frame = plain.frame_of(spark, plain.random_records(6, 120))
+    with monkeypatch.context() as patch:
+        patch.setitem(vars(model.router), "descend", None)
+        by_sets = rows_of(dependence.category_dependence(frame, model, ["town"], "label"))
+    monkeypatch.setattr(leaf_sets, "MAX_BYTES", 0)
+    assert not leaf_sets.LeafSets.suit(model.router)
+    walked = dependence.category_dependence(frame, model, ["town"], "label")
+    assert_same_rows(by_sets, rows_of(walked))

@@ -68,12 +68,12 @@ class Router:
         self.n_trees = len(self._roots)
 
         # A leaf is its own child, so rows that arrive early wait there.
-        is_leaf = left_no < 0
+        self.is_leaf = left_no < 0
         self._children = np.column_stack([left_no, right_no]) + self._roots[self.tree_no, None]
-        self._children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+        self._children[self.is_leaf] = np.flatnonzero(self.is_leaf)[:, None]
         self._splits_by_depth = []
         level = self._roots
-        while len(level := level[~is_leaf[level]]):
+        while len(level := level[~self.is_leaf[level]]):
             self._splits_by_depth.append(level)
             level = self._children[level].ravel()
         self._tabulate_splits(nodes, n_categories)

@@ -9,9 +9,11 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
+from treelab.functions.leaf_sets import LeafSets
 from treelab.functions.routing import MISSING, Descent, Router, lookup, winning_class
 
 OUTCOMES = ("score_sum", "n_predicted1", "n_correct", "score_sum_correct")
@@ -19,6 +21,9 @@ OUTCOMES = ("score_sum", "n_predicted1", "n_correct", "score_sum_correct")
 # A block has as many cells as keep its tables, with a line per node or row, within this size.
 BLOCK_ELEMENTS = 2**21
 
+# Class shares that are added up together; about what stays in the processor's cache.
+_PIECE_ELEMENTS = 2**15
+
 
 class Tally(ABC):
     """Running totals per cell, over the rows whose unchanged features are all there."""
@@ -32,13 +37,7 @@ class Tally(ABC):
 
     def add(self, descent: Descent, labels: np.ndarray) -> None:
         """Take in some routed rows. None is routed again, however many cells there are."""
-        is_there = descent.codes != MISSING
-        usable = is_there[self.fixed].all(axis=0)
-        own_cell = np.zeros(len(labels), np.intp)
-        for no in self.changed:
-            own_cell = own_cell * self.router.n_codes[no] + descent.codes[no]
-        np.add.at(self.n_actual, own_cell[usable & is_there[self.changed].all(axis=0)], 1)
-        self.n_records += int(usable.sum())
+        usable = self._count_usable(descent.codes)
         row, leaf = self.router.reachable(descent, self.changed)
         counts = lookup(usable, row)
         self._add_arrivals(row[counts], leaf[counts], labels)
@@ -56,6 +55,17 @@ class Tally(ABC):
     def _add_arrivals(self, row: np.ndarray, leaf: np.ndarray, labels: np.ndarray) -> None:
         """Take in the leaves that the rows reach under any value of the changed features."""
 
+    def _count_usable(self, codes: np.ndarray) -> np.ndarray:
+        """Count the rows that have all unchanged features, and say which these are."""
+        is_there = codes != MISSING
+        usable = is_there[self.fixed].all(axis=0)
+        own_cell = np.zeros(codes.shape[1], np.intp)
+        for no in self.changed:
+            own_cell = own_cell * self.router.n_codes[no] + codes[no]
+        np.add.at(self.n_actual, own_cell[usable & is_there[self.changed].all(axis=0)], 1)
+        self.n_records += int(usable.sum())
+        return usable
+
     def _blocks(self, n_lines: int) -> Iterator[range]:
         cells, width = range(self.n_cells), max(BLOCK_ELEMENTS // n_lines, 1)
         return (cells[first : first + width] for first in cells[::width])
@@ -99,21 +109,39 @@ class RowTally(Tally):
         super().__init__(router, changed)
         self._last_block = None, None
 
+    def add_unrouted(self, sets: LeafSets, codes: np.ndarray, labels: np.ndarray) -> None:
+        """Like `add`, with the leaves looked up in the model's `sets`."""
+        usable = self._count_usable(codes)
+        self._add_in_order(*sets.reachable(codes[:, usable], self.changed), labels[usable])
+
     def _add_arrivals(self, row: np.ndarray, leaf: np.ndarray, labels: np.ndarray) -> None:
+        order = np.argsort(row.astype(np.min_scalar_type(len(labels))), kind="stable")
+        self._add_in_order(row[order], leaf[order], labels)
+
+    def _add_in_order(self, row: np.ndarray, leaf: np.ndarray, labels: np.ndarray) -> None:
         if not len(row):
             return
-        n_leaves = np.bincount(row)
-        rows, ends = np.flatnonzero(n_leaves), n_leaves[n_leaves > 0].cumsum()[:-1]
-        leaf = leaf[np.argsort(row.astype(np.min_scalar_type(len(labels))), kind="stable")]
-        leaves = np.split(leaf, ends)
-        shares = np.split(self.router.class_shares.take(leaf, axis=1), ends, axis=1)
-        for cells in self._blocks(max(self.router.n_nodes, len(labels))):
+        starts = np.append(0, np.flatnonzero(row[1:] != row[:-1]) + 1)
+        # Each tree's shares add up to one, so the first class gets what the others leave.
+        shares, n_trees = self.router.class_shares[1:], self.router.n_trees
+        for cells in self._blocks(max(self.router.n_nodes, len(labels)) * len(shares)):
             if self._last_block[0] != cells:
-                self._last_block = cells, self._admits(cells)
-            admits = self._last_block[1]
-            by_row = [own @ admits.take(reached, axis=0) for own, reached in zip(shares, leaves)]
-            raw = np.stack(by_row, axis=1)
-            score, prediction = raw[1] / raw.sum(axis=0), winning_class(raw)
-            is_right = prediction == labels[rows, None]
+                self._last_block = cells, shares[:, :, None] * self._admits(cells)
+            others = [_sums_of_runs(table, leaf, starts) for table in self._last_block[1]]
+            raw = np.stack([n_trees - sum(others), *others])
+            score, prediction = raw[1] / n_trees, winning_class(raw)
+            is_right = prediction == labels[row[starts], None]
             outcomes = score, prediction == 1, is_right, score * is_right
             self.sums[:, cells] += np.sum(outcomes, axis=1)
+
+
+def _sums_of_runs(table: np.ndarray, lines: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Add up the `lines` of `table` from each of the `starts` to the next."""
+    bounds = np.append(starts, len(lines))
+    piece_no = starts * table.shape[1] // _PIECE_ELEMENTS
+    firsts = np.flatnonzero(np.diff(piece_no, prepend=-1)).tolist()
+    sums = np.empty((len(starts), table.shape[1]))
+    for first, end in pairwise([*firsts, len(starts)]):
+        piece = table.take(lines[bounds[first] : bounds[end]], axis=0, mode="clip")
+        np.add.reduceat(piece, starts[first:end] - starts[first], out=sums[first:end])
+    return sums

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treelab.functions.expressions import constant_array, index_of, named, quoted, value_at
+from treelab.functions.leaf_sets import LeafSets
 from treelab.functions.what_if import LeafTally, RowTally
 from treelab.model import TreeModel
 from treelab.operators.counting import sum_of_tallies
@@ -154,16 +155,21 @@ def _cell_totals(
     changes = [[model.fields.index(name) for name in names] for names in scenarios]
     tally_type = RowTally if predictions and model.n_trees > 1 else LeafTally
     if tally_type is RowTally:
-        # A row takes a hundred times longer to tally than to shuffle, so even tasks are worth it.
+        # A row takes many times longer to tally than to shuffle, so even tasks are worth it.
         n_tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         encoded = encoded.repartition(n_tasks)
+    sets = LeafSets(router) if tally_type is RowTally and LeafSets.suit(router) else None
 
     def tally_cells(batches: Iterable[pa.RecordBatch]) -> pa.Table:
         tallies = [tally_type(router, changed) for changed in changes]
         for codes in router.chunks(batch.columns for batch in batches):
-            descent = router.descend(codes)
-            for tally in tallies:
-                tally.add(descent, labels=codes[-1])
+            if sets:
+                for tally in tallies:
+                    tally.add_unrouted(sets, codes, labels=codes[-1])
+            else:
+                descent = router.descend(codes)
+                for tally in tallies:
+                    tally.add(descent, labels=codes[-1])
         return pa.concat_tables(
             pa.table({"scenario_no": np.full(tally.n_cells, no, np.int32), **tally.columns()})
             for no, tally in enumerate(tallies)
