@@ -1,5 +1,6 @@
 """Forests grown from packed rows are those of Spark ML, node for node, and hold far less."""
 
+import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import RandomForestClassifier
@@ -84,3 +85,26 @@ def test_an_infinite_feature_is_refused(spark):
     rows = spark.range(9).selectExpr("if(id = 0, double('inf'), id) AS size", "id % 2 AS label")
     with pytest.raises(Exception, match="not a finite number"):
         fit(rows, FeatureSpec(("size",)), TreeSettings(n_trees=2))
+
+
+def test_a_large_table_is_counted_by_distinct_rows_and_grows_alike(spark, monkeypatch):
+    lengths, persist = [], RDD.persist
+
+    def measured(blocks, level):
+        lengths.append(blocks.map(lambda block: len(block[0])).sum())
+        return persist(blocks, level)
+
+    monkeypatch.setattr(RDD, "persist", measured)
+    monkeypatch.setattr(forest_rows, "MIN_MERGED_ROWS", 10_000)
+    monkeypatch.setattr(forest_rows, "BLOCK_ROWS", 256)
+    rows, spec = records(spark, 12_000, 3), FeatureSpec(("kind", "town"), ("kind", "town"))
+    assert_same_as_spark_ml(monkeypatch, rows, TreeSettings(3, n_trees=6), spec=spec)
+    assert lengths == [rows.select(*spec.columns).distinct().count()]
+
+
+def test_a_frequent_row_keeps_all_its_draws(spark):
+    labelled = np.array([[1, 3]] * 40_000 + [[0, 2]], np.uint8)
+    draws = np.repeat(np.array([[1], [0], [3]], np.uint8), len(labelled), axis=1)
+    blocks = forest_rows.merged(spark.sparkContext.parallelize([(labelled, draws)] * 2, 3))
+    found = blocks.flatMap(lambda block: zip(block[0].tolist(), block[1].T.tolist())).collect()
+    assert sorted(found) == [([0, 2], [2, 0, 6]), ([1, 3], [80_000, 0, 240_000])]

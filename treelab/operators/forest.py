@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -30,6 +31,9 @@ from treelab.sources.shared_folder import fresh_folder
 
 CELLS_PER_MB = 2**17
 
+# A tree counts so many blocks in a row, while its tables are in the processor's cache.
+_BLOCKS_PER_TURN = 8
+
 
 def grow_forest(
     rows: DataFrame,
@@ -45,6 +49,8 @@ def grow_forest(
     rows = rows.select(*(quoted(slot.field) for slot in slots), quoted(label))
     bins = forest_rows.find_bins(rows, n_rows, slots, n_classes, n_bins, seed)
     blocks = forest_rows.packed(rows, n_rows, bins, n_classes, n_trees, seed)
+    if n_rows >= forest_rows.MIN_MERGED_ROWS:
+        blocks = forest_rows.merged(blocks)
 
     roots = [Node(tree_no, 0, [0] * n_classes) for tree_no in range(n_trees)]
     subsets = feature_subsets(seed, len(slots), math.ceil(math.sqrt(len(slots))))
@@ -55,7 +61,7 @@ def grow_forest(
         while waiting:
             opened = _open_nodes(waiting, subsets, sizes, room)
             frontiers = {no: Frontier(roots[no], nodes, bins) for no, nodes in opened.items()}
-            splits = _best_splits(blocks, frontiers, n_classes)
+            splits = _best_splits(blocks, frontiers, n_classes, n_rows)
             for tree_no in _in_turn(spark, opened):
                 for node, split in zip(opened[tree_no], splits[tree_no], strict=True):
                     waiting += _split(node, split, max_depth)
@@ -93,17 +99,19 @@ def _in_turn(spark: SparkSession, tree_nos: Iterable[int]) -> list[int]:
 
 
 def _best_splits(
-    blocks: RDD[Block], frontiers: Mapping[int, Frontier], n_classes: int
+    blocks: RDD[Block], frontiers: Mapping[int, Frontier], n_classes: int, n_rows: int
 ) -> dict[int, list[Split]]:
     """One pass over all blocks: for each tree, the best split of each open node."""
     shipped = blocks.context.broadcast(frontiers)
+    count_type = np.uint32 if n_rows < 2**31 else np.int64
 
     def count(own_blocks: Iterable[Block]) -> Iterable[tuple[int, np.ndarray]]:
-        cells = {no: np.zeros(tree.n_cells, np.uint32) for no, tree in shipped.value.items()}
-        for labelled, draws in own_blocks:
-            codes = labelled // n_classes
+        cells = {no: np.zeros(tree.n_cells, count_type) for no, tree in shipped.value.items()}
+        with_codes = ((labelled // n_classes, labelled, draws) for labelled, draws in own_blocks)
+        for some in batched(with_codes, _BLOCKS_PER_TURN):
             for tree_no, frontier in shipped.value.items():
-                frontier.count(cells[tree_no], codes, labelled, draws[tree_no])
+                for codes, labelled, draws in some:
+                    frontier.count(cells[tree_no], codes, labelled, draws[tree_no])
         return cells.items()
 
     def choose(total: tuple[int, np.ndarray]) -> tuple[int, list[Split]]:

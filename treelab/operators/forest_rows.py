@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -34,8 +34,13 @@ BLOCK_ROWS = 2**15
 # A task holds the draws of one partition at once, a byte for each.
 MAX_PARTITION_DRAWS = 2**27
 
+# Fewer rows seldom repeat often enough to pay for the shuffle that merges them.
+MIN_MERGED_ROWS = 1_000_000
+
 _MIN_THRESHOLD_ROWS = 10_000
 
+_BLOCKS_PER_DEAL = 32
+
 # A row's place is its partition times this, plus its position there.
 _PLACE, _PLACES_PER_PARTITION = "monotonically_increasing_id()", 2**33
 
@@ -106,6 +111,56 @@ def packed(
     return codes.hint("merge").join(draws, "block_no").rdd.map(as_arrays)
 
 
+def merged(blocks: RDD[Block]) -> RDD[Block]:
+    """Blocks in which rows of equal codes and class are one, with their draws added up.
+
+    Histograms stay the same. Rows merge before the shuffle too, so a frequent one loads no task.
+    """
+    n_tasks, block_rows = blocks.getNumPartitions(), BLOCK_ROWS
+
+    def deal(own_blocks: Iterable[Block]) -> Iterator[tuple[int, Block]]:
+        for some in batched(own_blocks, _BLOCKS_PER_DEAL):
+            labelled, draws = _distinct(some)
+            task_no = (_hashes(labelled) % n_tasks).astype(np.min_scalar_type(n_tasks))
+            ends = np.bincount(task_no).cumsum()
+            for no, rows in enumerate(np.split(task_no.argsort(kind="stable"), ends)):
+                if len(rows):
+                    yield no, (labelled[rows], _narrowed(draws.take(rows, axis=1)))
+
+    def gather(dealt: Iterable[tuple[int, Block]]) -> Iterator[Block]:
+        if parts := [block for _, block in dealt]:
+            labelled, draws = _distinct(parts)
+            for start in range(0, len(labelled), block_rows):
+                rows = slice(start, start + block_rows)
+                yield labelled[rows], _narrowed(draws[:, rows])
+
+    return blocks.mapPartitions(deal).partitionBy(n_tasks, int).mapPartitions(gather)
+
+
+def _distinct(blocks: Sequence[Block]) -> Block:
+    """The distinct rows of some blocks, sorted, and the sums of their draws."""
+    labelled = np.concatenate([rows for rows, _ in blocks])
+    order = np.lexsort(labelled.T[::-1])
+    labelled = labelled.take(order, axis=0)
+    is_new = np.append(True, (labelled[1:] != labelled[:-1]).any(axis=1))
+    row_no = np.empty_like(order)
+    row_no[order] = is_new.cumsum() - 1
+    by_tree = zip(*(draws for _, draws in blocks))
+    sums = [_narrowed(np.bincount(row_no, np.concatenate(draws))) for draws in by_tree]
+    return labelled[is_new], np.stack(sums)
+
+
+def _hashes(labelled: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(labelled), np.uint64)
+    for column in labelled.T:
+        hashes = (hashes + column) * np.uint64(0x9E3779B97F4A7C15)
+    return hashes >> np.uint64(32)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max())))
+
+
 def _bootstrap(rows: DataFrame, n_trees: int, seed: int) -> DataFrame:
     """Sample the pairs of row and tree with replacement: one `value` of marks per partition.
 
