@@ -1,5 +1,6 @@
 """The batch router against a plain walk, on random models. These tests need no Spark."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -59,3 +60,14 @@ def test_free_features_reach_every_leaf_that_any_of_their_values_does(model):
 def test_the_lowest_of_nearly_equal_classes_wins():
     raw_scores = np.array([[0.3, 0.3, 0.1], [0.1 + 0.2, 0.31, 0.5], [0.0, 0.0, 0.5]])
     assert winning_class(raw_scores).tolist() == [0, 1, 1]
+
+
+def test_finding_leaves_keeps_no_paths():
+    router, _, _ = routed(PlainModel.random(7, n_trees=30, depth=8), 20)
+    codes = np.random.default_rng(1).integers(router.n_codes, size=(2000, 4)).T
+    tracemalloc.start()
+    leaves = router.leaves(codes)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert leaves.ravel().tolist() == router.descend(codes).leaves.tolist()
+    assert peak_bytes < 3 * leaves.nbytes

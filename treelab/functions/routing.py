@@ -15,6 +15,9 @@ import pyarrow as pa
 # Rows times trees that are routed together; about what stays in the processor's cache.
 STEPS_PER_CHUNK = 2**16
 
+# Where only the leaves are wanted, a few trees go at a time, so that their nodes stay there too.
+_STEPS_PER_GROUP = 2**13
+
 # Raw scores this close count as equal, so that the order of adding up trees decides nothing.
 TIE_TOLERANCE = 1e-9
 
@@ -132,7 +135,16 @@ class Router:
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The position of each row's leaf, with one line per tree."""
-        return self.descend(codes).leaves.reshape(self.n_trees, codes.shape[1])
+        n_rows = codes.shape[1]
+        flat, row_start = codes.T.ravel(), np.arange(n_rows) * len(codes)
+        leaves = np.empty((self.n_trees, n_rows), np.intp)
+        size = max(_STEPS_PER_GROUP // max(n_rows, 1), 1)
+        for first in range(0, self.n_trees, size):
+            node = self._roots[first : first + size, None]
+            for _ in self._splits_by_depth:
+                node = lookup(self._children, self._branch(flat, row_start, node))
+            leaves[first : first + size] = node
+        return leaves
 
     def reachable(self, own: Descent, free: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """Every row and every leaf that some values of the `free` features would send it to.
