@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark import RDD
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 
 from treelab import FeatureSpec, TreeSettings, fit
 from treelab.operators import forest_rows, training
@@ -108,3 +108,16 @@ def test_a_frequent_row_keeps_all_its_draws(spark):
     blocks = forest_rows.merged(spark.sparkContext.parallelize([(labelled, draws)] * 2, 3))
     found = blocks.flatMap(lambda block: zip(block[0].tolist(), block[1].T.tolist())).collect()
     assert sorted(found) == [([0, 2], [2, 0, 6]), ([1, 3], [80_000, 0, 240_000])]
+
+
+@pytest.mark.parametrize(
+    "n_rows, n_classes, key", [(30_000, 2, "id"), (12_000, 3, None), (50, 1, "id")]
+)
+def test_a_large_tables_single_tree_equals_spark_mls(spark, monkeypatch, n_rows, n_classes, key):
+    rows, settings = records(spark, n_rows, n_classes), TreeSettings(5, 42)
+    theirs = fit(rows, SPEC, settings, key=key)
+    monkeypatch.setattr(training, "MIN_PACKED_TREE_RECORDS", n_rows)
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", lambda *_: pytest.fail("not packed"))
+    ours = fit(rows, SPEC, settings, key=key)
+    assert ours.model("tree").nodes.to_pylist() == theirs.model("tree").nodes.to_pylist()
+    assert ours.importances() == theirs.importances()

@@ -1,4 +1,4 @@
-"""Growing a Gini forest from packed rows.
+"""Growing a Gini forest, or a single Gini tree, from packed rows.
 
 In each pass, tasks count their blocks into histograms of the open nodes. These are shuffled by
 tree and added up, and only the chosen splits come back. The result is the forest that Spark ML
@@ -12,11 +12,16 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, repeat
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame, SparkSession
 
 from treelab.functions.expressions import quoted
@@ -43,17 +48,49 @@ def grow_forest(
     estimator: RandomForestClassifier,
 ) -> RandomForestClassificationModel:
     """Fit a forest of the `estimator`'s size and seed to cached, encoded rows, one per record."""
-    spark, n_rows = rows.sparkSession, rows.count()
-    n_trees, max_depth, seed = estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getSeed()
+    n_rows, n_trees, seed = rows.count(), estimator.getNumTrees(), estimator.getSeed()
     n_bins = min(estimator.getMaxBins(), n_rows)
     rows = rows.select(*(quoted(slot.field) for slot in slots), quoted(label))
     bins = forest_rows.find_bins(rows, n_rows, slots, n_classes, n_bins, seed)
     blocks = forest_rows.packed(rows, n_rows, bins, n_classes, n_trees, seed)
     if n_rows >= forest_rows.MIN_MERGED_ROWS:
         blocks = forest_rows.merged(blocks)
-
     roots = [Node(tree_no, 0, [0] * n_classes) for tree_no in range(n_trees)]
     subsets = feature_subsets(seed, len(slots), math.ceil(math.sqrt(len(slots))))
+    _grow(rows.sparkSession, roots, blocks, n_rows, bins, subsets, estimator)
+    return _as_model(rows.sparkSession, roots, bins, estimator)
+
+
+def grow_tree(
+    rows: DataFrame,
+    slots: Sequence[Slot],
+    label: str,
+    n_classes: int,
+    estimator: DecisionTreeClassifier,
+) -> DecisionTreeClassificationModel:
+    """Like `grow_forest` for a single tree, which sees every row once and every feature."""
+    n_rows = rows.count()
+    n_bins = min(estimator.getMaxBins(), n_rows)
+    rows = rows.select(*(quoted(slot.field) for slot in slots), quoted(label))
+    bins = forest_rows.find_bins(rows, n_rows, slots, n_classes, n_bins, estimator.getSeed())
+    blocks = forest_rows.packed_once(rows, n_rows, bins, n_classes)
+    roots, subsets = [Node(0, 0, [0] * n_classes)], repeat(list(range(len(slots))))
+    _grow(rows.sparkSession, roots, blocks, n_rows, bins, subsets, estimator)
+    return _as_model(rows.sparkSession, roots, bins, estimator)
+
+
+def _grow(
+    spark: SparkSession,
+    roots: Sequence[Node],
+    blocks: RDD[Block],
+    n_rows: int,
+    bins: Sequence[Bins],
+    subsets: Iterator[list[int]],
+    estimator: DecisionTreeClassifier | RandomForestClassifier,
+) -> None:
+    """Split the `roots` and their children, pass by pass, until no node is left to split."""
+    n_classes, max_depth = len(roots[0].class_counts), estimator.getMaxDepth()
+    n_bins = min(estimator.getMaxBins(), n_rows)
     sizes = [n_classes * _reserved_bins(feature, n_bins) for feature in bins]
     waiting, room = list(roots), estimator.getMaxMemoryInMB() * CELLS_PER_MB
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -67,7 +104,6 @@ def grow_forest(
                     waiting += _split(node, split, max_depth)
     finally:
         blocks.unpersist()
-    return _as_model(spark, roots, bins, estimator)
 
 
 def _reserved_bins(feature: Bins, n_bins: int) -> int:
@@ -161,11 +197,11 @@ def _saved_nodes(root: Node, bins: Sequence[Bins]) -> Iterator[dict]:
             "prediction": _prediction(node),
             "impurity": impurities[no] if node.gain >= 0 else -1,
             "impurityStats": node.class_counts,
-            "rawCount": sum(node.class_counts),
             "gain": node.gain if node.children else -1,
             "leftChild": left,
             "rightChild": right,
             "split": split,
+            "rawCount": sum(node.class_counts),
         }
 
 
@@ -173,8 +209,8 @@ def _as_model(
     spark: SparkSession,
     roots: Sequence[Node],
     bins: Sequence[Bins],
-    estimator: RandomForestClassifier,
-) -> RandomForestClassificationModel:
+    estimator: DecisionTreeClassifier | RandomForestClassifier,
+) -> DecisionTreeClassificationModel | RandomForestClassificationModel:
     """PySpark takes nodes only from a saved model, so they are written as one."""
     params = {param.name: value for param, value in estimator.extractParamMap().items()}
     sizes = {"numFeatures": len(bins), "numClasses": len(roots[0].class_counts)}
@@ -190,6 +226,15 @@ def _as_model(
         }
         return json.dumps(about | sizes | more)
 
+    node_type = f"{SAVED_NODE}, rawCount bigint"
+    if isinstance(estimator, DecisionTreeClassifier):
+        whole = [(metadata("DecisionTree", estimator.uid, params),)]
+        parts = {
+            "metadata": (whole, "value string", "text"),
+            "data": ([[*n.values()] for n in _saved_nodes(roots[0], bins)], node_type, "parquet"),
+        }
+        return DecisionTreeClassificationModel.load(_written(spark, parts))
+
     shared = "impurity", "maxBins", "maxDepth", "seed"
     trees = [(no, metadata("DecisionTree", f"dtc_{no}", shared), 1.0) for no in range(len(roots))]
     nodes = [(root.tree_no, node) for root in roots for node in _saved_nodes(root, bins)]
@@ -197,12 +242,17 @@ def _as_model(
     parts = {
         "metadata": (whole, "value string", "text"),
         "treesMetadata": (trees, "treeID int, metadata string, weights double", "parquet"),
-        "data": (nodes, f"treeID int, nodeData struct<{SAVED_NODE}, rawCount bigint>", "parquet"),
+        "data": (nodes, f"treeID int, nodeData struct<{node_type}>", "parquet"),
     }
+    return RandomForestClassificationModel.load(_written(spark, parts))
+
+
+def _written(spark: SparkSession, parts: Mapping[str, tuple[Sequence, str, str]]) -> str:
+    """A new folder with a subfolder for each part's rows, schema and file format."""
     folder = fresh_folder(spark, "model")
     writes = [
         partial(literal_frame(spark, rows, schema).write.save, f"{folder}/{name}", file_format)
         for name, (rows, schema, file_format) in parts.items()
     ]
     concurrently(spark, writes)
-    return RandomForestClassificationModel.load(folder)
+    return folder

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -70,24 +71,7 @@ def packed(
 ) -> RDD[Block]:
     """The blocks of `rows`, which have the features and then the class."""
     n_partitions, block_rows = rows.rdd.getNumPartitions(), BLOCK_ROWS
-    code_type = np.min_scalar_type(max(feature.n_codes for feature in bins) * n_classes)
-
-    def block(first_place: int, name: str, values: np.ndarray) -> pa.RecordBatch:
-        partition, position = divmod(first_place, _PLACES_PER_PARTITION)
-        block_no = pa.array([position // block_rows * n_partitions + partition], pa.int32())
-        return pa.record_batch({"block_no": block_no, name: [values.tobytes()]})
-
-    def pack_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = ([column.to_numpy() for column in batch.columns] for batch in batches)
-        for first, (_, *features, classes) in _runs(tables, block_rows):
-            if not all(np.isfinite(values).all() for values in features):
-                raise ValueError("a feature is not a finite number")
-            codes = [
-                values if feature.thresholds is None else feature.thresholds.searchsorted(values)
-                for values, feature in zip(features, bins)
-            ]
-            labelled = np.column_stack(codes).astype(np.int64) * n_classes + classes[:, None]
-            yield block(first, "labelled", labelled.astype(code_type))
+    block = partial(_block, n_partitions, block_rows)
 
     def pack_draws(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, (drawn,) in _runs(_drawn_pairs(batches, n_trees), block_rows * n_trees):
@@ -96,21 +80,29 @@ def packed(
             yield block(first // n_trees, "draws", draws.reshape(n_lines, n_trees).T)
 
     def as_arrays(joined: Row) -> Block:
-        labelled = np.frombuffer(joined.labelled, code_type).reshape(-1, len(bins))
+        labelled = _unpacked(joined.labelled, bins, n_classes)
         draws = np.frombuffer(joined.draws, np.uint8).reshape(n_trees, -1)
         # A partition's last lap of marks may run past its last row.
         return labelled, draws[:, : len(labelled)]
 
-    placed = rows.selectExpr(f"{_PLACE} AS _place", "*")
-    codes = placed.mapInArrow(pack_codes, "block_no int, labelled binary")
+    codes = _packed_codes(rows, n_partitions, bins, n_classes)
     draws = _bootstrap(rows, n_trees, seed).mapInArrow(pack_draws, "block_no int, draws binary")
-    # Counts are whole numbers, so how the blocks are dealt out changes nothing in the forest.
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_partitions, n_cores * math.ceil(n_rows / MAX_PARTITION_ROWS / n_cores))
-    codes, draws = (side.repartitionById(n_tasks, "block_no") for side in (codes, draws))
+    codes, draws = (_dealt(side, n_rows, n_partitions) for side in (codes, draws))
     return codes.hint("merge").join(draws, "block_no").rdd.map(as_arrays)
 
 
+def packed_once(rows: DataFrame, n_rows: int, bins: Sequence[Bins], n_classes: int) -> RDD[Block]:
+    """The blocks of `rows` for a single tree, which draws each of them once."""
+    n_partitions = rows.rdd.getNumPartitions()
+
+    def as_arrays(block: Row) -> Block:
+        labelled = _unpacked(block.labelled, bins, n_classes)
+        return labelled, np.ones((1, len(labelled)), np.uint8)
+
+    codes = _packed_codes(rows, n_partitions, bins, n_classes)
+    return _dealt(codes, n_rows, n_partitions).rdd.map(as_arrays)
+
+
 def merged(blocks: RDD[Block]) -> RDD[Block]:
     """Blocks in which rows of equal codes and class are one, with their draws added up.
 
@@ -137,6 +129,51 @@ def merged(blocks: RDD[Block]) -> RDD[Block]:
     return blocks.mapPartitions(deal).partitionBy(n_tasks, int).mapPartitions(gather)
 
 
+def _packed_codes(
+    rows: DataFrame, n_partitions: int, bins: Sequence[Bins], n_classes: int
+) -> DataFrame:
+    """Each block's number and the bytes of its `labelled` codes."""
+    block_rows, code_type = BLOCK_ROWS, _code_type(bins, n_classes)
+
+    def pack_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = ([column.to_numpy() for column in batch.columns] for batch in batches)
+        for first, (_, *features, classes) in _runs(tables, block_rows):
+            if not all(np.isfinite(values).all() for values in features):
+                raise ValueError("a feature is not a finite number")
+            codes = [
+                values if feature.thresholds is None else feature.thresholds.searchsorted(values)
+                for values, feature in zip(features, bins)
+            ]
+            labelled = np.column_stack(codes).astype(np.int64) * n_classes + classes[:, None]
+            yield _block(n_partitions, block_rows, first, "labelled", labelled.astype(code_type))
+
+    placed = rows.selectExpr(f"{_PLACE} AS _place", "*")
+    return placed.mapInArrow(pack_codes, "block_no int, labelled binary")
+
+
+def _code_type(bins: Sequence[Bins], n_classes: int) -> np.dtype:
+    return np.min_scalar_type(max(feature.n_codes for feature in bins) * n_classes)
+
+
+def _unpacked(labelled: bytes, bins: Sequence[Bins], n_classes: int) -> np.ndarray:
+    return np.frombuffer(labelled, _code_type(bins, n_classes)).reshape(-1, len(bins))
+
+
+def _block(
+    n_partitions: int, block_rows: int, first_place: int, name: str, values: np.ndarray
+) -> pa.RecordBatch:
+    partition, position = divmod(first_place, _PLACES_PER_PARTITION)
+    block_no = pa.array([position // block_rows * n_partitions + partition], pa.int32())
+    return pa.record_batch({"block_no": block_no, name: [values.tobytes()]})
+
+
+def _dealt(blocks: DataFrame, n_rows: int, n_partitions: int) -> DataFrame:
+    """Counts are whole numbers, so how the blocks are dealt out changes nothing in the trees."""
+    n_cores = blocks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_partitions, n_cores * math.ceil(n_rows / MAX_PARTITION_ROWS / n_cores))
+    return blocks.repartitionById(n_tasks, "block_no")
+
+
 def _distinct(blocks: Sequence[Block]) -> Block:
     """The distinct rows of some blocks, sorted, and the sums of their draws."""
     labelled = np.concatenate([rows for rows, _ in blocks])

@@ -23,7 +23,7 @@ from treelab.operators import training_rows
 from treelab.operators.classifier import FittedClassifier, Slot, vector_slots
 from treelab.operators.counting import per_category
 from treelab.operators.encoding import Vocabulary, fetch_vocabulary
-from treelab.operators.forest import grow_forest
+from treelab.operators.forest import grow_forest, grow_tree
 from treelab.operators.forest_rows import can_pack
 from treelab.operators.parsing import complete_records
 from treelab.operators.scoring import encode, feature_columns, score_encoded
@@ -35,6 +35,9 @@ from treelab.spec import FeatureSpec, TreeSettings
 # Passes over the records between two checkpoints of which node each record has reached.
 CHECKPOINT_INTERVAL = 25
 
+# For fewer records, the objects that Spark ML holds for a single tree are too few to matter.
+MIN_PACKED_TREE_RECORDS = 1_000_000
+
 # Spark ML squares the number of bins in 32 bits.
 _MAX_SQUARABLE_BINS = math.isqrt(2**31 - 1)
 
@@ -168,18 +171,24 @@ class _Examples:
         estimator, classes = _estimator(settings, n_bins), vocabulary[spec.label]
         n_missing = most_values - (self.n_merged or self.n_records)
         is_packable = n_missing <= 0 and can_pack(self.n_records, settings.n_trees)
+        is_large = self.n_records >= MIN_PACKED_TREE_RECORDS and not self.n_merged
         if is_packable and _is_plain_forest(settings):
             classifier = grow_forest(self.rows, slots, spec.label, max(len(classes), 2), estimator)
+        elif is_packable and is_large and settings.n_trees == 1 and _is_plain(settings):
+            classifier = grow_tree(self.rows, slots, spec.label, max(len(classes), 2), estimator)
         else:
             rows = training_rows.padded(self.rows, n_missing)
             classifier = estimator.fit(_as_points(rows, slots, spec.label, classes, settings))
         return FittedClassifier(spark, spec, settings, vocabulary, classifier)
 
 
-def _is_plain_forest(settings: TreeSettings) -> bool:
+def _is_plain(settings: TreeSettings) -> bool:
     """Whether whole counts per field decide every split, so packed rows give the same trees."""
-    is_special = settings.one_hot or settings.balance_classes or settings.impurity != "gini"
-    return settings.n_trees > 1 and not is_special
+    return not (settings.one_hot or settings.balance_classes or settings.impurity != "gini")
+
+
+def _is_plain_forest(settings: TreeSettings) -> bool:
+    return settings.n_trees > 1 and _is_plain(settings)
 
 
 @contextmanager
