@@ -1,18 +1,23 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
+import psutil
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import documents, odd_rows, unreliable
+from tests.llm.corpora import documents, odd_rows, prose, unreliable
 from tests.support import assert_same_rows, records_of, rows_of
 from treelab.llm import jobs, recipe
 from treelab.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack_pieces
+from treelab.llm.tasks import release_free_memory
 from treelab.llm.tokens import Encoder
 from treelab.sources.literal_rows import literal_frame
 
@@ -52,6 +57,16 @@ def fewest_bins(lengths, capacity, rooms=()):
     return min(fewest_bins(rest, capacity, choice) for choice in choices if min(choice) >= 0)
 
 
+def memory_after_each_encoder(name, n_encoders):
+    definition, text = load_tokenizer(name).to_str(), prose(random.Random(2), 40_000).encode()
+    sizes = []
+    for _ in range(n_encoders):
+        list(Encoder(definition).encode([text]))
+        release_free_memory()
+        sizes.append(psutil.Process().memory_info().rss)
+    return sizes
+
+
 @pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     tokenizer = load_tokenizer(name)
@@ -67,6 +82,31 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     check()
 
 
+@pytest.mark.parametrize("name", [recipe.TOKENIZER_FILE, "word_bpe_49k.json"])
+def test_a_worker_does_not_grow_with_the_encoders_it_has_used(name):
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(memory_after_each_encoder, name, 12).result()
+    assert sizes[-1] - sizes[1] < 8 * 2**20
+
+
+def test_a_large_block_gets_the_same_ids_within_little_memory():
+    rng, tokenizer = random.Random(3), load_tokenizer()
+    distinct = ["", *(prose(rng, rng.randint(1, 2000)) for _ in range(100))]
+    encodings = tokenizer.encode_batch(distinct, add_special_tokens=False)
+    checksums = [zlib.crc32(np.array(encoding.ids, "<u4").tobytes()) for encoding in encodings]
+    drawn = sorted(rng.choices(range(len(distinct)), k=1200)) + [0, 1, 0]
+    texts, encoder = [distinct[n].encode() for n in drawn], Encoder(tokenizer.to_str())
+    list(encoder.encode(texts[-2:]))
+    tracemalloc.start()
+    try:
+        found = list(map(zlib.crc32, encoder.encode(texts)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [checksums[n] for n in drawn]
+    assert peak < sum(map(len, texts))
+
+
 @settings(deadline=None)
 @given(st.integers(1, 25).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
 def test_the_optimum_lies_between_the_bound_and_the_packing(case):

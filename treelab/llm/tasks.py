@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -70,3 +72,14 @@ def text_blocks(rows: Iterable[Record], max_bytes: int) -> Iterator[Columns]:
 def as_columns(*rows: Record) -> Columns:
     """One or more rows as a batch of columns."""
     return {name: [row[name] for row in rows] for name in rows[0]}
+
+
+def release_free_memory() -> None:
+    """Give the memory that this process has freed back to the system.
+
+    Arrow's allocator and the C library's each keep it for themselves, and Spark keeps a Python
+    worker for later tasks, so it would count against the executor for the rest of the session.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))

@@ -15,12 +15,22 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from treelab.llm.arrays import offsets
 from treelab.llm.documents import ids_and_texts
-from treelab.llm.tasks import Columns, Record, as_columns, map_partitions, text_blocks
+from treelab.llm.tasks import (
+    Columns,
+    Record,
+    as_columns,
+    map_partitions,
+    release_free_memory,
+    text_blocks,
+)
 
 BLOCK_BYTES = 14 * 2**20
 WORDS_AT_ONCE = 500
 PIECES_AT_ONCE = 1000
 
+# Splitting text into words takes several times its size, so a block is split in parts of this size.
+SPLIT_BYTES = 2**20
+
 ID_TYPE = np.dtype("<u4")
 
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -40,12 +50,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: in
 
     def pieces(rows: Iterator[Record]) -> Iterator[Record]:
         encoder = Encoder(definition)
+        release_free_memory()
         for block in text_blocks(rows, BLOCK_BYTES):
             for doc_id, ids in zip(block["doc_id"], encoder.encode(block["text"])):
                 yield from _cut(doc_id, ids + end, max_tokens)
 
     def in_batches(rows: Iterator[Record]) -> Iterator[Columns]:
-        return (as_columns(*batch) for batch in batched(pieces(rows), PIECES_AT_ONCE))
+        yield from (as_columns(*batch) for batch in batched(pieces(rows), PIECES_AT_ONCE))
+        release_free_memory()
 
     valid = F.make_valid_utf8(F.col("text").cast("string")).cast("binary")
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -73,6 +85,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's cache of words outlives the model, so each task would leave one in its worker.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -99,6 +114,21 @@ class Encoder:
         return (self._ids(text.decode()) for text in texts)
 
     def _encode_by_word(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        if not texts:
+            return
+        blocks = text_blocks(({"text": text} for text in texts), SPLIT_BYTES)
+        parts, first_words = zip(*(self._split(block["text"]) for block in blocks))
+        words = pa.concat_arrays([part.dictionary for part in parts]).dictionary_encode()
+        release_free_memory()
+        word_ids = self._ids_by_word(words.dictionary)
+        starts = offsets([len(part.dictionary) for part in parts])
+        for part, firsts, start in zip(parts, first_words, starts):
+            numbers = words.indices[start:].take(part.indices)
+            for first, end in pairwise(firsts):
+                yield word_ids.take(numbers[first:end]).values.to_numpy().tobytes()
+
+    def _split(self, texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts end to end, and the offsets of the texts among them."""
         data, text_bounds = b"".join(texts), offsets(list(map(len, texts)))
         is_cut = self._word_starts(data)
         is_cut[text_bounds] = True
@@ -106,9 +136,7 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        word_ids, first_words = self._ids_by_word(words.dictionary), cuts.searchsorted(text_bounds)
-        for first, end in pairwise(first_words):
-            yield word_ids.take(words.indices[first:end]).values.to_numpy().tobytes()
+        return words, cuts.searchsorted(text_bounds)
 
     def _ids_by_word(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """Tokenise the words end to end, in runs that are cut wherever two could melt together."""
