@@ -6,7 +6,7 @@ import pytest
 
 from tests.plain_trees import PlainModel
 from treelab.cli import all_jobs
-from treelab.datasets import CENSUS
+from treelab.datasets import CENSUS, CENSUS_CORE
 from treelab.operators.parsing import rejected_lines, valid_lines
 from treelab.operators.scoring import MAX_EXPRESSION_NODES, score
 from treelab.sources.inputs import read_input
@@ -70,6 +70,15 @@ def test_the_worst_errors_are_chosen_before_the_shuffle(spark, data_dir, explain
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
+def test_a_set_difference_shuffles_once_with_all_texts_in_one_column(spark, data_dir, explained):
+    result = JOBS["census_test_minus_train"](spark, data_dir)
+    plan = explained(result)
+    (keys,) = re.findall(r"Exchange (.*)\n.*partial_sum", plan)
+    assert keys.count("#") == 1 + len(CENSUS_CORE.continuous)
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 2
+    assert largest_method(explained(result, "codegen")) <= LARGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize(
     "name, table",
     [

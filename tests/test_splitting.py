@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -80,6 +81,35 @@ def test_row_difference_equals_both_of_sparks_set_differences(spark):
     assert [(row.x,) for row in difference if row.is_absent] == rows_of(rows.subtract(others))
 
 
+def test_row_difference_keeps_odd_texts_apart_and_unchanged(spark, many_tasks):
+    # Made up for the test; the last two are deliberately not valid UTF-8.
+    values = [None, b"", b" ", b"a", b"A", b",", b"a,", b",a", b"%", b"%25", b"%2C", b"%252C"]
+    values += [b"\0", "é".encode(), b"x" * 3000, b"\xc3", b"\xff"]
+    pairs = list(product(values, repeat=2))
+    held, taken = Counter(pairs + pairs[::2]), Counter(pairs[::3] + pairs[::5])
+    rows, others = (
+        spark.createDataFrame(list(counts.elements()), "a binary, b binary").selectExpr(
+            "string(a) AS `a.1`", "7 AS number", "string(b) AS b"
+        )
+        for counts in (held, taken)
+    )
+    difference = splitting.row_difference(rows, others.select("b", "number", "`a.1`"), "is new")
+    assert difference.dtypes == [*rows.dtypes, ("n_remaining", "bigint"), ("is new", "boolean")]
+    found = difference.selectExpr("binary(`a.1`)", "binary(b)", "n_remaining", "`is new`")
+    expected = [(*pair, surplus, pair not in taken) for pair, surplus in (held - taken).items()]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_row_difference_of_empty_tables_null_rows_and_signed_zeros(spark):
+    schema = "a string, b string, x double"
+    rows = literal_frame(spark, [("a", "b", 0.0), ("a", "b", -0.0), (None, None, None)], schema)
+    nothing = literal_frame(spark, [], schema)
+    expected = [("a", "b", 0.0, 2, True), (None, None, None, 1, True)]
+    assert_same_rows(rows_of(splitting.row_difference(rows, nothing, "is_absent")), expected)
+    assert rows_of(splitting.row_difference(nothing, rows, "is_absent")) == []
+    assert rows_of(splitting.row_difference(rows, rows, "is_absent")) == []
+
+
 def test_a_share_above_one_is_refused(spark):
     with pytest.raises(ValueError, match="within 0 and 1"):
         splitting.random_split(spark.range(1), "id", 80, seed=1)

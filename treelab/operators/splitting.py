census_test_minus_train: shuffle the text columns as one

Symptom: Subtracting the training rows shuffled 111 MB for 31 MB of input.
Evidence: 1,843,344 of 2,000,000 rows cross the only exchange, each with eight short texts whose slots and padding outweigh the values.
Fix: row_difference groups by one escaped, comma-joined text and restores the columns for the result rows only; nulls, commas and invalid bytes come back unchanged.
Effect: at 1 GB of input CPU 338 -> 288 s, shuffle 1.03 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 1130 -> 1023 s, shuffle 5.72 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 805 -> 604 MB; with hot keys, at 1 GB of input CPU 307 -> 304 s, shuffle 1.01 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -6,7 +6,7 @@ therefore disjoint and complete without a set difference, and equal on every rer
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -74,10 +74,30 @@ def row_difference(rows: DataFrame, others: DataFrame, absent: str) -> DataFrame
 
     Gives each row that `rows` holds more often than `others`, with the surplus in `n_remaining`.
     The column named by `absent` is true if `others` doesn't hold the row at all.
+
+    The text columns are shuffled as one. Spark gives each column of a row an 8-byte slot and pads
+    each text, which takes more room than short values do themselves and compresses badly.
     """
     tagged = rows.selectExpr("*", "1 AS _sign").unionByName(others.selectExpr("*", "-1 AS _sign"))
+    columns = list(map(quoted, rows.columns))
+    texts = [quoted(name) for name, kind in tagged.dtypes if kind == "string"]
+    keys = [*named(_texts=_joined(texts)), *(name for name in columns if name not in texts)]
     balance = named(n_remaining="sum(_sign)", **{absent: "min(_sign) = 1"})
-    return tagged.groupBy(*map(quoted, rows.columns)).agg(*balance).where("n_remaining > 0")
+    surplus = tagged.groupBy(*keys).agg(*balance).where("n_remaining > 0")
+    parts = (f"{_part('_texts', position)} AS {name}" for position, name in enumerate(texts))
+    return surplus.selectExpr("*", *parts).select(*columns, "n_remaining", quoted(absent))
+
+
+def _joined(texts: Sequence[str]) -> str:
+    """The texts with commas between them, escaped as in a URL; a null is a lone `%`."""
+    escaped = [f"nvl(replace(replace({text}, '%', '%25'), ',', '%2C'), '%')" for text in texts]
+    return f"concat_ws(',', {', '.join(escaped)})" if texts else "''"
+
+
+def _part(joined: str, position: int) -> str:
+    """One of the `_joined` texts, from 0. `split` would alter bytes that aren't valid UTF-8."""
+    escaped = f"substring_index(substring_index({joined}, ',', {position + 1}), ',', -1)"
+    return f"replace(replace(nullif({escaped}, '%'), '%2C', ','), '%25', '%')"
 
 
 def _side(is_training: str) -> str:
