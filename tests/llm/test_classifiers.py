@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from itertools import chain
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.support import assert_same_rows, records_of, rows_of
 from treelab.llm import jobs, recipe, supervised, toxicity
 from treelab.llm.classifier_store import load_classifier, save_classifier
 from treelab.llm.quality import cut_chunks, train_quality, without_common_lines
+from treelab.llm.tables import Scratch
 from treelab.llm.toxicity import ToxicitySettings, log_count_ratios, ngram_buckets, train_toxicity
 from treelab.sources.literal_rows import literal_frame
 
@@ -85,6 +87,58 @@ def test_log_count_ratios_by_hand(spark):
     assert ratios[b] == pytest.approx(math.log((1 / 2 + 1 / 6) / (1 + 1 / 6)))
 
 
+def test_odd_rows_are_all_counted_over_many_tasks_and_batches(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(toxicity, "COUNT_BATCH_ROWS", 100)
+    rng, settings = random.Random(18), ToxicitySettings(min_evidence=0)
+    rows = [(n, prose(rng, 20)) for n in range(20)]
+    rows += [rows[0], (1, "same id"), (20, None), (21, ""), (22, " "), (None, "no id")]
+    marks = labels(spark, [(n, n % 2) for n in range(23)])
+    examples = supervised.labelled_texts(documents(spark, rows), marks, "mark")
+    n_texts, holders = Counter(), [Counter(), Counter()]
+    for doc_id, text in rows[:-1]:
+        n_texts[doc_id % 2] += 1
+        holders[doc_id % 2].update(set(chain(*ngram_buckets((text or "").encode(), settings))))
+
+    def share(label, bucket):
+        return holders[label][bucket] / n_texts[label] + 1 / n_texts.total()
+
+    expected = {at: math.log(share(1, at) / share(0, at)) for at in holders[0] | holders[1]}
+    ratios = dict(zip(*log_count_ratios(examples.repartition(30), settings)))
+    assert ratios == pytest.approx(expected)
+
+
+def test_counting_tasks_follow_the_amount_of_text_and_not_the_files(spark, setting, monkeypatch):
+    n_cores, n_tasks = spark.sparkContext.defaultParallelism, []
+    ids = spark.range(40 * n_cores, numPartitions=4 * n_cores)
+    docs = ids.selectExpr("id AS doc_id", "'some text' AS text", "0 AS toxic")
+
+    def observed(examples, settings):
+        n_tasks.append(examples.rdd.getNumPartitions())
+        return log_count_ratios(examples, settings)
+
+    monkeypatch.setattr(toxicity, "log_count_ratios", observed)
+    with setting("spark.sql.files.maxPartitionBytes", "1m"):
+        train_toxicity(docs, docs)
+        assert n_tasks.pop() == n_cores
+        monkeypatch.setattr(toxicity, "COUNT_TASK_BYTES", 200)
+        train_toxicity(docs, docs)
+        assert n_tasks.pop() == 2 * n_cores
+
+
+def test_counts_are_not_summed_again_before_the_shuffle(spark, capsys, monkeypatch):
+    store = Scratch.store
+
+    def explained(scratch, frame):
+        frame.explain()
+        return store(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "store", explained)
+    examples = literal_frame(spark, [(b"aa", 1), (b"b", 0)], "text binary, label int")
+    log_count_ratios(examples.repartition(2), ToxicitySettings())
+    after, before = capsys.readouterr().out.split("Exchange hashpartitioning(bucket")
+    assert "HashAggregate" in after and "HashAggregate" not in before
+
+
 def test_quality_is_judged_on_the_whole_text(spark):
     rng, model = random.Random(13), trained(spark, train_quality, junk_text, prose)
     assert min(scores_of(spark, model, [prose(rng, n) for n in (100, 50_000)])) > 0.7

@@ -30,6 +30,11 @@ BLOCK_BYTES = 4 * 2**20
 SLICE_CHARACTERS = 2**18
 FIT_TASK_BYTES = 8 * 2**20
 
+# A counting task sends a row for every bucket that it meets, and a little text already holds all
+# the common ones. More text per task thus shrinks the shuffle, while the task's table stays 32 MB.
+COUNT_TASK_BYTES = 64 * 2**20
+COUNT_BATCH_ROWS = 2**18
+
 # Beyond about this length, a feature's strength falls with the fourth root of the length.
 FADING_BYTES = 2000
 
@@ -95,8 +100,10 @@ def train_toxicity(
     """
     with Scratch() as scratch:
         examples = scratch.store(labelled_texts(docs, labels, label))
-        buckets, ratios = log_count_ratios(examples, settings)
         class_bytes = class_totals(examples, F.length("text") + 1)
+        n_cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_count_tasks = max(n_cores, math.ceil(sum(class_bytes) / COUNT_TASK_BYTES))
+        buckets, ratios = log_count_ratios(examples.coalesce(n_count_tasks), settings)
         rates = [settings.max_fit_bytes / max(size, settings.max_fit_bytes) for size in class_bytes]
         draw = hash_slot(2**53, "doc_id", "text") / 2**53
         sample = examples.where(draw < F.get(F.lit(rates), "label"))
@@ -118,8 +125,10 @@ def log_count_ratios(
     if not (n_clean and n_toxic):
         return np.zeros(0, dtype=np.int64), np.zeros(0)
     n_texts = n_clean + n_toxic
+    # A task gives each bucket once, so summing before the shuffle would fill a hash table in vain.
     counts = (
         map_partitions(examples, partial(_count, settings), "bucket long, clean long, toxic long")
+        .repartition("bucket")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -166,7 +175,9 @@ def _count(settings: ToxicitySettings, examples: Iterator[Record]) -> Iterator[C
         # An index that is repeated is still raised only once.
         counts[example["label"]][reduce(np.union1d, ngram_buckets(example["text"], settings))] += 1
     buckets = np.flatnonzero(counts.any(axis=0))
-    yield {"bucket": buckets, "clean": counts[0, buckets], "toxic": counts[1, buckets]}
+    for start in range(0, len(buckets), COUNT_BATCH_ROWS):
+        batch = buckets[start : start + COUNT_BATCH_ROWS]
+        yield {"bucket": batch, "clean": counts[0, batch], "toxic": counts[1, batch]}
 
 
 def _feature_finder(
