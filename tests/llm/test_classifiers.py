@@ -2,7 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import chain
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -125,7 +125,10 @@ def test_counting_tasks_follow_the_amount_of_text_and_not_the_files(spark, setti
         assert n_tasks.pop() == 2 * n_cores
 
 
-def test_counts_are_not_summed_again_before_the_shuffle(spark, capsys, monkeypatch):
+@pytest.mark.parametrize("n_counting, n_summing", [(2, 16), (20, 20)])
+def test_counts_are_summed_only_after_the_shuffle_and_in_enough_tasks(
+    spark, capsys, monkeypatch, n_counting, n_summing
+):
     store = Scratch.store
 
     def explained(scratch, frame):
@@ -134,9 +137,18 @@ def test_counts_are_not_summed_again_before_the_shuffle(spark, capsys, monkeypat
 
     monkeypatch.setattr(Scratch, "store", explained)
     examples = literal_frame(spark, [(b"aa", 1), (b"b", 0)], "text binary, label int")
-    log_count_ratios(examples.repartition(2), ToxicitySettings())
+    log_count_ratios(examples.repartition(n_counting), ToxicitySettings())
     after, before = capsys.readouterr().out.split("Exchange hashpartitioning(bucket")
     assert "HashAggregate" in after and "HashAggregate" not in before
+    assert f", {n_summing}), REPARTITION_BY_NUM" in before.splitlines()[0]
+
+
+def test_buckets_with_equal_counts_leave_a_task_together():
+    rng = random.Random(19)
+    examples = ({"text": prose(rng, 50).encode(), "label": n % 2} for n in range(20))
+    (batch,) = toxicity._count(ToxicitySettings(), examples)
+    runs = [counts for counts, _ in groupby(zip(batch["clean"], batch["toxic"]))]
+    assert len(runs) == len(set(runs)) > 1
 
 
 def test_quality_is_judged_on_the_whole_text(spark):

@@ -35,6 +35,9 @@ FIT_TASK_BYTES = 8 * 2**20
 COUNT_TASK_BYTES = 64 * 2**20
 COUNT_BATCH_ROWS = 2**18
 
+# A task sums the counts of about so many buckets at most. Spark would go by compressed size.
+SUM_TASK_BUCKETS = 2**18
+
 # Beyond about this length, a feature's strength falls with the fourth root of the length.
 FADING_BYTES = 2000
 
@@ -125,10 +128,11 @@ def log_count_ratios(
     if not (n_clean and n_toxic):
         return np.zeros(0, dtype=np.int64), np.zeros(0)
     n_texts = n_clean + n_toxic
+    n_tasks = max(2**HASH_BITS // SUM_TASK_BUCKETS, examples.rdd.getNumPartitions())
     # A task gives each bucket once, so summing before the shuffle would fill a hash table in vain.
     counts = (
         map_partitions(examples, partial(_count, settings), "bucket long, clean long, toxic long")
-        .repartition("bucket")
+        .repartition(n_tasks, "bucket")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -177,6 +181,8 @@ def _count(settings: ToxicitySettings, examples: Iterator[Record]) -> Iterator[C
     buckets = np.flatnonzero(counts.any(axis=0))
     for start in range(0, len(buckets), COUNT_BATCH_ROWS):
         batch = buckets[start : start + COUNT_BATCH_ROWS]
+        # Rows with equal counts compress far better in the shuffle when they follow each other.
+        batch = batch[np.lexsort(counts[:, batch])]
         yield {"bucket": batch, "clean": counts[0, batch], "toxic": counts[1, batch]}
 
 
